@@ -23,7 +23,7 @@ def as_instant(value: Column, data_type: DataType) -> Column:
     """A time column as an instant. Dates and timestamps without a zone are read as UTC."""
     if isinstance(data_type, (DateType, TimestampNTZType)):
         elapsed = value.cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-        return F.timestamp_seconds(elapsed.cast("decimal(19, 6)"))
+        return F.timestamp_micros(F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND")))
     return value.try_cast("timestamp")
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BANDS_PER_DOUBLING = 32
-SLICES = 1024
+SLICES = 4096
 
 # The most values of one range that a task is asked to sort.
-SORT_LIMIT = 2_000_000
+SORT_LIMIT = 1_000_000
 
 # Doubles lie between 2^-1074 and 2^1024, so exponents moved by this much are positive and below twice it.
 _EXPONENT_SHIFT = 1100.0
@@ -33,7 +33,7 @@ def slice_number(value: Column, low: Column, high: Column) -> Column:
     """Which of the equal slices of the range from `low` to `high` holds `value`.
 
     The ends always fall into different slices, and a band holds under 2^48 doubles, so slicing again and again
-    reaches single values within five passes.
+    reaches single values within four passes.
     """
     return F.when(low < high, F.floor((value - low) / (high - low) * SLICES)).otherwise(0)
 

@@ -11,11 +11,10 @@ NORMAL, WARNING, CRITICAL = "normal", "warning", "critical"
 SHARE_FLOOR = 1e-6
 
 
-def psi_term(actual: Column | str, expected: Column | str) -> Column:
-    """What one bucket adds to the population stability index. A null share counts as an empty bucket."""
-    floor = F.lit(SHARE_FLOOR)
-    actual, expected = F.greatest(actual, floor), F.greatest(expected, floor)
-    return (actual - expected) * F.ln(actual / expected)
+def psi_term(actual: str, expected: str) -> Column:
+    """What one bucket adds to the population stability index, from SQL for its two shares. Null counts as empty."""
+    actual, expected = f"greatest({actual}, {SHARE_FLOOR}D)", f"greatest({expected}, {SHARE_FLOOR}D)"
+    return F.expr(f"({actual} - {expected}) * ln({actual} / {expected})")
 
 
 def grade(value: Column, warn: Column | float, crit: Column | float) -> Column:

@@ -6,9 +6,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +35,15 @@ class ChanceModel:
         cuts: The ascending bin boundaries of each numeric feature that has training values.
         pairs: Whether pairs of buckets are terms too, which lets the model see joint effects.
         base_rate: The share of true outcomes; None without training rows.
-        regression: None if the outcome never varies.
+        effects: The log-odds that each hashed term adds to the `intercept`; none if the outcome never varies.
     """
 
     features: Features
     cuts: Mapping[str, Sequence[float]]
     pairs: bool
     base_rate: float | None = None
-    regression: LogisticRegressionModel | None = None
+    intercept: float = 0.0
+    effects: Sequence[float] = ()
 
     @classmethod
     def fit(
@@ -60,32 +60,45 @@ class ChanceModel:
         total, base_rate = cells.selectExpr("sum(_weight)", "sum(_weight * _outcome) / sum(_weight)").first()
         if base_rate in (None, 0.0, 1.0):
             return replace(model, base_rate=base_rate)
-        regression = LogisticRegression(
+        terms = cells.withColumn("_terms", F.expr(f"array({', '.join(model._terms)})"))
+        vectors = HashingTF(inputCol="_terms", outputCol="_vector", numFeatures=_HASHED_TERMS).transform(terms)
+        fitted = LogisticRegression(
             featuresCol="_vector",
             labelCol="_outcome",
             weightCol="_weight",
-            probabilityCol="_chances",
-            predictionCol="",
-            rawPredictionCol="",
             regParam=1 / (effect_size**2 * total),
             standardization=False,
             maxIter=30,
             tol=1e-5,
-        )
-        return replace(model, base_rate=base_rate, regression=regression.fit(model._with_vector(cells)))
+        ).fit(vectors)
+        return replace(model, base_rate=base_rate, intercept=fitted.intercept, effects=fitted.coefficients.toArray())
 
     def with_chance(self, rows: DataFrame, name: str, default: float | None = None) -> DataFrame:
         """Add the learned chance as the column `name`; `default` if there was nothing to learn from."""
-        if self.regression is None:
+        if not len(self.effects):
             return rows.withColumn(name, F.lit(default if self.base_rate is None else self.base_rate).cast("double"))
-        scored = self.regression.transform(self._with_vector(self._with_buckets(rows)))
-        return scored.withColumn(name, vector_to_array("_chances")[1]).drop(*self._buckets, "_vector", "_chances")
+        # SQL's `hash` is the one that `HashingTF` uses, so scoring needs no vectors.
+        effects = F.split(F.lit(",".join(f"{effect:.9g}" for effect in self.effects)), ",").cast("array<double>")
+        slots = F.array(*(F.expr(f"pmod(hash({term}), {_HASHED_TERMS})") for term in self._terms))
+        log_odds = F.aggregate(slots, F.lit(self.intercept), lambda total, slot: total + effects[slot])
+        return self._with_buckets(rows).withColumn(name, 1 / (1 + F.exp(-log_odds))).drop(*self._buckets)
 
     @property
     def _buckets(self) -> list[str]:
         """Names of the working columns: first the bin of each numeric feature, then each category."""
         return [f"_bucket_{number}" for number in range(len(self.features.numeric) + len(self.features.categorical))]
 
+    @property
+    def _terms(self) -> list[str]:
+        """SQL for the 64-bit identity of each of a row's terms."""
+        count = len(self.features.numeric)
+        bins, texts = self._buckets[:count], self._buckets[count:]
+        terms = [f"{bucket} DIV {width}" for bucket in bins for width in _BIN_WIDTHS] + texts
+        if self.pairs:
+            coarse = [f"{bucket} DIV {_PAIRED_WIDTH}" for bucket in bins] + texts
+            terms += map(", ".join, combinations(coarse, 2))
+        return [f"xxhash64({number}, {term})" for number, term in enumerate(terms)]
+
     def _with_buckets(self, rows: DataFrame) -> DataFrame:
         raw = [*numbers(rows, self.features.numeric).values(), *categories(self.features).values()]
         bins = {}
@@ -93,14 +106,3 @@ class ChanceModel:
             passed = " + ".join(["0", *(f"int({bucket} > double('{cut}'))" for cut in self.cuts.get(feature, ()))])
             bins[bucket] = F.expr(f"if({bucket} IS NULL OR isnan({bucket}), -{_BINS}, {passed})")
         return rows.withColumns(dict(zip(self._buckets, raw))).withColumns(bins)
-
-    def _with_vector(self, rows: DataFrame) -> DataFrame:
-        count = len(self.features.numeric)
-        bins, texts = self._buckets[:count], self._buckets[count:]
-        terms = [f"{bucket} DIV {width}" for bucket in bins for width in _BIN_WIDTHS] + texts
-        if self.pairs:
-            coarse = [f"{bucket} DIV {_PAIRED_WIDTH}" for bucket in bins] + texts
-            terms += map(", ".join, combinations(coarse, 2))
-        hashes = F.array(*(F.expr(f"xxhash64({number}, {term})") for number, term in enumerate(terms)))
-        hashing = HashingTF(inputCol="_terms", outputCol="_vector", numFeatures=_HASHED_TERMS)
-        return hashing.transform(rows.withColumn("_terms", hashes)).drop("_terms")

@@ -31,3 +31,17 @@ def time_series(metrics: DataFrame) -> DataFrame:
 def latest_feature_bars(detail: DataFrame) -> DataFrame:
     """Bar chart data: the drift of every feature in each model's most recent period."""
     return latest_period(detail).select(*PERIOD_KEY, "feature_name", "psi")
+
+
+def feature_table(detail: DataFrame) -> DataFrame:
+    """Table data: each feature's latest drift and status, and since which period it has had that status."""
+    history = Window.partitionBy("model_name", "feature_name", "feature_type").orderBy("metric_time")
+    is_change = ~F.lag("drift_status").over(history).eqNullSafe(F.col("drift_status"))
+    return (
+        detail.withColumn("changed_at", F.when(is_change, F.col("metric_time")))
+        .groupBy("model_name", "feature_name", "feature_type")
+        .agg(
+            *(F.max_by(name, "metric_time").alias(name) for name in ("metric_time", "psi", "drift_status")),
+            F.max("changed_at").alias("status_since"),
+        )
+    )

@@ -33,7 +33,7 @@ def exact_edges(
 
     No feature is sorted or shuffled whole. A histogram shows which eleven ranges hold the wanted ranks; ranges of
     more than `sort_limit` values are sliced in further passes; then only the distinct values of the remaining
-    ranges are ranked, each range by itself. That is two scans for moderate data and usually three for the largest.
+    ranges are ranked. That is two scans for moderate data and usually three for the largest.
     """
     group = [*keys, "feature_name"]
     banded = values.withColumn("band", band(F.col("value")))
@@ -43,7 +43,7 @@ def exact_edges(
         inside = ranges.join(rows, [*group, "band"]).where("value BETWEEN low AND high")
         parts = inside.groupBy(*group, "band", "value_count", "below", position.alias("position")).agg(*range_summary())
         running = F.sum("size").over(Window.partitionBy(*group, "below").orderBy("position"))
-        return _holding_a_decile(parts.withColumn("below", F.col("below") + running - F.col("size")))
+        return _holding_a_decile(parts.repartition(*group).withColumn("below", running + F.expr("below - size")))
 
     def measured(ranges: DataFrame) -> Lookup:
         kept = ranges.select(*group, "band", "value_count", "below", "size", "low", "high")

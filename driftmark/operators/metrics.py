@@ -37,8 +37,8 @@ def feature_detail(scores: DataFrame, thresholds: Thresholds) -> DataFrame:
 def assemble(scores: DataFrame, traffic: DataFrame, thresholds: Thresholds, extra: Sequence[str] = ()) -> MonitorResult:
     """Join drift scores with the `traffic_means` of the same models and periods, and grade them.
 
-    Both results come from one checkpoint. So the inputs are read once, side by side, and all the heavy work is
-    over before the first table is touched. Thresholds and the `extra` columns may be columns of `traffic`.
+    Both results come from one checkpoint, so they agree and all the heavy work is over before the first table is
+    touched. Thresholds and the `extra` columns may be columns of `traffic`.
     """
     input_psi = F.when(F.col("feature_type") != PREDICTION, F.col("psi"))
     drift = scores.groupBy(*PERIOD_KEY).agg(

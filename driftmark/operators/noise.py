@@ -25,29 +25,30 @@ def with_noise_floor(
     trial costs the same for ten values as for a billion. The usual chi-square formula would not do: quiet periods
     leave bins empty, and those dominate their score.
     """
-    shares = F.sort_array(F.collect_list("share")).alias("shares")
-    bins = profile.buckets.where(F.col("feature_type") == NUMERIC).groupBy(*profile.feature_key).agg(shares)
-    noise = _chance_quantile(quantile, trials)("value_count", "shares")
+    sizes = F.sort_array(F.collect_list("row_count")).alias("bin_sizes")
+    bins = profile.buckets.where(F.col("feature_type") == NUMERIC).groupBy(*profile.feature_key).agg(sizes)
+    noise = _chance_quantile(quantile, trials)("value_count", "bin_sizes")
     return (
         scores.join(bins, profile.feature_key)
         .withColumns({"psi": F.round("psi", _DECIMALS), "noise_psi": F.round(noise, _DECIMALS)})
         .withColumn("above_noise", F.col("psi") > F.col("noise_psi"))
-        .drop("shares")
+        .drop("bin_sizes")
     )
 
 
 def _chance_quantile(quantile: float, trials: int) -> Callable[..., Column]:
-    def simulate(value_count: int, shares: np.ndarray) -> float:
+    def simulate(value_count: int, bin_sizes: tuple[int, ...]) -> float:
+        shares = np.array(bin_sizes) / sum(bin_sizes)
         # The seed comes from the input, so a task that runs again gives the same result.
-        draws = np.random.default_rng(value_count).multinomial(value_count, shares / shares.sum(), trials)
+        draws = np.random.default_rng(value_count).multinomial(value_count, shares, trials)
         actual, expected = np.maximum(draws / value_count, SHARE_FLOOR), np.maximum(shares, SHARE_FLOOR)
         chance = ((actual - expected) * np.log(actual / expected)).sum(axis=1)
         return np.quantile(chance, quantile, method="inverted_cdf")
 
     @F.pandas_udf("double")
-    def chance_quantile(value_counts: pd.Series, shares: pd.Series) -> pd.Series:
-        cases = list(zip(value_counts, map(tuple, shares)))
-        simulated = {case: simulate(case[0], np.array(case[1])) for case in set(cases)}
+    def chance_quantile(value_counts: pd.Series, bin_sizes: pd.Series) -> pd.Series:
+        cases = list(zip(value_counts, map(tuple, bin_sizes)))
+        simulated = {case: simulate(*case) for case in set(cases)}
         return pd.Series([simulated[case] for case in cases], dtype=float)
 
     return chance_quantile

@@ -26,7 +26,7 @@ class BaselineProfile:
         keys: Columns, never null, that tell apart baselines such as those of several agents. None pools all rows.
         edges: `keys`, `feature_name` and `edges` of the numeric features that have enough edges to be scored;
             None without numeric features.
-        buckets: `keys`, `feature_name`, `feature_type`, `bucket`, `row_count` and `share`.
+        buckets: `keys`, `feature_name`, `feature_type`, `bucket` and `row_count`.
     """
 
     features: Features
@@ -51,8 +51,7 @@ class BaselineProfile:
             parts.append(counts)
         if features.categorical or not parts:
             parts.append(_category_counts(baseline, features, keys, overlap))
-        shares = with_shares(union_all(parts), _feature_key(keys), few_buckets=not features.categorical)
-        return cls(features, tuple(keys), edges, shares)
+        return cls(features, tuple(keys), edges, union_all(parts))
 
     @classmethod
     def from_table(cls, table: DataFrame, features: Features, keys: Sequence[str] = ()) -> BaselineProfile:
@@ -60,25 +59,26 @@ class BaselineProfile:
         both_edges = F.flatten(F.collect_list(F.array("lower_edge", "upper_edge")))
         bins = table.where(F.col("feature_type") == NUMERIC).groupBy(*keys, "feature_name")
         edges = Lookup(bins.agg(F.sort_array(F.array_distinct(both_edges)).alias("edges")))
-        return cls(features, tuple(keys), edges, table.drop("lower_edge", "upper_edge"))
+        return cls(features, tuple(keys), edges, table.drop("lower_edge", "upper_edge", "share"))
 
     @property
     def feature_key(self) -> list[str]:
         """The columns that identify one feature of one baseline."""
-        return _feature_key(self.keys)
+        return [*self.keys, "feature_name", "feature_type"]
 
     def to_table(self) -> DataFrame:
         """The profile as one table with a row per bucket; numeric buckets show their two edges."""
+        rows = self.shares(self.buckets.withColumn("metric_time", F.lit(None).cast("timestamp")))
         if self.edges is None:
-            rows = self.buckets.withColumn("edges", F.lit(None).cast("array<double>"))
+            rows = rows.withColumn("edges", F.lit(None).cast("array<double>"))
         else:
-            rows = self.edges.join(self.buckets, [*self.keys, "feature_name"], "left")
+            rows = self.edges.join(rows, [*self.keys, "feature_name"], "left")
         number = F.when(F.col("feature_type") == NUMERIC, F.substring_index("bucket", "_", -1).try_cast("int"))
         bounds = F.get("edges", number - 1).alias("lower_edge"), F.get("edges", number).alias("upper_edge")
         return rows.select(*self.feature_key, "bucket", *bounds, "row_count", "share")
 
     def count(self, log: DataFrame) -> DataFrame:
-        """The rows of a log per `metric_time`, feature and bucket. Counts of several batches may be added up."""
+        """The rows of a log per `metric_time`, feature and bucket."""
         group = [*self.keys, "metric_time"]
         parts = []
         if self.edges is not None:
@@ -87,13 +87,17 @@ class BaselineProfile:
             parts.append(_category_counts(log, self.features, group))
         return union_all(parts)
 
-    def shares(self, counts: DataFrame) -> DataFrame:
-        """The result of `count` with each bucket's share of its period."""
-        return with_shares(counts, [*self.feature_key, "metric_time"], few_buckets=not self.features.categorical)
+    def add_up(self, counts: DataFrame) -> DataFrame:
+        """Merge the results of `count` for several batches."""
+        return counts.groupBy(*self.feature_key, "metric_time", "bucket").agg(F.sum("row_count").alias("row_count"))
+
+    def shares(self, *counts: DataFrame) -> DataFrame:
+        """Results of `count`, or the profile's own `buckets`, in one frame `with_shares`."""
+        return with_shares(union_all(counts), self.feature_key, few_buckets=not self.features.categorical)
 
     def score_counts(self, counts: DataFrame) -> DataFrame:
         """The `stability` of every period and feature in the result of `count`."""
-        return stability(self.shares(counts), self.buckets, self.feature_key)
+        return stability(self.shares(counts, self.buckets), self.feature_key)
 
     def score(self, log: DataFrame) -> DataFrame:
         """The `stability` of every feature in every `metric_time` of a log in which it has a value."""
@@ -110,10 +114,6 @@ def with_bins(values: DataFrame, edges: Lookup, keys: Sequence[str] = ()) -> Dat
     return edges.join(values, [*keys, "feature_name"]).withColumn("bin", bin_number("value", "edges"))
 
 
-def _feature_key(keys: Sequence[str]) -> list[str]:
-    return [*keys, "feature_name", "feature_type"]
-
-
 def _exact_bins(values: DataFrame, keys: Sequence[str], overlap: Overlap | None) -> tuple[Lookup, DataFrame]:
     """Exact edges come with their ranks, so the baseline's own bins need no further scan."""
     edges = usable_edges(exact_edges(values, keys, overlap))

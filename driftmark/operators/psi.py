@@ -1,7 +1,8 @@
-"""The population stability index (PSI) between two sets of bucket counts.
+"""The population stability index (PSI) between the bucket counts of periods and of a baseline.
 
-A distribution is a frame with some group columns, `bucket`, `row_count` and `share`. Buckets may be bins,
-categories or words, and there may be billions of them: no step gathers the buckets of a group in one task.
+Counts are a frame with `metric_time`, `bucket`, `row_count` and the columns `on` that say which feature of which
+baseline is meant. The baseline's own counts are the rows without a `metric_time`. Buckets may be bins, categories
+or words, and there may be billions of them.
 """
 
 from __future__ import annotations
@@ -18,56 +19,61 @@ from driftmark.operators.ranking import top_rows
 from driftmark.settings import Thresholds
 from driftmark.sources.scratch import checkpoint
 
-_SHARDS = 1024
 
+def with_shares(counts: DataFrame, on: Sequence[str], few_buckets: bool = False) -> DataFrame:
+    """Add each bucket's `share` of its period, or of the baseline.
 
-def with_shares(counts: DataFrame, group: Sequence[str], few_buckets: bool = False) -> DataFrame:
-    """Add each bucket's `share` of its group's rows.
-
-    Totals return to the buckets through a join that is salted by bucket, so a group with very many of them stays
-    spread out. With `few_buckets` the caller knows a small bound, and a window does the same in one step.
+    If the counts are measured to be small, or the caller knows that there are `few_buckets`, each feature's rows
+    are brought together and all that follows needs no further shuffle. Otherwise the buckets stay spread out and
+    their totals are joined to them.
     """
-    total = F.sum("row_count").over(Window.partitionBy(*group))
+    if not few_buckets:
+        measured = Lookup(counts)
+        counts, few_buckets = measured.rows, measured.is_small
     if few_buckets:
-        return counts.withColumn("share", F.col("row_count") / total)
-    sharded = counts.withColumn("_shard", F.pmod(F.xxhash64("bucket"), F.lit(_SHARDS)))
-    subtotals = sharded.groupBy(*group, "_shard").agg(F.sum("row_count").alias("row_count"))
-    joined = sharded.join(subtotals.select(*group, "_shard", total.alias("_total")), [*group, "_shard"])
-    return joined.select(*counts.columns, F.expr("row_count / _total AS share"))
+        total = F.sum("row_count").over(Window.partitionBy(*on, "metric_time"))
+        return counts.repartition(*on).withColumn("share", F.col("row_count") / total)
+    samples = counts.withColumn("_sample", F.expr("coalesce(string(unix_seconds(metric_time)), 'baseline')"))
+    totals = Lookup(samples.groupBy(*on, "_sample").agg(F.sum("row_count").alias("_total")))
+    return totals.join(samples, [*on, "_sample"]).selectExpr(*counts.columns, "row_count / _total AS share")
 
 
-def stability(
-    actual: DataFrame, expected: DataFrame, on: Sequence[str], per: Sequence[str] = ("metric_time",)
-) -> DataFrame:
-    """Compare every `per` group of `actual` with the `expected` distribution that has the same `on` columns.
+def stability(shares: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Compare every period in the result of `with_shares` with its baseline.
 
-    Returns `on`, `per`, `value_count`, `bucket_count`, `new_buckets`, `absent_buckets` and `psi`.
+    Returns `on`, `metric_time`, `value_count`, `bucket_count`, `new_buckets`, `absent_buckets` and `psi`.
 
     The baseline is not repeated for each period. What its buckets would add if all were absent is summed once,
-    and each period takes off the part of those that it does hold.
+    and each period takes off the part of those that it does hold. Both windows hold one row per period.
     """
-    if_absent = F.sum(psi_term(F.lit(0.0), "expected_share"))
-    expected = expected.select(*on, "bucket", F.col("share").alias("expected_share"))
-    baseline = expected.groupBy(*on).agg(F.count("*").alias("expected_buckets"), if_absent.alias("all_absent"))
-    periods = (
-        actual.join(expected, [*on, "bucket"], "left")
-        .groupBy(*on, *per)
+
+    def of_baseline(name: str, *within: str) -> str:
+        return f"max(if(metric_time IS NULL, {name}, NULL)) OVER (PARTITION BY {', '.join([*on, *within])})"
+
+    sums = (
+        shares.selectExpr("*", f"{of_baseline('share', 'bucket')} AS expected_share")
+        .groupBy(*on, "metric_time")
         .agg(
             F.sum("row_count").alias("value_count"),
             F.count("*").alias("bucket_count"),
             F.count("expected_share").alias("known_buckets"),
             F.sum(psi_term("share", "expected_share")).alias("held"),
-            if_absent.alias("held_if_absent"),
+            F.sum(psi_term("0", "expected_share")).alias("if_absent"),
         )
     )
-    return periods.join(baseline, list(on), "left").selectExpr(
+    absent = sums.selectExpr(
+        "*",
+        f"coalesce({of_baseline('bucket_count')}, 0) - known_buckets AS absent_buckets",
+        f"greatest({of_baseline('if_absent')} - if_absent, 0D) AS absent",
+    )
+    return absent.where("metric_time IS NOT NULL").selectExpr(
         *on,
-        *per,
+        "metric_time",
         "value_count",
         "bucket_count",
         "bucket_count - known_buckets AS new_buckets",
-        "coalesce(expected_buckets, 0) - known_buckets AS absent_buckets",
-        "held + if(expected_buckets > known_buckets, greatest(all_absent - held_if_absent, 0D), 0D) AS psi",
+        "absent_buckets",
+        "held + if(absent_buckets > 0, absent, 0D) AS psi",
     )
 
 
@@ -76,24 +82,25 @@ def with_drift_status(scores: DataFrame, thresholds: Thresholds = Thresholds())
     return scores.withColumn("drift_status", grade(F.col("psi"), thresholds.psi_warn, thresholds.psi_crit))
 
 
-def day_over_day(daily: DataFrame, on: Sequence[str]) -> DataFrame:
+def day_over_day(daily_shares: DataFrame, on: Sequence[str]) -> DataFrame:
     """The `stability` of each UTC day against the day before, where both have values."""
-    daily = checkpoint(daily)
-    day_before = daily.withColumn("metric_time", plus_hours("metric_time", 24))
-    scores = stability(daily, day_before, [*on, "metric_time"], per=())
-    return scores.where("bucket_count - new_buckets + absent_buckets > 0")
+    # Each day takes part twice: as a period on its own day, and as the baseline of the next.
+    roles = F.stack(F.lit(2), "metric_time", "metric_time", plus_hours("metric_time", 24), F.lit(None))
+    both = daily_shares.select(*on, "bucket", "row_count", "share", roles.alias("day", "metric_time"))
+    return stability(both, [*on, "day"]).where("bucket_count - new_buckets + absent_buckets > 0").drop("day")
 
 
-def side_by_side(actual: DataFrame, expected: DataFrame, on: Sequence[str]) -> DataFrame:
+def side_by_side(shares: DataFrame, on: Sequence[str]) -> DataFrame:
     """Every bucket that a period or its baseline holds, with the count and share on each side.
 
     Returns `metric_time`, `on`, `bucket`, `day_count`, `day_share`, `baseline_count` and `baseline_share`.
     """
-    actual = checkpoint(actual)
-    baseline = Lookup(actual.select(*on, "metric_time").distinct()).join(expected, on)
+    shares = Lookup(shares)
+    actual, expected = shares.rows.where("metric_time IS NOT NULL"), shares.rows.where("metric_time IS NULL")
+    repeated = shares.join(expected.drop("metric_time"), on, part=actual.select(*on, "metric_time").distinct())
     key = ["metric_time", *on, "bucket"]
     sides = actual.selectExpr(*key, "row_count", "share", "0L", "0D").union(
-        baseline.selectExpr(*key, "0L", "0D", "row_count", "share")
+        repeated.selectExpr(*key, "0L", "0D", "row_count", "share")
     )
     measures = ["day_count", "day_share", "baseline_count", "baseline_share"]
     return sides.toDF(*key, *measures).groupBy(*key).agg(*(F.sum(name).alias(name) for name in measures))
@@ -103,7 +110,7 @@ def top_contributors(pairs: DataFrame, on: Sequence[str], from_psi: float, place
     """For each period whose PSI reaches `from_psi`, the buckets of `side_by_side` that add most to it."""
     group = ["metric_time", *on]
     terms = checkpoint(pairs.withColumn("contribution", psi_term("day_share", "baseline_share")))
-    drifting = Lookup(terms.groupBy(*group).agg(F.sum("contribution").alias("psi")).where(F.col("psi") >= from_psi))
+    drifting = terms.groupBy(*group).agg(F.sum("contribution").alias("psi")).where(F.col("psi") >= from_psi)
     # Contributions that differ only by floating-point noise are ties.
     order = [F.round("contribution", 9).desc(), F.col("bucket")]
-    return top_rows(drifting.join(terms, group), group, order, places)
+    return top_rows(terms, group, order, places).join(drifting, group)

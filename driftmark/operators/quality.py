@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftmark.functions.text import enough_shared, is_overconfident, is_supported, shared_count, tokens, words
+from driftmark.functions.values import column, quoted
 from driftmark.operators.psi import stability, with_shares
 from driftmark.operators.ranking import top_rows
-from driftmark.operators.reshape import named_agents, with_period
+from driftmark.operators.reshape import named_agents, union_all, with_period
 from driftmark.operators.traffic import QUALITY_METRICS, row_measures, traffic_means, traffic_sums
 from driftmark.settings import LLM_AGENT
 
@@ -116,14 +117,10 @@ def answer_overlap(log: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def vocabulary_drift(baseline: DataFrame, log: DataFrame, text: str = "response") -> DataFrame:
     """The `stability` of a text column's vocabulary per period. A token counts once per text that holds it."""
-
-    def distribution(rows: DataFrame, group: list[str]) -> DataFrame:
-        stacked = rows.select(*group, F.explode(F.create_map(F.lit(text), text)).alias("feature_name", "text"))
-        group = ["feature_name", *group]
-        uses = stacked.select(*group, F.explode(tokens(F.col("text"))).alias("bucket")).where("bucket IS NOT NULL")
-        return with_shares(uses.groupBy(*group, "bucket").agg(F.count("*").alias("row_count")), group)
-
-    return stability(distribution(log, ["metric_time"]), distribution(baseline, []), ["feature_name"])
+    texts = union_all([log.select("metric_time", quoted(text)), baseline.select(quoted(text))])
+    uses = texts.select("metric_time", F.explode(tokens(column(text))).alias("bucket"))
+    counts = uses.groupBy("metric_time", "bucket").agg(F.count("*").alias("row_count"))
+    return stability(with_shares(counts.withColumn("feature_name", F.lit(text)), ["feature_name"]), ["feature_name"])
 
 
 def threshold_sweep(cases: DataFrame, percents: Sequence[int] = range(5, 101, 5)) -> DataFrame:

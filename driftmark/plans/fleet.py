@@ -28,8 +28,10 @@ from driftmark.operators.traffic import (
     traffic_means,
     traffic_sums,
 )
+from driftmark.plans.concurrency import concurrently
 from driftmark.plans.outputs import MonitorTables
 from driftmark.settings import CLASSIFICATION, LLM_AGENT, REGRESSION, Columns, Features, Thresholds
+from driftmark.sources.scratch import checkpoint
 from driftmark.sources.store import Store
 from driftmark.sources.tables import require_columns
 
@@ -107,7 +109,7 @@ class Fleet:
     def evaluate(self) -> MonitorResult:
         """The rows of both tables for all monitors, each graded by its own thresholds."""
         thresholds = Thresholds(**{level.name: F.col(level.name) for level in fields(Thresholds)})
-        return assemble(self._scores(), self._traffic(), thresholds)
+        return assemble(*concurrently(self.monitors.rows.sparkSession, self._scores, self._traffic), thresholds)
 
     def _scores(self) -> DataFrame:
         baseline = self._feature_rows({name: s.baseline for name, s in self.sources.items()}, "baseline_lookback_days")
@@ -123,7 +125,7 @@ class Fleet:
             traffic_sums(self._recent(name, tables.log, "scoring_lookback_days").withColumns(row_measures(name)), _ROUTE)
             for name, tables in self.sources.items()
         )
-        periods = self._in_periods(hourly).groupBy(*PERIOD_KEY).agg(*merged_sums())
+        periods = checkpoint(self._in_periods(hourly).groupBy(*PERIOD_KEY).agg(*merged_sums()))
         applies = dict.fromkeys(QUALITY_METRICS, F.col("model_type") == LLM_AGENT)
         applies["hallucination_rate_proxy"] &= F.col("use_context")
         traffic = self.monitors.join(traffic_means(periods), ["model_name"])

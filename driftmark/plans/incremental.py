@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftmark.functions.values import quoted
-from driftmark.operators.metrics import MonitorResult, assemble
+from driftmark.operators.metrics import assemble
 from driftmark.operators.reshape import instant
 from driftmark.operators.traffic import merged_sums, traffic_means, traffic_sums
 from driftmark.plans.baselines import frozen_profile
+from driftmark.plans.concurrency import concurrently
 from driftmark.plans.monitor import Monitor
 from driftmark.plans.outputs import MonitorTables
 from driftmark.settings import MonitorSettings
@@ -59,17 +60,22 @@ class RunningMonitor:
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         """Add `condense`d rows to the ledgers and upsert the periods that they touch. Batch numbers must rise."""
+        scores, (traffic, days) = concurrently(
+            self.store.spark, lambda: self._restate_drift(rows, batch_id), lambda: self._restate_traffic(rows, batch_id)
+        )
+        result = assemble(scores, traffic, self.settings.thresholds, ["last_run"])
+        self.tables.upsert(result, self.settings.model_name, days)
+
+    def _restate_drift(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        days = self._counts.write(self.profile.count(rows), batch_id=batch_id)
+        return self.monitor.named(self.profile.score_counts(self.profile.add_up(self._counts.read(days))))
+
+    def _restate_traffic(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, set[int]]:
+        """The traffic of the periods that the batch touches, and the days that they lie on."""
         period = self.monitor.period_key
         days = self._sums.write(traffic_sums(rows.select(*period, "_measures.*"), period), batch_id=batch_id)
-        self._counts.write(self.profile.count(rows), batch_id=batch_id)
-
         sums = self._sums.read(days).groupBy(*period).agg(*merged_sums(), F.max("batch_id").alias("last_run"))
-        touched = traffic_means(sums.where(F.col("last_run") >= batch_id))
-        buckets = self._counts.read(days).groupBy(*self.profile.feature_key, "metric_time", "bucket")
-        scores = self.profile.score_counts(buckets.agg(F.sum("row_count").alias("row_count")))
-        named = self.monitor.named
-        result: MonitorResult = assemble(named(scores), named(touched), self.settings.thresholds, ["last_run"])
-        self.tables.upsert(result, self.settings.model_name, days)
+        return self.monitor.named(traffic_means(sums.where(F.col("last_run") >= batch_id))), days
 
 
 def run_incremental(spark: SparkSession, settings: MonitorSettings, landed_before: datetime | None = None) -> DataFrame:

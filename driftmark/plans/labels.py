@@ -18,7 +18,7 @@ class LabelledLog:
 
     def __init__(self, store: Store) -> None:
         self.store = store
-        self._log = DayTable(store, LABELLED_LOG_TABLE, "event_ts")
+        self._log = DayTable(store, LABELLED_LOG_TABLE, "event_ts", compact=False)
 
     def rows(self) -> DataFrame:
         """The stored log, with `label_source` 'late', 'log' or 'none'."""

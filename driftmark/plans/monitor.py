@@ -15,6 +15,7 @@ from driftmark.operators.profile import BaselineProfile
 from driftmark.operators.records import last_per_key
 from driftmark.operators.reshape import instant
 from driftmark.operators.traffic import measured_columns, row_measures, traffic_means, traffic_sums
+from driftmark.plans.concurrency import concurrently
 from driftmark.plans.outputs import MonitorTables
 from driftmark.settings import REGRESSION, Features, MonitorSettings
 from driftmark.sources.scratch import checkpoint
@@ -56,8 +57,8 @@ class Monitor:
     def evaluate(self) -> MonitorResult:
         """The rows of both tables."""
         log, baseline = self.log(), self.baseline()
-        traffic = self.named(traffic_means(traffic_sums(log.withColumns(self.measures()), self.period_key)))
-        return assemble(self._scores(baseline, log), traffic, self.settings.thresholds)
+        scores, traffic = concurrently(self.spark, lambda: self._scores(baseline, log), lambda: self._traffic(log))
+        return assemble(scores, traffic, self.settings.thresholds)
 
     def feature_detail(self) -> DataFrame:
         """The rows of the detail table alone, for which no text is read."""
@@ -113,6 +114,9 @@ class Monitor:
             scores = scores.unionByName(scored(output).withColumn("feature_type", F.lit(PREDICTION)))
         return self.named(scores)
 
+    def _traffic(self, log: DataFrame) -> DataFrame:
+        return self.named(traffic_means(checkpoint(traffic_sums(log.withColumns(self.measures()), self.period_key))))
+
     def _shared_columns(self) -> list[str]:
         """The columns that the run reads from both tables."""
         settings, columns = self.settings, self.settings.columns

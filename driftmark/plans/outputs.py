@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
 from driftmark.operators.metrics import PERIOD_KEY, MonitorResult
+from driftmark.plans.concurrency import concurrently
 from driftmark.sources.store import DAY, DayTable, Store
 
 SUMMARY_VIEW = "vw_model_monitoring_summary"
@@ -51,8 +52,11 @@ class MonitorTables:
         Each monitor has partitions of its own, so monitors that share the tables never rewrite each other's files.
         """
         periods = result.metrics.select(*PERIOD_KEY)
-        DayTable(self.store, self.detail_table).upsert(days, result.detail, periods, monitor=monitor)
-        DayTable(self.store, self.metrics_table).upsert(days, result.metrics, periods, monitor=monitor)
+
+        def step(table: str, rows: DataFrame) -> Callable[[], None]:
+            return lambda: DayTable(self.store, table).upsert(days, rows, periods, monitor=monitor)
+
+        concurrently(self.store.spark, step(self.detail_table, result.detail), step(self.metrics_table, result.metrics))
 
     def create_views(self) -> None:
         """Create or replace the summary, feature drift and latest views."""

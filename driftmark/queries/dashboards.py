@@ -75,6 +75,11 @@ def dashboard_latest_feature_bars(spark: SparkSession, data_dir: str) -> DataFra
     return dashboards.latest_feature_bars(Monitor(spark, per_agent_settings(spark, data_dir)).feature_detail())
 
 
+def dashboard_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent's features with their latest drift status and how long it has lasted, to tell new drift from old."""
+    return dashboards.feature_table(Monitor(spark, per_agent_settings(spark, data_dir)).feature_detail())
+
+
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every agent and day whose worst drift or hallucination rate reaches a threshold."""
     return alerts.threshold_alerts(Monitor(spark, per_agent_settings(spark, data_dir)).evaluate().metrics)

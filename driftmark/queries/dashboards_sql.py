@@ -26,6 +26,16 @@ FROM ({PER_AGENT_METRICS})"""
 
 LATEST_FEATURE_BARS = f"SELECT model_name, metric_time, feature_name, psi FROM ({PER_AGENT_FEATURE_DRIFT}) {_IS_LATEST}"
 
+FEATURE_TABLE = f"""
+WITH detail AS MATERIALIZED ({PER_AGENT_FEATURE_DRIFT}),
+streaks AS (
+    SELECT *, min(drift_status) OVER onward = max(drift_status) OVER onward AS lasts
+    FROM detail WINDOW onward AS (PARTITION BY model_name, feature_name ORDER BY metric_time DESC))
+SELECT model_name, feature_name, feature_type, metric_time, psi, drift_status,
+       min(metric_time) FILTER (lasts) OVER feature AS status_since
+FROM streaks WINDOW feature AS (PARTITION BY model_name, feature_name)
+QUALIFY metric_time = max(metric_time) OVER feature"""
+
 THRESHOLD_ALERTS = f"""
 SELECT model_name, metric_time, metric_name, metric_value,
        if(metric_value >= crit, 'critical', 'warning') AS severity,

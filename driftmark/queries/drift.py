@@ -146,4 +146,4 @@ def _own_scores(spark: SparkSession, data_dir: str, features: Features, model_ty
 def _beside_baseline(spark: SparkSession, data_dir: str, features: Features) -> DataFrame:
     baseline, log = baseline_and_log(spark, data_dir)
     profile = BaselineProfile.build(baseline, features)
-    return psi.side_by_side(profile.shares(profile.count(with_period(log))), profile.buckets, ["feature_name"])
+    return psi.side_by_side(profile.shares(profile.count(with_period(log)), profile.buckets), ["feature_name"])

@@ -93,6 +93,13 @@ def feature_detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store(spark, settings.output).overwrite(settings.output.detail_table, detail)
 
 
+def monitor_prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A run for each classifier that also stores the drift of its predictions; returns the detail table."""
+    settings = standard_settings(spark, data_dir, CLASSIFICATION).but(per_agent=True, prediction_drift=True)
+    run_monitor(spark, settings)
+    return MonitorTables(Store(spark, settings.output)).detail()
+
+
 def monitor_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every monitor of the table `monitor_config` into one pair of tables."""
     config = load(spark, data_dir, "monitor_config")

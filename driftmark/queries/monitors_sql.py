@@ -1,6 +1,7 @@
 """The results of the monitoring runs, as DuckDB SQL."""
 
 from driftmark.queries.rules_sql import (
+    CATEGORICAL,
     DAY,
     DETAIL_COLUMNS,
     HOUR,
@@ -57,6 +58,15 @@ DETAIL_BESIDE_METRICS = f"""{run("classifier")}
 SELECT {DETAIL_COLUMNS}, overall_status, max_feature_psi, request_count
 FROM scores JOIN metrics USING (model_name, metric_time)"""
 
+_CLASSIFIER_DRIFT = drift(
+    baseline("classifier_baseline", "agent_name", "event_ts >= '2025-03-01'"),
+    log("classifier_log", "agent_name", "event_ts >= '2025-03-24'"),
+    categorical=[*CATEGORICAL, "prediction"],
+)
+DETAIL_WITH_PREDICTION_DRIFT = f"""{_CLASSIFIER_DRIFT}
+SELECT * REPLACE (if(feature_name = 'prediction', 'prediction', feature_type) AS feature_type)
+FROM (SELECT {DETAIL_COLUMNS} FROM scores)"""
+
 
 def _scheduled_run(kind: str, day: str) -> str:
     clause = run(kind, f"'{kind}s'", day, landed=f"ingest_ts < DATE '{day}' + 1")

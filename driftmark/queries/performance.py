@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftmark.operators import performance, reweighting
+from driftmark.operators.feedback import apply_labels, winning_labels, with_label_origin
 from driftmark.operators.profile import BaselineProfile
 from driftmark.operators.reshape import named_agents, with_period
 from driftmark.queries.standard import (
@@ -23,6 +24,12 @@ def classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.accuracy(with_period(load(spark, data_dir, "classifier_log")), AGENT_PERIOD)
 
 
+def restated_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classifier's daily accuracy once the late labels have been applied to its log."""
+    log = with_label_origin(with_period(load(spark, data_dir, "classifier_log")))
+    return performance.accuracy(apply_labels(log, winning_labels(load(spark, data_dir, "late_labels"))), AGENT_PERIOD)
+
+
 def per_class_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily precision and recall of each class of each classifier, to find the class behind a drop in accuracy."""
     return performance.per_class(with_period(load(spark, data_dir, "classifier_log")), AGENT_PERIOD)

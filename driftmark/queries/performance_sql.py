@@ -1,13 +1,18 @@
 """The accuracy and error reports, as DuckDB SQL."""
 
-from driftmark.queries.rules_sql import NUMERIC, REGRESSOR_NUMERIC, baseline, bucket, drift, edges, log, values
+from driftmark.queries.intake_sql import LOG_WITH_LATE_LABELS
+from driftmark.queries.rules_sql import DAY, NUMERIC, REGRESSOR_NUMERIC, baseline, bucket, drift, edges, log, values
 
 _FINITE = "isfinite(prediction) AND isfinite(label)"
 
-DAILY_ACCURACY = f"""
-SELECT agent_name, metric_time, count(*) AS prediction_count, count(prediction = label) AS labelled_count,
-       avg(coalesce(prediction = label, false)::INT) AS accuracy, avg((prediction = label)::INT) AS labelled_accuracy
-FROM {log("classifier_log")} GROUP BY ALL"""
+_ACCURACIES = """count(*) AS prediction_count, count(prediction = label) AS labelled_count,
+    avg(coalesce(prediction = label, false)::INT) AS accuracy, avg((prediction = label)::INT) AS labelled_accuracy"""
+
+DAILY_ACCURACY = f"SELECT agent_name, metric_time, {_ACCURACIES} FROM {log('classifier_log')} GROUP BY ALL"
+
+RESTATED_ACCURACY = f"""
+SELECT agent_name, {DAY} AS metric_time, {_ACCURACIES}
+FROM ({LOG_WITH_LATE_LABELS}) WHERE event_ts IS NOT NULL GROUP BY ALL"""
 
 PER_CLASS_PERFORMANCE = f"""
 SELECT agent_name, metric_time, class_name, count(*) FILTER (prediction = class_name) AS predicted_count,

@@ -111,7 +111,7 @@ class Store:
         stored = self.spark.table(self.name(table)).columns
         if set(stored) != set(rows.columns):
             raise ValueError(f"{self.name(table)} has the columns {stored}, but the new rows have {rows.columns}")
-        return rows.select(*map(quoted, stored))
+        return rows.selectExpr(*map(quoted, stored))
 
 
 def on_days(days: Collection[int | None]) -> Column:
@@ -126,11 +126,13 @@ class DayTable:
 
     Keyword arguments called `part` name further partition columns with one value each, such as the batch or the
     monitor that owns the rows. Days are passed around as numbers, since logs may hold years that Python lacks.
+    `compact` shuffles rows into few files per day; turn it off for whole log rows, which fill their files anyway.
     """
 
     store: Store
     name: str
     time_column: str = "metric_time"
+    compact: bool = True
 
     def declare(self, like: DataFrame, **part: int | str) -> None:
         """Create the table for rows like these unless it exists."""
@@ -145,8 +147,9 @@ class DayTable:
         """Replace the days that `rows` fall on, and return those days. Writing the same rows again changes nothing."""
         written = Observation()
         days = F.collect_set(F.unix_date(DAY)).alias("days")
-        balanced = self._partitioned(rows, part).hint("rebalance", DAY).observe(written, days)
-        self.store.replace_partitions(self.name, balanced, [DAY, *part])
+        rows = self._partitioned(rows, part)
+        rows = rows.hint("rebalance", DAY) if self.compact else rows
+        self.store.replace_partitions(self.name, rows.observe(written, days), [DAY, *part])
         return set(written.get["days"])
 
     def replace_days(self, days: Collection[int], rows: DataFrame, **part: int | str) -> None:

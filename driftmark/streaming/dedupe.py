@@ -9,6 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from driftmark.operators.ranking import top_rows
 from driftmark.sources.store import DayTable, Store, days_of
 
+_KEY = ["request_id", "_served"]
+_UNDATED = -(1 << 63)
+
 
 class DedupeStream:
     """Feeds a scoring table with the first delivery of every record, that is of every `request_id` and `event_ts`.
@@ -18,7 +21,7 @@ class DedupeStream:
     """
 
     def __init__(self, store: Store, table: str = "scoring_log") -> None:
-        self._records = DayTable(store, table, "event_ts")
+        self._records = DayTable(store, table, "event_ts", compact=False)
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         """The job over a stream of log rows."""
@@ -28,11 +31,15 @@ class DedupeStream:
         """Store the records of one batch that no earlier batch stored."""
         self._records.declare(rows, batch_id=batch_id)
         earlier = self._records.read(days_of(rows, "event_ts")).where(F.col("batch_id") < batch_id)
-        stored = earlier.selectExpr("request_id AS stored_id", "event_ts AS stored_ts")
-        first = top_rows(rows, ["request_id", "event_ts"], [F.col("ingest_ts")], 1).drop("place")
-        fresh = first.join(stored, F.expr("request_id = stored_id AND event_ts <=> stored_ts"), "left_anti")
-        self._records.write(fresh, batch_id=batch_id)
+        # The window and the join use the same never-null key, so whole rows are shuffled only once.
+        first = top_rows(_keyed(rows), _KEY, [F.col("ingest_ts")], 1)
+        fresh = first.join(_keyed(earlier).select(*_KEY), _KEY, "left_anti")
+        self._records.write(fresh.drop("place", "_served"), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """The stored records."""
         return self._records.read().drop("batch_id")
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_served", F.coalesce(F.unix_micros("event_ts"), F.lit(_UNDATED)))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from driftmark.functions.values import quoted
@@ -30,6 +29,7 @@ class MonitorStream:
         """Take in one batch. It is cached, since every scan would otherwise check its texts again."""
         rows.persist()
         try:
+            rows.count()
             self._running.absorb(rows, batch_id)
         finally:
             rows.unpersist()
@@ -59,8 +59,7 @@ class DriftStream:
         """Add one batch's bucket counts to the ledger and score the days that it touches again."""
         profile = self._profile
         days = self._ledger.write(profile.count(rows), batch_id=batch_id)
-        buckets = self._ledger.read(days).groupBy(*profile.feature_key, "metric_time", "bucket")
-        scores = profile.score_counts(buckets.agg(F.sum("row_count").alias("row_count")))
+        scores = profile.score_counts(profile.add_up(self._ledger.read(days)))
         scores = scores.select(*profile.keys, "metric_time", "feature_name", "value_count", "psi")
         self._scores.write(with_drift_status(scores, self._thresholds))
 

@@ -13,6 +13,7 @@ from driftmark.operators.alerts import sliding_alerts
 from driftmark.operators.quality import hourly_grounding, quality_rates, quality_sums
 from driftmark.operators.reshape import with_period
 from driftmark.operators.traffic import merged_sums
+from driftmark.plans.concurrency import concurrently
 from driftmark.settings import Thresholds
 from driftmark.sources.store import DayTable, Store, days_around
 
@@ -40,10 +41,11 @@ class HourlyQualityStream:
         """Add one batch's sums to the ledger and restate the days that it touches."""
         too_late = F.col("ingest_ts") > plus_hours("event_ts", self._max_delay_hours)
         rows = rows.withColumn("reason", F.when(F.col("event_ts").isNull(), "undated").when(too_late, "too_late"))
-        self._set_aside.write(rows.where("reason IS NOT NULL"), batch_id=batch_id)
-        timely = with_period(rows.where("reason IS NULL"), "hour")
-        days = self._ledger.write(quality_sums(timely, _AGENT_HOUR), batch_id=batch_id)
-        self._quality.write(quality_rates(self._ledger.read(days).groupBy(*_AGENT_HOUR).agg(*merged_sums()), _AGENT_HOUR))
+        concurrently(
+            rows.sparkSession,
+            lambda: self._set_aside.write(rows.where("reason IS NOT NULL"), batch_id=batch_id),
+            lambda: self._restate(with_period(rows.where("reason IS NULL"), "hour"), batch_id),
+        )
 
     def result(self) -> DataFrame:
         """The stored hourly quality."""
@@ -53,6 +55,11 @@ class HourlyQualityStream:
         """The rows that were not counted, each with its `reason`."""
         return self._set_aside.read()
 
+    def _restate(self, timely: DataFrame, batch_id: int) -> None:
+        days = self._ledger.write(quality_sums(timely, _AGENT_HOUR), batch_id=batch_id)
+        sums = self._ledger.read(days).groupBy(*_AGENT_HOUR).agg(*merged_sums())
+        self._quality.write(quality_rates(sums, _AGENT_HOUR))
+
 
 class SlidingAlertStream:
     """Keeps alerts on each agent's hallucination rate over sliding windows current.

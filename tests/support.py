@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def utc(text: str) -> datetime:
@@ -30,6 +32,19 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(record.values()) for record in records(frame)]
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], data_type: str, values: Sequence) -> list:
+    """The result of a column function for each value."""
+    frame = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
+    return [result for (result,) in rows_of(frame.select(function(frame["value"])))]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """A frame's formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def table_records(data_dir: str, name: str) -> list[dict]:
     """An input table's rows, read without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
