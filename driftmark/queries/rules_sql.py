@@ -22,6 +22,10 @@ OVERCONFIDENT = (
     r"(always|never|guaranteed|definitely|certainly|proven|without a doubt)($|[^\pL\p{Nd}\pM_])'), false)"
 )
 
+# A capital sigma ends a word if a cased letter comes before it and none after; marks and joiners are passed over.
+_CASED, _PASSED_OVER = r"\p{Lu}\p{Ll}\p{Lt}", r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}''.:"
+_FINAL_SIGMA = rf"([{_CASED}][{_PASSED_OVER}]*)Σ([{_PASSED_OVER}]*(?:[^{_CASED}{_PASSED_OVER}]|$))"
+
 METRICS_COLUMNS = """model_name, metric_time, overall_status, avg_feature_psi, max_feature_psi, critical_feature_count,
     warning_feature_count, request_count, prediction_count, avg_response_length, hallucination_rate_proxy,
     overconfidence_rate"""
@@ -51,7 +55,7 @@ def log(table: str, model: str = POOLED, keep: str = "true", period: str = DAY)
 def tokens(text: str) -> str:
     """A text's distinct tokens. DuckDB's `lower` knows no final sigma or dotted I, so those are spelt out."""
     stripped = """trim(piece, '.,!?;:()[]{}"''')"""
-    lowered = rf"lower(regexp_replace(replace({stripped}, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
+    lowered = rf"lower(regexp_replace(replace({stripped}, 'İ', 'i' || chr(775)), '{_FINAL_SIGMA}', '\1ς\2', 'g'))"
     pieces = rf"regexp_split_to_array(coalesce({text}, ''), '[\t-\r\x1c-\x1f\x{{85}}\pZ]')"
     return f"list_distinct([{lowered} FOR piece IN {pieces} IF length(piece) > 3])"
 

@@ -24,7 +24,11 @@ def scratch_output(spark: SparkSession, purpose: str) -> Output:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame with the columns of a DDL schema."""
-    return spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>))")
+    return spark.sql(_no_rows_sql(schema))
+
+
+def _no_rows_sql(schema: str) -> str:
+    return f"SELECT inline(cast(array() AS array<struct<{schema}>>))"
 
 
 def _literal(text: str) -> str:
@@ -95,10 +99,8 @@ class Store:
     def empty_partition(self, table: str, partition: dict[str, str]) -> None:
         """Replace one partition, given by its values as text, with no rows."""
         values = ", ".join(f"{name} = {_literal(value)}" for name, value in partition.items())
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name(table)} PARTITION ({values}) "
-            f"SELECT * EXCEPT ({', '.join(partition)}) FROM {self.name(table)} WHERE false"
-        )
+        columns = self.spark.table(self.name(table)).drop(*partition).schema.toDDL()
+        self.spark.sql(f"INSERT OVERWRITE {self.name(table)} PARTITION ({values}) {_no_rows_sql(columns)}")
 
     def create_view(self, view: str, query: str) -> None:
         """Create or replace a view."""
