@@ -16,28 +16,28 @@ SLICES = 4096
 SORT_LIMIT = 1_000_000
 
 # Doubles lie between 2^-1074 and 2^1024, so exponents moved by this much are positive and below twice it.
-_EXPONENT_SHIFT = 1100.0
+_EXPONENT_SHIFT = 1100
 
 
-def band(value: Column) -> Column:
-    """The band of a double on a logarithmic scale. Larger values never have a lower band.
+def band(value: str) -> Column:
+    """The band of the double column `value` on a logarithmic scale. Larger values never have a lower band.
 
     Bands need no knowledge of the data and there are under 140,000 of them. Zero and each infinity have a band
     to themselves.
     """
-    magnitude = F.least(F.log2(F.abs(value)) + _EXPONENT_SHIFT, F.lit(2 * _EXPONENT_SHIFT))
-    return (F.signum(value) * magnitude * BANDS_PER_DOUBLING).cast("int")
+    magnitude = f"least(log2(abs({value})) + {_EXPONENT_SHIFT}, {2 * _EXPONENT_SHIFT})"
+    return F.expr(f"int(signum({value}) * {magnitude} * {BANDS_PER_DOUBLING})")
 
 
-def slice_number(value: Column, low: Column, high: Column) -> Column:
-    """Which of the equal slices of the range from `low` to `high` holds `value`.
+def slice_number(value: str, low: str, high: str) -> Column:
+    """Which of the equal slices of the range between the columns `low` and `high` holds the column `value`.
 
     The ends always fall into different slices, and a band holds under 2^48 doubles, so slicing again and again
     reaches single values within four passes.
     """
-    return F.when(low < high, F.floor((value - low) / (high - low) * SLICES)).otherwise(0)
+    return F.expr(f"if({low} < {high}, floor(({value} - {low}) / ({high} - {low}) * {SLICES}), 0)")
 
 
 def range_summary(value: str = "value") -> list[Column]:
     """Aggregates that describe a range by its number of values and the least and greatest of them."""
-    return [F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high")]
+    return [F.expr("count(*) AS size"), F.expr(f"min({value}) AS low"), F.expr(f"max({value}) AS high")]

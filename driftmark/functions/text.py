@@ -22,6 +22,9 @@ CERTAINTY_PHRASES = ("always", "never", "guaranteed", "definitely", "certainly",
 _PIECE = rf"[^\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{{Z}}]{{{MIN_PIECE_LENGTH},}}"
 _WORD_CHARACTERS = r"\p{L}\p{Nd}\p{M}_"
 
+# Searching a source once per piece is quadratic, so longer texts go straight to the comparison of token sets.
+_MAX_SEARCHED_PIECES = 100
+
 
 def _pieces(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_PIECE), 0)
@@ -72,7 +75,8 @@ def is_supported(text: Column, source: Column) -> Column:
         def compared_in_full(own: Column) -> Column:
             return enough_shared(shared_count(own, source), F.size(own))
 
-        cleared = F.aggregate(pieces, F.lit(0).cast("long"), tally) >= needed
+        is_short = F.size(pieces) <= _MAX_SEARCHED_PIECES
+        cleared = is_short & (F.aggregate(pieces, F.lit(0).cast("long"), tally) >= needed)
         own_tokens = F.array_distinct(F.transform(pieces, _token))
         return (needed > 0) & (cleared | F.exists(F.array(own_tokens), compared_in_full))
 
@@ -88,9 +92,10 @@ def is_overconfident(text: Column, phrases: Sequence[str] = CERTAINTY_PHRASES) -
     if not phrases:
         return F.lit(False)
     choices = "|".join(map(re.escape, phrases))
-    initials = re.escape("".join(sorted({phrase[0] for phrase in phrases})))
+    initials = re.escape("".join(phrase[0] + phrase[0].swapcase() for phrase in phrases))
+    endings = "|".join(re.escape(phrase[1:]) for phrase in phrases)
     # The first pattern is cheap and rules out most texts before word boundaries are looked at.
-    anywhere = rf"(?i)(?=[{initials}])(?:{choices})"
+    anywhere = rf"[{initials}](?i:{endings})"
     whole = rf"(?i)(?:^|[^{_WORD_CHARACTERS}])\p{{M}}*+(?:{choices})(?![{_WORD_CHARACTERS}])"
     return text.isNotNull() & text.rlike(anywhere) & text.rlike(whole)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
@@ -18,9 +20,20 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """`text` as an SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column(name: str) -> Column:
     """The top-level column of exactly this name."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
+
+
+def doubles(values: Iterable[float] | None) -> Column:
+    """A constant array of one or more doubles, or null. It travels to the JVM as one text, however long it is."""
+    text = "string(NULL)" if values is None else literal(",".join(repr(float(value)) for value in values))
+    return F.expr(f"cast(split({text}, ',') AS array<double>)")
 
 
 def as_number(value: Column, data_type: DataType) -> Column:
@@ -56,7 +69,7 @@ def bin_number(value: str, edges: str) -> Column:
     return F.expr(f"CASE {inner} WHEN {value} <= element_at({edges}, -1) THEN size({edges}) - 1 ELSE 0 END")
 
 
-def bin_name(number: Column) -> Column:
-    """The bucket name of a bin number: 'bin_1' upward, or 'unknown' outside the edges."""
-    named = F.when(number > 0, F.concat(F.lit("bin_"), number.cast("string")))
-    return F.coalesce(named, F.lit(OUTSIDE_BUCKET))
+def bin_name(number: str) -> Column:
+    """The bucket name for the column of bin numbers `number`: 'bin_1' upward, or 'unknown' outside the edges."""
+    number = quoted(number)
+    return F.expr(f"if({number} > 0, concat('bin_', string({number})), '{OUTSIDE_BUCKET}')")

@@ -11,6 +11,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftmark.functions.values import doubles
 from driftmark.operators.deciles import SKETCH_ACCURACY
 from driftmark.operators.reshape import categories, numbers, numeric_values
 from driftmark.settings import Features
@@ -52,8 +53,8 @@ class ChanceModel:
         """Learn the boolean column `outcome`. `effect_size` is how far one term is expected to move the log-odds."""
         rows = rows.where(F.col(outcome).isNotNull())
         cuts = F.percentile_approx("value", [part / _BINS for part in range(1, _BINS)], SKETCH_ACCURACY)
-        per_feature = numeric_values(rows, features.numeric).groupBy("feature_name").agg(cuts).collect()
-        model = cls(features, dict(per_feature), pairs)
+        per_feature = numeric_values(rows, features.numeric).groupBy("feature").agg(cuts).collect()
+        model = cls(features, {features.numeric[position]: found for position, found in per_feature}, pairs)
 
         cells = model._with_buckets(rows).groupBy(*model._buckets, F.col(outcome).cast("double").alias("_outcome"))
         cells = checkpoint(cells.agg(F.count("*").alias("_weight")))
@@ -78,7 +79,7 @@ class ChanceModel:
         if not len(self.effects):
             return rows.withColumn(name, F.lit(default if self.base_rate is None else self.base_rate).cast("double"))
         # SQL's `hash` is the one that `HashingTF` uses, so scoring needs no vectors.
-        effects = F.split(F.lit(",".join(f"{effect:.9g}" for effect in self.effects)), ",").cast("array<double>")
+        effects = doubles(self.effects)
         slots = F.array(*(F.expr(f"pmod(hash({term}), {_HASHED_TERMS})") for term in self._terms))
         log_odds = F.aggregate(slots, F.lit(self.intercept), lambda total, slot: total + effects[slot])
         return self._with_buckets(rows).withColumn(name, 1 / (1 + F.exp(-log_odds))).drop(*self._buckets)

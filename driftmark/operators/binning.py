@@ -1,20 +1,98 @@
-"""Decile edges and buckets laid out for people who drill into drift."""
+"""Putting numeric values into the decile bins of a baseline."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmark.functions.values import bin_name, bin_number, is_missing_number
-from driftmark.operators.deciles import MIN_EDGES, approximate_deciles, exact_edges
-from driftmark.operators.reshape import numbers, numeric_values
+from driftmark.functions.values import bin_name, bin_number, doubles, is_missing_number
+from driftmark.operators.deciles import approximate_deciles, exact_edges
+from driftmark.operators.lookup import Lookup
+from driftmark.operators.reshape import Overlap, numbers, numeric_values
+
+# Fewer edges than this make a single bin, which cannot show drift.
+MIN_EDGES = 3
+
+
+class Bins:
+    """The bins of numeric features: of one baseline, or of each of the baselines that `keys` tell apart.
+
+    `edges` has a row per baseline and feature, with `keys`, `feature_name` and the ascending `edges`. Features with
+    fewer than `MIN_EDGES` edges have no bins.
+    """
+
+    def __init__(self, edges: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> None:
+        self.names = list(names)
+        self.keys = list(keys)
+        features = F.collect_list(F.struct(*edges.drop(*keys).columns)).alias("features")
+        self._baselines = Lookup(edges.where(f"size(edges) >= {MIN_EDGES}").groupBy(*keys).agg(features))
+
+    @classmethod
+    def exact(
+        cls, baseline: DataFrame, names: Sequence[str], keys: Sequence[str] = (), overlap: Overlap | None = None
+    ) -> Bins:
+        """Bins between the `exact_edges` of a baseline."""
+        return cls(exact_edges(baseline, names, keys, overlap), names, keys)
+
+    @classmethod
+    def sketched(cls, baseline: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> Bins:
+        """Bins between the `approximate_deciles` of a baseline."""
+        deciles = approximate_deciles(baseline, names, keys)
+        return cls(deciles.select(*keys, "feature_name", F.array_distinct("deciles").alias("edges")), names, keys)
+
+    @property
+    def edges(self) -> DataFrame:
+        """The rows that the bins were made from, for the features that have bins."""
+        return self._baselines.rows.select(*self.keys, F.inline("features"))
+
+    def with_edges(self, rows: DataFrame) -> DataFrame:
+        """Add the `edges` to rows that have `keys` and a `feature_name`; null for a feature without bins."""
+        on = [*self.keys, "feature_name"]
+        return self._baselines.join(rows, on, "left", part=self.edges.select(*on, "edges"))
+
+    def binned_values(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Like `numeric_values`, but with each value's `bin` number. Features without bins drop out."""
+        values = numeric_values(self._with_all_edges(rows), self.names, [*keep, "_all_edges"])
+        usable = values.withColumn("edges", F.expr("element_at(_all_edges, feature + 1)")).where("edges IS NOT NULL")
+        return usable.select(*keep, "feature", bin_number("value", "edges").alias("bin"))
+
+    def with_buckets(self, rows: DataFrame) -> DataFrame:
+        """Add `<feature>_bucket` for each feature: null if the value is missing or the feature has no bins."""
+        has_bin = F.col("_edges").isNotNull() & ~is_missing_number(F.col("_value"))
+        tagged = self._with_all_edges(rows)
+        for position, (name, value) in enumerate(numbers(rows, self.names).items()):
+            tagged = (
+                tagged.withColumns({"_value": value, "_edges": F.get("_all_edges", position)})
+                .withColumn("_bin", bin_number("_value", "_edges"))
+                .withColumn(f"{name}_bucket", F.when(has_bin, bin_name("_bin")))
+            )
+        return tagged.drop("_all_edges", "_value", "_edges", "_bin")
+
+    def _with_all_edges(self, rows: DataFrame) -> DataFrame:
+        """Give each row the edges of all features at once, so that there is one lookup per row and not per value."""
+        if self.keys:
+            return self._baselines.join(rows, self.keys, "left", part=self._all_edges)
+        return rows.withColumn("_all_edges", self._constant_edges)
+
+    @cached_property
+    def _all_edges(self) -> DataFrame:
+        by_name = F.map_from_arrays("features.feature_name", "features.edges")
+        in_order = F.transform(F.lit(self.names), lambda name: by_name[name])
+        return self._baselines.rows.select(*self.keys, in_order.alias("_all_edges"))
+
+    @cached_property
+    def _constant_edges(self) -> Column:
+        """A single baseline has at most eleven numbers per feature, so they go into the plan and need no join."""
+        ((all_edges,),) = self._all_edges.collect()
+        return F.array(*map(doubles, all_edges))
 
 
 def edge_list(baseline: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per feature and distinct exact edge, and whether the feature has enough of them to be scored."""
-    edges = exact_edges(numeric_values(baseline, names)).select("*", F.posexplode("edges").alias("position", "edge"))
+    edges = exact_edges(baseline, names).select("*", F.posexplode("edges").alias("position", "edge"))
     return edges.selectExpr(
         "feature_name", "position + 1 AS edge_number", "edge", "value_count", f"size(edges) >= {MIN_EDGES} AS usable"
     )
@@ -22,22 +100,5 @@ def edge_list(baseline: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def approximate_decile_list(baseline: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per feature and approximate decile, from 0 to 10."""
-    deciles = approximate_deciles(numeric_values(baseline, names))
+    deciles = approximate_deciles(baseline, names)
     return deciles.select("feature_name", F.posexplode("deciles").alias("decile", "edge"), "value_count")
-
-
-def with_buckets(baseline: DataFrame, log: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add `<feature>_bucket` for each numeric feature: null if the value is missing or the feature has no bins.
-
-    The edges are at most eleven numbers per feature, so they go into the plan and the log is only scanned.
-    """
-    found = exact_edges(numeric_values(baseline, names)).where(F.size("edges") >= MIN_EDGES)
-    edges = dict(found.select("feature_name", "edges").collect())
-    has_bin = F.col("_edges").isNotNull() & ~is_missing_number(F.col("_value"))
-    for name, value in numbers(log, names).items():
-        log = (
-            log.withColumns({"_value": value, "_edges": F.lit(edges.get(name)).cast("array<double>")})
-            .withColumn("_bin", bin_number("_value", "_edges"))
-            .withColumn(f"{name}_bucket", F.when(has_bin, bin_name(F.col("_bin"))))
-        )
-    return log.drop("_value", "_edges", "_bin")

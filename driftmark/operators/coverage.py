@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from driftmark.functions.periods import midnight, period_number, plus_hours
 from driftmark.functions.values import column, is_missing_number
-from driftmark.operators.deciles import MIN_EDGES, SKETCH_ACCURACY, exact_edges
-from driftmark.operators.reshape import named_agents, numbers, numeric_values, with_period
+from driftmark.operators.binning import MIN_EDGES
+from driftmark.operators.deciles import SKETCH_ACCURACY, exact_edges
+from driftmark.operators.reshape import named_agents, numbers, with_period
 from driftmark.settings import Features
 
 LENGTH_PERCENTILES = (50, 95, 99)
@@ -47,7 +48,7 @@ def lookback_coverage(
 def skipped_features(baseline: DataFrame, log: DataFrame, names: Sequence[str]) -> DataFrame:
     """The numeric features of each logged agent whose baseline gives too few edges for a drift score."""
     key = ["agent_name", "feature_name"]
-    edges = exact_edges(numeric_values(named_agents(baseline), names, ["agent_name"]), ["agent_name"])
+    edges = exact_edges(named_agents(baseline), names, ["agent_name"])
     wanted = named_agents(log).select("agent_name").distinct().withColumn("feature_name", F.explode(F.lit(list(names))))
     sizes = wanted.join(edges, key, "left").selectExpr(
         *key, "coalesce(value_count, 0) AS value_count", "coalesce(array_size(edges), 0) AS edge_count"

@@ -1,92 +1,112 @@
-"""Decile edges of many features and groups at once.
-
-Both operators take the long form of `numeric_values`.
-"""
+"""Decile edges of many features and groups at once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftmark.functions.ranges import SORT_LIMIT, band, range_summary, slice_number
 from driftmark.functions.values import DECILES
 from driftmark.operators.lookup import Lookup
-from driftmark.operators.reshape import Overlap
-
-# Fewer edges than this make a single bin, which cannot show drift.
-MIN_EDGES = 3
+from driftmark.operators.reshape import Overlap, numeric_values, with_feature_names
 
 RANK_ERROR = 0.001
 # Sketches are kept finer than the promised error, which leaves room for merging them.
 SKETCH_ACCURACY = int(4 / RANK_ERROR)
 
+# A range holds `size` of a feature's `value_count` values, from `low` to `high`, and has `below` values under it.
+_RANGE = ["band", "value_count", "below", "size", "low", "high"]
+
+# True for the first range, and for those in which the count of values passes another tenth of all.
+_HOLDS_A_DECILE = f"below = 0 OR {DECILES} * (below + size) DIV value_count > {DECILES} * below DIV value_count"
+
 
 def exact_edges(
-    values: DataFrame, keys: Sequence[str] = (), overlap: Overlap | None = None, sort_limit: int = SORT_LIMIT
+    rows: DataFrame,
+    names: Sequence[str],
+    keys: Sequence[str] = (),
+    overlap: Overlap | None = None,
+    sort_limit: int = SORT_LIMIT,
 ) -> DataFrame:
-    """The distinct values at the ranks max(1, ceil(k*N/10)), k = 0..10, of each group and feature.
+    """The distinct values at the ranks max(1, ceil(k*N/10)), k = 0..10, of each group and numeric feature.
 
     Returns `keys`, `feature_name`, `value_count`, the ascending `edges` and, in `below`, the number of values
     under each edge.
 
     No feature is sorted or shuffled whole. A histogram shows which eleven ranges hold the wanted ranks; ranges of
-    more than `sort_limit` values are sliced in further passes; then only the distinct values of the remaining
-    ranges are ranked. That is two scans for moderate data and usually three for the largest.
+    more than `sort_limit` values are sliced in further passes; then each remaining range is sorted by itself.
+    A range of equal values is never read again, so a hot value costs nothing. That is two scans for moderate
+    data and usually three for the largest.
     """
-    group = [*keys, "feature_name"]
-    banded = values.withColumn("band", band(F.col("value")))
-
-    def narrowed(ranges: Lookup, position: Column) -> DataFrame:
-        rows = overlap.assign(_in_wanted_bands(banded, ranges)) if overlap else banded
-        inside = ranges.join(rows, [*group, "band"]).where("value BETWEEN low AND high")
-        parts = inside.groupBy(*group, "band", "value_count", "below", position.alias("position")).agg(*range_summary())
-        running = F.sum("size").over(Window.partitionBy(*group, "below").orderBy("position"))
-        return _holding_a_decile(parts.repartition(*group).withColumn("below", running + F.expr("below - size")))
+    group = [*keys, "feature"]
+    values = numeric_values(rows, names, overlap.by if overlap else keys).withColumn("band", band("value"))
 
     def measured(ranges: DataFrame) -> Lookup:
-        kept = ranges.select(*group, "band", "value_count", "below", "size", "low", "high")
-        return Lookup(kept, largest=F.expr("coalesce(max(if(low < high, size, 0)), 0)"))
+        return Lookup(ranges.where(_HOLDS_A_DECILE), largest=F.expr("coalesce(max(if(low < high, size, 0)), 0)"))
 
-    ranges = measured(_holding_a_decile(_band_histogram(banded, group, overlap)))
+    def unsettled_values(ranges: Lookup) -> DataFrame:
+        mixed, candidates = ranges.rows.where("low < high"), values
+        if overlap:
+            candidates = overlap.assign(ranges.join(values, ["feature", "band"], "left_semi", part=mixed))
+        return ranges.join(candidates, [*group, "band"], part=mixed).where("value BETWEEN low AND high")
+
+    ranges = measured(_bands(values, group, overlap))
     while ranges.measures["largest"] > sort_limit:
-        ranges = measured(narrowed(ranges, slice_number(F.col("value"), F.col("low"), F.col("high"))))
+        ranges = measured(_slices(unsettled_values(ranges), group).union(ranges.rows.where("low = high")))
 
-    picks = F.sort_array(F.collect_list(F.struct("low", "below"))).alias("picks")
-    picked = narrowed(ranges, F.col("value")).groupBy(*group, "value_count").agg(picks)
-    return picked.select(*group, "value_count", F.col("picks.low").alias("edges"), F.col("picks.below").alias("below"))
+    settled = ranges.rows.where("low = high").select(*group, "value_count", "low", "below")
+    picks = _values_at_deciles(unsettled_values(ranges), group).union(settled)
+    # At most eleven rows per feature are left, so all features of a group can share a task.
+    picks = picks.repartition(*keys) if keys else picks.repartition(1)
+    edges = picks.groupBy(*group, "value_count").agg(F.expr("sort_array(collect_set(struct(value, under))) AS picks"))
+    edges = edges.selectExpr(*group, "value_count", "picks.value AS edges", "picks.under AS below")
+    return with_feature_names(edges, names)
 
 
-def approximate_deciles(values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def approximate_deciles(rows: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Deciles from a sketch, in one scan: `keys`, `feature_name`, `value_count` and all eleven `deciles`.
 
     The first and last are the exact minimum and maximum; the others occur within `RANK_ERROR` of their rank.
     """
     inner = F.percentile_approx("value", [k / DECILES for k in range(1, DECILES)], SKETCH_ACCURACY)
     deciles = F.concat(F.array(F.min("value")), inner, F.array(F.max("value")))
-    return values.groupBy(*keys, "feature_name").agg(F.count("*").alias("value_count"), deciles.alias("deciles"))
+    per_feature = numeric_values(rows, names, keys).groupBy(*keys, "feature")
+    return with_feature_names(per_feature.agg(F.count("*").alias("value_count"), deciles.alias("deciles")), names)
 
 
-def _band_histogram(banded: DataFrame, group: list[str], overlap: Overlap | None) -> DataFrame:
+def _bands(values: DataFrame, group: list[str], overlap: Overlap | None) -> DataFrame:
+    """The first histogram: one range for each band that holds values."""
     if overlap:
-        parts = overlap.assign(banded.groupBy(*overlap.by, "feature_name", "band").agg(*range_summary()))
+        parts = overlap.assign(values.groupBy(*overlap.by, "feature", "band").agg(*range_summary()))
         merged = F.sum("size").alias("size"), F.min("low").alias("low"), F.max("high").alias("high")
         bands = parts.groupBy(*group, "band").agg(*merged)
     else:
-        bands = banded.groupBy(*group, "band").agg(*range_summary())
+        bands = values.groupBy(*group, "band").agg(*range_summary())
     ascending = Window.partitionBy(*group).orderBy("band")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return bands.withColumns(
-        {"value_count": F.sum("size").over(whole), "below": F.sum("size").over(ascending) - F.col("size")}
+    counts = {"value_count": F.sum("size").over(whole), "below": F.sum("size").over(ascending) - F.col("size")}
+    return bands.withColumns(counts).select(*group, *_RANGE)
+
+
+def _slices(values: DataFrame, group: list[str]) -> DataFrame:
+    """A finer histogram of values that come with their range."""
+    position = slice_number("value", "low", "high").alias("position")
+    slices = values.groupBy(*group, "band", "value_count", "below", position).agg(*range_summary())
+    running = F.sum("size").over(Window.partitionBy(*group, "below").orderBy("position"))
+    return slices.withColumn("below", running + F.expr("below - size")).select(*group, *_RANGE)
+
+
+def _values_at_deciles(values: DataFrame, group: list[str]) -> DataFrame:
+    """Sort each range's values and keep those at a decile's rank, with the number of smaller ones as `under`."""
+    ascending = f"OVER (PARTITION BY {', '.join(group)}, below ORDER BY value)"
+    ranked = values.selectExpr(
+        *group,
+        "value_count",
+        "value",
+        f"below + rank() {ascending} - 1 AS under",
+        f"below + row_number() {ascending} - 1 AS below",
+        "1 AS size",
     )
-
-
-def _holding_a_decile(ranges: DataFrame) -> DataFrame:
-    """The first range, and those in which the count of values passes another tenth of all."""
-    return ranges.where(f"below = 0 OR {DECILES} * (below + size) DIV value_count > {DECILES} * below DIV value_count")
-
-
-def _in_wanted_bands(banded: DataFrame, ranges: Lookup) -> DataFrame:
-    on = ["feature_name", "band"]
-    return ranges.join(banded, on, "left_semi", part=ranges.rows.select(*on))
+    return ranked.where(_HOLDS_A_DECILE).drop("below", "size")

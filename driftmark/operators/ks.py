@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftmark.functions.ranges import SORT_LIMIT, band, range_summary, slice_number
 from driftmark.operators.lookup import Lookup
-from driftmark.operators.reshape import numeric_values, union_all
+from driftmark.operators.reshape import numeric_values, union_all, with_feature_names
 
 # A sample is named by the start of its period in seconds; the baseline has a number that no period can have.
 _BASELINE = -(1 << 62)
@@ -32,28 +32,28 @@ def ks_distance(
     """
     log_values = numeric_values(log.withColumn("_sample", F.unix_seconds("metric_time")), names, ["_sample"])
     baseline_values = numeric_values(baseline, names).withColumn("_sample", F.lit(_BASELINE))
-    values = log_values.unionByName(baseline_values).withColumn("band", band(F.col("value")))
+    values = log_values.unionByName(baseline_values).withColumn("band", band("value"))
 
     ranges = _promising(_gaps(_bands(values)), tolerance)
     found = [ranges.rows]
     while ranges.measures["largest"] > sort_limit:
-        slices = _cut(values, ranges, slice_number(F.col("value"), F.col("low"), F.col("high")))
+        slices = _cut(values, ranges, slice_number("value", "low", "high"))
         ranges = _promising(_gaps(slices), tolerance)
         found.append(ranges.rows)
     if ranges.measures["largest"] > 0:
         found.append(_gaps(_cut(values, ranges, F.col("value"))))
 
-    key = [F.timestamp_seconds("_sample").alias("metric_time"), "feature_name", "value_count", "baseline_count"]
-    return union_all(found).groupBy(*key).agg(F.max("ks").alias("ks"))
+    key = [F.timestamp_seconds("_sample").alias("metric_time"), "feature", "value_count", "baseline_count"]
+    return with_feature_names(union_all(found).groupBy(*key).agg(F.max("ks").alias("ks")), names)
 
 
 def _bands(values: DataFrame) -> DataFrame:
     """The first histogram, as the parts of one range that covers the whole number line."""
-    feature = Window.partitionBy("feature_name")
-    bands = values.groupBy("feature_name", "band", "_sample").agg(*range_summary())
+    feature = Window.partitionBy("feature")
+    bands = values.groupBy("feature", "band", "_sample").agg(*range_summary())
     totals = {
         "baseline_count": F.sum(_baseline_size()).over(feature),
-        "value_count": F.sum("size").over(Window.partitionBy("feature_name", "_sample")),
+        "value_count": F.sum("size").over(Window.partitionBy("feature", "_sample")),
     }
     start = {"parent": F.lit(0.0), "below": F.lit(0), "baseline_below": F.lit(0), "ks": F.lit(0.0)}
     return bands.withColumns({**totals, **start, "position": F.col("band")}).where("baseline_count > 0")
@@ -61,12 +61,12 @@ def _bands(values: DataFrame) -> DataFrame:
 
 def _cut(values: DataFrame, ranges: Lookup, position: Column) -> DataFrame:
     """A histogram by `position` inside the open ranges, of the baseline and of the periods they are open for."""
-    bounds = ["feature_name", "band", "low", "high"]
+    bounds = ["feature", "band", "low", "high"]
     periods = ranges.rows.where("is_open").select(*bounds, "_sample", *_INHERITED)
     wanted = union_all([periods, periods.select(*bounds).distinct().withColumn("_sample", F.lit(_BASELINE))])
-    inside = ranges.join(values, ["feature_name", "band", "_sample"], part=wanted).where("value BETWEEN low AND high")
+    inside = ranges.join(values, ["feature", "band", "_sample"], part=wanted).where("value BETWEEN low AND high")
     part = [F.col("low").alias("parent"), position.alias("position")]
-    return inside.groupBy("feature_name", "band", "_sample", *part, *_INHERITED).agg(*range_summary())
+    return inside.groupBy("feature", "band", "_sample", *part, *_INHERITED).agg(*range_summary())
 
 
 def _gaps(parts: DataFrame) -> DataFrame:
@@ -74,13 +74,13 @@ def _gaps(parts: DataFrame) -> DataFrame:
 
     Parts without values of the period can be left out: there the gap only moves one way, so it peaks at a neighbour.
     """
-    running = Window.partitionBy("feature_name", "parent").orderBy("position")
+    running = Window.partitionBy("feature", "parent").orderBy("position")
     all_samples = running.rangeBetween(Window.currentRow, Window.currentRow)
-    own = Window.partitionBy("feature_name", "parent", "_sample").orderBy("position")
+    own = Window.partitionBy("feature", "parent", "_sample").orderBy("position")
     baseline_through = F.col("baseline_below") + F.sum(_baseline_size()).over(running)
     through = F.col("below") + F.sum("size").over(own)
     ranked = parts.select(
-        *["feature_name", "band", "_sample", "value_count", "baseline_count", "ks"],
+        *["feature", "band", "_sample", "value_count", "baseline_count", "ks"],
         baseline_through.alias("baseline_through"),
         (baseline_through - F.sum(_baseline_size()).over(all_samples)).alias("baseline_below"),
         F.min("low").over(all_samples).alias("low"),
@@ -103,10 +103,10 @@ def _gaps(parts: DataFrame) -> DataFrame:
 
 def _promising(gaps: DataFrame, tolerance: float) -> Lookup:
     """The ranges that hold a period's best gap so far, and the open ones that may hold a better."""
-    judged = gaps.withColumn("best", F.max("ks").over(Window.partitionBy("feature_name", "_sample")))
+    judged = gaps.withColumn("best", F.max("ks").over(Window.partitionBy("feature", "_sample")))
     is_open = (F.col("low") < F.col("high")) & (F.col("ceiling") > F.col("best") + tolerance)
     kept = judged.withColumn("is_open", is_open).where("is_open OR ks = best").withColumn("ks", F.col("best"))
-    kept = kept.select("feature_name", "band", "_sample", "low", "high", "size", "is_open", *_INHERITED)
+    kept = kept.select("feature", "band", "_sample", "low", "high", "size", "is_open", *_INHERITED)
     return Lookup(kept, largest=F.expr("coalesce(max(if(is_open, size, 0)), 0)"))
 
 

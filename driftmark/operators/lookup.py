@@ -14,6 +14,11 @@ from driftmark.sources.scratch import checkpoint
 BROADCAST_SETTING = "spark.driftmark.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+# A slot holds so few of the keys that only a hot key can make it fill a partition.
+_SLOTS_PER_PARTITION = 8
+# A hot slot is cut into parts well below a partition's size, since several of them may hash to the same partition.
+_PARTS_PER_PARTITION = 4
+
 
 class Lookup:
     """A table that is computed once, measured on the way, and then joined in the way that its size allows.
@@ -42,18 +47,21 @@ class Lookup:
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that spreads every key of `rows` that would fill a partition over several.
 
-    Fewer keys than there are shuffle partitions can be that frequent, which bounds the list that is broadcast.
-    The salt is the input partition, so it parts identical rows too and is the same when a task runs again.
+    Hot keys are found in one scan, by counting rows in a few hash slots per shuffle partition. That bounds the
+    list that is broadcast, and only the hot slots' part of `table` is repeated. The salt is the input partition,
+    so it parts identical rows too and is the same when a task runs again.
     """
-    on = list(on)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = max(rows.count() / partitions, 1)
-    hot = rows.groupBy(*on).count().where(F.col("count") > fair_share)
-    hot = F.broadcast(checkpoint(hot.select(*on, F.ceil(4 * F.col("count") / fair_share).alias("_ways"))))
+    key = [F.col(field.name).try_cast(field.dataType) for field in rows.select(*on).schema]
+    slot = F.pmod(F.xxhash64(*key), F.lit(_SLOTS_PER_PARTITION * partitions)).alias("_slot")
+    slots = Lookup(rows.groupBy(slot).count(), total=F.coalesce(F.sum("count"), F.lit(0)))
+    fair_share = max(slots.measures["total"] / partitions, 1)
+    hot = slots.rows.where(F.col("count") > fair_share)
+    hot = F.broadcast(hot.select("_slot", F.ceil(_PARTS_PER_PARTITION * F.col("count") / fair_share).alias("_ways")))
     ways = F.coalesce("_ways", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, on, "left").withColumn("_salt", salt).drop("_ways")
+        return side.select("*", slot).join(hot, "_slot", "left").withColumn("_salt", salt).drop("_slot", "_ways")
 
     spread = salted(rows, F.pmod(F.spark_partition_id(), ways))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))

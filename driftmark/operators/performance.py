@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftmark.functions.values import bin_name, is_finite
-from driftmark.operators.deciles import exact_edges
-from driftmark.operators.profile import usable_edges, with_bins
-from driftmark.operators.reshape import numeric_values
+from driftmark.operators.binning import Bins
+from driftmark.operators.reshape import with_feature_names
 
 # A correlation needs this many periods, and both series must move by at least this much.
 MIN_CORRELATED_PERIODS = 3
@@ -54,19 +53,19 @@ def error_beside_baseline(baseline: DataFrame, log: DataFrame) -> DataFrame:
 
 def error_by_bin(baseline: DataFrame, log: DataFrame, names: Sequence[str]) -> DataFrame:
     """Mean absolute error in each baseline bucket of each numeric feature, for the log and for the baseline."""
-    edges = usable_edges(exact_edges(numeric_values(baseline, names)))
+    bins = Bins.exact(baseline, names)
 
     def scored(rows: DataFrame, side: str) -> DataFrame:
         errors = rows.where(_is_scored()).withColumns({"_error": _absolute_error(), "_side": F.lit(side)})
-        return numeric_values(errors, names, ["_side", "_error"])
+        return bins.binned_values(errors, ["_side", "_error"])
 
     def summary(side: str) -> list[Column]:
         error = F.when(F.col("_side") == side, F.col("_error"))
         return [F.count(error).alias(f"{side}_count"), F.avg(error).alias(f"{side}_mae")]
 
-    binned = with_bins(scored(log, "log").unionByName(scored(baseline, "baseline")), edges)
-    errors = binned.groupBy("feature_name", "bin").agg(*summary("log"), *summary("baseline"))
-    return errors.withColumn("bin", bin_name(F.col("bin"))).withColumnRenamed("bin", "bucket")
+    binned = scored(log, "log").unionByName(scored(baseline, "baseline"))
+    errors = binned.groupBy("feature", "bin").agg(*summary("log"), *summary("baseline"))
+    return with_feature_names(errors, names).withColumn("bin", bin_name("bin")).withColumnRenamed("bin", "bucket")
 
 
 def drift_error_correlation(scores: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,11 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftmark.functions.values import bin_name, bin_number
-from driftmark.operators.deciles import MIN_EDGES, approximate_deciles, exact_edges
-from driftmark.operators.lookup import Lookup
+from driftmark.functions.values import bin_name
+from driftmark.operators.binning import Bins
 from driftmark.operators.psi import stability, with_shares
-from driftmark.operators.reshape import Overlap, categorical_values, numeric_values, union_all
+from driftmark.operators.reshape import Overlap, categorical_values, union_all, with_feature_names
 from driftmark.settings import Features
 
 NUMERIC, CATEGORICAL = "numeric", "categorical"
@@ -24,14 +23,13 @@ class BaselineProfile:
 
     Attributes:
         keys: Columns, never null, that tell apart baselines such as those of several agents. None pools all rows.
-        edges: `keys`, `feature_name` and `edges` of the numeric features that have enough edges to be scored;
-            None without numeric features.
+        bins: The bins of the numeric features; None if there are no such features.
         buckets: `keys`, `feature_name`, `feature_type`, `bucket` and `row_count`.
     """
 
     features: Features
     keys: tuple[str, ...]
-    edges: Lookup | None
+    bins: Bins | None
     buckets: DataFrame
 
     @classmethod
@@ -44,22 +42,22 @@ class BaselineProfile:
         overlap: Overlap | None = None,
     ) -> BaselineProfile:
         """Profile a baseline. With an `overlap`, the `keys` come from it and a row may count under several."""
-        edges, parts = None, []
+        bins, parts = None, []
         if features.numeric:
-            values = numeric_values(baseline, features.numeric, overlap.by if overlap else keys)
-            edges, counts = (_sketched_bins if approximate else _exact_bins)(values, keys, overlap)
+            bins, counts = (_sketched_bins if approximate else _exact_bins)(baseline, features.numeric, keys, overlap)
             parts.append(counts)
         if features.categorical or not parts:
             parts.append(_category_counts(baseline, features, keys, overlap))
-        return cls(features, tuple(keys), edges, union_all(parts))
+        return cls(features, tuple(keys), bins, union_all(parts))
 
     @classmethod
     def from_table(cls, table: DataFrame, features: Features, keys: Sequence[str] = ()) -> BaselineProfile:
         """The profile that `to_table` froze."""
         both_edges = F.flatten(F.collect_list(F.array("lower_edge", "upper_edge")))
-        bins = table.where(F.col("feature_type") == NUMERIC).groupBy(*keys, "feature_name")
-        edges = Lookup(bins.agg(F.sort_array(F.array_distinct(both_edges)).alias("edges")))
-        return cls(features, tuple(keys), edges, table.drop("lower_edge", "upper_edge", "share"))
+        numeric = table.where(F.col("feature_type") == NUMERIC).groupBy(*keys, "feature_name")
+        edges = numeric.agg(F.sort_array(F.array_distinct(both_edges)).alias("edges"))
+        bins = Bins(edges, features.numeric, keys) if features.numeric else None
+        return cls(features, tuple(keys), bins, table.drop("lower_edge", "upper_edge", "share"))
 
     @property
     def feature_key(self) -> list[str]:
@@ -69,10 +67,10 @@ class BaselineProfile:
     def to_table(self) -> DataFrame:
         """The profile as one table with a row per bucket; numeric buckets show their two edges."""
         rows = self.shares(self.buckets.withColumn("metric_time", F.lit(None).cast("timestamp")))
-        if self.edges is None:
+        if self.bins is None:
             rows = rows.withColumn("edges", F.lit(None).cast("array<double>"))
         else:
-            rows = self.edges.join(rows, [*self.keys, "feature_name"], "left")
+            rows = self.bins.with_edges(rows)
         number = F.when(F.col("feature_type") == NUMERIC, F.substring_index("bucket", "_", -1).try_cast("int"))
         bounds = F.get("edges", number - 1).alias("lower_edge"), F.get("edges", number).alias("upper_edge")
         return rows.select(*self.feature_key, "bucket", *bounds, "row_count", "share")
@@ -81,8 +79,8 @@ class BaselineProfile:
         """The rows of a log per `metric_time`, feature and bucket."""
         group = [*self.keys, "metric_time"]
         parts = []
-        if self.edges is not None:
-            parts.append(_bin_counts(numeric_values(log, self.features.numeric, group), self.edges, self.keys, group))
+        if self.bins is not None:
+            parts.append(_bin_counts(log, self.bins, group))
         if self.features.categorical or not parts:
             parts.append(_category_counts(log, self.features, group))
         return union_all(parts)
@@ -104,48 +102,38 @@ class BaselineProfile:
         return self.score_counts(self.count(log))
 
 
-def usable_edges(edges: DataFrame) -> Lookup:
-    """The features whose edges make at least two bins."""
-    return Lookup(edges.where(F.size("edges") >= MIN_EDGES))
+def _exact_bins(
+    baseline: DataFrame, names: Sequence[str], keys: Sequence[str], overlap: Overlap | None
+) -> tuple[Bins, DataFrame]:
+    """Exact edges come with their ranks, so the baseline's own bin counts need no further scan."""
+    bins = Bins.exact(baseline, names, keys, overlap)
+    numbered = bins.edges.selectExpr("*", "explode(sequence(1, size(edges) - 1)) AS bin")
+    counts = numbered.selectExpr("*", "if(bin < size(edges) - 1, below[bin], value_count) - below[bin - 1] AS count")
+    return bins, _as_buckets(counts.withColumn("bucket", bin_name("bin")), keys, NUMERIC)
 
 
-def with_bins(values: DataFrame, edges: Lookup, keys: Sequence[str] = ()) -> DataFrame:
-    """Add the `bin` number to long numeric values. Features without usable edges drop out."""
-    return edges.join(values, [*keys, "feature_name"]).withColumn("bin", bin_number("value", "edges"))
+def _sketched_bins(
+    baseline: DataFrame, names: Sequence[str], keys: Sequence[str], overlap: Overlap | None
+) -> tuple[Bins, DataFrame]:
+    baseline = overlap.assign(baseline) if overlap else baseline
+    bins = Bins.sketched(baseline, names, keys)
+    return bins, _bin_counts(baseline, bins, keys)
 
 
-def _exact_bins(values: DataFrame, keys: Sequence[str], overlap: Overlap | None) -> tuple[Lookup, DataFrame]:
-    """Exact edges come with their ranks, so the baseline's own bins need no further scan."""
-    edges = usable_edges(exact_edges(values, keys, overlap))
-    bins = edges.rows.withColumn("bin", F.expr("explode(sequence(1, size(edges) - 1))"))
-    row_count = F.expr("if(bin < size(edges) - 1, below[bin], value_count) - below[bin - 1]")
-    return edges, _as_numeric_buckets(bins.withColumn("row_count", row_count), keys)
-
-
-def _sketched_bins(values: DataFrame, keys: Sequence[str], overlap: Overlap | None) -> tuple[Lookup, DataFrame]:
-    values = overlap.assign(values) if overlap else values
-    deciles = approximate_deciles(values, keys)
-    edges = usable_edges(deciles.select(*keys, "feature_name", F.array_distinct("deciles").alias("edges")))
-    return edges, _bin_counts(values, edges, keys, keys)
-
-
-def _bin_counts(values: DataFrame, edges: Lookup, keys: Sequence[str], group: Sequence[str]) -> DataFrame:
-    counts = with_bins(values, edges, keys).groupBy(*group, "feature_name", "bin").agg(F.count("*").alias("row_count"))
-    return _as_numeric_buckets(counts, group)
-
-
-def _as_numeric_buckets(bins: DataFrame, group: Sequence[str]) -> DataFrame:
-    bucket = bin_name(F.col("bin")).alias("bucket")
-    return bins.select(*group, "feature_name", F.lit(NUMERIC).alias("feature_type"), bucket, "row_count")
+def _bin_counts(rows: DataFrame, bins: Bins, group: Sequence[str]) -> DataFrame:
+    counts = bins.binned_values(rows, group).groupBy(*group, "feature", "bin").count()
+    return _as_buckets(with_feature_names(counts, bins.names).withColumn("bucket", bin_name("bin")), group, NUMERIC)
 
 
 def _category_counts(
     rows: DataFrame, features: Features, group: Sequence[str], overlap: Overlap | None = None
 ) -> DataFrame:
     by = overlap.by if overlap else group
-    values = categorical_values(rows, features, by)
-    counts = values.groupBy(*by, "feature_name", "bucket").agg(F.count("*").alias("row_count"))
+    counts = categorical_values(rows, features, by).groupBy(*by, "feature", "bucket").count()
     if overlap:
-        shared = overlap.assign(counts).groupBy(*group, "feature_name", "bucket")
-        counts = shared.agg(F.sum("row_count").alias("row_count"))
-    return counts.select(*group, "feature_name", F.lit(CATEGORICAL).alias("feature_type"), "bucket", "row_count")
+        counts = overlap.assign(counts).groupBy(*group, "feature", "bucket").agg(F.sum("count").alias("count"))
+    return _as_buckets(with_feature_names(counts, features.categorical), group, CATEGORICAL)
+
+
+def _as_buckets(counts: DataFrame, group: Sequence[str], kind: str) -> DataFrame:
+    return counts.selectExpr(*group, "feature_name", f"'{kind}' AS feature_type", "bucket", "count AS row_count")

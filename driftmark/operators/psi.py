@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmark.functions.periods import plus_hours
@@ -19,20 +19,24 @@ from driftmark.operators.ranking import top_rows
 from driftmark.settings import Thresholds
 from driftmark.sources.scratch import checkpoint
 
+# The most rows of counts that are scored by one task, which spares small results a chain of shuffles.
+_ONE_TASK_ROWS = 50_000
+
 
 def with_shares(counts: DataFrame, on: Sequence[str], few_buckets: bool = False) -> DataFrame:
     """Add each bucket's `share` of its period, or of the baseline.
 
-    If the counts are measured to be small, or the caller knows that there are `few_buckets`, each feature's rows
-    are brought together and all that follows needs no further shuffle. Otherwise the buckets stay spread out and
-    their totals are joined to them.
+    If the caller knows that there are `few_buckets`, or the counts are measured to be few, each feature's rows are
+    brought together and all that follows needs no further shuffle. Otherwise the buckets stay spread out and their
+    totals are joined to them.
     """
-    if not few_buckets:
-        measured = Lookup(counts)
-        counts, few_buckets = measured.rows, measured.is_small
+    share = f"row_count / sum(row_count) OVER (PARTITION BY {', '.join(on)}, metric_time) AS share"
     if few_buckets:
-        total = F.sum("row_count").over(Window.partitionBy(*on, "metric_time"))
-        return counts.repartition(*on).withColumn("share", F.col("row_count") / total)
+        return counts.repartition(*on).selectExpr("*", share)
+    measured = Lookup(counts, rows=F.count("*"))
+    counts = measured.rows
+    if measured.is_small and measured.measures["rows"] <= _ONE_TASK_ROWS:
+        return counts.coalesce(1).selectExpr("*", share)
     samples = counts.withColumn("_sample", F.expr("coalesce(string(unix_seconds(metric_time)), 'baseline')"))
     totals = Lookup(samples.groupBy(*on, "_sample").agg(F.sum("row_count").alias("_total")))
     return totals.join(samples, [*on, "_sample"]).selectExpr(*counts.columns, "row_count / _total AS share")

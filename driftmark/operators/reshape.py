@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftmark.functions.periods import as_instant, period_start
-from driftmark.functions.values import as_category, as_number, column, is_missing_number, quoted
+from driftmark.functions.values import as_category, as_number, column, literal, quoted
 from driftmark.settings import Features
 
 
@@ -58,24 +58,24 @@ def categories(features: Features) -> dict[str, Column]:
 
 
 def numeric_values(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and numeric feature that has a value: `keep`, `feature_name` and `value`."""
-    long = _stack(rows, numbers(rows, names), keep, "value", "double")
+    """One row per input row and numeric feature that has a value: `keep`, `feature` and `value`.
+
+    `feature` is the position in `names`, since joining and grouping by a number is several times faster than by
+    a name. Use `with_feature_names` once the rows are aggregated.
+    """
+    values = F.array(*numbers(rows, names).values()).cast("array<double>")
+    long = rows.select(*keep, F.posexplode(values).alias("feature", "value"))
     # Adding zero turns -0.0 into 0.0.
-    return long.where(~is_missing_number(F.col("value"))).withColumn("value", F.col("value") + 0.0)
+    return long.where("value IS NOT NULL AND NOT isnan(value)").selectExpr(*keep, "feature", "value + 0D AS value")
 
 
 def categorical_values(rows: DataFrame, features: Features, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and categorical feature: `keep`, `feature_name` and the category as `bucket`."""
-    return _stack(rows, categories(features), keep, "bucket", "string")
-
-
-def _stack(rows: DataFrame, values: dict[str, Column], keep: Sequence[str], name: str, data_type: str) -> DataFrame:
-    if not values:
-        return rows.select(*keep, F.lit("").alias("feature_name"), F.lit(0).cast(data_type).alias(name)).limit(0)
-    # Kept columns travel under other names, because one of them may be a feature as well.
-    carried = {f"_kept_{position}": kept for position, kept in enumerate(keep)}
-    wide = rows.select(
-        *(F.col(kept).alias(alias) for alias, kept in carried.items()),
-        *(value.alias(feature) for feature, value in values.items()),
-    )
-    return wide.unpivot(list(carried), None, "feature_name", name).toDF(*keep, "feature_name", name)
+    """One row per input row and categorical feature: `keep`, the `feature` position and the category as `bucket`."""
+    values = F.array(*categories(features).values()).cast("array<string>")
+    return rows.select(*keep, F.posexplode(values).alias("feature", "bucket"))
+
+
+def with_feature_names(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace the position in `feature` by the `feature_name`."""
+    name = f"array({', '.join(map(literal, names))})[feature]" if names else "string(NULL)"
+    return rows.selectExpr(*(f"{name} AS feature_name" if each == "feature" else quoted(each) for each in rows.columns))

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftmark.operators.binning import with_buckets
+from driftmark.operators.binning import Bins
 from driftmark.operators.lookup import Lookup
 from driftmark.operators.reshape import categories
 from driftmark.settings import Features
@@ -44,7 +44,9 @@ def reweighted_accuracy(
 def _cells(baseline: DataFrame, log: DataFrame, features: Features, axes: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Rows per combination of buckets: of the labelled baseline, with their accuracy, and of each period."""
     labelled = baseline.where("label IS NOT NULL").withColumn("_correct", F.expr("double(prediction <=> label)"))
-    both = with_buckets(baseline, labelled.unionByName(log, allowMissingColumns=True), features.numeric)
+    both = labelled.unionByName(log, allowMissingColumns=True)
+    if features.numeric:
+        both = Bins.exact(baseline, features.numeric).with_buckets(both)
     binned = Features(categorical=[f"{name}_bucket" for name in features.numeric])
     buckets = [*categories(features).values(), *categories(binned).values()]
     combinations = both.groupBy("metric_time", *(bucket.alias(axis) for bucket, axis in zip(buckets, axes)))

@@ -1,7 +1,8 @@
 """Running a whole table of monitors as one job.
 
 The settings stay a DataFrame and are joined to the logs, so sixty monitors cost the same scans as one, and a text
-is checked once however many monitors watch it.
+is checked once however many monitors watch it. Monitors that differ only in name, thresholds or feature lists share
+one `watch`, whose drift is computed once.
 """
 
 from __future__ import annotations
@@ -11,15 +12,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftmark.functions.periods import midnight, period_number, period_start
 from driftmark.functions.values import quoted
 from driftmark.operators.lookup import Lookup
-from driftmark.operators.metrics import PERIOD_KEY, MonitorResult, assemble
+from driftmark.operators.metrics import MonitorResult, assemble
 from driftmark.operators.profile import CATEGORICAL, NUMERIC, BaselineProfile
-from driftmark.operators.reshape import Overlap, categories, numbers, union_all
+from driftmark.operators.reshape import categories, numbers, union_all
 from driftmark.operators.traffic import (
     QUALITY_METRICS,
     measured_columns,
@@ -42,6 +43,9 @@ _LOG = logging.getLogger(__name__)
 # All that decides which monitors a row counts for. Lookbacks begin at midnight, so the hour is precise enough.
 _ROUTE = ["source", "agent_name", "hour"]
 
+# The settings that decide which rows a monitor sees and how they fall into periods.
+_WATCH = ["source", "scope", "is_hourly", "baseline_lookback_days", "scoring_lookback_days"]
+
 
 @dataclass(frozen=True)
 class Source:
@@ -92,9 +96,8 @@ class Fleet:
         self.sources = sources
         self.features = features
         self.run_date = run_date
-        source = F.when(F.col("model_type").isin(CLASSIFICATION, REGRESSION), F.col("model_type")).otherwise(LLM_AGENT)
         self.monitors = Lookup(
-            config.withColumns({"source": source, "scope": _scope(F.col("agent_filter"))}),
+            _with_watches(config),
             sources=F.collect_set("source"),
             baseline_lookback_days=F.max("baseline_lookback_days"),
             scoring_lookback_days=F.max("scoring_lookback_days"),
@@ -114,21 +117,18 @@ class Fleet:
     def _scores(self) -> DataFrame:
         baseline = self._feature_rows({name: s.baseline for name, s in self.sources.items()}, "baseline_lookback_days")
         log = self._feature_rows({name: s.log for name, s in self.sources.items()}, "scoring_lookback_days")
-        windows = Overlap(_ROUTE, lambda rows: self._routed(rows, "baseline_lookback_days"))
-        profile = BaselineProfile.build(baseline, self.features, ["model_name"], overlap=windows)
-        scores = self.monitors.join(profile.score(self._in_periods(log)), ["model_name"])
+        profile = BaselineProfile.build(self._routed(baseline, "baseline_lookback_days"), self.features, ["watch"])
+        scores = self.monitors.join(profile.score(self._in_periods(log)), ["watch"])
         listed = f"if(feature_type = '{NUMERIC}', numeric_features, categorical_features)"
         return scores.where(f"array_contains({listed}, feature_name)")
 
     def _traffic(self) -> DataFrame:
-        hourly = union_all(
-            traffic_sums(self._recent(name, tables.log, "scoring_lookback_days").withColumns(row_measures(name)), _ROUTE)
-            for name, tables in self.sources.items()
-        )
-        periods = checkpoint(self._in_periods(hourly).groupBy(*PERIOD_KEY).agg(*merged_sums()))
+        logs = {name: self._recent(name, tables.log, "scoring_lookback_days") for name, tables in self.sources.items()}
+        hourly = union_all(traffic_sums(log.withColumns(row_measures(name)), _ROUTE) for name, log in logs.items())
+        periods = checkpoint(self._in_periods(hourly).groupBy("watch", "metric_time").agg(*merged_sums()))
         applies = dict.fromkeys(QUALITY_METRICS, F.col("model_type") == LLM_AGENT)
         applies["hallucination_rate_proxy"] &= F.col("use_context")
-        traffic = self.monitors.join(traffic_means(periods), ["model_name"])
+        traffic = self.monitors.join(traffic_means(periods), ["watch"])
         return traffic.withColumns({metric: F.when(wanted, F.col(metric)) for metric, wanted in applies.items()})
 
     def _feature_rows(self, tables: Mapping[str, DataFrame], lookback: str) -> DataFrame:
@@ -136,7 +136,7 @@ class Fleet:
         return union_all(
             self._recent(name, rows, lookback)
             .withColumns({**numbers(rows, self.features.numeric), **categories(self.features)})
-            .select(*map(quoted, dict.fromkeys([*_ROUTE, *self.features.names])))
+            .selectExpr(*map(quoted, dict.fromkeys([*_ROUTE, *self.features.names])))
             for name, rows in tables.items()
         )
 
@@ -148,18 +148,32 @@ class Fleet:
         return rows.withColumns({"source": F.lit(source), "hour": period_start("event_ts", "hour")})
 
     def _routed(self, rows: DataFrame, lookback: str) -> DataFrame:
-        """Each row once for every monitor that watches it, with that monitor's `model_name` and `time_grain`."""
+        """Each row once for every `watch` that keeps it."""
         scopes = F.array_distinct(F.array(_scope(F.lit(None)), _scope(F.col("agent_name"))))
         first_day = (period_number(midnight(self.run_date)) - F.col(lookback)).alias("first_day")
-        routes = self.monitors.rows.select("source", "scope", "model_name", "time_grain", first_day)
+        routes = self.monitors.rows.where("leads_watch").select("source", "scope", "watch", "is_hourly", first_day)
         watched = self.monitors.join(rows.withColumn("scope", F.explode(scopes)), ["source", "scope"], part=routes)
         return watched.where(period_number("hour") >= F.col("first_day"))
 
     def _in_periods(self, log: DataFrame) -> DataFrame:
-        period = F.when(F.col("time_grain") == "hour", F.col("hour")).otherwise(period_start("hour"))
+        period = F.when(F.col("is_hourly"), F.col("hour")).otherwise(period_start("hour"))
         return self._routed(log, "scoring_lookback_days").withColumn("metric_time", period)
 
 
+def _with_watches(config: DataFrame) -> DataFrame:
+    """Add each monitor's `source`, `scope` and `watch`, and mark one monitor of each watch by `leads_watch`."""
+    model_type = F.col("model_type")
+    described = config.withColumns(
+        {
+            "source": F.when(model_type.isin(CLASSIFICATION, REGRESSION), model_type).otherwise(LLM_AGENT),
+            "scope": _scope(F.col("agent_filter")),
+            "is_hourly": F.col("time_grain") == "hour",
+        }
+    )
+    position = F.row_number().over(Window.partitionBy("watch").orderBy("model_name"))
+    return described.withColumn("watch", F.xxhash64(*_WATCH)).withColumn("leads_watch", position == 1)
+
+
 def _scope(agent: Column) -> Column:
     """A join key that stands for one agent, or for all agents if there is none."""
     return F.coalesce(F.concat(F.lit("agent:"), agent), F.lit("all"))

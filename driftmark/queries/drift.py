@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftmark.operators import psi
-from driftmark.operators.binning import with_buckets
+from driftmark.operators.binning import Bins
 from driftmark.operators.ks import ks_distance
 from driftmark.operators.noise import with_noise_floor
 from driftmark.operators.profile import BaselineProfile
@@ -65,13 +65,14 @@ def numeric_psi_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric drift of the daily agent run with sketched edges, beside the edges that were used."""
     monitor = Monitor(spark, standard_settings(spark, data_dir))
     profile = BaselineProfile.build(monitor.baseline(), _NUMERIC, approximate=True)
-    scores = profile.edges.join(profile.score(monitor.log()), ["feature_name"])
+    scores = profile.bins.with_edges(profile.score(monitor.log()))
     return psi.with_drift_status(scores.select(*_FEATURE_PERIOD, "edges", "value_count", "psi"))
 
 
 def numeric_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every agent request with the baseline bucket of each numeric feature."""
-    tagged = with_buckets(*baseline_and_log(spark, data_dir), NUMERIC_FEATURES)
+    baseline, log = baseline_and_log(spark, data_dir)
+    tagged = Bins.exact(baseline, NUMERIC_FEATURES).with_buckets(log)
     return tagged.select("request_id", "event_ts", *(f"{name}_bucket" for name in NUMERIC_FEATURES))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from driftmark.functions.periods import period_number
-from driftmark.functions.values import quoted
+from driftmark.functions.values import literal, quoted
 from driftmark.settings import Output
 from driftmark.sources.scratch import shared_folder, unique_name
 
@@ -31,10 +31,6 @@ def _no_rows_sql(schema: str) -> str:
     return f"SELECT inline(cast(array() AS array<struct<{schema}>>))"
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Store:
     """The tables of one schema, which is created if it is absent."""
 
@@ -42,7 +38,7 @@ class Store:
         self.spark = spark
         self.output = output
         self._schema = ".".join(map(quoted, output.schema.split(".")))
-        location = f"LOCATION {_literal(output.location)}" if output.location else ""
+        location = f"LOCATION {literal(output.location)}" if output.location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} {location}")
 
     @classmethod
@@ -81,7 +77,7 @@ class Store:
         if self.output.location:
             # Appending no rows makes the folder if it is absent and leaves it alone otherwise.
             no_rows(self.spark, columns).write.save(self._path(table), table_format, "append", list(partition_by))
-            clauses.append(f"LOCATION {_literal(self._path(table))}")
+            clauses.append(f"LOCATION {literal(self._path(table))}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) {' '.join(clauses)}")
         if partition_by and self.output.location and table_format in ("parquet", "orc"):
             self.spark.catalog.recoverPartitions(self.name(table))
@@ -98,7 +94,7 @@ class Store:
 
     def empty_partition(self, table: str, partition: dict[str, str]) -> None:
         """Replace one partition, given by its values as text, with no rows."""
-        values = ", ".join(f"{name} = {_literal(value)}" for name, value in partition.items())
+        values = ", ".join(f"{name} = {literal(value)}" for name, value in partition.items())
         columns = self.spark.table(self.name(table)).drop(*partition).schema.toDDL()
         self.spark.sql(f"INSERT OVERWRITE {self.name(table)} PARTITION ({values}) {_no_rows_sql(columns)}")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from driftmark.functions.ranges import SORT_LIMIT
 from driftmark.operators.deciles import exact_edges
 from driftmark.operators.ks import ks_distance
-from driftmark.operators.reshape import Overlap, numeric_values
+from driftmark.operators.reshape import Overlap
 from tests import plain_rules
 from tests.support import assert_same_rows, records, utc
 
@@ -47,7 +47,7 @@ def expected_edges(groups: dict[int, list[tuple]]) -> list[tuple]:
 def test_exact_edges_are_the_values_at_the_decile_ranks(spark, sort_limit):
     groups = {size: sample(size, size) for size in (1, 2, 9, 10, 11, 1500)}
     frame = spark.createDataFrame([(size, *row) for size, rows in groups.items() for row in rows], f"g int, {SCHEMA}")
-    edges = exact_edges(numeric_values(frame, list(SHAPES), ["g"]), ["g"], sort_limit=sort_limit)
+    edges = exact_edges(frame, list(SHAPES), ["g"], sort_limit=sort_limit)
     assert_same_rows(edges, expected_edges(groups))
 
 
@@ -55,7 +55,7 @@ def test_overlapping_groups_get_the_edges_of_their_own_rows(spark):
     days = {day: sample(day, 60) for day in range(4)}
     frame = spark.createDataFrame([(day, *row) for day, rows in days.items() for row in rows], f"day int, {SCHEMA}")
     since = Overlap(["day"], lambda rows: rows.withColumn("since", F.explode(F.sequence(F.lit(0), "day"))))
-    edges = exact_edges(numeric_values(frame, list(SHAPES), ["day"]), ["since"], since, sort_limit=20)
+    edges = exact_edges(frame, list(SHAPES), ["since"], since, sort_limit=20)
     assert_same_rows(edges, expected_edges({first: sum((days[d] for d in range(first, 4)), []) for first in days}))
 
 

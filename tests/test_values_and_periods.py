@@ -23,7 +23,7 @@ def test_only_plain_numbers_are_read_from_text(spark):
 def test_inner_edges_belong_to_the_upper_bin_and_the_last_edge_to_the_last(spark):
     values = [0.9, 1.0, 1.9, 2.0, 4.0, 4.1, math.inf, -math.inf]
     frame = spark.createDataFrame([(value, [1.0, 2.0, 4.0]) for value in values], "x double, edges array<double>")
-    names = [name for (name,) in frame.select(bin_name(bin_number("x", "edges"))).collect()]
+    names = [name for (name,) in frame.withColumn("bin", bin_number("x", "edges")).select(bin_name("bin")).collect()]
     assert names == ["unknown", "bin_1", "bin_1", "bin_2", "bin_2", "unknown", "unknown", "unknown"]
 
 
