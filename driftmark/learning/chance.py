@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftmark.functions.values import doubles
 from driftmark.operators.deciles import SKETCH_ACCURACY
+from driftmark.operators.lookup import Lookup
 from driftmark.operators.reshape import categories, numbers, numeric_values
 from driftmark.settings import Features
 from driftmark.sources.scratch import checkpoint
@@ -22,21 +24,30 @@ _BINS = 16
 _BIN_WIDTHS = (1, 2, 4, 8)
 _PAIRED_WIDTH = 4
 
-_HASHED_TERMS = 1 << 14
+# Bins cannot tell how far beyond the training values drifted traffic lies, so a number also enters as a trend. That
+# rises by about this much between the outer cuts, logarithmically beyond them, and is cut off for wild values.
+_TREND_SPAN = 4
+_TREND_LIMIT = 8
+
+# Terms are hashed into this many slots. The commonest get an effect; rarer values are scored like unseen ones.
+_SLOTS = 1 << 14
+_FITTED_SLOTS = 512
 
 
 @dataclass(frozen=True)
 class ChanceModel:
-    """Logistic regression on hashed buckets.
+    """Logistic regression on hashed buckets and a trend per number.
 
     Rows with the same buckets are merged before training, so the log is scanned twice and the iterations run on a
-    table that stops growing long before the log does. No vocabulary is collected, and any value has a bucket.
+    table that stops growing long before the log does. The terms overlap on purpose, so the fit uses Newton's method,
+    which needs under ten passes where L-BFGS needs over a hundred.
 
     Attributes:
         cuts: The ascending bin boundaries of each numeric feature that has training values.
         pairs: Whether pairs of buckets are terms too, which lets the model see joint effects.
         base_rate: The share of true outcomes; None without training rows.
-        effects: The log-odds that each hashed term adds to the `intercept`; none if the outcome never varies.
+        effects: The log-odds that each slot adds to the `intercept`; none if the outcome or the inputs never vary.
+        slopes: The log-odds that a unit of each trend adds.
     """
 
     features: Features
@@ -45,6 +56,7 @@ class ChanceModel:
     base_rate: float | None = None
     intercept: float = 0.0
     effects: Sequence[float] = ()
+    slopes: Sequence[float] = ()
 
     @classmethod
     def fit(
@@ -56,33 +68,21 @@ class ChanceModel:
         per_feature = numeric_values(rows, features.numeric).groupBy("feature").agg(cuts).collect()
         model = cls(features, {features.numeric[position]: found for position, found in per_feature}, pairs)
 
-        cells = model._with_buckets(rows).groupBy(*model._buckets, F.col(outcome).cast("double").alias("_outcome"))
-        cells = checkpoint(cells.agg(F.count("*").alias("_weight")))
-        total, base_rate = cells.selectExpr("sum(_weight)", "sum(_weight * _outcome) / sum(_weight)").first()
-        if base_rate in (None, 0.0, 1.0):
-            return replace(model, base_rate=base_rate)
-        terms = cells.withColumn("_terms", F.expr(f"array({', '.join(model._terms)})"))
-        vectors = HashingTF(inputCol="_terms", outputCol="_vector", numFeatures=_HASHED_TERMS).transform(terms)
-        fitted = LogisticRegression(
-            featuresCol="_vector",
-            labelCol="_outcome",
-            weightCol="_weight",
-            regParam=1 / (effect_size**2 * total),
-            standardization=False,
-            maxIter=30,
-            tol=1e-5,
-        ).fit(vectors)
-        return replace(model, base_rate=base_rate, intercept=fitted.intercept, effects=fitted.coefficients.toArray())
+        cells = Lookup(model._cells(rows, outcome), total=F.sum("total"), hits=F.sum("hits"))
+        total, hits = cells.measures["total"], cells.measures["hits"]
+        if not total:
+            return model
+        model = replace(model, base_rate=hits / total)
+        return model if hits in (0, total) else model._fitted(cells.rows, total, effect_size)
 
     def with_chance(self, rows: DataFrame, name: str, default: float | None = None) -> DataFrame:
         """Add the learned chance as the column `name`; `default` if there was nothing to learn from."""
-        if not len(self.effects):
+        if not self.effects:
             return rows.withColumn(name, F.lit(default if self.base_rate is None else self.base_rate).cast("double"))
-        # SQL's `hash` is the one that `HashingTF` uses, so scoring needs no vectors.
-        effects = doubles(self.effects)
-        slots = F.array(*(F.expr(f"pmod(hash({term}), {_HASHED_TERMS})") for term in self._terms))
-        log_odds = F.aggregate(slots, F.lit(self.intercept), lambda total, slot: total + effects[slot])
-        return self._with_buckets(rows).withColumn(name, 1 / (1 + F.exp(-log_odds))).drop(*self._buckets)
+        effects, trends = doubles(self.effects), self._trends.values()
+        start = sum((F.col(trend) * slope for trend, slope in zip(trends, self.slopes)), F.lit(self.intercept))
+        log_odds = F.aggregate(self._slots, start, lambda total, slot: total + effects[slot])
+        return self._with_inputs(rows).withColumn(name, 1 / (1 + F.exp(-log_odds))).drop(*self._buckets, *trends)
 
     @property
     def _buckets(self) -> list[str]:
@@ -90,20 +90,61 @@ class ChanceModel:
         return [f"_bucket_{number}" for number in range(len(self.features.numeric) + len(self.features.categorical))]
 
     @property
-    def _terms(self) -> list[str]:
-        """SQL for the 64-bit identity of each of a row's terms."""
+    def _trends(self) -> dict[str, str]:
+        """The working column for the trend of each numeric feature whose cuts have a spread."""
+        spread = [name for name, cuts in sorted(self.cuts.items()) if 0 < cuts[-1] - cuts[0] < math.inf]
+        return {name: f"_trend_{number}" for number, name in enumerate(spread)}
+
+    @property
+    def _slots(self) -> Column:
+        """The slot of each of a row's terms."""
         count = len(self.features.numeric)
         bins, texts = self._buckets[:count], self._buckets[count:]
         terms = [f"{bucket} DIV {width}" for bucket in bins for width in _BIN_WIDTHS] + texts
         if self.pairs:
             coarse = [f"{bucket} DIV {_PAIRED_WIDTH}" for bucket in bins] + texts
             terms += map(", ".join, combinations(coarse, 2))
-        return [f"xxhash64({number}, {term})" for number, term in enumerate(terms)]
+        slots = ", ".join(f"int(pmod(xxhash64({number}, {term}), {_SLOTS}))" for number, term in enumerate(terms))
+        return F.expr(f"array({slots})")
 
-    def _with_buckets(self, rows: DataFrame) -> DataFrame:
+    def _with_inputs(self, rows: DataFrame) -> DataFrame:
         raw = [*numbers(rows, self.features.numeric).values(), *categories(self.features).values()]
-        bins = {}
-        for bucket, feature in zip(self._buckets, self.features.numeric):
-            passed = " + ".join(["0", *(f"int({bucket} > double('{cut}'))" for cut in self.cuts.get(feature, ()))])
-            bins[bucket] = F.expr(f"if({bucket} IS NULL OR isnan({bucket}), -{_BINS}, {passed})")
-        return rows.withColumns(dict(zip(self._buckets, raw))).withColumns(bins)
+        derived = {}
+        for value, feature in zip(self._buckets, self.features.numeric):
+            cuts = [f"double('{cut}')" for cut in self.cuts.get(feature, ())]
+            passed = " + ".join(["0", *(f"int({value} > {cut})" for cut in cuts)])
+            derived[value] = F.expr(f"if({value} IS NULL OR isnan({value}), -{_BINS}, {passed})")
+            if feature in self._trends:
+                offset = f"({value} - {cuts[len(cuts) // 2]}) / ({cuts[-1]} - {cuts[0]})"
+                rise = f"{_TREND_SPAN} * asinh(nanvl(coalesce({offset}, 0D), 0D))"
+                derived[self._trends[feature]] = F.expr(f"greatest(least({rise}, {_TREND_LIMIT}), -{_TREND_LIMIT})")
+        return rows.withColumns(dict(zip(self._buckets, raw))).withColumns(derived)
+
+    def _cells(self, rows: DataFrame, outcome: str) -> DataFrame:
+        """Rows that are alike, with their `total`, the `hits` among them and their mean trends.
+
+        The wide outer bins are cut at every half unit of trend, since they are where a slope shows best.
+        """
+        trends = self._trends.values()
+        alike = self._with_inputs(rows).groupBy(*self._buckets, *(F.floor(F.col(trend) * 2) for trend in trends))
+        counts = F.count("*").alias("total"), F.count_if(outcome).alias("hits")
+        return alike.agg(*counts, *(F.avg(trend).alias(trend) for trend in trends))
+
+    def _fitted(self, cells: DataFrame, total: int, effect_size: float) -> ChanceModel:
+        cells = cells.withColumn("slots", self._slots.cast("array<string>"))
+        uses = cells.select(F.explode(F.array_distinct("slots")).alias("slot"), "total").groupBy("slot")
+        varying = uses.agg(F.sum("total").alias("total")).where(F.col("total") < total)
+        slots = [row.slot for row in varying.orderBy(F.desc("total"), "slot").limit(_FITTED_SLOTS).collect()]
+        if not slots:
+            return self
+        counted = CountVectorizerModel.from_vocabulary(slots, inputCol="slots", outputCol="terms").transform(cells)
+        vectors = VectorAssembler(inputCols=["terms", *self._trends.values()], outputCol="features").transform(counted)
+        examples = checkpoint(vectors.selectExpr("features", "hits / total AS label", "total"))
+        # This solver weighs the penalty against the variance of all outcomes, not against their number.
+        penalty = 1 / (effect_size**2 * total * self.base_rate * (1 - self.base_rate))
+        solver = GeneralizedLinearRegression(family="binomial", weightCol="total", regParam=penalty, tol=1e-3)
+        fitted = solver.fit(examples)
+        weights = fitted.coefficients.toArray().tolist()
+        found = dict(zip(map(int, slots), weights))
+        effects = [found.get(slot, 0.0) for slot in range(_SLOTS)]
+        return replace(self, intercept=fitted.intercept, effects=effects, slopes=weights[len(slots) :])

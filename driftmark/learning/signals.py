@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from driftmark.functions.text import is_blank
 from driftmark.learning.chance import ChanceModel
 from driftmark.operators.feedback import final_verdicts
+from driftmark.operators.lookup import Lookup
 from driftmark.operators.quality import with_grounding, with_overconfidence
 from driftmark.operators.reshape import union_all
 from driftmark.settings import Features
@@ -72,15 +73,21 @@ def hallucination_risk(log: DataFrame, reviews: DataFrame, features: Features =
 def estimated_accuracy(baseline: DataFrame, log: DataFrame, features: Features, group: Sequence[str]) -> DataFrame:
     """Each group's accuracy as estimated from where the classifiers erred on the baseline, beside the observed one.
 
-    The estimate uses `features`, the agent and the prediction, and none of the log's labels.
+    The estimate uses `features` and the agent, and none of the log's labels. The predicted class is no input, because
+    its precision moves with the mix of classes and so does not carry over from the baseline. It only decides
+    whether a row can be right at all: not if it is missing, or a class that no baseline label has.
     """
+    labels = baseline.where("label IS NOT NULL").selectExpr("label AS prediction", "1D AS _possible")
+    classes = Lookup(labels.distinct(), count=F.count("*"))
     correct = F.when(F.col("label").isNotNull(), F.col("prediction").eqNullSafe(F.col("label")))
-    inputs = Features(features.numeric, [*features.categorical, "agent_name", "prediction"], features.null_label)
-    model = ChanceModel.fit(baseline.withColumn("_correct", correct), inputs, "_correct", effect_size=0.3)
-    # A missing prediction is wrong whatever the inputs were.
-    chance = F.col("_chance") * F.col("prediction").isNotNull().cast("double")
+    inputs = Features(features.numeric, [*features.categorical, "agent_name"], features.null_label)
+    training = classes.join(baseline.withColumn("_correct", correct), ["prediction"])
+    model = ChanceModel.fit(training, inputs, "_correct", effect_size=0.3)
+    # Labelled rows without a possible prediction were all wrong; without any labelled row there is no estimate.
+    default = 0.0 if classes.measures["count"] else None
+    chance = F.expr("_chance * coalesce(_possible, 0D)")
     return (
-        model.with_chance(log, "_chance")
+        model.with_chance(classes.join(log, ["prediction"], "left"), "_chance", default)
         .groupBy(*group)
         .agg(
             F.count("*").alias("prediction_count"),

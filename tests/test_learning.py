@@ -65,6 +65,16 @@ def test_estimated_accuracy_follows_the_observed_without_seeing_labels(spark, la
     assert_same_rows(blind.select("metric_time", "estimated_accuracy"), estimates)
 
 
+def test_estimated_accuracy_follows_traffic_beyond_the_baseline(spark):
+    def table(shift: int):
+        rows = spark.range(0, 20_000, 1, 2).selectExpr(f"randn(1) + {shift} AS risk", "rand(2) AS luck")
+        label = "if(luck < 1 / (1 + exp(0.7 * risk - 2.3)), 'yes', 'no') AS label"
+        return rows.selectExpr("risk", "'a' AS agent_name", "'yes' AS prediction", label)
+
+    (shifted,) = records(signals.estimated_accuracy(table(0), table(2), Features(["risk"]), ["agent_name"]))
+    assert shifted["estimated_accuracy"] == pytest.approx(shifted["observed_accuracy"], abs=0.03)
+
+
 @pytest.mark.parametrize(
     ("query", "score", "tables"),
     [
@@ -101,6 +111,14 @@ def test_topics_match_the_logged_ones_and_a_new_subject_fits_none(spark, large_d
     assert table.max(axis=1).sum() / table.to_numpy().sum() > 0.9
 
 
+@pytest.mark.parametrize("prompts", [["lone prompt"], ["same"] * 3, ["left right", "left", None]])
+def test_a_tiny_baseline_still_gives_topics(spark, prompts):
+    # The prompts are made up for the test.
+    baseline = spark.createDataFrame([(prompt,) for prompt in prompts], "prompt string").coalesce(1)
+    assigned = records(TopicModel.fit(baseline).assign(baseline))
+    assert len(assigned) == sum(map(bool, prompts)) and all(row["topic"] != NO_TOPIC for row in assigned)
+
+
 def test_the_topic_report_and_the_list_of_misfits_agree(spark, odd_dir):
     report = pd.DataFrame(records(learned.prompt_topic_drift(spark, odd_dir)))
     shares = report.groupby("metric_time")[["day_share", "baseline_share"]].sum()
