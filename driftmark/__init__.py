@@ -1,6 +1,20 @@
 """Drift, response quality and performance monitoring for models and language-model agents, on Spark."""
 
-from driftmark.plans.monitor import Monitor, run_monitor
-from driftmark.settings import Columns, Features, MonitorSettings, Output, Thresholds
+from driftmark.plans.fleet import Fleet, run_fleet
+from driftmark.plans.monitor import Monitor, run_monitor, run_monitors
+from driftmark.settings import Columns, Features, FleetSettings, MonitorSettings, Output, Source, Thresholds
 
-__all__ = ["Columns", "Features", "Monitor", "MonitorSettings", "Output", "Thresholds", "run_monitor"]
+__all__ = [
+    "Columns",
+    "Features",
+    "Fleet",
+    "FleetSettings",
+    "Monitor",
+    "MonitorSettings",
+    "Output",
+    "Source",
+    "Thresholds",
+    "run_fleet",
+    "run_monitor",
+    "run_monitors",
+]

@@ -1,39 +1,55 @@
-"""The command line: run one job with the settings of a JSON file, as a scheduler would."""
+"""Run one monitoring job with the settings of a JSON file, as a scheduler would."""
 
 from __future__ import annotations
 
 import argparse
 import json
 from collections.abc import Sequence
-from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from driftmark.plans.audit import audit_fleet
 from driftmark.plans.backfill import run_backfill
 from driftmark.plans.baselines import refresh_baseline
+from driftmark.plans.fleet import run_fleet
 from driftmark.plans.incremental import run_incremental
 from driftmark.plans.monitor import run_monitor
-from driftmark.settings import MonitorSettings
+from driftmark.settings import FleetSettings, MonitorSettings
+from driftmark.streaming.drift import run_stream
 
 JOBS = {
-    "monitor": run_monitor,
-    "incremental": run_incremental,
-    "backfill": run_backfill,
-    "refresh-baseline": refresh_baseline,
+    "monitor": (run_monitor, MonitorSettings),
+    "incremental": (run_incremental, MonitorSettings),
+    "stream": (run_stream, MonitorSettings),
+    "backfill": (run_backfill, MonitorSettings),
+    "refresh-baseline": (refresh_baseline, MonitorSettings),
+    "fleet": (run_fleet, FleetSettings),
+    "audit": (audit_fleet, FleetSettings),
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and print the first rows of its result."""
-    parser = argparse.ArgumentParser(prog="driftmark", description=__doc__)
-    parser.add_argument("job", choices=JOBS)
-    parser.add_argument("settings", type=Path, help="a JSON object with the fields of MonitorSettings")
-    parser.add_argument("--run-date", type=date.fromisoformat, help="YYYY-MM-DD; overrides the settings")
+    parser = _parser()
     options = parser.parse_args(arguments)
-
-    settings = MonitorSettings.from_mapping(json.loads(options.settings.read_text(encoding="utf-8")))
-    if options.run_date:
-        settings = settings.but(run_date=options.run_date)
-    spark = SparkSession.builder.getOrCreate()
-    JOBS[options.job](spark, settings).show(truncate=40)
+    job, settings_type = JOBS[options.job]
+    try:
+        values = json.loads(options.settings.read_text(encoding="utf-8"))
+        if options.run_date:
+            values["run_date"] = options.run_date
+        settings = settings_type.from_mapping(values)
+    except (OSError, TypeError, ValueError) as error:
+        parser.error(f"cannot use {options.settings}: {error}")
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    job(spark, settings).show(truncate=40)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="driftmark", description=__doc__)
+    commands = parser.add_subparsers(dest="job", required=True)
+    for name, (job, settings_type) in JOBS.items():
+        command = commands.add_parser(name, help=job.__doc__.splitlines()[0])
+        command.add_argument("settings", type=Path, help=f"a JSON object with the fields of {settings_type.__name__}")
+        command.add_argument("--run-date", metavar="YYYY-MM-DD", help="overrides the run date of the settings")
+    return parser

@@ -29,13 +29,13 @@ def band(value: str) -> Column:
     return F.expr(f"int(signum({value}) * {magnitude} * {BANDS_PER_DOUBLING})")
 
 
-def slice_number(value: str, low: str, high: str) -> Column:
-    """Which of the equal slices of the range between the columns `low` and `high` holds the column `value`.
+def slice_number(value: str, low: str, high: str, slices: int | str = SLICES) -> Column:
+    """Which of the equal `slices` of the range between the columns `low` and `high` holds the column `value`.
 
     The ends always fall into different slices, and a band holds under 2^48 doubles, so slicing again and again
-    reaches single values within four passes.
+    reaches single values: with `SLICES` slices, within four passes.
     """
-    return F.expr(f"if({low} < {high}, floor(({value} - {low}) / ({high} - {low}) * {SLICES}), 0)")
+    return F.expr(f"if({low} < {high}, floor(({value} - {low}) / ({high} - {low}) * {slices}), 0)")
 
 
 def range_summary(value: str = "value") -> list[Column]:

@@ -4,96 +4,118 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmark.functions.ranges import SORT_LIMIT, band, range_summary, slice_number
+from driftmark.functions.ranges import SLICES, band, range_summary, slice_number
 from driftmark.operators.lookup import Lookup
 from driftmark.operators.reshape import numeric_values, union_all, with_feature_names
 
+# Where a period resembles its baseline most ranges stay open, so slicing pays long before one is too large to sort.
+OPEN_RANGE_LIMIT = 50_000
+
+# Slices of a few hundred values are fine enough to close nearly all, and far fewer than the values.
+_SLICE_COUNT = f"least(64 + size DIV 256, {SLICES})"
+
 # A sample is named by the start of its period in seconds; the baseline has a number that no period can have.
 _BASELINE = -(1 << 62)
+_BASELINE_SIZE = f"if(_sample = {_BASELINE}, size, 0)"
 
 # What a range hands down to the parts that it is cut into.
 _INHERITED = ["value_count", "baseline_count", "below", "baseline_below", "ks"]
 
 
 def ks_distance(
-    baseline: DataFrame, log: DataFrame, names: Sequence[str], tolerance: float = 0.0, sort_limit: int = SORT_LIMIT
+    baseline: DataFrame,
+    log: DataFrame,
+    names: Sequence[str],
+    tolerance: float = 0.0,
+    sort_limit: int = OPEN_RANGE_LIMIT,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """The largest gap between the cumulative distributions of each `metric_time` of a log and of the baseline.
+    """The largest gap between the cumulative distributions of each `metric_time` of a log and of its baseline.
 
-    Returns `metric_time`, `feature_name`, `value_count`, `baseline_count` and `ks` wherever both sides have a
-    value. `ks` is exact, or at most `tolerance` too low.
+    Returns `metric_time`, `keys`, `feature_name`, `value_count`, `baseline_count` and `ks` wherever both sides have
+    a value. `ks` is exact, or at most `tolerance` too low. `keys` tell several baselines apart.
 
     A histogram gives the gap exactly at the ends of each range of values, and a ceiling for it inside. Only the
-    ranges whose ceiling beats the best gap so far are read again and cut finer, down to single values. Most values
-    are therefore never shuffled, and the baseline is not repeated for each period.
+    open ranges, whose ceiling beats the best gap so far, are read again: in slices while one holds more than
+    `sort_limit` values, then value by value. The baseline is never repeated for each period.
     """
-    log_values = numeric_values(log.withColumn("_sample", F.unix_seconds("metric_time")), names, ["_sample"])
-    baseline_values = numeric_values(baseline, names).withColumn("_sample", F.lit(_BASELINE))
-    values = log_values.unionByName(baseline_values).withColumn("band", band("value"))
+    group, carried = [*keys, "feature"], [*keys, "_sample"]
+    log_values = numeric_values(log.withColumn("_sample", F.unix_seconds("metric_time")), names, carried)
+    baseline_values = numeric_values(baseline.withColumn("_sample", F.lit(_BASELINE)), names, carried)
+    values = log_values.union(baseline_values).withColumn("band", band("value"))
 
-    ranges = _promising(_gaps(_bands(values)), tolerance)
+    ranges = _promising(_gaps(_bands(values, group), group), group, tolerance)
     found = [ranges.rows]
     while ranges.measures["largest"] > sort_limit:
-        slices = _cut(values, ranges, slice_number("value", "low", "high"))
-        ranges = _promising(_gaps(slices), tolerance)
+        slices = _cut(values, ranges, group, slice_number("value", "low", "high", _SLICE_COUNT))
+        ranges = _promising(_gaps(slices, group), group, tolerance)
         found.append(ranges.rows)
     if ranges.measures["largest"] > 0:
-        found.append(_gaps(_cut(values, ranges, F.col("value"))))
+        found.append(_gaps(_cut(values, ranges, group, F.col("value")), group))
 
-    key = [F.timestamp_seconds("_sample").alias("metric_time"), "feature", "value_count", "baseline_count"]
-    return with_feature_names(union_all(found).groupBy(*key).agg(F.max("ks").alias("ks")), names)
+    sample = [F.timestamp_seconds("_sample").alias("metric_time"), *group, "value_count", "baseline_count"]
+    return with_feature_names(union_all(found).groupBy(*sample).agg(F.max("ks").alias("ks")), names)
 
 
-def _bands(values: DataFrame) -> DataFrame:
+def _bands(values: DataFrame, group: list[str]) -> DataFrame:
     """The first histogram, as the parts of one range that covers the whole number line."""
-    feature = Window.partitionBy("feature")
-    bands = values.groupBy("feature", "band", "_sample").agg(*range_summary())
-    totals = {
-        "baseline_count": F.sum(_baseline_size()).over(feature),
-        "value_count": F.sum("size").over(Window.partitionBy("feature", "_sample")),
-    }
-    start = {"parent": F.lit(0.0), "below": F.lit(0), "baseline_below": F.lit(0), "ks": F.lit(0.0)}
-    return bands.withColumns({**totals, **start, "position": F.col("band")}).where("baseline_count > 0")
+    feature = ", ".join(group)
+    bands = values.groupBy(*group, "band", "_sample").agg(*range_summary())
+    parts = bands.selectExpr(
+        "*",
+        f"sum({_BASELINE_SIZE}) OVER (PARTITION BY {feature}) AS baseline_count",
+        f"sum(size) OVER (PARTITION BY {feature}, _sample) AS value_count",
+        "band AS position",
+        "0D AS parent",
+        "0 AS below",
+        "0 AS baseline_below",
+        "0D AS ks",
+    )
+    return parts.where("baseline_count > 0")
 
 
-def _cut(values: DataFrame, ranges: Lookup, position: Column) -> DataFrame:
+def _cut(values: DataFrame, ranges: Lookup, group: list[str], position: Column) -> DataFrame:
     """A histogram by `position` inside the open ranges, of the baseline and of the periods they are open for."""
-    bounds = ["feature", "band", "low", "high"]
+    bounds = [*group, "band", "low", "high", "size"]
     periods = ranges.rows.where("is_open").select(*bounds, "_sample", *_INHERITED)
     wanted = union_all([periods, periods.select(*bounds).distinct().withColumn("_sample", F.lit(_BASELINE))])
-    inside = ranges.join(values, ["feature", "band", "_sample"], part=wanted).where("value BETWEEN low AND high")
+    inside = ranges.join(values, [*group, "band", "_sample"], part=wanted).where("value BETWEEN low AND high")
     part = [F.col("low").alias("parent"), position.alias("position")]
-    return inside.groupBy("feature", "band", "_sample", *part, *_INHERITED).agg(*range_summary())
+    return inside.groupBy(*group, "band", "_sample", *part, *_INHERITED).agg(*range_summary())
 
 
-def _gaps(parts: DataFrame) -> DataFrame:
+def _gaps(parts: DataFrame, group: list[str]) -> DataFrame:
     """For each part that holds values of a period, the best gap `ks` at its ends and the `ceiling` inside it.
 
     Parts without values of the period can be left out: there the gap only moves one way, so it peaks at a neighbour.
     """
-    running = Window.partitionBy("feature", "parent").orderBy("position")
-    all_samples = running.rangeBetween(Window.currentRow, Window.currentRow)
-    own = Window.partitionBy("feature", "parent", "_sample").orderBy("position")
-    baseline_through = F.col("baseline_below") + F.sum(_baseline_size()).over(running)
-    through = F.col("below") + F.sum("size").over(own)
-    ranked = parts.select(
-        *["feature", "band", "_sample", "value_count", "baseline_count", "ks"],
-        baseline_through.alias("baseline_through"),
-        (baseline_through - F.sum(_baseline_size()).over(all_samples)).alias("baseline_below"),
-        F.min("low").over(all_samples).alias("low"),
-        F.max("high").over(all_samples).alias("high"),
-        F.sum("size").over(all_samples).alias("size"),
-        through.alias("through"),
-        (through - F.col("size")).alias("below"),
+    parent = ", ".join([*group, "parent"])
+    so_far = f"OVER (PARTITION BY {parent} ORDER BY position)"
+    own_so_far = f"OVER (PARTITION BY {parent}, _sample ORDER BY position)"
+    all_samples = f"OVER (PARTITION BY {parent}, position)"
+    ranked = parts.selectExpr(
+        *group,
+        "band",
+        "_sample",
+        "value_count",
+        "baseline_count",
+        "ks",
+        f"min(low) {all_samples} AS low",
+        f"max(high) {all_samples} AS high",
+        f"sum(size) {all_samples} AS size",
+        f"below + sum(size) {own_so_far} AS through",
+        f"below + sum(size) {own_so_far} - size AS below",
+        f"baseline_below + sum({_BASELINE_SIZE}) {so_far} AS baseline_through",
+        f"baseline_below + sum({_BASELINE_SIZE}) {so_far} - sum({_BASELINE_SIZE}) {all_samples} AS baseline_below",
     )
 
     def gap(count: str, baseline: str) -> Column:
         return F.expr(f"abs({count} / value_count - {baseline} / baseline_count)")
 
-    return ranked.where(F.col("_sample") != _BASELINE).withColumns(
+    return ranked.where(f"_sample <> {_BASELINE}").withColumns(
         {
             "ks": F.greatest("ks", gap("below", "baseline_below"), gap("through", "baseline_through")),
             "ceiling": F.greatest(gap("through", "baseline_below"), gap("below", "baseline_through")),
@@ -101,14 +123,10 @@ def _gaps(parts: DataFrame) -> DataFrame:
     )
 
 
-def _promising(gaps: DataFrame, tolerance: float) -> Lookup:
+def _promising(gaps: DataFrame, group: list[str], tolerance: float) -> Lookup:
     """The ranges that hold a period's best gap so far, and the open ones that may hold a better."""
-    judged = gaps.withColumn("best", F.max("ks").over(Window.partitionBy("feature", "_sample")))
+    judged = gaps.selectExpr("*", f"max(ks) OVER (PARTITION BY {', '.join(group)}, _sample) AS best")
     is_open = (F.col("low") < F.col("high")) & (F.col("ceiling") > F.col("best") + tolerance)
     kept = judged.withColumn("is_open", is_open).where("is_open OR ks = best").withColumn("ks", F.col("best"))
-    kept = kept.select("feature", "band", "_sample", "low", "high", "size", "is_open", *_INHERITED)
+    kept = kept.select(*group, "band", "_sample", "low", "high", "size", "is_open", *_INHERITED)
     return Lookup(kept, largest=F.expr("coalesce(max(if(is_open, size, 0)), 0)"))
-
-
-def _baseline_size() -> Column:
-    return F.expr(f"if(_sample = {_BASELINE}, size, 0)")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from driftmark.functions.scores import CRITICAL, WARNING, grade, worst
 from driftmark.operators.psi import with_drift_status
-from driftmark.operators.traffic import METRICS, PERFORMANCE_METRICS
+from driftmark.operators.reshape import union_all
+from driftmark.operators.traffic import ANSWER_METRIC, METRICS, PERFORMANCE_METRICS
 from driftmark.settings import Thresholds
 from driftmark.sources.scratch import checkpoint
 
@@ -28,10 +29,15 @@ class MonitorResult:
     detail: DataFrame
     metrics: DataFrame
 
+    @classmethod
+    def combined(cls, results: Sequence[MonitorResult]) -> MonitorResult:
+        """The results of several monitors as one."""
+        return cls(union_all(result.detail for result in results), union_all(result.metrics for result in results))
+
 
 def feature_detail(scores: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Drift scores in the form of the feature detail table."""
-    return with_drift_status(scores, thresholds).select(*DETAIL_COLUMNS)
+    return with_drift_status(scores, thresholds).select(*DETAIL_COLUMNS, *_if_present(scores, "ks"))
 
 
 def assemble(scores: DataFrame, traffic: DataFrame, thresholds: Thresholds, extra: Sequence[str] = ()) -> MonitorResult:
@@ -41,10 +47,11 @@ def assemble(scores: DataFrame, traffic: DataFrame, thresholds: Thresholds, extr
     touched. Thresholds and the `extra` columns may be columns of `traffic`.
     """
     input_psi = F.when(F.col("feature_type") != PREDICTION, F.col("psi"))
+    feature_score = F.struct("feature_name", "feature_type", "psi", *_if_present(scores, "ks"))
     drift = scores.groupBy(*PERIOD_KEY).agg(
         F.avg(input_psi).alias("avg_feature_psi"),
         F.max(input_psi).alias("max_feature_psi"),
-        F.collect_list(F.struct("feature_name", "feature_type", "psi")).alias("per_feature"),
+        F.collect_list(feature_score).alias("per_feature"),
     )
     # Every period with a drift score has traffic, so the left join loses nothing.
     periods = checkpoint(traffic.join(drift, PERIOD_KEY, "left"))
@@ -67,6 +74,7 @@ def assemble(scores: DataFrame, traffic: DataFrame, thresholds: Thresholds, extr
         "request_count",
         F.col("request_count").alias("prediction_count"),
         *METRICS,
+        *_if_present(traffic, ANSWER_METRIC),
         *extra,
     )
     return MonitorResult(feature_detail(periods.select("*", F.inline("per_feature")), thresholds), metrics)
@@ -75,3 +83,7 @@ def assemble(scores: DataFrame, traffic: DataFrame, thresholds: Thresholds, extr
 def for_model_types(metrics: DataFrame, *model_types: str) -> DataFrame:
     """Drop the accuracy and error columns that none of these model types fills."""
     return metrics.drop(*(metric for owner, metric in PERFORMANCE_METRICS.items() if owner not in model_types))
+
+
+def _if_present(rows: DataFrame, name: str) -> list[str]:
+    return [name] if name in rows.columns else []

@@ -56,7 +56,7 @@ def hourly_grounding(log: DataFrame) -> DataFrame:
 
 def quality_sums(log: DataFrame, group: Sequence[str]) -> DataFrame:
     """The mergeable `traffic_sums` of an agent log."""
-    return traffic_sums(log.withColumns(row_measures(LLM_AGENT)), group)
+    return traffic_sums(log, group, row_measures(LLM_AGENT))
 
 
 def quality_rates(sums: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ agents or batches can be merged exactly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +19,14 @@ QUALITY_METRICS = ("avg_response_length", "hallucination_rate_proxy", "overconfi
 PERFORMANCE_METRICS = {CLASSIFICATION: "accuracy", REGRESSION: "mae"}
 METRICS = (*QUALITY_METRICS, *PERFORMANCE_METRICS.values())
 
-_SUMS = ("request_count", *(f"{metric}_{part}" for metric in METRICS for part in ("sum", "count")))
+# Only agents that log expected answers have this metric; the tables of all others lack its column.
+ANSWER_METRIC = "answer_overlap_rate"
 
 
 def measured_columns(model_type: str, columns: Columns) -> list[str]:
     """The log columns that `row_measures` reads."""
     if model_type == LLM_AGENT:
-        return [columns.response] if columns.context is None else [columns.response, columns.context]
+        return [name for name in (columns.response, columns.context, columns.expected_answer) if name is not None]
     return [columns.prediction, columns.label] if model_type in PERFORMANCE_METRICS else []
 
 
@@ -43,6 +44,9 @@ def row_measures(
         measures["overconfidence_rate"] = is_overconfident(response, certainty_phrases)
         if columns.context is not None:
             measures["hallucination_rate_proxy"] = ~is_supported(response, column(columns.context))
+        if columns.expected_answer is not None:
+            expected = column(columns.expected_answer)
+            measures[ANSWER_METRIC] = F.when(expected.isNotNull(), is_supported(response, expected))
     elif model_type == CLASSIFICATION:
         correct = column(columns.prediction) == column(columns.label)
         measures["accuracy"] = correct if ignore_unlabelled else F.coalesce(correct, F.lit(False))
@@ -52,19 +56,27 @@ def row_measures(
     return {metric: measure.cast("double") for metric, measure in measures.items()}
 
 
-def traffic_sums(measured: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The sums and counts of each group, from rows that have the columns of `row_measures`."""
-    parts = [F.expr(f"{part}({metric}) AS {metric}_{part}") for metric in METRICS for part in ("sum", "count")]
-    return measured.groupBy(*group).agg(F.count("*").alias("request_count"), *parts)
+def traffic_sums(log: DataFrame, group: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+    """Each group's `request_count`, and the sum and count of each of the `row_measures`."""
+    parts = [F.expr(f"{part}({metric}) AS {metric}_{part}") for metric in measures for part in ("sum", "count")]
+    return log.withColumns(dict(measures)).groupBy(*group).agg(F.count("*").alias("request_count"), *parts)
 
 
-def merged_sums() -> list[Column]:
-    """Aggregates that merge rows of `traffic_sums` into coarser ones."""
-    return [F.expr(f"sum({name}) AS {name}") for name in _SUMS]
+def merge_sums(sums: DataFrame, group: Sequence[str], *further: Column) -> DataFrame:
+    """Merge rows of `traffic_sums` into coarser groups, with any `further` aggregates."""
+    return sums.groupBy(*group).agg(*(F.expr(f"sum({name}) AS {name}") for name in _summed_columns(sums)), *further)
 
 
 def traffic_means(sums: DataFrame) -> DataFrame:
     """Turn sums and counts into `request_count` and the metrics; other columns stay."""
-    others = [name for name in sums.columns if name not in _SUMS]
-    means = [f"try_divide({metric}_sum, {metric}_count) AS {metric}" for metric in METRICS]
+    others = [name for name in sums.columns if name not in _summed_columns(sums)]
+    means = [f"try_divide({metric}_sum, {metric}_count) AS {metric}" for metric in _metrics_of(sums)]
     return sums.selectExpr(*others, "request_count", *means)
+
+
+def _metrics_of(sums: DataFrame) -> list[str]:
+    return [metric for metric in (*METRICS, ANSWER_METRIC) if f"{metric}_sum" in sums.columns]
+
+
+def _summed_columns(sums: DataFrame) -> list[str]:
+    return ["request_count", *(f"{metric}_{part}" for metric in _metrics_of(sums) for part in ("sum", "count"))]

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_MAX_STEPS_AT_ONCE = 8
+
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run the steps at the same time and return their results in order.
@@ -18,6 +20,6 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     A chain of small jobs leaves most executors idle, and another step can use them meanwhile. The steps inherit the
     caller's job group, so cancelling it stops them all. If one fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_MAX_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

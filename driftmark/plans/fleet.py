@@ -8,11 +8,10 @@ one `watch`, whose drift is computed once.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftmark.functions.periods import midnight, period_number, period_start
@@ -24,17 +23,17 @@ from driftmark.operators.reshape import categories, numbers, union_all
 from driftmark.operators.traffic import (
     QUALITY_METRICS,
     measured_columns,
-    merged_sums,
+    merge_sums,
     row_measures,
     traffic_means,
     traffic_sums,
 )
 from driftmark.plans.concurrency import concurrently
 from driftmark.plans.outputs import MonitorTables
-from driftmark.settings import CLASSIFICATION, LLM_AGENT, REGRESSION, Columns, Features, Thresholds
+from driftmark.settings import CLASSIFICATION, LLM_AGENT, REGRESSION, Columns, Features, FleetSettings, Thresholds
 from driftmark.sources.scratch import checkpoint
 from driftmark.sources.store import Store
-from driftmark.sources.tables import require_columns
+from driftmark.sources.tables import read_table, require_columns
 
 IGNORED_FEATURES_TABLE = "model_monitoring_ignored_features"
 
@@ -43,121 +42,114 @@ _LOG = logging.getLogger(__name__)
 # All that decides which monitors a row counts for. Lookbacks begin at midnight, so the hour is precise enough.
 _ROUTE = ["source", "agent_name", "hour"]
 
-# The settings that decide which rows a monitor sees and how they fall into periods.
-_WATCH = ["source", "scope", "is_hourly", "baseline_lookback_days", "scoring_lookback_days"]
-
+_BASELINE_LOOKBACK, _LOG_LOOKBACK = "baseline_lookback_days", "scoring_lookback_days"
 
-@dataclass(frozen=True)
-class Source:
-    """The baseline and log, with the standard column names, that monitors of one model type read."""
-
-    baseline: DataFrame
-    log: DataFrame
+# The settings that decide which rows a monitor sees and how they fall into periods.
+_WATCH = ["source", "scope", "is_hourly", _BASELINE_LOOKBACK, _LOG_LOOKBACK]
 
 
-def run_fleet(
-    config: DataFrame, sources: Mapping[str, Source], features: Features, run_date: date, store: Store
-) -> DataFrame:
-    """Run every monitor into one pair of tables, refresh the views and return the stored metrics.
+def run_fleet(spark: SparkSession, settings: FleetSettings) -> DataFrame:
+    """Run every monitor of a table into one pair of tables, refresh the views and return the stored metrics.
 
-    Listed features that are not among `features` are stored in a table of their own and reported in the log.
+    Listed features that are not among `settings.features` are stored in a table of their own and reported in the log.
     """
-    result = Fleet(config, sources, features, run_date).evaluate()
+    fleet = Fleet(spark, settings)
+    store = Store(spark, settings.output)
     tables = MonitorTables(store)
-    tables.replace(result)
+    tables.replace(fleet.evaluate())
     tables.create_views()
-    if not store.overwrite(IGNORED_FEATURES_TABLE, ignored_features(config, features)).isEmpty():
+    if not store.overwrite(IGNORED_FEATURES_TABLE, ignored_features(fleet.config, settings.features)).isEmpty():
         _LOG.warning("Some configured features were ignored; see %s", store.name(IGNORED_FEATURES_TABLE))
     return tables.metrics()
 
 
 def ignored_features(config: DataFrame, features: Features) -> DataFrame:
     """The entries of each monitor's feature lists that name no known feature of that type."""
-    return union_all(
-        config.select(
-            "model_name",
-            F.lit(kind).alias("feature_type"),
-            F.explode(F.array_except(f"{kind}_features", F.lit(list(known)).cast("array<string>"))).alias("feature_name"),
-        )
-        for kind, known in ((NUMERIC, features.numeric), (CATEGORICAL, features.categorical))
-    )
 
+    def unknown(kind: str, known: Column) -> DataFrame:
+        entries = F.explode(F.array_except(f"{kind}_features", known.cast("array<string>")))
+        return config.select("model_name", F.lit(kind).alias("feature_type"), entries.alias("feature_name"))
 
-class Fleet:
-    """The monitors of a settings table, over UTC periods.
+    numeric, categorical = F.lit(list(features.numeric)), F.lit(list(features.categorical))
+    return unknown(NUMERIC, numeric).union(unknown(CATEGORICAL, categorical))
 
-    `config` has one row per monitor: a unique `model_name`, `model_type`, `agent_filter` (null for all agents),
-    `use_context`, `numeric_features`, `categorical_features`, `time_grain` ('hour', else days), the two lookbacks
-    and the four thresholds. `sources` is keyed by model type; unknown types read the agents' tables and get drift
-    and volume only. `features` are those that a monitor may list, and all sources must have them.
-    """
 
-    def __init__(self, config: DataFrame, sources: Mapping[str, Source], features: Features, run_date: date) -> None:
-        self.sources = sources
-        self.features = features
-        self.run_date = run_date
-        self.monitors = Lookup(
-            _with_watches(config),
-            sources=F.collect_set("source"),
-            baseline_lookback_days=F.max("baseline_lookback_days"),
-            scoring_lookback_days=F.max("scoring_lookback_days"),
-        )
-        if unserved := set(self.monitors.measures["sources"]) - set(sources):
+class Fleet:
+    """The steps of a fleet run, for callers that want its results without storing them."""
+
+    def __init__(self, spark: SparkSession, settings: FleetSettings) -> None:
+        self.spark = spark
+        self.settings = settings
+        self.config = read_table(spark, settings.config_table)
+        longest = {lookback: F.max(lookback) for lookback in (_BASELINE_LOOKBACK, _LOG_LOOKBACK)}
+        self._monitors = Lookup(_with_watches(self.config), sources=F.collect_set("source"), **longest)
+        if unserved := set(self._monitors.measures["sources"]) - set(settings.sources):
             raise ValueError(f"no tables are given for monitors of type {', '.join(sorted(unserved))}")
-        for model_type, tables in sources.items():
-            shared = ["event_ts", "agent_name", *features.names]
-            require_columns(tables.baseline, shared, f"the {model_type} baseline")
-            require_columns(tables.log, shared + measured_columns(model_type, Columns()), f"the {model_type} log")
+        self._baselines, self._logs = {}, {}
+        for source, tables in settings.sources.items():
+            measured = measured_columns(source, Columns())
+            self._baselines[source] = self._recent(source, tables.baseline_table, _BASELINE_LOOKBACK, [])
+            self._logs[source] = self._recent(source, tables.log_table, _LOG_LOOKBACK, measured)
 
     def evaluate(self) -> MonitorResult:
         """The rows of both tables for all monitors, each graded by its own thresholds."""
         thresholds = Thresholds(**{level.name: F.col(level.name) for level in fields(Thresholds)})
-        return assemble(*concurrently(self.monitors.rows.sparkSession, self._scores, self._traffic), thresholds)
+        return assemble(*concurrently(self.spark, self._scores, self._traffic), thresholds)
+
+    def coverage(self) -> DataFrame:
+        """Each monitor's settings, with the numbers of `baseline_rows` and `log_rows` that they keep."""
+        monitors = self._monitors.rows
+        sides = {"baseline_rows": (self._baselines, _BASELINE_LOOKBACK), "log_rows": (self._logs, _LOG_LOOKBACK)}
+        for name, (tables, lookback) in sides.items():
+            hourly = union_all(rows.groupBy(*_ROUTE).count() for rows in tables.values())
+            kept = self._routed(hourly, lookback).groupBy("watch").agg(F.sum("count").alias(name))
+            monitors = monitors.join(kept, "watch", "left")
+        return monitors.select(*self.config.columns, *sides).fillna(0, list(sides))
 
     def _scores(self) -> DataFrame:
-        baseline = self._feature_rows({name: s.baseline for name, s in self.sources.items()}, "baseline_lookback_days")
-        log = self._feature_rows({name: s.log for name, s in self.sources.items()}, "scoring_lookback_days")
-        profile = BaselineProfile.build(self._routed(baseline, "baseline_lookback_days"), self.features, ["watch"])
-        scores = self.monitors.join(profile.score(self._in_periods(log)), ["watch"])
+        baseline = self._routed(self._feature_rows(self._baselines), _BASELINE_LOOKBACK)
+        profile = BaselineProfile.build(baseline, self.settings.features, ["watch"])
+        scores = self._monitors.join(profile.score(self._in_periods(self._feature_rows(self._logs))), ["watch"])
         listed = f"if(feature_type = '{NUMERIC}', numeric_features, categorical_features)"
         return scores.where(f"array_contains({listed}, feature_name)")
 
     def _traffic(self) -> DataFrame:
-        logs = {name: self._recent(name, tables.log, "scoring_lookback_days") for name, tables in self.sources.items()}
-        hourly = union_all(traffic_sums(log.withColumns(row_measures(name)), _ROUTE) for name, log in logs.items())
-        periods = checkpoint(self._in_periods(hourly).groupBy("watch", "metric_time").agg(*merged_sums()))
+        hourly = union_all(traffic_sums(log, _ROUTE, row_measures(source)) for source, log in self._logs.items())
+        periods = checkpoint(merge_sums(self._in_periods(hourly), ["watch", "metric_time"]))
         applies = dict.fromkeys(QUALITY_METRICS, F.col("model_type") == LLM_AGENT)
         applies["hallucination_rate_proxy"] &= F.col("use_context")
-        traffic = self.monitors.join(traffic_means(periods), ["watch"])
+        traffic = self._monitors.join(traffic_means(periods), ["watch"])
         return traffic.withColumns({metric: F.when(wanted, F.col(metric)) for metric, wanted in applies.items()})
 
-    def _feature_rows(self, tables: Mapping[str, DataFrame], lookback: str) -> DataFrame:
+    def _recent(self, source: str, table: str, lookback: str, also_read: list[str]) -> DataFrame:
+        """The rows within the longest lookback, a filter that reaches the scan, with the columns that route them."""
+        run_date, rows = self.settings.run_date, read_table(self.spark, table)
+        require_columns(rows, ["event_ts", "agent_name", *self.settings.features.names, *also_read], table)
+        longest = self._monitors.measures[lookback] or 0
+        if longest < (run_date - date.min).days:
+            rows = rows.where(F.col("event_ts") >= midnight(run_date, days_back=max(longest, 0)))
+        return rows.withColumns({"source": F.lit(source), "hour": period_start("event_ts", "hour")})
+
+    def _feature_rows(self, tables: dict[str, DataFrame]) -> DataFrame:
         """The features of all sources in one frame, in common types."""
+        features = self.settings.features
+        kept = list(map(quoted, dict.fromkeys([*_ROUTE, *features.names])))
         return union_all(
-            self._recent(name, rows, lookback)
-            .withColumns({**numbers(rows, self.features.numeric), **categories(self.features)})
-            .selectExpr(*map(quoted, dict.fromkeys([*_ROUTE, *self.features.names])))
-            for name, rows in tables.items()
+            rows.withColumns({**numbers(rows, features.numeric), **categories(features)}).selectExpr(*kept)
+            for rows in tables.values()
         )
 
-    def _recent(self, source: str, rows: DataFrame, lookback: str) -> DataFrame:
-        """The rows within the longest lookback, a filter that reaches the scan, with the columns that route them."""
-        longest = self.monitors.measures[lookback] or 0
-        if longest < (self.run_date - date.min).days:
-            rows = rows.where(F.col("event_ts") >= midnight(self.run_date, days_back=max(longest, 0)))
-        return rows.withColumns({"source": F.lit(source), "hour": period_start("event_ts", "hour")})
-
     def _routed(self, rows: DataFrame, lookback: str) -> DataFrame:
         """Each row once for every `watch` that keeps it."""
         scopes = F.array_distinct(F.array(_scope(F.lit(None)), _scope(F.col("agent_name"))))
-        first_day = (period_number(midnight(self.run_date)) - F.col(lookback)).alias("first_day")
-        routes = self.monitors.rows.where("leads_watch").select("source", "scope", "watch", "is_hourly", first_day)
-        watched = self.monitors.join(rows.withColumn("scope", F.explode(scopes)), ["source", "scope"], part=routes)
+        first_day = (period_number(midnight(self.settings.run_date)) - F.col(lookback)).alias("first_day")
+        routes = self._monitors.rows.where("leads_watch").select("source", "scope", "watch", "is_hourly", first_day)
+        watched = self._monitors.join(rows.withColumn("scope", F.explode(scopes)), ["source", "scope"], part=routes)
         return watched.where(period_number("hour") >= F.col("first_day"))
 
     def _in_periods(self, log: DataFrame) -> DataFrame:
         period = F.when(F.col("is_hourly"), F.col("hour")).otherwise(period_start("hour"))
-        return self._routed(log, "scoring_lookback_days").withColumn("metric_time", period)
+        return self._routed(log, _LOG_LOOKBACK).withColumn("metric_time", period)
 
 
 def _with_watches(config: DataFrame) -> DataFrame:

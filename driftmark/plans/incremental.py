@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftmark.functions.values import quoted
 from driftmark.operators.metrics import assemble
+from driftmark.operators.profile import BaselineProfile
 from driftmark.operators.reshape import instant
-from driftmark.operators.traffic import merged_sums, traffic_means, traffic_sums
+from driftmark.operators.traffic import merge_sums, traffic_means, traffic_sums
 from driftmark.plans.baselines import frozen_profile
 from driftmark.plans.concurrency import concurrently
 from driftmark.plans.monitor import Monitor
@@ -20,6 +22,8 @@ from driftmark.settings import MonitorSettings
 from driftmark.sources.store import DayTable, Store, no_rows
 from driftmark.sources.tables import read_table, require_columns
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
 
 class RunningMonitor:
     """A monitor that takes in its log batch by batch, against a frozen baseline profile.
@@ -27,30 +31,31 @@ class RunningMonitor:
     Each batch leaves its bucket counts and metric sums in two ledgers, under its own number. They add up exactly,
     so a late row reopens only its own period and no log row is read twice. Taking in a batch again replaces its
     entries, which makes a retry after any failure safe. The metrics table gains `last_run`, the number of the last
-    batch that held rows of the period.
+    batch that held rows of the period. `feed` names whatever numbers the batches.
     """
 
-    def __init__(self, spark: SparkSession, settings: MonitorSettings) -> None:
-        if settings.dedupe_requests or settings.prediction_drift:
-            raise ValueError("dedupe_requests and prediction_drift are not available batch by batch")
+    def __init__(self, spark: SparkSession, settings: MonitorSettings, feed: str) -> None:
+        if settings.dedupe_requests or settings.prediction_drift or settings.ks_distance:
+            raise ValueError("dedupe_requests, prediction_drift and ks_distance are not available batch by batch")
         self.settings = settings
+        self.feed = feed
         self.monitor = Monitor(spark, settings)
         self.store = Store(spark, settings.output)
         self.tables = MonitorTables(self.store)
-        self.profile = frozen_profile(
-            self.store,
-            self.monitor.baseline,
-            settings.features,
-            self.monitor.keys,
-            settings.approximate_edges,
-            self.own_table("baseline_profile"),
-        )
-        self._counts = DayTable(self.store, self.own_table("bucket_ledger"))
-        self._sums = DayTable(self.store, self.own_table("traffic_ledger"))
+        self._counts = DayTable(self.store, self.own_name("bucket_ledger"))
+        self._sums = DayTable(self.store, self.own_name("traffic_ledger"))
+        self._has_views = False
 
-    def own_table(self, purpose: str) -> str:
-        """The name of a working table that other monitors in the same schema do not share."""
-        return f"{purpose}_{hashlib.sha256(self.settings.model_name.encode()).hexdigest()[:12]}"
+    @cached_property
+    def profile(self) -> BaselineProfile:
+        """The baseline as it was when the first batch came."""
+        settings, monitor, table = self.settings, self.monitor, self.own_name("baseline_profile")
+        approximate = settings.approximate_edges
+        return frozen_profile(self.store, monitor.baseline, settings.features, monitor.keys, approximate, table)
+
+    def own_name(self, purpose: str) -> str:
+        """The name of a working table or folder that no other monitor or feed in the same schema shares."""
+        return f"{self.feed}_{purpose}_{hashlib.sha256(self.settings.model_name.encode()).hexdigest()[:12]}"
 
     def condense(self, log: DataFrame) -> DataFrame:
         """Reduce log rows, which may be a stream, to their period, features and measures; no text remains."""
@@ -65,6 +70,9 @@ class RunningMonitor:
         )
         result = assemble(scores, traffic, self.settings.thresholds, ["last_run"])
         self.tables.upsert(result, self.settings.model_name, days)
+        if not self._has_views:
+            self.tables.create_views()
+            self._has_views = True
 
     def _restate_drift(self, rows: DataFrame, batch_id: int) -> DataFrame:
         days = self._counts.write(self.profile.count(rows), batch_id=batch_id)
@@ -73,8 +81,9 @@ class RunningMonitor:
     def _restate_traffic(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, set[int]]:
         """The traffic of the periods that the batch touches, and the days that they lie on."""
         period = self.monitor.period_key
-        days = self._sums.write(traffic_sums(rows.select(*period, "_measures.*"), period), batch_id=batch_id)
-        sums = self._sums.read(days).groupBy(*period).agg(*merged_sums(), F.max("batch_id").alias("last_run"))
+        measures = {metric: F.col(f"_measures.{metric}") for metric in rows.schema["_measures"].dataType.names}
+        days = self._sums.write(traffic_sums(rows, period, measures), batch_id=batch_id)
+        sums = merge_sums(self._sums.read(days), period, F.max("batch_id").alias("last_run"))
         return self.monitor.named(traffic_means(sums.where(F.col("last_run") >= batch_id))), days
 
 
@@ -84,25 +93,49 @@ def run_incremental(spark: SparkSession, settings: MonitorSettings, landed_befor
     A run reads up to `landed_before`, which should be a time by which all earlier rows are visible, or else to the
     last row that it sees. Progress is recorded last, so a run that fails is simply done again by the next.
     """
-    running = RunningMonitor(spark, settings)
-    store, progress = running.store, running.own_table("progress")
-    store.declare(progress, no_rows(spark, "run int, read_before timestamp"))
-    last_run, start = store.read(progress).agg(F.max("run"), F.max(F.unix_micros("read_before"))).first()
-
     log = read_table(spark, settings.log_table)
     require_columns(log, [settings.columns.ingest_time], settings.log_table)
     landed = instant(log, settings.columns.ingest_time)
-    if start is not None:
-        log = log.where(landed >= F.timestamp_micros(F.lit(start)))
+    running = RunningMonitor(spark, settings, "incremental")
+    progress = _Progress(running.store, running.own_name("progress"))
+
+    if progress.read_before is not None:
+        log = log.where(landed >= _instant(progress.read_before))
     if landed_before is None:
         (end,) = log.agg(F.unix_micros(F.max(landed)) + 1).first()
     else:
-        end = int(landed_before.replace(microsecond=0).timestamp()) * 1_000_000 + landed_before.microsecond
-
-    is_first = last_run is None
-    if is_first or (end is not None and (start is None or end > start)):
-        run, read_before = 1 if is_first else last_run + 1, F.timestamp_micros(F.lit(end).cast("long"))
-        running.absorb(running.condense(log.where(landed < read_before)), run)
-        running.tables.create_views()
-        store.append(progress, spark.range(0, 1, 1, 1).select(F.lit(run).alias("run"), read_before.alias("read_before")))
+        end = (landed_before.astimezone(timezone.utc) - _EPOCH) // timedelta(microseconds=1)
+
+    if progress.is_behind(end):
+        running.absorb(running.condense(log.where(landed < _instant(end))), progress.runs + 1)
+        progress.record(end)
     return running.tables.metrics()
+
+
+class _Progress:
+    """The stored record of how many `runs` have ended and of the landing time that they have `read_before`.
+
+    Times are microseconds since 1970, or None while the log is empty.
+    """
+
+    def __init__(self, store: Store, table: str) -> None:
+        self._store, self._table = store, table
+        store.declare(table, no_rows(store.spark, "run int, read_before timestamp"))
+        latest = store.read(table).selectExpr("coalesce(max(run), 0)", "unix_micros(max(read_before))")
+        self.runs, self.read_before = latest.first()
+
+    def is_behind(self, end: int | None) -> bool:
+        """Whether a run up to `end` has work to do. The first always has, since it creates the tables."""
+        if not self.runs:
+            return True
+        return end is not None and (self.read_before is None or end > self.read_before)
+
+    def record(self, end: int | None) -> None:
+        """Note that one more run has read up to `end`."""
+        self.runs, self.read_before = self.runs + 1, end
+        entry = F.lit(self.runs).alias("run"), _instant(end).alias("read_before")
+        self._store.append(self._table, self._store.spark.range(1, numPartitions=1).select(*entry))
+
+
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("long"))

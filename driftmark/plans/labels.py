@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from driftmark.functions.periods import period_start
 from driftmark.operators.feedback import apply_labels, is_superseded, winning_labels, with_label_origin
 from driftmark.operators.lookup import Lookup
-from driftmark.sources.scratch import checkpoint
+from driftmark.plans.concurrency import concurrently
 from driftmark.sources.store import DayTable, Store, days_of
 
 LABELLED_LOG_TABLE = "labelled_log"
@@ -19,6 +21,7 @@ class LabelledLog:
     def __init__(self, store: Store) -> None:
         self.store = store
         self._log = DayTable(store, LABELLED_LOG_TABLE, "event_ts", compact=False)
+        self._unmatched = DayTable(store, UNMATCHED_LABELS_TABLE, "labeled_ts")
 
     def rows(self) -> DataFrame:
         """The stored log, with `label_source` 'late', 'log' or 'none'."""
@@ -26,21 +29,28 @@ class LabelledLog:
 
     def unmatched(self) -> DataFrame:
         """The labels that wait for their request."""
-        return self.store.read(UNMATCHED_LABELS_TABLE)
+        return self._unmatched.read()
 
     def copy(self, log: DataFrame) -> None:
         """Store whole days of a log with the labels that they came with, replacing those days."""
         self._log.write(with_label_origin(log))
 
     def merge(self, labels: DataFrame) -> None:
-        """Apply new labels and those that were waiting. Only days in which a label changes are rewritten."""
-        self.store.declare(UNMATCHED_LABELS_TABLE, labels)
+        """Apply new labels and those that were waiting. Only days in which a label changes are rewritten.
+
+        The side table is written last, so a merge that fails can be repeated without losing a waiting label.
+        """
+        self._unmatched.declare(labels)
         labels = labels.where("label IS NOT NULL").unionByName(self.unmatched())
         winners = winning_labels(labels)
-        changed = days_of(winners.join(self.rows(), ["request_id"]).where(is_superseded()), "event_ts")
-        if changed:
-            self._log.write(apply_labels(self._log.read(changed), winners))
-
-        unknown = Lookup(winners.rows.select("request_id").subtract(self.rows().select("request_id").distinct()))
-        waiting = checkpoint(unknown.join(labels, ["request_id"], "left_semi").distinct())
-        self.store.overwrite(UNMATCHED_LABELS_TABLE, waiting.select(labels.columns))
+        # One scan of the log's ids tells which requests are known and which days have to be rewritten.
+        requests = winners.join(self.rows(), ["request_id"]).groupBy("request_id", period_start("event_ts").alias("day"))
+        matched = Lookup(requests.agg(F.max(is_superseded()).alias("changes")))
+        changed_days, waiting_days = concurrently(
+            self.store.spark,
+            lambda: days_of(matched.rows.where("changes"), "day"),
+            lambda: days_of(self.unmatched(), "labeled_ts"),
+        )
+        if changed_days:
+            self._log.write(apply_labels(self._log.read(changed_days), winners))
+        self._unmatched.replace_days(waiting_days, matched.join(labels, ["request_id"], "left_anti").distinct())

@@ -5,15 +5,18 @@ The number of Spark jobs does not depend on the number of features, periods or a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftmark.functions.periods import midnight, period_start
 from driftmark.functions.values import column
+from driftmark.operators.ks import ks_distance
 from driftmark.operators.metrics import PREDICTION, MonitorResult, assemble, feature_detail, for_model_types
-from driftmark.operators.profile import BaselineProfile
+from driftmark.operators.profile import NUMERIC, BaselineProfile
 from driftmark.operators.records import last_per_key
-from driftmark.operators.reshape import instant
+from driftmark.operators.reshape import instant, union_all
 from driftmark.operators.traffic import measured_columns, row_measures, traffic_means, traffic_sums
 from driftmark.plans.concurrency import concurrently
 from driftmark.plans.outputs import MonitorTables
@@ -34,8 +37,21 @@ def run_monitor(spark: SparkSession, settings: MonitorSettings, store: Store | N
 
     Results go to `settings.output` unless a `store` is given.
     """
-    result = Monitor(spark, settings).evaluate()
-    tables = MonitorTables(store or Store(spark, settings.output))
+    return _stored(Monitor(spark, settings).evaluate(), settings, store or Store(spark, settings.output))
+
+
+def run_monitors(spark: SparkSession, runs: Sequence[MonitorSettings]) -> None:
+    """Do several runs, such as those of several models or of missed dates, with the effect of one after the other.
+
+    No run reads what another stored, so they are computed at the same time and only their writes keep the order.
+    """
+    results = concurrently(spark, *(Monitor(spark, settings).evaluate for settings in runs))
+    for result, settings in zip(results, runs):
+        _stored(result, settings, Store(spark, settings.output))
+
+
+def _stored(result: MonitorResult, settings: MonitorSettings, store: Store) -> DataFrame:
+    tables = MonitorTables(store)
     if settings.keep_history:
         dated = result.metrics.withColumn("run_date", F.lit(settings.run_date))
         tables.upsert(MonitorResult(result.detail, dated), settings.model_name, days_of(dated))
@@ -77,7 +93,7 @@ class Monitor:
         return self._deduplicated(rows, [])
 
     def log(self, rows: DataFrame | None = None) -> DataFrame:
-        """The log rows that the run keeps, with their period. `rows` stands in for the log table and may be a stream."""
+        """The log rows that the run keeps, with their period. `rows`, even a stream, stands in for the table."""
         settings, columns = self.settings, self.settings.columns
         rows = read_table(self.spark, settings.log_table) if rows is None else rows
         measured = measured_columns(settings.model_type, columns)
@@ -93,7 +109,9 @@ class Monitor:
     def measures(self) -> dict[str, Column]:
         """What a log row adds to each metric of this model type."""
         settings = self.settings
-        return row_measures(settings.model_type, settings.columns, settings.ignore_unlabelled, settings.certainty_phrases)
+        return row_measures(
+            settings.model_type, settings.columns, settings.ignore_unlabelled, settings.certainty_phrases
+        )
 
     def named(self, rows: DataFrame) -> DataFrame:
         """Give aggregated rows their `model_name`."""
@@ -108,14 +126,18 @@ class Monitor:
             return BaselineProfile.build(baseline, features, self.keys, settings.approximate_edges).score(log)
 
         scores = scored(settings.features)
+        if settings.ks_distance:
+            distances = ks_distance(baseline, log, settings.features.numeric, keys=self.keys)
+            key = [*self.period_key, "feature_name", "feature_type"]
+            scores = scores.join(distances.withColumn("feature_type", F.lit(NUMERIC)).select(*key, "ks"), key, "left")
         if settings.prediction_drift:
             kind = "numeric" if settings.model_type == REGRESSION else "categorical"
             output = Features(**{kind: [settings.columns.prediction]}, null_label=settings.features.null_label)
-            scores = scores.unionByName(scored(output).withColumn("feature_type", F.lit(PREDICTION)))
+            scores = union_all([scores, scored(output).withColumn("feature_type", F.lit(PREDICTION))])
         return self.named(scores)
 
     def _traffic(self, log: DataFrame) -> DataFrame:
-        return self.named(traffic_means(checkpoint(traffic_sums(log.withColumns(self.measures()), self.period_key))))
+        return self.named(traffic_means(checkpoint(traffic_sums(log, self.period_key, self.measures()))))
 
     def _shared_columns(self) -> list[str]:
         """The columns that the run reads from both tables."""

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from driftmark.operators import alerts, dashboards
+from driftmark.operators.metrics import MonitorResult
 from driftmark.operators.quality import hourly_grounding
+from driftmark.plans.concurrency import concurrently
 from driftmark.plans.fleet import Fleet
 from driftmark.plans.monitor import Monitor, run_monitor
+from driftmark.plans.outbox import AlertOutbox
 from driftmark.plans.outputs import FEATURE_DRIFT_VIEW, LATEST_VIEW, SUMMARY_VIEW, MonitorTables
-from driftmark.queries.standard import FEATURES, RUN_DATE, fleet_sources, per_agent_settings
-from driftmark.settings import CLASSIFICATION, LLM_AGENT, REGRESSION, MonitorSettings, Thresholds
+from driftmark.queries.standard import EARLIER_RUN_DATE, RUN_DATE, fleet_settings, per_agent_settings, standard_settings
+from driftmark.settings import CLASSIFICATION, LLM_AGENT, REGRESSION
 from driftmark.sources.store import Store
 from driftmark.sources.tables import load
 
@@ -22,23 +22,10 @@ _POOLED_MONITORS = {"agents": LLM_AGENT, "classifiers": CLASSIFICATION, "regress
 
 def view_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary view, newest first, over the pooled daily runs of agents, classifiers and regressors."""
-    defaults = {
-        "use_context": True,
-        "numeric_features": list(FEATURES.numeric),
-        "categorical_features": list(FEATURES.categorical),
-        "time_grain": MonitorSettings.grain,
-        "baseline_lookback_days": MonitorSettings.baseline_lookback_days,
-        "scoring_lookback_days": MonitorSettings.scoring_lookback_days,
-        **asdict(Thresholds()),
-    }
-    monitors = F.map_from_arrays(F.lit(list(_POOLED_MONITORS)), F.lit(list(_POOLED_MONITORS.values())))
-    config = spark.range(0, 1, 1, 1).select(
-        F.explode(monitors).alias("model_name", "model_type"),
-        F.lit(None).cast("string").alias("agent_filter"),
-        *(F.lit(value).alias(name) for name, value in defaults.items()),
-    )
+    runs = [standard_settings(spark, data_dir, kind).but(model_name=name) for name, kind in _POOLED_MONITORS.items()]
+    results = concurrently(spark, *(Monitor(spark, settings).evaluate for settings in runs))
     tables = MonitorTables(Store.scratch(spark, "summary"))
-    tables.replace(Fleet(config, fleet_sources(spark, data_dir), FEATURES, RUN_DATE).evaluate())
+    tables.replace(MonitorResult.combined(results))
     tables.create_views()
     return tables.store.read(SUMMARY_VIEW)
 
@@ -61,8 +48,7 @@ def view_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline tiles of every configured monitor."""
-    fleet = Fleet(load(spark, data_dir, "monitor_config"), fleet_sources(spark, data_dir), FEATURES, RUN_DATE)
-    return dashboards.kpi_tiles(fleet.evaluate().metrics)
+    return dashboards.kpi_tiles(Fleet(spark, fleet_settings(spark, data_dir)).evaluate().metrics)
 
 
 def dashboard_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +71,16 @@ def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.threshold_alerts(Monitor(spark, per_agent_settings(spark, data_dir)).evaluate().metrics)
 
 
+def new_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts of a scheduled per-agent run that the run before it did not raise, so that none is sent twice."""
+    settings = per_agent_settings(spark, data_dir).but(landed_by_run_date=True)
+    runs = [Monitor(spark, settings.but(run_date=day)) for day in (EARLIER_RUN_DATE, RUN_DATE)]
+    earlier, latest = concurrently(spark, *(run.evaluate for run in runs))
+    outbox = AlertOutbox(Store(spark, settings.output))
+    outbox.post(alerts.threshold_alerts(earlier.metrics), run=1)
+    return outbox.post(alerts.threshold_alerts(latest.metrics), run=2)
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's runs of hours with a high hallucination rate, so that one incident gives one alert."""
     return alerts.alert_episodes(hourly_grounding(load(spark, data_dir, "agent_log")))

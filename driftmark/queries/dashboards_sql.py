@@ -36,15 +36,27 @@ SELECT model_name, feature_name, feature_type, metric_time, psi, drift_status,
 FROM streaks WINDOW feature AS (PARTITION BY model_name, feature_name)
 QUALIFY metric_time = max(metric_time) OVER feature"""
 
-THRESHOLD_ALERTS = f"""
+
+def _alerts(day: str, landed: str = "true") -> str:
+    return f"""{run("agent", "agent_name", day, landed=landed)}
 SELECT model_name, metric_time, metric_name, metric_value,
        if(metric_value >= crit, 'critical', 'warning') AS severity,
        if(metric_value >= crit, crit, warn)::DOUBLE AS threshold
-FROM ({TIME_SERIES})
-JOIN (VALUES ('max_feature_psi', 0.10, 0.25), ('hallucination_rate_proxy', 0.05, 0.10)) levels(metric_name, warn, crit)
-    USING (metric_name)
+FROM (SELECT model_name, metric_time, unnest(['max_feature_psi', 'hallucination_rate_proxy']) AS metric_name,
+             unnest([max_feature_psi, hallucination_rate_proxy]) AS metric_value,
+             unnest([0.10, 0.05]) AS warn, unnest([0.25, 0.10]) AS crit
+      FROM metrics)
 WHERE metric_value >= warn"""
 
+
+THRESHOLD_ALERTS = _alerts("2025-03-31")
+
+NEW_ALERTS = f"""
+SELECT * FROM ({_alerts("2025-03-31", "ingest_ts < '2025-04-01'")}) latest
+ANTI JOIN ({_alerts("2025-03-28", "ingest_ts < '2025-03-29'")}) earlier
+    ON latest.model_name = earlier.model_name AND latest.metric_time = earlier.metric_time
+    AND latest.metric_name = earlier.metric_name AND latest.threshold <= earlier.threshold"""
+
 ALERT_EPISODES = f"""
 WITH breaches AS (
     SELECT *, ungrounded_count / request_count AS rate,

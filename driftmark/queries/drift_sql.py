@@ -7,6 +7,7 @@ from driftmark.queries.rules_sql import (
     baseline,
     bucket,
     drift,
+    ks,
     log,
     psi_term,
     rows,
@@ -68,22 +69,8 @@ GROUP BY ALL HAVING count(today.share) > 0 AND count(yesterday.share) > 0"""
 
 
 def ks_distances(kind: str, features: tuple[str, ...]) -> str:
-    """The exact distance of each day of a kind's log from its baseline, with the baseline repeated for every day."""
-    return f"""
-WITH days AS (SELECT metric_time, feature_name, x FROM {values(log(f"{kind}_log"), features)}),
-pooled AS (
-    SELECT *, 1 AS own FROM days
-    UNION ALL
-    SELECT metric_time, feature_name, x, 0 FROM {values(f"{kind}_baseline", features)}
-    JOIN (SELECT DISTINCT metric_time, feature_name FROM days) USING (feature_name)),
-running AS (
-    SELECT metric_time, feature_name, sum(own) OVER upto AS day_upto, sum(1 - own) OVER upto AS baseline_upto,
-           (sum(own) OVER whole)::BIGINT AS value_count, (sum(1 - own) OVER whole)::BIGINT AS baseline_count
-    FROM pooled
-    WINDOW whole AS (PARTITION BY metric_time, feature_name), upto AS (PARTITION BY metric_time, feature_name ORDER BY x))
-SELECT metric_time, feature_name, value_count, baseline_count,
-       max(abs(day_upto / value_count - baseline_upto / baseline_count)) AS ks
-FROM running WHERE baseline_count > 0 GROUP BY ALL"""
+    """The exact distance of each day of a kind's pooled log from its baseline."""
+    return f"SELECT * EXCLUDE model_name FROM {ks(baseline(f'{kind}_baseline'), log(f'{kind}_log'), features)}"
 
 
 KS_DISTANCES = ks_distances("agent", NUMERIC)

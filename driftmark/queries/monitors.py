@@ -8,24 +8,23 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from driftmark.operators.metrics import PERIOD_KEY, for_model_types
+from driftmark.plans.audit import audit_fleet
 from driftmark.plans.backfill import run_backfill
 from driftmark.plans.fleet import run_fleet
 from driftmark.plans.incremental import run_incremental
-from driftmark.plans.monitor import Monitor, run_monitor
+from driftmark.plans.monitor import Monitor, run_monitor, run_monitors
 from driftmark.plans.outputs import IncompleteRunError, MonitorTables
 from driftmark.queries.standard import (
-    FEATURES,
+    EARLIER_RUN_DATE,
     RUN_DATE,
-    fleet_sources,
+    fleet_settings,
     per_agent_settings,
     standard_settings,
     without_lookbacks,
 )
 from driftmark.settings import CLASSIFICATION, LLM_AGENT, REGRESSION, Columns, Features, MonitorSettings
 from driftmark.sources.store import Store, scratch_output
-from driftmark.sources.tables import load, table_path
-
-EARLIER_RUN_DATE = date(2025, 3, 28)
+from driftmark.sources.tables import table_path
 
 _LOG = logging.getLogger(__name__)
 
@@ -93,6 +92,19 @@ def feature_detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store(spark, settings.output).overwrite(settings.output.detail_table, detail)
 
 
+def feature_detail_with_ks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each agent's feature detail with the Kolmogorov-Smirnov distance, which needs no bins, beside the PSI."""
+    settings = per_agent_settings(spark, data_dir).but(ks_distance=True)
+    detail = Monitor(spark, settings).feature_detail()
+    return Store(spark, settings.output).overwrite(settings.output.detail_table, detail)
+
+
+def monitor_expected_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily agent run with the share of responses that agree with the expected answer, where one was logged."""
+    columns = Columns(expected_answer="expected_answer")
+    return run_monitor(spark, standard_settings(spark, data_dir).but(columns=columns))
+
+
 def monitor_prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run for each classifier that also stores the drift of its predictions; returns the detail table."""
     settings = standard_settings(spark, data_dir, CLASSIFICATION).but(per_agent=True, prediction_drift=True)
@@ -102,8 +114,12 @@ def monitor_prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every monitor of the table `monitor_config` into one pair of tables."""
-    config = load(spark, data_dir, "monitor_config")
-    return run_fleet(config, fleet_sources(spark, data_dir), FEATURES, RUN_DATE, Store.scratch(spark, "fleet"))
+    return run_fleet(spark, fleet_settings(spark, data_dir))
+
+
+def monitor_config_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settings in `monitor_config` that are misspelt, contradict each other or match no rows."""
+    return audit_fleet(spark, fleet_settings(spark, data_dir))
 
 
 def monitor_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,15 +129,15 @@ def monitor_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two monitors share tables that keep history: each runs on two dates, and the last run is repeated."""
-    shared = {"output": scratch_output(spark, "history"), "keep_history": True, "landed_by_run_date": True}
+    store = Store.scratch(spark, "history")
+    shared = {"output": store.output, "keep_history": True, "landed_by_run_date": True}
     monitors = [
         standard_settings(spark, data_dir, LLM_AGENT).but(model_name="agents", **shared),
         standard_settings(spark, data_dir, CLASSIFICATION).but(model_name="classifiers", **shared),
     ]
     schedule = [monitor.but(run_date=day) for day in (EARLIER_RUN_DATE, RUN_DATE) for monitor in monitors]
-    for run in schedule:
-        run_monitor(spark, run)
-    return for_model_types(run_monitor(spark, schedule[-1]), LLM_AGENT, CLASSIFICATION)
+    run_monitors(spark, [*schedule, schedule[-1]])
+    return for_model_types(MonitorTables(store).metrics(), LLM_AGENT, CLASSIFICATION)
 
 
 class _StoreWithoutMetrics(Store):

@@ -6,14 +6,17 @@ from driftmark.queries.rules_sql import (
     DETAIL_COLUMNS,
     HOUR,
     METRICS_COLUMNS,
+    NUMERIC,
     POOLED,
     baseline,
     drift,
     flagged,
+    ks,
     log,
     metrics,
     rows,
     run,
+    tokens,
 )
 
 AGENT_DAILY_METRICS = f"{run('agent')} SELECT {METRICS_COLUMNS} FROM metrics"
@@ -30,6 +33,17 @@ ONE_AGENT_METRICS = f"{PER_AGENT_METRICS} WHERE model_name = 'helpdesk_agent_v3'
 
 AGENT_FEATURE_DETAIL = f"{run('agent')} SELECT {DETAIL_COLUMNS} FROM scores"
 
+DETAIL_WITH_KS = f"""{run("agent", "agent_name")}
+SELECT {DETAIL_COLUMNS}, ks FROM scores LEFT JOIN {ks("base", "log")} USING (model_name, metric_time, feature_name)"""
+
+METRICS_WITH_ANSWER_OVERLAP = f"""{run("agent")},
+answers AS (
+    SELECT metric_time, avg((len(own) > 0 AND 5 * len(list_intersect(own, known)) >= len(own))::INT) AS rate
+    FROM (SELECT metric_time, {tokens("response")} AS own, {tokens("expected_answer")} AS known
+          FROM log WHERE expected_answer IS NOT NULL)
+    GROUP BY ALL)
+SELECT {METRICS_COLUMNS}, rate AS answer_overlap_rate FROM metrics LEFT JOIN answers USING (metric_time)"""
+
 METRICS_WITHOUT_CONTEXT = f"""
 SELECT * REPLACE (
     NULL::DOUBLE AS hallucination_rate_proxy,
@@ -130,3 +144,33 @@ metrics AS (
                    ELSE 'normal' END AS overall_status
     FROM traffic LEFT JOIN summary USING (model_name, metric_time) JOIN monitor_config USING (model_name))
 SELECT {METRICS_COLUMNS}, accuracy, mae FROM metrics"""
+
+
+def _keeps_no_row(side: str, lookback: str) -> str:
+    return f"model_name NOT IN (SELECT model_name FROM {_watched_rows(side, lookback)})"
+
+
+def _unknown_entries(setting: str, known: tuple[str, ...]) -> str:
+    return f"""
+SELECT DISTINCT model_name, 'unknown_feature' AS finding, '{setting}' AS setting, value
+FROM (SELECT model_name, unnest({setting}) AS value FROM monitor_config) WHERE value IS NULL OR value NOT IN {known}"""
+
+
+_DOUBTFUL_SETTINGS = [
+    ("unknown_model_type", "model_type", "model_type NOT IN ('llm_agent', 'classification', 'regression')"),
+    ("unknown_grain", "time_grain", "time_grain NOT IN ('day', 'hour')"),
+    ("warning_unreachable", "psi_warn", "psi_warn >= psi_crit"),
+    ("warning_unreachable", "hallucination_warn", "hallucination_warn >= hallucination_crit"),
+    ("no_traffic", "agent_filter", _keeps_no_row("log", "scoring_lookback_days")),
+    ("no_baseline", "agent_filter", _keeps_no_row("baseline", "baseline_lookback_days")),
+]
+CONFIG_FINDINGS = " UNION ALL ".join(
+    [
+        _unknown_entries("numeric_features", NUMERIC),
+        _unknown_entries("categorical_features", CATEGORICAL),
+        *(
+            f"SELECT model_name, '{finding}', '{setting}', {setting}::VARCHAR FROM monitor_config WHERE {holds}"
+            for finding, setting, holds in _DOUBTFUL_SETTINGS
+        ),
+    ]
+)

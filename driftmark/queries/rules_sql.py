@@ -79,7 +79,9 @@ def psi_term(actual: str, expected: str) -> str:
 def values(source: str, features: Sequence[str], readers: Mapping[str, str] | None = None) -> str:
     """Each row once per numeric feature that it has a value `x` for. `readers` turn text columns into numbers."""
     readers = readers or {}
-    parts = [f"SELECT *, '{name}' AS feature_name, {readers.get(name, name)}::DOUBLE AS x FROM {source}" for name in features]
+    parts = [
+        f"SELECT *, '{name}' AS feature_name, {readers.get(name, name)}::DOUBLE AS x FROM {source}" for name in features
+    ]
     stacked = " UNION ALL ".join(parts) or f"SELECT *, '' AS feature_name, NULL::DOUBLE AS x FROM {source}"
     return f"(SELECT * FROM ({stacked}) WHERE NOT isnan(x))"
 
@@ -108,14 +110,15 @@ def drift(
     categorical: Sequence[str] = CATEGORICAL,
     readers: Mapping[str, str] | None = None,
 ) -> str:
-    """A WITH clause that defines `base`, `log`, `usable` edges, `expected` and `actual` shares, `pairs` and `scores`."""
+    """A WITH clause of `base`, `log`, `usable` edges, `expected` and `actual` shares, `pairs` and `scores`."""
 
     def shares(source: str, group: str) -> str:
         parts = [
             f"""SELECT {group}, feature_name, 'numeric' AS feature_type, {bucket()} AS bucket
                 FROM {values(source, numeric, readers)} JOIN usable USING (model_name, feature_name)""",
-            *(f"SELECT {group}, '{name}', 'categorical', coalesce({name}::VARCHAR, 'NULL') FROM {source}" for name in categorical),
         ]
+        for name in categorical:
+            parts.append(f"SELECT {group}, '{name}', 'categorical', coalesce({name}::VARCHAR, 'NULL') FROM {source}")
         return f"""SELECT *, row_count / sum(row_count) OVER (PARTITION BY {group}, feature_name) AS share
             FROM (SELECT *, count(*) AS row_count FROM ({" UNION ALL ".join(parts)}) GROUP BY ALL)"""
 
@@ -141,8 +144,26 @@ scores AS (
     FROM pairs GROUP BY ALL)"""
 
 
+def ks(baseline_rows: str, log_rows: str, features: Sequence[str] = NUMERIC) -> str:
+    """The Kolmogorov-Smirnov distance of each period from its baseline, which is repeated for every period."""
+    sample = "model_name, metric_time, feature_name"
+    return f"""(
+WITH periods AS (SELECT {sample}, x FROM {values(log_rows, features)}),
+pooled AS (
+    SELECT *, 1 AS own FROM periods
+    UNION ALL
+    SELECT {sample}, x, 0 FROM {values(baseline_rows, features)}
+    JOIN (SELECT DISTINCT {sample} FROM periods) USING (model_name, feature_name)),
+running AS (
+    SELECT {sample}, sum(own) OVER upto AS period_upto, sum(1 - own) OVER upto AS baseline_upto,
+           (sum(own) OVER whole)::BIGINT AS value_count, (sum(1 - own) OVER whole)::BIGINT AS baseline_count
+    FROM pooled WINDOW whole AS (PARTITION BY {sample}), upto AS (PARTITION BY {sample} ORDER BY x))
+SELECT {sample}, value_count, baseline_count, max(abs(period_upto / value_count - baseline_upto / baseline_count)) AS ks
+FROM running WHERE baseline_count > 0 GROUP BY ALL)"""
+
+
 def metrics(kind: str) -> str:
-    """A further WITH item after `drift`: the `metrics` of a run for 'agent', 'classifier', 'regressor' or other tables."""
+    """A further WITH item after `drift`: the `metrics` of 'agent', 'classifier', 'regressor' or other tables."""
     none = "NULL::DOUBLE"
     length, ungrounded, overconfident = (
         ("length(response)", "ungrounded::INT", "overconfident::INT") if kind == "agent" else (none, none, none)

@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftmark.plans.fleet import Source
-from driftmark.settings import CLASSIFICATION, LLM_AGENT, REGRESSION, Features, MonitorSettings
+from driftmark.settings import CLASSIFICATION, LLM_AGENT, REGRESSION, Features, FleetSettings, MonitorSettings, Source
 from driftmark.sources.store import scratch_output
 from driftmark.sources.tables import load, table_path
 
 RUN_DATE = date(2025, 3, 31)
+EARLIER_RUN_DATE = date(2025, 3, 28)
 
 NUMERIC_FEATURES = ("feature_1", "feature_2", "feature_3")
 CATEGORICAL_FEATURES = ("feature_cat_1", "feature_cat_2")
@@ -32,9 +32,14 @@ def baseline_and_log(spark: SparkSession, data_dir: str, model_type: str = LLM_A
     return load(spark, data_dir, f"{prefix}_baseline"), load(spark, data_dir, f"{prefix}_log")
 
 
-def fleet_sources(spark: SparkSession, data_dir: str) -> dict[str, Source]:
-    """The tables of all model types."""
-    return {model_type: Source(*baseline_and_log(spark, data_dir, model_type)) for model_type in _TABLE_PREFIXES}
+def fleet_settings(spark: SparkSession, data_dir: str) -> FleetSettings:
+    """A run of all monitors in `monitor_config` on `RUN_DATE`, with a new output schema."""
+    sources = {
+        model_type: Source(table_path(data_dir, f"{prefix}_baseline"), table_path(data_dir, f"{prefix}_log"))
+        for model_type, prefix in _TABLE_PREFIXES.items()
+    }
+    config = table_path(data_dir, "monitor_config")
+    return FleetSettings(config, sources, FEATURES, RUN_DATE, scratch_output(spark, "fleet"))
 
 
 def standard_settings(spark: SparkSession, data_dir: str, model_type: str = LLM_AGENT) -> MonitorSettings:

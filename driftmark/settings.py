@@ -58,6 +58,7 @@ class Columns:
     """Names of the log's columns. Only those that a run uses have to exist.
 
     Set `context` to None for an agent that logs no retrieved context; it then has no hallucination rate.
+    Name an `expected_answer` column to add `answer_overlap_rate` to an agent's metrics.
     """
 
     request_id: str = "request_id"
@@ -68,6 +69,7 @@ class Columns:
     label: str = "label"
     response: str = "response"
     context: str | None = "retrieved_context"
+    expected_answer: str | None = None
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,9 @@ class MonitorSettings:
         dedupe_requests: Count only the last-arrived row of each request.
         approximate_edges: Take deciles from a sketch, within a rank error of 0.001.
         prediction_drift: Add the drift of the prediction column to the detail table. It grades no period.
+        ks_distance: Add the exact Kolmogorov-Smirnov distance `ks` to the detail rows of numeric features.
         ignore_unlabelled: Leave rows without a prediction or label out of accuracy, instead of counting them wrong.
+        certainty_phrases: The wording that makes a response overconfident.
         keep_history: Replace only this run's periods in the output tables, instead of the whole tables.
     """
 
@@ -129,6 +133,7 @@ class MonitorSettings:
     dedupe_requests: bool = False
     approximate_edges: bool = False
     prediction_drift: bool = False
+    ks_distance: bool = False
     ignore_unlabelled: bool = False
     certainty_phrases: Sequence[str] = CERTAINTY_PHRASES
     thresholds: Thresholds = Thresholds()
@@ -152,7 +157,49 @@ class MonitorSettings:
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> MonitorSettings:
         """Settings from parsed JSON, with nested objects for the groups of settings and dates as ISO text."""
-        groups = {"features": Features, "columns": Columns, "thresholds": Thresholds, "output": Output}
-        parsed = {name: group(**values[name]) for name, group in groups.items() if name in values}
-        days = {name: date.fromisoformat(values[name]) for name in ("run_date", "baseline_before") if values.get(name)}
-        return cls(**{**values, **parsed, **days})
+        return cls(**_parsed(values))
+
+
+@dataclass(frozen=True)
+class Source:
+    """The baseline and log, with the standard column names, that a fleet's monitors of one model type read."""
+
+    baseline_table: str
+    log_table: str
+
+
+@dataclass(frozen=True)
+class FleetSettings:
+    """One run of a whole table of monitors, over UTC periods.
+
+    Attributes:
+        config_table: One row per monitor: a unique `model_name`, `model_type`, `agent_filter` (null for all agents),
+            `use_context`, `numeric_features`, `categorical_features`, `time_grain` ('hour', else days),
+            `baseline_lookback_days`, `scoring_lookback_days` and the four `Thresholds`.
+        sources: The tables of each model type. Unknown types read those of 'llm_agent' and get drift and volume only.
+        features: The features that a monitor may list. All sources must have them.
+        run_date: The day that lookbacks count back from; today if not given.
+    """
+
+    config_table: str
+    sources: Mapping[str, Source]
+    features: Features = Features()
+    run_date: date | None = None
+    output: Output = Output()
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "run_date", self.run_date or datetime.now(ZoneInfo(UTC)).date())
+
+    @classmethod
+    def from_mapping(cls, values: Mapping[str, Any]) -> FleetSettings:
+        """Settings from parsed JSON, in the same form as for `MonitorSettings`."""
+        return cls(**_parsed(values))
+
+
+def _parsed(values: Mapping[str, Any]) -> dict[str, Any]:
+    groups = {"features": Features, "columns": Columns, "thresholds": Thresholds, "output": Output}
+    parsed = {name: group(**values[name]) for name, group in groups.items() if name in values}
+    if "sources" in values:
+        parsed["sources"] = {model_type: Source(**tables) for model_type, tables in values["sources"].items()}
+    days = {name: date.fromisoformat(values[name]) for name in ("run_date", "baseline_before") if values.get(name)}
+    return {**values, **parsed, **days}

@@ -31,6 +31,13 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table) if "/" in table else spark.table(table)
 
 
+def stream_table(spark: SparkSession, table: str) -> DataFrame:
+    """Like `read_table`, but as a stream of the table's files as they are added. A path must be a folder."""
+    if "/" in table:
+        return spark.readStream.schema(read_table(spark, table).schema).parquet(table)
+    return spark.readStream.table(table)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` from a folder of Parquet tables."""
     return read_table(spark, table_path(data_dir, name))

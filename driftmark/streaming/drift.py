@@ -12,14 +12,33 @@ from driftmark.operators.reshape import with_period
 from driftmark.plans.incremental import RunningMonitor
 from driftmark.settings import MonitorSettings, Thresholds
 from driftmark.sources.store import DayTable, Store
+from driftmark.sources.tables import stream_table
+from driftmark.streaming.replay import catch_up
+
+
+def run_stream(spark: SparkSession, settings: MonitorSettings) -> DataFrame:
+    """Take in the files that were added to the log since the last call, and return the stored metrics.
+
+    Unlike `run_incremental` this needs no landing times, only a log that is appended to.
+    """
+    job = MonitorStream(spark, settings)
+    catch_up(job.writer(stream_table(spark, settings.log_table)), job.checkpoint_location)
+    return job.result()
 
 
 class MonitorStream:
     """Keeps a monitor's feature detail and metrics tables current as log rows arrive."""
 
     def __init__(self, spark: SparkSession, settings: MonitorSettings) -> None:
-        self._running = RunningMonitor(spark, settings)
-        self.tables = self._running.tables
+        self._running = RunningMonitor(spark, settings, "stream")
+
+    @property
+    def checkpoint_location(self) -> str:
+        """A place for the stream's checkpoint beside its tables. The two must be kept, or discarded, together."""
+        location = self._running.settings.output.location
+        if not location:
+            raise ValueError("set output.location, so that the stream's checkpoint can lie beside its tables")
+        return f"{location.rstrip('/')}/{self._running.own_name('checkpoint')}"
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         """The job over a stream of log rows."""
@@ -33,11 +52,10 @@ class MonitorStream:
             self._running.absorb(rows, batch_id)
         finally:
             rows.unpersist()
-        self.tables.create_views()
 
     def result(self) -> DataFrame:
         """The stored metrics."""
-        return self.tables.metrics()
+        return self._running.tables.metrics()
 
 
 class DriftStream:
@@ -52,8 +70,9 @@ class DriftStream:
     def writer(self, log: DataFrame) -> DataStreamWriter:
         """The job over a stream of log rows. Those without a time or a key of the profile drop out."""
         profile = self._profile
-        rows = with_period(log).select(*map(quoted, dict.fromkeys(["metric_time", *profile.keys, *profile.features.names])))
-        return rows.dropna(subset=["metric_time", *profile.keys]).writeStream.foreachBatch(self.absorb)
+        group = ["metric_time", *profile.keys]
+        rows = with_period(log).select(*map(quoted, dict.fromkeys([*group, *profile.features.names])))
+        return rows.dropna(subset=group).writeStream.foreachBatch(self.absorb)
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch's bucket counts to the ledger and score the days that it touches again."""

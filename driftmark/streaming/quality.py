@@ -12,7 +12,7 @@ from driftmark.functions.periods import period_number, plus_hours
 from driftmark.operators.alerts import sliding_alerts
 from driftmark.operators.quality import hourly_grounding, quality_rates, quality_sums
 from driftmark.operators.reshape import with_period
-from driftmark.operators.traffic import merged_sums
+from driftmark.operators.traffic import merge_sums
 from driftmark.plans.concurrency import concurrently
 from driftmark.settings import Thresholds
 from driftmark.sources.store import DayTable, Store, days_around
@@ -57,8 +57,7 @@ class HourlyQualityStream:
 
     def _restate(self, timely: DataFrame, batch_id: int) -> None:
         days = self._ledger.write(quality_sums(timely, _AGENT_HOUR), batch_id=batch_id)
-        sums = self._ledger.read(days).groupBy(*_AGENT_HOUR).agg(*merged_sums())
-        self._quality.write(quality_rates(sums, _AGENT_HOUR))
+        self._quality.write(quality_rates(merge_sums(self._ledger.read(days), _AGENT_HOUR), _AGENT_HOUR))
 
 
 class SlidingAlertStream:

@@ -63,6 +63,12 @@ def test_options_for_labels_repeats_predictions_and_thresholds(spark, settings):
     assert_same_rows(predictions, [(MONDAY, "said", "normal"), (TUESDAY, "said", "warning")])
 
 
+def test_only_numeric_features_get_a_ks_distance(spark, store, settings):
+    run_monitor(spark, settings.but(ks_distance=True, prediction_drift=True))
+    distances = store.read(FEATURE_DRIFT_VIEW).where("ks IS NOT NULL").select("metric_time", "feature_name", "ks")
+    assert_same_rows(distances, [(MONDAY, "amount", 0.0), (TUESDAY, "amount", 1.0)])
+
+
 def test_a_run_without_features_reports_volume_and_no_drift(spark, settings):
     result = Monitor(spark, settings.but(features=Features())).evaluate()
     metrics = result.metrics.select("overall_status", "max_feature_psi", "critical_feature_count", "request_count")
@@ -155,3 +161,12 @@ def test_the_command_line_runs_a_monitor_from_json(store, settings, tmp_path, ca
     main(["monitor", str(path), "--run-date", "2025-04-01"])
     assert "critical" in capsys.readouterr().out
     assert rows_of(MonitorTables(store).metrics().select("metric_time")) == [(TUESDAY,)]
+
+
+@pytest.mark.parametrize("text", ["{", '{"baseline_table": "good"}', '{"features": {"numerical": ["amount"]}}'])
+def test_the_command_line_explains_unusable_settings(tmp_path, capsys, text):
+    path = tmp_path / "settings.json"
+    path.write_text(text)
+    with pytest.raises(SystemExit):
+        main(["monitor", str(path)])
+    assert f"cannot use {path}" in capsys.readouterr().err

@@ -39,7 +39,10 @@ SQL = {
     monitors.monitor_drift_only: monitors_sql.EVENT_DRIFT_METRICS,
     monitors.feature_detail_table: monitors_sql.AGENT_FEATURE_DETAIL,
     monitors.monitor_prediction_drift: monitors_sql.DETAIL_WITH_PREDICTION_DRIFT,
+    monitors.feature_detail_with_ks: monitors_sql.DETAIL_WITH_KS,
+    monitors.monitor_expected_answers: monitors_sql.METRICS_WITH_ANSWER_OVERLAP,
     monitors.monitor_fleet: monitors_sql.FLEET_METRICS,
+    monitors.monitor_config_audit: monitors_sql.CONFIG_FINDINGS,
     monitors.monitor_backfill: monitors_sql.BACKFILLED_DETAIL,
     monitors.monitor_history_upsert: monitors_sql.METRICS_HISTORY,
     monitors.monitor_rerun_after_stop: monitors_sql.DETAIL_BESIDE_METRICS,
@@ -52,6 +55,7 @@ SQL = {
     dashboards.dashboard_latest_feature_bars: dashboards_sql.LATEST_FEATURE_BARS,
     dashboards.dashboard_feature_table: dashboards_sql.FEATURE_TABLE,
     dashboards.threshold_alerts: dashboards_sql.THRESHOLD_ALERTS,
+    dashboards.new_alerts: dashboards_sql.NEW_ALERTS,
     dashboards.alert_episodes: dashboards_sql.ALERT_EPISODES,
     intake.validate_inference_log: intake_sql.QUARANTINED_ROWS,
     intake.dedupe_requests: intake_sql.LAST_ROW_PER_REQUEST,

@@ -13,6 +13,7 @@ from driftmark.sources.store import Store
 from driftmark.sources.tables import AGENT_LOG_SCHEMA, load
 from driftmark.streaming.accuracy import LabelAccuracyStream
 from driftmark.streaming.dedupe import DedupeStream
+from driftmark.streaming.drift import run_stream
 from driftmark.streaming.quality import HourlyQualityStream, SlidingAlertStream
 from driftmark.streaming.replay import Feed, catch_up
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, table_records, utc
@@ -123,3 +124,21 @@ def test_incremental_runs_take_each_row_once_against_a_frozen_baseline(spark, st
 
     files = sorted(metrics.inputFiles())
     assert sorted(run_incremental(spark, settings).inputFiles()) == files
+
+
+@pytest.mark.parametrize("by_path", [False, True])
+def test_a_scheduled_stream_takes_in_only_the_files_that_were_added(spark, store, by_path):
+    def rows(*zones: str):
+        return spark.createDataFrame([(NOON, zone) for zone in zones], "event_ts timestamp, zone string")
+
+    store.overwrite("good", rows("north"))
+    store.overwrite("live", rows("north", "north"))
+    log_table = f"{store.output.location}/live" if by_path else store.name("live")
+    features = Features(categorical=["zone"])
+    settings = MonitorSettings(
+        store.name("good"), log_table, features, model_type="other", run_date=NOON.date(), output=store.output
+    )
+    assert_same_rows(run_stream(spark, settings).select("request_count", "overall_status"), [(2, "normal")])
+    store.append("live", rows("south"))
+    for _ in range(2):
+        assert_same_rows(run_stream(spark, settings).select("request_count", "overall_status"), [(3, "critical")])

@@ -29,7 +29,8 @@ def test_inner_edges_belong_to_the_upper_bin_and_the_last_edge_to_the_last(spark
 
 def test_bands_keep_the_order_of_all_doubles(spark):
     positive = [5e-324, 1e-300, 0.5, 1.0, 2.0, 1e300, 1.7976931348623157e308, math.inf]
-    bands = evaluate(spark, band, "double", [*(-value for value in reversed(positive)), 0.0, *positive])
+    ascending = [*(-value for value in reversed(positive)), 0.0, *positive]
+    bands = evaluate(spark, lambda _: band("value"), "double", ascending)
     assert bands == sorted(set(bands))
 
 
