@@ -3,10 +3,11 @@
 import json
 from dataclasses import asdict, replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from driftmark import Features, Fleet, FleetSettings, Source
+from driftmark import Features, Fleet, FleetSettings, MonitorSettings, Source
 from driftmark.cli import main
 from driftmark.operators.alerts import threshold_alerts
 from driftmark.plans.audit import audit_fleet
@@ -101,3 +102,12 @@ def test_only_new_and_worsened_alerts_are_posted_and_a_run_may_post_again(spark,
     for _ in range(2):
         assert_same_rows(post(2, (MONDAY, 0.3, 0.06), (TUESDAY, 0.2, None)), expected)
     assert post(3, (MONDAY, 0.4, 0.2), (TUESDAY, 0.2, 0.0)).isEmpty()
+
+
+def test_the_example_settings_can_be_read():
+    def example(name: str) -> dict:
+        return json.loads((Path(__file__).parent.parent / "examples" / name).read_text())
+
+    fleet = FleetSettings.from_mapping(example("fleet.json"))
+    monitor = MonitorSettings.from_mapping(example("agent_monitor.json"))
+    assert fleet.sources[monitor.model_type] == Source(monitor.baseline_table, monitor.log_table)
