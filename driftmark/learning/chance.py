@@ -81,8 +81,10 @@ class ChanceModel:
             return rows.withColumn(name, F.lit(default if self.base_rate is None else self.base_rate).cast("double"))
         effects, trends = doubles(self.effects), self._trends.values()
         start = sum((F.col(trend) * slope for trend, slope in zip(trends, self.slopes)), F.lit(self.intercept))
-        log_odds = F.aggregate(self._slots, start, lambda total, slot: total + effects[slot])
-        return self._with_inputs(rows).withColumn(name, 1 / (1 + F.exp(-log_odds))).drop(*self._buckets, *trends)
+        log_odds = F.aggregate("_slots", start, lambda total, slot: total + effects[slot])
+        # Exploding a list of one keeps the hashing in generated code, which the lambda would otherwise prevent.
+        hashed = self._with_inputs(rows).withColumn("_slots", F.explode(F.array(self._slots)))
+        return hashed.withColumn(name, 1 / (1 + F.exp(-log_odds))).drop("_slots", *self._buckets, *trends)
 
     @property
     def _buckets(self) -> list[str]:

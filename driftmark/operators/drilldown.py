@@ -30,10 +30,10 @@ def worst_slices(log: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     for step in range(1, len(dimensions) + 1):
         choices = Lookup(_best_choices(current), periods=F.count("*"))
         steps.append(choices.rows.withColumn("step", F.lit(step)))
-        if not choices.measures["periods"]:
+        if step == len(dimensions) or not choices.measures["periods"]:
             break
         narrowed = choices.join(current.select(cells.columns), ["metric_time"]).where("values[dimension] = value")
-        current = narrowed.drop("dimension", "value")
+        current = checkpoint(narrowed.drop("dimension", "value"))
 
     return union_all(steps).select(
         "metric_time",
@@ -62,6 +62,5 @@ def _best_choices(cells: DataFrame) -> DataFrame:
     )
     best = F.min(F.struct(-excess, "dimension", "value", "requests", "ungrounded")).alias("best")
     chosen = candidates.where(excess > 0).groupBy("metric_time").agg(best)
-    return chosen.selectExpr(
-        "metric_time", "best.dimension", "best.value", "best.requests AS slice_requests", "best.ungrounded AS slice_ungrounded"
-    )
+    left = "best.requests AS slice_requests", "best.ungrounded AS slice_ungrounded"
+    return chosen.selectExpr("metric_time", "best.dimension", "best.value", *left)

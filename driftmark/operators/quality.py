@@ -168,7 +168,7 @@ def review_queue(log: DataFrame, group: Sequence[str], places: int = 10) -> Data
 
 
 def unsupported_terms(log: DataFrame, group: Sequence[str], places: int = 20) -> DataFrame:
-    """The tokens that each group's responses most often hold while the retrieved context, if any was logged, lacks them."""
+    """The tokens that each group's responses most often hold while their logged context lacks them."""
     uses = (
         log.where(F.col("retrieved_context").isNotNull())
         .withColumn("own", tokens(F.col("response")))
@@ -181,5 +181,6 @@ def unsupported_terms(log: DataFrame, group: Sequence[str], places: int = 20) ->
         F.count_if(F.col("position") < F.col("lacking_count")).alias("unsupported_count"),
         F.count("*").alias("response_count"),
     )
-    terms = top_rows(counts.where("unsupported_count > 0"), group, [F.desc("unsupported_count"), F.asc("token")], places)
+    order = [F.desc("unsupported_count"), F.asc("token")]
+    terms = top_rows(counts.where("unsupported_count > 0"), group, order, places)
     return terms.select(*group, "place", "token", "unsupported_count", "response_count")

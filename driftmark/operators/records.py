@@ -29,4 +29,5 @@ def last_per_key(log: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     As an aggregation it keeps one row per key and input partition before the shuffle, so hot keys do no harm.
     """
     last = F.max_by(F.struct(*map(quoted, log.columns)), F.struct(*map(quoted, order)))
-    return log.groupBy(*map(quoted, key)).agg(last.alias("_row"), F.count("*").alias("copies")).select("_row.*", "copies")
+    kept = log.groupBy(*map(quoted, key)).agg(last.alias("_row"), F.count("*").alias("copies"))
+    return kept.select("_row.*", "copies")

@@ -49,7 +49,9 @@ def frozen_profile(
     return BaselineProfile.from_table(stored, features, keys)
 
 
-def refresh_baseline(spark: SparkSession, settings: MonitorSettings, table: str = REFRESHED_BASELINE_TABLE) -> DataFrame:
+def refresh_baseline(
+    spark: SparkSession, settings: MonitorSettings, table: str = REFRESHED_BASELINE_TABLE
+) -> DataFrame:
     """Store a new baseline and return it: the old rows within the lookback, and the log's periods graded normal.
 
     `origin` tells where each row came from. The old baseline is only read.

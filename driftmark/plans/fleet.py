@@ -2,7 +2,7 @@
 
 The settings stay a DataFrame and are joined to the logs, so sixty monitors cost the same scans as one, and a text
 is checked once however many monitors watch it. Monitors that differ only in name, thresholds or feature lists share
-one `watch`, whose drift is computed once.
+one watch, whose drift is computed once.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from driftmark.functions.periods import midnight, period_number, period_start
 from driftmark.functions.values import quoted
+from driftmark.operators.alerts import threshold_alerts
 from driftmark.operators.lookup import Lookup
 from driftmark.operators.metrics import MonitorResult, assemble
 from driftmark.operators.profile import CATEGORICAL, NUMERIC, BaselineProfile
@@ -29,6 +30,7 @@ from driftmark.operators.traffic import (
     traffic_sums,
 )
 from driftmark.plans.concurrency import concurrently
+from driftmark.plans.outbox import AlertOutbox
 from driftmark.plans.outputs import MonitorTables
 from driftmark.settings import CLASSIFICATION, LLM_AGENT, REGRESSION, Columns, Features, FleetSettings, Thresholds
 from driftmark.sources.scratch import checkpoint
@@ -37,15 +39,18 @@ from driftmark.sources.tables import read_table, require_columns
 
 IGNORED_FEATURES_TABLE = "model_monitoring_ignored_features"
 
+# The name under which a fleet as a whole owns its history and its alerts.
+FLEET = "fleet"
+
 _LOG = logging.getLogger(__name__)
 
 # All that decides which monitors a row counts for. Lookbacks begin at midnight, so the hour is precise enough.
-_ROUTE = ["source", "agent_name", "hour"]
+_ROUTE = ["_source", "agent_name", "_hour"]
 
 _BASELINE_LOOKBACK, _LOG_LOOKBACK = "baseline_lookback_days", "scoring_lookback_days"
 
 # The settings that decide which rows a monitor sees and how they fall into periods.
-_WATCH = ["source", "scope", "is_hourly", _BASELINE_LOOKBACK, _LOG_LOOKBACK]
+_WATCH = ["_source", "_scope", "_is_hourly", _BASELINE_LOOKBACK, _LOG_LOOKBACK]
 
 
 def run_fleet(spark: SparkSession, settings: FleetSettings) -> DataFrame:
@@ -56,8 +61,14 @@ def run_fleet(spark: SparkSession, settings: FleetSettings) -> DataFrame:
     fleet = Fleet(spark, settings)
     store = Store(spark, settings.output)
     tables = MonitorTables(store)
-    tables.replace(fleet.evaluate())
+    result = fleet.evaluate()
+    if settings.keep_history:
+        tables.add_to_history(result, FLEET, settings.run_date)
+    else:
+        tables.replace(result)
     tables.create_views()
+    if settings.post_alerts:
+        AlertOutbox(store, FLEET).post(fleet.alerts(result.metrics), settings.run_date)
     if not store.overwrite(IGNORED_FEATURES_TABLE, ignored_features(fleet.config, settings.features)).isEmpty():
         _LOG.warning("Some configured features were ignored; see %s", store.name(IGNORED_FEATURES_TABLE))
     return tables.metrics()
@@ -82,7 +93,7 @@ class Fleet:
         self.settings = settings
         self.config = read_table(spark, settings.config_table)
         longest = {lookback: F.max(lookback) for lookback in (_BASELINE_LOOKBACK, _LOG_LOOKBACK)}
-        self._monitors = Lookup(_with_watches(self.config), sources=F.collect_set("source"), **longest)
+        self._monitors = Lookup(_with_watches(self.config), sources=F.collect_set("_source"), **longest)
         if unserved := set(self._monitors.measures["sources"]) - set(settings.sources):
             raise ValueError(f"no tables are given for monitors of type {', '.join(sorted(unserved))}")
         self._baselines, self._logs = {}, {}
@@ -93,8 +104,11 @@ class Fleet:
 
     def evaluate(self) -> MonitorResult:
         """The rows of both tables for all monitors, each graded by its own thresholds."""
-        thresholds = Thresholds(**{level.name: F.col(level.name) for level in fields(Thresholds)})
-        return assemble(*concurrently(self.spark, self._scores, self._traffic), thresholds)
+        return assemble(*concurrently(self.spark, self._scores, self._traffic), _own_thresholds())
+
+    def alerts(self, metrics: DataFrame) -> DataFrame:
+        """The `threshold_alerts` of the fleet's metrics, by each monitor's own thresholds."""
+        return threshold_alerts(self._monitors.join(metrics, ["model_name"]), _own_thresholds())
 
     def coverage(self) -> DataFrame:
         """Each monitor's settings, with the numbers of `baseline_rows` and `log_rows` that they keep."""
@@ -102,23 +116,23 @@ class Fleet:
         sides = {"baseline_rows": (self._baselines, _BASELINE_LOOKBACK), "log_rows": (self._logs, _LOG_LOOKBACK)}
         for name, (tables, lookback) in sides.items():
             hourly = union_all(rows.groupBy(*_ROUTE).count() for rows in tables.values())
-            kept = self._routed(hourly, lookback).groupBy("watch").agg(F.sum("count").alias(name))
-            monitors = monitors.join(kept, "watch", "left")
+            kept = self._routed(hourly, lookback).groupBy("_watch").agg(F.sum("count").alias(name))
+            monitors = monitors.join(kept, "_watch", "left")
         return monitors.select(*self.config.columns, *sides).fillna(0, list(sides))
 
     def _scores(self) -> DataFrame:
         baseline = self._routed(self._feature_rows(self._baselines), _BASELINE_LOOKBACK)
-        profile = BaselineProfile.build(baseline, self.settings.features, ["watch"])
-        scores = self._monitors.join(profile.score(self._in_periods(self._feature_rows(self._logs))), ["watch"])
+        profile = BaselineProfile.build(baseline, self.settings.features, ["_watch"])
+        scores = self._monitors.join(profile.score(self._in_periods(self._feature_rows(self._logs))), ["_watch"])
         listed = f"if(feature_type = '{NUMERIC}', numeric_features, categorical_features)"
         return scores.where(f"array_contains({listed}, feature_name)")
 
     def _traffic(self) -> DataFrame:
         hourly = union_all(traffic_sums(log, _ROUTE, row_measures(source)) for source, log in self._logs.items())
-        periods = checkpoint(merge_sums(self._in_periods(hourly), ["watch", "metric_time"]))
+        periods = checkpoint(merge_sums(self._in_periods(hourly), ["_watch", "metric_time"]))
         applies = dict.fromkeys(QUALITY_METRICS, F.col("model_type") == LLM_AGENT)
         applies["hallucination_rate_proxy"] &= F.col("use_context")
-        traffic = self._monitors.join(traffic_means(periods), ["watch"])
+        traffic = self._monitors.join(traffic_means(periods), ["_watch"])
         return traffic.withColumns({metric: F.when(wanted, F.col(metric)) for metric, wanted in applies.items()})
 
     def _recent(self, source: str, table: str, lookback: str, also_read: list[str]) -> DataFrame:
@@ -128,7 +142,7 @@ class Fleet:
         longest = self._monitors.measures[lookback] or 0
         if longest < (run_date - date.min).days:
             rows = rows.where(F.col("event_ts") >= midnight(run_date, days_back=max(longest, 0)))
-        return rows.withColumns({"source": F.lit(source), "hour": period_start("event_ts", "hour")})
+        return rows.withColumns({"_source": F.lit(source), "_hour": period_start("event_ts", "hour")})
 
     def _feature_rows(self, tables: dict[str, DataFrame]) -> DataFrame:
         """The features of all sources in one frame, in common types."""
@@ -140,30 +154,35 @@ class Fleet:
         )
 
     def _routed(self, rows: DataFrame, lookback: str) -> DataFrame:
-        """Each row once for every `watch` that keeps it."""
+        """Each row once for every watch that keeps it."""
         scopes = F.array_distinct(F.array(_scope(F.lit(None)), _scope(F.col("agent_name"))))
-        first_day = (period_number(midnight(self.settings.run_date)) - F.col(lookback)).alias("first_day")
-        routes = self._monitors.rows.where("leads_watch").select("source", "scope", "watch", "is_hourly", first_day)
-        watched = self._monitors.join(rows.withColumn("scope", F.explode(scopes)), ["source", "scope"], part=routes)
-        return watched.where(period_number("hour") >= F.col("first_day"))
+        first_day = (period_number(midnight(self.settings.run_date)) - F.col(lookback)).alias("_first_day")
+        on = ["_source", "_scope"]
+        routes = self._monitors.rows.where("_leads_watch").select(*on, "_watch", "_is_hourly", first_day)
+        watched = self._monitors.join(rows.withColumn("_scope", F.explode(scopes)), on, part=routes)
+        return watched.where(period_number("_hour") >= F.col("_first_day"))
 
     def _in_periods(self, log: DataFrame) -> DataFrame:
-        period = F.when(F.col("is_hourly"), F.col("hour")).otherwise(period_start("hour"))
+        period = F.when(F.col("_is_hourly"), F.col("_hour")).otherwise(period_start("_hour"))
         return self._routed(log, _LOG_LOOKBACK).withColumn("metric_time", period)
 
 
+def _own_thresholds() -> Thresholds:
+    return Thresholds(**{level.name: F.col(level.name) for level in fields(Thresholds)})
+
+
 def _with_watches(config: DataFrame) -> DataFrame:
-    """Add each monitor's `source`, `scope` and `watch`, and mark one monitor of each watch by `leads_watch`."""
+    """Add each monitor's source, scope and watch, and mark one monitor of each watch as its leader."""
     model_type = F.col("model_type")
     described = config.withColumns(
         {
-            "source": F.when(model_type.isin(CLASSIFICATION, REGRESSION), model_type).otherwise(LLM_AGENT),
-            "scope": _scope(F.col("agent_filter")),
-            "is_hourly": F.col("time_grain") == "hour",
+            "_source": F.when(model_type.isin(CLASSIFICATION, REGRESSION), model_type).otherwise(LLM_AGENT),
+            "_scope": _scope(F.col("agent_filter")),
+            "_is_hourly": F.col("time_grain") == "hour",
         }
     )
-    position = F.row_number().over(Window.partitionBy("watch").orderBy("model_name"))
-    return described.withColumn("watch", F.xxhash64(*_WATCH)).withColumn("leads_watch", position == 1)
+    position = F.row_number().over(Window.partitionBy("_watch").orderBy("model_name"))
+    return described.withColumn("_watch", F.xxhash64(*_WATCH)).withColumn("_leads_watch", position == 1)
 
 
 def _scope(agent: Column) -> Column:

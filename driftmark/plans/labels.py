@@ -44,7 +44,8 @@ class LabelledLog:
         labels = labels.where("label IS NOT NULL").unionByName(self.unmatched())
         winners = winning_labels(labels)
         # One scan of the log's ids tells which requests are known and which days have to be rewritten.
-        requests = winners.join(self.rows(), ["request_id"]).groupBy("request_id", period_start("event_ts").alias("day"))
+        day = period_start("event_ts").alias("day")
+        requests = winners.join(self.rows(), ["request_id"]).groupBy("request_id", day)
         matched = Lookup(requests.agg(F.max(is_superseded()).alias("changes")))
         changed_days, waiting_days = concurrently(
             self.store.spark,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from driftmark.functions.periods import midnight, period_start
 from driftmark.functions.values import column
+from driftmark.operators.alerts import threshold_alerts
 from driftmark.operators.ks import ks_distance
 from driftmark.operators.metrics import PREDICTION, MonitorResult, assemble, feature_detail, for_model_types
 from driftmark.operators.profile import NUMERIC, BaselineProfile
@@ -19,10 +20,11 @@ from driftmark.operators.records import last_per_key
 from driftmark.operators.reshape import instant, union_all
 from driftmark.operators.traffic import measured_columns, row_measures, traffic_means, traffic_sums
 from driftmark.plans.concurrency import concurrently
+from driftmark.plans.outbox import AlertOutbox
 from driftmark.plans.outputs import MonitorTables
 from driftmark.settings import REGRESSION, Features, MonitorSettings
 from driftmark.sources.scratch import checkpoint
-from driftmark.sources.store import Store, days_of
+from driftmark.sources.store import Store
 from driftmark.sources.tables import read_table, require_columns
 
 _AGENT_KEY = "monitored_agent"
@@ -53,11 +55,13 @@ def run_monitors(spark: SparkSession, runs: Sequence[MonitorSettings]) -> None:
 def _stored(result: MonitorResult, settings: MonitorSettings, store: Store) -> DataFrame:
     tables = MonitorTables(store)
     if settings.keep_history:
-        dated = result.metrics.withColumn("run_date", F.lit(settings.run_date))
-        tables.upsert(MonitorResult(result.detail, dated), settings.model_name, days_of(dated))
+        tables.add_to_history(result, settings.model_name, settings.run_date)
     else:
         tables.replace(MonitorResult(result.detail, for_model_types(result.metrics, settings.model_type)))
     tables.create_views()
+    if settings.post_alerts:
+        alerts = threshold_alerts(result.metrics, settings.thresholds)
+        AlertOutbox(store, settings.model_name).post(alerts, settings.run_date)
     return tables.metrics()
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmark.functions.scores import WARNING
 from driftmark.operators.metrics import PERIOD_KEY
-from driftmark.sources.store import DayTable, Store, days_of
+from driftmark.sources.store import DayTable, Store
 
 OUTBOX_TABLE = "model_monitoring_alerts"
 
@@ -15,21 +17,22 @@ _ALERT_KEY = [*PERIOD_KEY, "metric_name"]
 
 
 class AlertOutbox:
-    """The table that a notifier reads: every alert under the number of the `run` that first raised it."""
-
-    def __init__(self, store: Store, table: str = OUTBOX_TABLE) -> None:
-        self._alerts = DayTable(store, table)
+    """One monitor's part of the alerts table. A notifier only has to remember the last `posting` that it has sent."""
 
-    def post(self, alerts: DataFrame, run: int) -> DataFrame:
-        """Store and return those `threshold_alerts` that are new, or more severe than in any earlier run.
+    def __init__(self, store: Store, monitor: str) -> None:
+        self._alerts = DayTable(store, OUTBOX_TABLE)
+        self._monitor = monitor
 
-        Run numbers must rise. Posting a run again gives the same rows, so a notifier that failed can simply retry.
-        """
-        self._alerts.declare(alerts, run=run)
-        days = days_of(alerts)
-        earlier = self._alerts.read(days).where(F.col("run") < run)
+    def post(self, alerts: DataFrame, run_date: date) -> None:
+        """Store those `threshold_alerts` that are new, or more severe than before, under the next posting number."""
+        alerts = alerts.withColumn("run_date", F.lit(run_date))
+        self._alerts.declare(alerts, monitor=self._monitor, posting=0)
+        (last_posting,) = self.posted().selectExpr("coalesce(max(posting), 0)").first()
         # An alert of either severity makes a later warning old news.
         covered = F.explode(F.array("severity", F.lit(WARNING))).alias("severity")
-        fresh = alerts.join(earlier.select(*_ALERT_KEY, covered), [*_ALERT_KEY, "severity"], "left_anti")
-        self._alerts.write(fresh, run=run)
-        return self._alerts.read(days).where(F.col("run") == run).drop("run")
+        fresh = alerts.join(self.posted().select(*_ALERT_KEY, covered), [*_ALERT_KEY, "severity"], "left_anti")
+        self._alerts.write(fresh, monitor=self._monitor, posting=last_posting + 1)
+
+    def posted(self) -> DataFrame:
+        """The monitor's alerts, each with the `run_date` and `posting` that raised it."""
+        return self._alerts.read().where(F.col("monitor") == self._monitor).drop("monitor")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from driftmark.operators.metrics import PERIOD_KEY, MonitorResult
 from driftmark.plans.concurrency import concurrently
-from driftmark.sources.store import DAY, DayTable, Store
+from driftmark.sources.store import DAY, DayTable, Store, days_of
 
 SUMMARY_VIEW = "vw_model_monitoring_summary"
 FEATURE_DRIFT_VIEW = "vw_model_monitoring_feature_drift"
@@ -46,6 +48,11 @@ class MonitorTables:
         except Exception as cause:
             raise IncompleteRunError(f"{self.detail_table} was replaced but {self.metrics_table} was not") from cause
 
+    def add_to_history(self, result: MonitorResult, monitor: str, run_date: date) -> None:
+        """`upsert` a whole run. The metrics table gains the `run_date` that each row stems from."""
+        dated = result.metrics.withColumn("run_date", F.lit(run_date))
+        self.upsert(MonitorResult(result.detail, dated), monitor, days_of(dated))
+
     def upsert(self, result: MonitorResult, monitor: str, days: Collection[int]) -> None:
         """Replace the models and periods of a result, which lie on `days`, and keep all other rows.
 

@@ -9,7 +9,7 @@ from driftmark.operators.metrics import MonitorResult
 from driftmark.operators.quality import hourly_grounding
 from driftmark.plans.concurrency import concurrently
 from driftmark.plans.fleet import Fleet
-from driftmark.plans.monitor import Monitor, run_monitor
+from driftmark.plans.monitor import Monitor, run_monitor, run_monitors
 from driftmark.plans.outbox import AlertOutbox
 from driftmark.plans.outputs import FEATURE_DRIFT_VIEW, LATEST_VIEW, SUMMARY_VIEW, MonitorTables
 from driftmark.queries.standard import EARLIER_RUN_DATE, RUN_DATE, fleet_settings, per_agent_settings, standard_settings
@@ -73,12 +73,16 @@ def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of a scheduled per-agent run that the run before it did not raise, so that none is sent twice."""
-    settings = per_agent_settings(spark, data_dir).but(landed_by_run_date=True)
-    runs = [Monitor(spark, settings.but(run_date=day)) for day in (EARLIER_RUN_DATE, RUN_DATE)]
-    earlier, latest = concurrently(spark, *(run.evaluate for run in runs))
-    outbox = AlertOutbox(Store(spark, settings.output))
-    outbox.post(alerts.threshold_alerts(earlier.metrics), run=1)
-    return outbox.post(alerts.threshold_alerts(latest.metrics), run=2)
+    settings = per_agent_settings(spark, data_dir).but(landed_by_run_date=True, post_alerts=True)
+    run_monitors(spark, [settings.but(run_date=day) for day in (EARLIER_RUN_DATE, RUN_DATE)])
+    posted = AlertOutbox(Store(spark, settings.output), settings.model_name).posted()
+    return posted.where(posted["run_date"] == RUN_DATE).drop("run_date", "posting")
+
+
+def fleet_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for every configured monitor and period that reaches one of that monitor's own thresholds."""
+    fleet = Fleet(spark, fleet_settings(spark, data_dir))
+    return fleet.alerts(fleet.evaluate().metrics)
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,26 +37,37 @@ FROM streaks WINDOW feature AS (PARTITION BY model_name, feature_name)
 QUALIFY metric_time = max(metric_time) OVER feature"""
 
 
-def _alerts(day: str, landed: str = "true") -> str:
-    return f"""{run("agent", "agent_name", day, landed=landed)}
+def _alerts(metrics: str, warn: str = "0.10, 0.05", crit: str = "0.25, 0.10") -> str:
+    return f"""
 SELECT model_name, metric_time, metric_name, metric_value,
        if(metric_value >= crit, 'critical', 'warning') AS severity,
        if(metric_value >= crit, crit, warn)::DOUBLE AS threshold
 FROM (SELECT model_name, metric_time, unnest(['max_feature_psi', 'hallucination_rate_proxy']) AS metric_name,
              unnest([max_feature_psi, hallucination_rate_proxy]) AS metric_value,
-             unnest([0.10, 0.05]) AS warn, unnest([0.25, 0.10]) AS crit
-      FROM metrics)
+             unnest([{warn}]) AS warn, unnest([{crit}]) AS crit
+      FROM {metrics})
 WHERE metric_value >= warn"""
 
 
-THRESHOLD_ALERTS = _alerts("2025-03-31")
+def _alerts_of_run(day: str) -> str:
+    clause = run("agent", "agent_name", day, landed=f"ingest_ts < DATE '{day}' + 1")
+    return _alerts(f"({clause} SELECT * FROM metrics)")
+
+
+THRESHOLD_ALERTS = _alerts(f"({PER_AGENT_METRICS})")
 
 NEW_ALERTS = f"""
-SELECT * FROM ({_alerts("2025-03-31", "ingest_ts < '2025-04-01'")}) latest
-ANTI JOIN ({_alerts("2025-03-28", "ingest_ts < '2025-03-29'")}) earlier
+SELECT * FROM ({_alerts_of_run("2025-03-31")}) latest
+ANTI JOIN ({_alerts_of_run("2025-03-28")}) earlier
     ON latest.model_name = earlier.model_name AND latest.metric_time = earlier.metric_time
     AND latest.metric_name = earlier.metric_name AND latest.threshold <= earlier.threshold"""
 
+FLEET_ALERTS = _alerts(
+    f"({FLEET_METRICS}) JOIN monitor_config USING (model_name)",
+    "psi_warn, hallucination_warn",
+    "psi_crit, hallucination_crit",
+)
+
 ALERT_EPISODES = f"""
 WITH breaches AS (
     SELECT *, ungrounded_count / request_count AS rate,

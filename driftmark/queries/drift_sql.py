@@ -1,18 +1,6 @@
 """The drift reports, as DuckDB SQL."""
 
-from driftmark.queries.rules_sql import (
-    DRIFT_STATUS,
-    HOUR,
-    NUMERIC,
-    baseline,
-    bucket,
-    drift,
-    ks,
-    log,
-    psi_term,
-    rows,
-    values,
-)
+from driftmark.queries.rules_sql import DRIFT_STATUS, HOUR, NUMERIC, baseline, bucket, drift, ks, log, psi_term, rows
 
 _AGENTS = baseline("agent_baseline"), log("agent_log")
 _SCORES = "SELECT metric_time, feature_name, value_count, psi FROM scores"

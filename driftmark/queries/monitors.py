@@ -165,7 +165,7 @@ def monitor_rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly regressor metrics kept by scheduled runs: one up to a cut-off, one for the rest, one that finds nothing."""
+    """Hourly regressor metrics kept by three runs: one up to a cut-off, one for the rest, one that finds nothing."""
     settings = without_lookbacks(standard_settings(spark, data_dir, REGRESSION)).but(grain="hour")
     run_incremental(spark, settings, landed_before=datetime(2025, 3, 30, tzinfo=timezone.utc))
     run_incremental(spark, settings)

@@ -101,7 +101,8 @@ SELECT * REPLACE ({POOLED} AS model_name)
 FROM (SELECT {DETAIL_COLUMNS}, coalesce(size, 0) AS baseline_rows
       FROM scores LEFT JOIN (SELECT model_name, count(*) AS size FROM base GROUP BY ALL) USING (model_name))"""
 
-INCREMENTAL_METRICS = f"""{drift(baseline("regressor_baseline"), log("regressor_log", period=HOUR))}{metrics("regressor")}
+_HOURLY_REGRESSOR_DRIFT = drift(baseline("regressor_baseline"), log("regressor_log", period=HOUR))
+INCREMENTAL_METRICS = f"""{_HOURLY_REGRESSOR_DRIFT}{metrics("regressor")}
 SELECT metric_time, request_count, max_feature_psi, mae, last_run
 FROM metrics JOIN (SELECT metric_time, max(if(ingest_ts < '2025-03-30', 1, 2)) AS last_run FROM log GROUP BY ALL)
     USING (metric_time)"""

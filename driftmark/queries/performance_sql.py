@@ -27,7 +27,8 @@ DAILY_ERROR = f"""
 SELECT agent_name, metric_time, count(*) AS prediction_count, count(prediction - label) AS labelled_count,
        avg(abs(prediction - label)) AS mae, baseline_mae
 FROM {log("regressor_log")}
-LEFT JOIN (SELECT agent_name AS model, avg(abs(prediction - label)) AS baseline_mae FROM regressor_baseline GROUP BY ALL)
+LEFT JOIN (SELECT agent_name AS model, avg(abs(prediction - label)) AS baseline_mae
+           FROM regressor_baseline GROUP BY ALL)
     ON model IS NOT DISTINCT FROM agent_name
 GROUP BY ALL"""
 

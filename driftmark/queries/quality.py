@@ -34,7 +34,8 @@ def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response quality by agent, channel and day with all subtotals, for dashboards that filter freely."""
-    return quality.quality_cube(with_period(_agent_log(spark, data_dir)), ["agent_name", "feature_cat_1", "metric_time"])
+    dimensions = ["agent_name", "feature_cat_1", "metric_time"]
+    return quality.quality_cube(with_period(_agent_log(spark, data_dir)), dimensions)
 
 
 def answer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

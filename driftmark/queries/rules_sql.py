@@ -132,7 +132,8 @@ grid AS (
     SELECT model_name, metric_time, feature_name, feature_type, bucket FROM actual
     UNION
     SELECT model_name, metric_time, feature_name, feature_type, bucket
-    FROM expected JOIN (SELECT DISTINCT model_name, metric_time, feature_name FROM actual) USING (model_name, feature_name)),
+    FROM expected
+    JOIN (SELECT DISTINCT model_name, metric_time, feature_name FROM actual) USING (model_name, feature_name)),
 pairs AS (
     SELECT grid.*, coalesce(a.row_count, 0) AS day_count, coalesce(a.share, 0) AS day_share,
            coalesce(e.row_count, 0) AS baseline_count, coalesce(e.share, 0) AS baseline_share

@@ -112,6 +112,7 @@ class MonitorSettings:
         ignore_unlabelled: Leave rows without a prediction or label out of accuracy, instead of counting them wrong.
         certainty_phrases: The wording that makes a response overconfident.
         keep_history: Replace only this run's periods in the output tables, instead of the whole tables.
+        post_alerts: Add the alerts that no earlier run has raised to the alerts table.
     """
 
     baseline_table: str
@@ -139,6 +140,7 @@ class MonitorSettings:
     thresholds: Thresholds = Thresholds()
     output: Output = Output()
     keep_history: bool = False
+    post_alerts: bool = False
 
     def __post_init__(self) -> None:
         if self.grain not in MICROS:
@@ -179,6 +181,8 @@ class FleetSettings:
         sources: The tables of each model type. Unknown types read those of 'llm_agent' and get drift and volume only.
         features: The features that a monitor may list. All sources must have them.
         run_date: The day that lookbacks count back from; today if not given.
+        keep_history: Replace only this run's periods in the output tables, instead of the whole tables.
+        post_alerts: Add the alerts that no earlier run has raised to the alerts table.
     """
 
     config_table: str
@@ -186,6 +190,8 @@ class FleetSettings:
     features: Features = Features()
     run_date: date | None = None
     output: Output = Output()
+    keep_history: bool = False
+    post_alerts: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "run_date", self.run_date or datetime.now(ZoneInfo(UTC)).date())

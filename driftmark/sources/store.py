@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ class Store:
         self._schema = ".".join(map(quoted, output.schema.split(".")))
         location = f"LOCATION {literal(output.location)}" if output.location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} {location}")
+        self._location = output.location or self._location_to_remember()
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Store:
@@ -50,16 +52,24 @@ class Store:
         """The full SQL name of a table or view."""
         return f"{self._schema}.{quoted(table)}"
 
+    def path(self, name: str) -> str:
+        """Where a table or working folder lies."""
+        if not self._location:
+            raise ValueError(f"set output.location, so that {name} can lie beside the tables")
+        return f"{self._location.rstrip('/')}/{name}"
+
     def read(self, table: str) -> DataFrame:
         """A table or view as it is now, also after another session has written to it."""
+        if self._location and not self.spark.catalog.tableExists(self.name(table)):
+            return self.spark.read.load(self.path(table), self.output.table_format)
         self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table's columns and rows, and return the stored rows."""
         writer = rows.write.format(self.output.table_format).mode("overwrite")
-        if self.output.location:
-            writer = writer.option("path", self._path(table))
+        if self._location:
+            writer = writer.option("path", self.path(table))
         writer.saveAsTable(self.name(table))
         return self.spark.table(self.name(table))
 
@@ -74,12 +84,12 @@ class Store:
         clauses = [f"USING {table_format}"]
         if partition_by:
             clauses += ["OPTIONS (partitionOverwriteMode 'dynamic')", f"PARTITIONED BY ({', '.join(partition_by)})"]
-        if self.output.location:
+        if self._location:
             # Appending no rows makes the folder if it is absent and leaves it alone otherwise.
-            no_rows(self.spark, columns).write.save(self._path(table), table_format, "append", list(partition_by))
-            clauses.append(f"LOCATION {literal(self._path(table))}")
+            no_rows(self.spark, columns).write.save(self.path(table), table_format, "append", list(partition_by))
+            clauses.append(f"LOCATION {literal(self.path(table))}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) {' '.join(clauses)}")
-        if partition_by and self.output.location and table_format in ("parquet", "orc"):
+        if partition_by and self._location and table_format in ("parquet", "orc"):
             self.spark.catalog.recoverPartitions(self.name(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -102,8 +112,11 @@ class Store:
         """Create or replace a view."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
 
-    def _path(self, table: str) -> str:
-        return f"{self.output.location.rstrip('/')}/{table}"
+    def _location_to_remember(self) -> str | None:
+        """A catalog in memory forgets its tables, so a later session has to find them by the schema's folder."""
+        schema = self.spark.catalog.getDatabase(self._schema)
+        in_memory = self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        return unquote(schema.locationUri) if in_memory and schema.catalog == "spark_catalog" else None
 
     def _in_column_order(self, table: str, rows: DataFrame) -> DataFrame:
         stored = self.spark.table(self.name(table)).columns

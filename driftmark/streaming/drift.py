@@ -35,10 +35,7 @@ class MonitorStream:
     @property
     def checkpoint_location(self) -> str:
         """A place for the stream's checkpoint beside its tables. The two must be kept, or discarded, together."""
-        location = self._running.settings.output.location
-        if not location:
-            raise ValueError("set output.location, so that the stream's checkpoint can lie beside its tables")
-        return f"{location.rstrip('/')}/{self._running.own_name('checkpoint')}"
+        return self._running.store.path(self._running.own_name("checkpoint"))
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         """The job over a stream of log rows."""

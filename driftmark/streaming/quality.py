@@ -74,7 +74,8 @@ class SlidingAlertStream:
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         """The job over a stream of agent log rows."""
-        return log.select("event_ts", "agent_name", "response", "retrieved_context").writeStream.foreachBatch(self.absorb)
+        rows = log.select("event_ts", "agent_name", "response", "retrieved_context")
+        return rows.writeStream.foreachBatch(self.absorb)
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch's hourly counts to the ledger and judge again every window that can hold them."""

@@ -11,7 +11,7 @@ from driftmark import Features, Fleet, FleetSettings, MonitorSettings, Source
 from driftmark.cli import main
 from driftmark.operators.alerts import threshold_alerts
 from driftmark.plans.audit import audit_fleet
-from driftmark.plans.fleet import IGNORED_FEATURES_TABLE
+from driftmark.plans.fleet import FLEET, IGNORED_FEATURES_TABLE, run_fleet
 from driftmark.plans.outbox import AlertOutbox
 from driftmark.plans.outputs import LATEST_VIEW
 from tests.support import assert_same_rows, utc
@@ -91,17 +91,33 @@ def test_monitors_without_tables_are_refused(spark, settings):
         Fleet(spark, replace(settings, sources={"regression": settings.sources["classification"]}))
 
 
-def test_only_new_and_worsened_alerts_are_posted_and_a_run_may_post_again(spark, store):
-    def post(run: int, *periods: tuple):
+def test_a_fleet_can_keep_history_and_posts_each_alert_once(spark, store, settings):
+    settings = replace(settings, keep_history=True, post_alerts=True)
+    for day in (settings.run_date, settings.run_date, date(2025, 4, 9)):
+        metrics = run_fleet(spark, replace(settings, run_date=day))
+    assert_same_rows(metrics.groupBy("metric_time", "run_date").count(), [(MONDAY, settings.run_date, 5)])
+    expected = [("sound", 0.25), ("lenient", 0.1), ("inverted", 0.25), ("forgetful", 0.25)]
+    assert_same_rows(AlertOutbox(store, FLEET).posted().select("model_name", "threshold"), expected)
+
+
+def test_only_new_and_worsened_alerts_are_posted(spark, store):
+    def post(monitor: str, *periods: tuple) -> None:
         schema = "model_name string, metric_time timestamp, max_feature_psi double, hallucination_rate_proxy double"
         alerts = threshold_alerts(spark.createDataFrame([("a", *period) for period in periods], schema))
-        return AlertOutbox(store).post(alerts, run).select("metric_time", "metric_name", "severity")
+        AlertOutbox(store, monitor).post(alerts, TUESDAY.date())
 
-    assert post(1, (MONDAY, 0.2, 0.2)).count() == 2
-    expected = [(MONDAY, "max_feature_psi", "critical"), (TUESDAY, "max_feature_psi", "warning")]
-    for _ in range(2):
-        assert_same_rows(post(2, (MONDAY, 0.3, 0.06), (TUESDAY, 0.2, None)), expected)
-    assert post(3, (MONDAY, 0.4, 0.2), (TUESDAY, 0.2, 0.0)).isEmpty()
+    post("other", (MONDAY, 0.9, 0.9))
+    post("own", (MONDAY, 0.2, 0.2))
+    post("own", (MONDAY, 0.3, 0.06), (TUESDAY, 0.2, None))
+    post("own", (MONDAY, 0.4, 0.2), (TUESDAY, 0.2, 0.0))
+    expected = [
+        (1, MONDAY, "max_feature_psi", "warning"),
+        (1, MONDAY, "hallucination_rate_proxy", "critical"),
+        (2, MONDAY, "max_feature_psi", "critical"),
+        (2, TUESDAY, "max_feature_psi", "warning"),
+    ]
+    posted = AlertOutbox(store, "own").posted()
+    assert_same_rows(posted.select("posting", "metric_time", "metric_name", "severity"), expected)
 
 
 def test_the_example_settings_can_be_read():

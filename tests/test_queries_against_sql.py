@@ -56,6 +56,7 @@ SQL = {
     dashboards.dashboard_feature_table: dashboards_sql.FEATURE_TABLE,
     dashboards.threshold_alerts: dashboards_sql.THRESHOLD_ALERTS,
     dashboards.new_alerts: dashboards_sql.NEW_ALERTS,
+    dashboards.fleet_alerts: dashboards_sql.FLEET_ALERTS,
     dashboards.alert_episodes: dashboards_sql.ALERT_EPISODES,
     intake.validate_inference_log: intake_sql.QUARANTINED_ROWS,
     intake.dedupe_requests: intake_sql.LAST_ROW_PER_REQUEST,
