@@ -47,10 +47,10 @@ def exact_edges(
         return Lookup(ranges.where(_HOLDS_A_DECILE), largest=F.expr("coalesce(max(if(low < high, size, 0)), 0)"))
 
     def unsettled_values(ranges: Lookup) -> DataFrame:
-        mixed, candidates = ranges.rows.where("low < high"), values
-        if overlap:
-            candidates = overlap.assign(ranges.join(values, ["feature", "band"], "left_semi", part=mixed))
-        return ranges.join(candidates, [*group, "band"], part=mixed).where("value BETWEEN low AND high")
+        # With an overlap, the join repeats a value only for those of its groups that have a range around it.
+        on = [name for name in (*group, "band") if name in values.columns]
+        inside = ranges.join(values, on, part=ranges.rows.where("low < high")).where("value BETWEEN low AND high")
+        return inside.where(overlap.belongs) if overlap else inside
 
     ranges = measured(_bands(values, group, overlap))
     while ranges.measures["largest"] > sort_limit:

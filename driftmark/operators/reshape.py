@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,12 +18,21 @@ from driftmark.settings import Features
 class Overlap:
     """Groups that share rows, such as the baseline windows of successive days.
 
-    `assign` repeats each row once for every group that it belongs to and adds the group's key. It looks only at
-    the columns `by`, so rows can be aggregated before they are repeated.
+    Attributes:
+        key: The column that names a group.
+        groups: The values of `key`.
+        by: The columns that a row's groups depend on, so that rows can be aggregated before they are repeated.
+        belongs: SQL over `by` and `key` for whether a row belongs to a group.
     """
 
+    key: str
+    groups: Sequence[int]
     by: Sequence[str]
-    assign: Callable[[DataFrame], DataFrame]
+    belongs: str
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every group that it belongs to, with that group's `key`."""
+        return rows.withColumn(self.key, F.explode(F.lit(list(self.groups)))).where(self.belongs)
 
 
 def with_period(log: DataFrame, grain: str = "day") -> DataFrame:

@@ -62,12 +62,10 @@ def _score_days(monitor: Monitor, baseline: DataFrame, log: DataFrame, days: Seq
     log = log.where((log_time >= first) & (log_time < end)).withColumn("run_day", period_number("metric_time"))
     baseline = baseline.where(baseline_time >= oldest).withColumn("baseline_day", period_number(baseline_time))
 
-    def in_windows(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("run_day", F.explode(F.lit(list(days)))).where(f"baseline_day >= run_day - {lookback}")
-
-    windows = Overlap([*monitor.keys, "baseline_day"], in_windows)
+    windows = Overlap("run_day", days, [*monitor.keys, "baseline_day"], f"baseline_day >= run_day - {lookback}")
     profile = BaselineProfile.build(baseline, settings.features, keys, settings.approximate_edges, windows)
-    sizes = in_windows(baseline.groupBy(*windows.by).count()).groupBy(*keys).agg(F.sum("count").alias("baseline_rows"))
+    daily_sizes = windows.assign(baseline.groupBy(*windows.by).count())
+    sizes = daily_sizes.groupBy(*keys).agg(F.sum("count").alias("baseline_rows"))
     scores = profile.score(log.where(F.col("run_day").isin(*days))).join(sizes, keys, "left")
     graded = with_drift_status(monitor.named(scores), settings.thresholds)
     return graded.select(*DETAIL_COLUMNS, F.coalesce("baseline_rows", F.lit(0)).alias("baseline_rows"))

@@ -12,10 +12,16 @@ from driftmark.plans.fleet import Fleet
 from driftmark.plans.monitor import Monitor, run_monitor, run_monitors
 from driftmark.plans.outbox import AlertOutbox
 from driftmark.plans.outputs import FEATURE_DRIFT_VIEW, LATEST_VIEW, SUMMARY_VIEW, MonitorTables
-from driftmark.queries.standard import EARLIER_RUN_DATE, RUN_DATE, fleet_settings, per_agent_settings, standard_settings
+from driftmark.queries.standard import (
+    EARLIER_RUN_DATE,
+    RUN_DATE,
+    agent_texts,
+    fleet_settings,
+    per_agent_settings,
+    standard_settings,
+)
 from driftmark.settings import CLASSIFICATION, LLM_AGENT, REGRESSION
 from driftmark.sources.store import Store
-from driftmark.sources.tables import load
 
 _POOLED_MONITORS = {"agents": LLM_AGENT, "classifiers": CLASSIFICATION, "regressors": REGRESSION}
 
@@ -87,4 +93,4 @@ def fleet_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's runs of hours with a high hallucination rate, so that one incident gives one alert."""
-    return alerts.alert_episodes(hourly_grounding(load(spark, data_dir, "agent_log")))
+    return alerts.alert_episodes(hourly_grounding(agent_texts(spark, data_dir)))

@@ -9,43 +9,43 @@ from driftmark.operators.change_points import steady_stretches
 from driftmark.operators.drilldown import worst_slices
 from driftmark.operators.feedback import final_verdicts
 from driftmark.operators.reshape import named_agents, with_period
-from driftmark.queries.standard import ACCOUNT, AGENT_PERIOD, CATEGORICAL_FEATURES, baseline_and_log
+from driftmark.queries.standard import ACCOUNT, AGENT_PERIOD, CATEGORICAL_FEATURES, agent_texts
 from driftmark.sources.tables import load
 
 
 def grounding_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response flagged as grounded in its context or as a likely hallucination, with the counts behind it."""
-    return quality.with_grounding(_agent_log(spark, data_dir)).select(
+    return quality.with_grounding(agent_texts(spark, data_dir)).select(
         "request_id", "event_ts", "response_tokens", "shared_tokens", "is_grounded_proxy", "hallucination_proxy"
     )
 
 
 def overconfidence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response's length, and whether it uses language of certainty."""
-    flagged = quality.with_overconfidence(_agent_log(spark, data_dir))
+    flagged = quality.with_overconfidence(load(spark, data_dir, "agent_log"))
     return flagged.select("request_id", "event_ts", "response_length", "overconfident_language_flag")
 
 
 def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's daily volume, response length, hallucination rate and overconfidence rate."""
-    sums = quality.quality_sums(with_period(_agent_log(spark, data_dir)), AGENT_PERIOD)
+    sums = quality.quality_sums(with_period(agent_texts(spark, data_dir)), AGENT_PERIOD)
     return quality.quality_rates(sums, AGENT_PERIOD)
 
 
 def quality_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response quality by agent, channel and day with all subtotals, for dashboards that filter freely."""
     dimensions = ["agent_name", "feature_cat_1", "metric_time"]
-    return quality.quality_cube(with_period(_agent_log(spark, data_dir)), dimensions)
+    return quality.quality_cube(with_period(agent_texts(spark, data_dir)), dimensions)
 
 
 def answer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily share of each agent's responses that agree with the expected answer, where one was logged."""
-    return quality.answer_overlap(with_period(_agent_log(spark, data_dir)), AGENT_PERIOD)
+    return quality.answer_overlap(with_period(load(spark, data_dir, "agent_log")), AGENT_PERIOD)
 
 
 def response_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction drift for text: how far the words of each day's responses are from the baseline's."""
-    baseline, log = baseline_and_log(spark, data_dir)
+    baseline, log = load(spark, data_dir, "agent_baseline"), agent_texts(spark, data_dir)
     scores = quality.vocabulary_drift(baseline, with_period(log))
     return scores.selectExpr("metric_time", "bucket_count AS distinct_tokens", "new_buckets AS new_tokens", "psi")
 
@@ -53,28 +53,24 @@ def response_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def grounding_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the hallucination proxy against people's verdicts, at thresholds from 5% to 100%."""
     verdicts = final_verdicts(load(spark, data_dir, "response_reviews"))
-    return quality.threshold_sweep(verdicts.join(_agent_log(spark, data_dir), ["request_id"]))
+    return quality.threshold_sweep(verdicts.join(load(spark, data_dir, "agent_log"), ["request_id"]))
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's ten most suspect responses of each day, for people to look at."""
-    return quality.review_queue(with_period(named_agents(_agent_log(spark, data_dir))), AGENT_PERIOD)
+    return quality.review_queue(with_period(named_agents(load(spark, data_dir, "agent_log"))), AGENT_PERIOD)
 
 
 def unsupported_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty words that each agent most often uses without support in its context."""
-    return quality.unsupported_terms(named_agents(_agent_log(spark, data_dir)), ["agent_name"])
+    return quality.unsupported_terms(named_agents(agent_texts(spark, data_dir)), ["agent_name"])
 
 
 def hallucination_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's history in stretches of steady hallucination rate, which dates every change."""
-    return steady_stretches(quality.hourly_grounding(_agent_log(spark, data_dir)))
+    return steady_stretches(quality.hourly_grounding(agent_texts(spark, data_dir)))
 
 
 def worst_slice_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day narrowed to the agent, channel, topic and account where ungrounded responses gather."""
-    return worst_slices(with_period(_agent_log(spark, data_dir)), ["agent_name", *CATEGORICAL_FEATURES, ACCOUNT])
-
-
-def _agent_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "agent_log")
+    return worst_slices(with_period(agent_texts(spark, data_dir)), ["agent_name", *CATEGORICAL_FEATURES, ACCOUNT])

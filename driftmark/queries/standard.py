@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftmark.settings import CLASSIFICATION, LLM_AGENT, REGRESSION, Features, FleetSettings, MonitorSettings, Source
 from driftmark.sources.store import scratch_output
-from driftmark.sources.tables import load, table_path
+from driftmark.sources.tables import load, spread, table_path
 
 RUN_DATE = date(2025, 3, 31)
 EARLIER_RUN_DATE = date(2025, 3, 28)
@@ -32,6 +32,11 @@ def baseline_and_log(spark: SparkSession, data_dir: str, model_type: str = LLM_A
     return load(spark, data_dir, f"{prefix}_baseline"), load(spark, data_dir, f"{prefix}_log")
 
 
+def agent_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agents' log, for jobs that spend their time on its texts."""
+    return spread(load(spark, data_dir, "agent_log"))
+
+
 def fleet_settings(spark: SparkSession, data_dir: str) -> FleetSettings:
     """A run of all monitors in `monitor_config` on `RUN_DATE`, with a new output schema."""
     sources = {

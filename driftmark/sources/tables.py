@@ -43,6 +43,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name))
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Share out a table whose few files would leave most cores idle; any larger table is left alone.
+
+    This pays only before text checks, which cost far more per row than a shuffle does.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * table.select().rdd.getNumPartitions() < cores else table
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
     """Fail before any work is done, naming every column that `table` lacks."""
     present = {name.lower() for name in rows.columns}

@@ -21,7 +21,8 @@ CATEGORIES = ["web", "web", "web", "WEB", "web ", "", "NULL", None, "caf\u00e9",
 WORDS = [
     *"alpha beta gamma delta omega sigma kappa theta lambda zeta iota cat dog".split(),
     *"cat. (Alpha) BETA, .... don't \"gamma\" NEVER, never-ending nevertheless _always unproven".split(),
-    *["without a doubt", "\u039f\u0394\u039f\u03a3", "\u03bf\u03b4\u03bf\u03c2", "\u0130\u0130\u0130", "\U0001f600" * 3],
+    "without a doubt",
+    *["\u039f\u0394\u039f\u03a3", "\u03bf\u03b4\u03bf\u03c2", "\u0130\u0130\u0130", "\U0001f600" * 3],
 ]
 SPACES = [" "] * 12 + ["  ", "\t", "\n", "\u00a0", "\u001c", "\u2009", "\u3000", "\u200b"]
 NUMBER_TEXTS = ["", " 2.5 ", "n/a", "NaN", "Infinity", "+3.5", "1e1", "4,5", ".5", "7.", "1d", "0x10", None]
@@ -89,7 +90,8 @@ class _Maker:
         served = self.time(_LOG_START, 12) if is_log else self.time(_BASELINE_START, 27)
         landed = served + timedelta(hours=self.pick([0, 0, 0, 6, 70]), microseconds=self.pick([0, 1]))
         if self.chance.random() < 0.06:
-            served = self.pick([None, None, datetime(1969, 12, 31, 23, 30, tzinfo=timezone.utc), served + timedelta(60)])
+            before_1970 = datetime(1969, 12, 31, 23, 30, tzinfo=timezone.utc)
+            served = self.pick([None, None, before_1970, served + timedelta(60)])
         return {
             "request_id": (LONG, self.request_id()),
             "event_ts": (INSTANT, served),

@@ -51,7 +51,8 @@ def test_change_points(spark, folder):
 def test_an_incident_is_cut_out_at_both_ends(spark):
     hours = [utc(f"2025-03-24T{hour:02}:00") for hour in range(9)]
     counts = [("a", hour, 100, 60 if 3 <= hour.hour < 6 else 0) for hour in hours]
-    hourly = spark.createDataFrame(counts, "agent_name string, metric_time timestamp, request_count long, ungrounded_count long")
+    schema = "agent_name string, metric_time timestamp, request_count long, ungrounded_count long"
+    hourly = spark.createDataFrame(counts, schema)
     expected = [("a", hours[first], hours[first + 2], 300, rate) for first, rate in [(0, 0.0), (3, 0.6), (6, 0.0)]]
     assert_same_rows(steady_stretches(hourly), expected)
 

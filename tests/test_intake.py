@@ -13,7 +13,8 @@ from driftmark.sources.tables import MissingColumnError, load
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, table_records, utc
 
 NUMBERS = ["feature_1", "feature_2", "feature_3"]
-TEXTS = ["feature_cat_1", "feature_cat_2", "feature_cat_3", "prompt", "response", "retrieved_context", "expected_answer"]
+CATEGORIES = ["feature_cat_1", "feature_cat_2", "feature_cat_3"]
+TEXTS = [*CATEGORIES, "prompt", "response", "retrieved_context", "expected_answer"]
 
 # These payloads are made up for the test, and most are damaged on purpose.
 GOOD = '"request_id":1,"event_ts":"2025-03-21T10:00:00Z"'
@@ -24,9 +25,11 @@ PAYLOADS = [
         f"{{{GOOD},{field}}}"
         for field in [
             *["'prompt':'a'", 'prompt:"a"', '"prompt":"a\tb"', '"prompt":"\\x"', '"other":"\\x"', '"other":NaN'],
-            *['"prompt":" a\\n\\u00e9\\ud83d\\ude00\\"b "', '"prompt":5', '"prompt":["a"]', '"Prompt":"a"', '"prompt":""'],
+            *['"prompt":" a\\n\\u00e9\\ud83d\\ude00\\"b "'],
+            *['"prompt":5', '"prompt":["a"]', '"Prompt":"a"', '"prompt":""'],
             *['"prompt":{"a":1,"a":2}', '"other":{"prompt":"a"}', '"prompt":"a","prompt":"a"', '"_seal":[1]'],
-            *(f'"feature_1":{number}' for number in ["1", "-1.50", "1e3", "0.1", "1" * 45, '"2"', "true", "null", "01"]),
+            *(f'"feature_1":{number}' for number in ["1", "-1.50", "1e3", "0.1", "1" * 45]),
+            *(f'"feature_1":{other}' for other in ['"2"', "true", "null", "01"]),
             *['"feature_1":NaN', '"feature_1":+1', '"feature_1":.5', '"feature_1":0.30000000000000004'],
         ]
     ),
@@ -67,7 +70,8 @@ def read_plainly(line_id: int, payload: str | None) -> tuple:
 
     if field("request_id", int) is None or not -(2**63) <= record["request_id"] < 2**63:
         return rejected("bad_request_id")
-    shaped = re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)", field("event_ts", str) or "")
+    instant = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)"
+    shaped = re.fullmatch(instant, field("event_ts", str) or "")
     try:
         served = datetime.fromisoformat(shaped[0] if shaped else "").astimezone(timezone.utc)
     except ValueError:
@@ -87,7 +91,7 @@ def test_damaged_payloads_are_set_aside_and_a_second_load_adds_nothing(spark, st
     load_payloads(frame, store)
     assert_same_rows(load_payloads(frame, store).drop("ingest_ts"), expected)
     assert_same_rows(store.read(SCORING_TABLE).select("ingest_ts").distinct(), [(received,)])
-    rejected = [(number, received, outcome, PAYLOADS[number]) for number, outcome, *_ in expected if outcome != "loaded"]
+    rejected = [(line, received, outcome, PAYLOADS[line]) for line, outcome, *_ in expected if outcome != "loaded"]
     assert_same_rows(store.read(REJECTED_PAYLOADS_TABLE), rejected)
 
 
@@ -118,5 +122,7 @@ def test_labels_may_be_merged_in_any_order_twice_and_before_their_requests(spark
 
     merged = stored.rows().select("request_id", "event_ts", "agent_name", "prediction", "label", "label_source")
     assert_matches_sql(merged, odd_dir, intake_sql.LOG_WITH_LATE_LABELS)
-    unknown = "SELECT DISTINCT label_id FROM late_labels l ANTI JOIN classifier_log USING (request_id) WHERE l.label NOTNULL"
+    unknown = """
+        SELECT DISTINCT label_id FROM late_labels ANTI JOIN classifier_log USING (request_id)
+        WHERE late_labels.label IS NOT NULL"""
     assert_same_rows(stored.unmatched().select("label_id"), run_sql(odd_dir, unknown)[1])

@@ -32,7 +32,8 @@ def test_joint_drift_is_seen_where_no_feature_drifts_alone(spark):
     def table(sign: int):
         return spark.range(4000).selectExpr("id AS request_id", "sin(id) AS x", f"{sign} * sin(id) AS y")
 
-    rows = pd.DataFrame(records(signals.joint_drift_scores(table(1), table(-1), Features(["x", "y"])).where("held_out")))
+    scored = signals.joint_drift_scores(table(1), table(-1), Features(["x", "y"]))
+    rows = pd.DataFrame(records(scored.where("held_out")))
     assert area_under_roc(rows["drift_score"], rows["origin"] == "log") > 0.95
 
 
@@ -42,14 +43,16 @@ def test_hallucination_risk_beats_the_fixed_rule(spark, large_dir):
     rows = pd.DataFrame(records(cases))
     training, held_out = rows[~rows["held_out"]], rows[rows["held_out"]]
     fixed_rule = held_out["hallucination_proxy"].map(training.groupby("hallucination_proxy")["verdict"].mean())
-    learned_error, fixed_error = (((guess - held_out["verdict"]) ** 2).mean() for guess in (held_out["risk"], fixed_rule))
+    learned_error = ((held_out["risk"] - held_out["verdict"]) ** 2).mean()
+    fixed_error = ((fixed_rule - held_out["verdict"]) ** 2).mean()
     assert learned_error < fixed_error - 0.01
 
 
 def test_held_out_verdicts_do_not_move_the_risk(spark, odd_dir):
     log, reviews = load(spark, odd_dir, "agent_log"), load(spark, odd_dir, "response_reviews")
     flipped = reviews.withColumn("hallucinated", F.col("hallucinated") != signals.is_held_out())
-    assert_same_rows(*(signals.hallucination_risk(log, each).select("request_id", "risk") for each in (reviews, flipped)))
+    risks = [signals.hallucination_risk(log, each).select("request_id", "risk") for each in (reviews, flipped)]
+    assert_same_rows(*risks)
 
 
 def test_estimated_accuracy_follows_the_observed_without_seeing_labels(spark, large_dir):
@@ -92,8 +95,8 @@ def test_nothing_to_learn_from(spark, odd_dir, empty_dir):
     risks = signals.hallucination_risk(load(spark, odd_dir, "agent_log"), load(spark, empty_dir, "response_reviews"))
     assert_same_rows(risks.select("verdict", "risk").distinct(), [(None, 0.5)])
 
-    log = with_period(load(spark, odd_dir, "classifier_log"))
-    estimates = signals.estimated_accuracy(load(spark, empty_dir, "classifier_baseline"), log, FEATURES, ["metric_time"])
+    baseline, log = load(spark, empty_dir, "classifier_baseline"), with_period(load(spark, odd_dir, "classifier_log"))
+    estimates = signals.estimated_accuracy(baseline, log, FEATURES, ["metric_time"])
     assert_same_rows(estimates.select("estimated_accuracy").distinct(), [(None,)])
 
     baseline, log = load(spark, empty_dir, "agent_baseline"), with_period(load(spark, odd_dir, "agent_log"))
@@ -123,4 +126,5 @@ def test_the_topic_report_and_the_list_of_misfits_agree(spark, odd_dir):
     report = pd.DataFrame(records(learned.prompt_topic_drift(spark, odd_dir)))
     shares = report.groupby("metric_time")[["day_share", "baseline_share"]].sum()
     assert shares.to_numpy() == pytest.approx(1)
-    assert report["prompt_count"][report["topic"] == NO_TOPIC].sum() == learned.prompts_without_topic(spark, odd_dir).count()
+    misfits = learned.prompts_without_topic(spark, odd_dir)
+    assert report["prompt_count"][report["topic"] == NO_TOPIC].sum() == misfits.count()

@@ -16,7 +16,10 @@ from driftmark.plans.outputs import FEATURE_DRIFT_VIEW, LATEST_VIEW, SUMMARY_VIE
 from driftmark.sources.tables import MissingColumnError
 from tests.support import assert_same_rows, records, rows_of, utc
 
-SCHEMA = "id long, served timestamp, landed timestamp, model_name string, amount double, zone string, said string, truth string"
+SCHEMA = (
+    "id long, served timestamp, landed timestamp, model_name string, "
+    "amount double, zone string, said string, truth string"
+)
 MONDAY, TUESDAY, EARLIER = utc("2025-03-24"), utc("2025-03-25"), utc("2025-03-10")
 
 BASELINE = [(n, EARLIER, EARLIER, "a", float(n % 4), "north", "yes", "yes") for n in range(8)]
@@ -57,10 +60,12 @@ def test_options_for_labels_repeats_predictions_and_thresholds(spark, settings):
     options = {"ignore_unlabelled": True, "dedupe_requests": True, "prediction_drift": True, "approximate_edges": True}
     lenient = Thresholds(psi_warn=27.0, psi_crit=30.0)
     result = Monitor(spark, settings.but(per_agent=True, thresholds=lenient, **options)).evaluate()
-    metrics = result.metrics.select("model_name", "overall_status", "warning_feature_count", "request_count", "accuracy")
+    shown = ["model_name", "overall_status", "warning_feature_count", "request_count", "accuracy"]
+    metrics = result.metrics.select(*shown)
     assert_same_rows(metrics, [("a", "normal", 0, 4, 1.0), ("a", "warning", 1, 1, 1.0)])
-    predictions = result.detail.where("feature_type = 'prediction'").select("metric_time", "feature_name", "drift_status")
-    assert_same_rows(predictions, [(MONDAY, "said", "normal"), (TUESDAY, "said", "warning")])
+    predictions = result.detail.where("feature_type = 'prediction'")
+    expected = [(MONDAY, "said", "normal"), (TUESDAY, "said", "warning")]
+    assert_same_rows(predictions.select("metric_time", "feature_name", "drift_status"), expected)
 
 
 def test_only_numeric_features_get_a_ks_distance(spark, store, settings):
@@ -125,7 +130,8 @@ def test_history_keeps_older_periods_and_drops_detail_rows_that_a_rerun_lacks(sp
     later = date(2025, 4, 1)
     metrics = run_monitor(spark, settings.but(run_date=later, features=Features()))
     assert_same_rows(metrics.select("metric_time", "run_date"), [(MONDAY, settings.run_date), (TUESDAY, later)])
-    assert_same_rows(store.read(FEATURE_DRIFT_VIEW).select("metric_time", "feature_name"), [(MONDAY, "amount"), (MONDAY, "zone")])
+    detail = store.read(FEATURE_DRIFT_VIEW).select("metric_time", "feature_name")
+    assert_same_rows(detail, [(MONDAY, "amount"), (MONDAY, "zone")])
 
 
 def test_a_backfill_can_be_resumed_and_repeated(spark, store, settings):

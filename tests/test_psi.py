@@ -68,7 +68,8 @@ def test_missing_numbers_are_left_out_but_missing_categories_are_a_bucket(spark)
 
 
 def test_another_null_label_keeps_nulls_apart_from_the_text(spark):
-    baseline, log = (spark.createDataFrame([(DAY, kind)], "metric_time timestamp, kind string") for kind in ("NULL", None))
+    schema = "metric_time timestamp, kind string"
+    baseline, log = (spark.createDataFrame([(DAY, kind)], schema) for kind in ("NULL", None))
     (row,) = records(BaselineProfile.build(baseline, Features(categorical=["kind"], null_label="(none)")).score(log))
     assert (row["new_buckets"], row["absent_buckets"]) == (1, 1)
 

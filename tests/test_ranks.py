@@ -4,7 +4,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from driftmark.functions.ranges import SORT_LIMIT
 from driftmark.operators.deciles import exact_edges
@@ -54,7 +53,7 @@ def test_exact_edges_are_the_values_at_the_decile_ranks(spark, sort_limit):
 def test_overlapping_groups_get_the_edges_of_their_own_rows(spark):
     days = {day: sample(day, 60) for day in range(4)}
     frame = spark.createDataFrame([(day, *row) for day, rows in days.items() for row in rows], f"day int, {SCHEMA}")
-    since = Overlap(["day"], lambda rows: rows.withColumn("since", F.explode(F.sequence(F.lit(0), "day"))))
+    since = Overlap("since", list(days), ["day"], "day >= since")
     edges = exact_edges(frame, list(SHAPES), ["since"], since, sort_limit=20)
     assert_same_rows(edges, expected_edges({first: sum((days[d] for d in range(first, 4)), []) for first in days}))
 
@@ -64,7 +63,8 @@ def test_ks_distance_is_the_largest_gap_within_its_tolerance(spark, tolerance, s
     baseline = sample(0, 700)
     days = {utc(f"2025-03-0{day}"): sample(day, size) for day, size in enumerate([1, 7, 900], start=1)}
     days[utc("2025-03-09")] = baseline
-    log = spark.createDataFrame([(d, *row) for d, rows in days.items() for row in rows], f"metric_time timestamp, {SCHEMA}")
+    dated = [(day, *row) for day, rows in days.items() for row in rows]
+    log = spark.createDataFrame(dated, f"metric_time timestamp, {SCHEMA}")
     found = records(ks_distance(spark.createDataFrame(baseline, SCHEMA), log, list(SHAPES), tolerance, sort_limit))
 
     samples = {

@@ -15,6 +15,7 @@ from driftmark.queries import drift, drift_sql, intake, intake_sql, monitors, mo
 from driftmark.queries.standard import REGRESSOR_FEATURES, standard_settings
 from driftmark.settings import REGRESSION, Features
 from driftmark.sources.scratch import shared_folder
+from driftmark.sources.tables import spread
 from tests.support import assert_matches_sql, assert_same_rows, plan_of
 
 
@@ -57,6 +58,8 @@ def test_a_table_is_broadcast_only_if_it_is_measured_to_be_small(spark, skewed):
     ("query", "sql"),
     [
         pytest.param(monitors.monitor_per_agent, monitors_sql.PER_AGENT_METRICS, id="monitor"),
+        pytest.param(monitors.monitor_fleet, monitors_sql.FLEET_METRICS, id="fleet"),
+        pytest.param(monitors.monitor_backfill, monitors_sql.BACKFILLED_DETAIL, id="backfill"),
         pytest.param(intake.merge_late_labels, intake_sql.LOG_WITH_LATE_LABELS, id="labels"),
         pytest.param(drift.ks_statistic, drift_sql.KS_DISTANCES, id="ks"),
         pytest.param(drift.categorical_distribution, drift_sql.CATEGORICAL_DISTRIBUTION, id="distribution"),
@@ -69,7 +72,8 @@ def test_results_are_the_same_when_no_table_is_small(spark, odd_dir, nothing_is_
 def test_the_number_of_jobs_does_not_grow_with_features_or_periods(spark, given_dir):
     settings = standard_settings(spark, given_dir, REGRESSION)
     small = settings.but(features=Features(["feature_1", "feature_2"], ["feature_cat_1", "feature_cat_2"]))
-    large = settings.but(features=Features(REGRESSOR_FEATURES, [f"feature_cat_{n}" for n in (1, 2, 3, 4)]), grain="hour")
+    all_features = Features(REGRESSOR_FEATURES, [f"feature_cat_{n}" for n in (1, 2, 3, 4)])
+    large = settings.but(features=all_features, grain="hour")
     few, many = (jobs_run_by(spark, Monitor(spark, each).evaluate) for each in (small, large))
     assert many <= few <= 25
 
@@ -90,6 +94,16 @@ def test_texts_are_tokenised_once_and_without_python(spark, given_dir):
     assert plan.count("regexp_extract_all") == 2 and "Python" not in plan
 
 
+def test_only_a_table_with_few_partitions_is_shuffled_before_text_checks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert "Exchange" not in plan_of(spread(spark.range(1000, numPartitions=cores)))
+    assert 2 * spread(spark.range(1000, numPartitions=1)).rdd.getNumPartitions() >= cores
+
+
+def test_one_baseline_is_applied_to_the_log_without_a_join(spark, given_dir):
+    assert "Join" not in plan_of(drift.numeric_psi(spark, given_dir))
+
+
 def test_a_queue_is_cut_to_size_before_the_shuffle(spark, given_dir):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(quality.review_queue(spark, given_dir)))
 

@@ -30,8 +30,9 @@ def test_deliveries_hold_every_row_once(spark, odd_dir):
 
 def test_a_batch_that_fails_after_its_writes_is_not_counted_twice(spark, odd_dir, store, tmp_path):
     log = load(spark, odd_dir, "agent_log")
-    log.repartition(2).write.parquet(str(tmp_path / "landing"))
-    stream = spark.readStream.schema(AGENT_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "landing"))
+    landing = str(tmp_path / "landing")
+    log.repartition(2).write.parquet(landing)
+    stream = spark.readStream.schema(AGENT_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
 
     class Failing(HourlyQualityStream):
         def absorb(self, rows, batch_id):
@@ -75,7 +76,8 @@ def test_each_record_is_stored_once_as_one_of_its_deliveries(spark, request, tab
 
 def test_a_repeated_batch_keeps_the_records_that_it_stored(spark, store):
     def batch(*keys):
-        return spark.createDataFrame([(*key, NOON) for key in keys], "request_id long, event_ts timestamp, ingest_ts timestamp")
+        schema = "request_id long, event_ts timestamp, ingest_ts timestamp"
+        return spark.createDataFrame([(*key, NOON) for key in keys], schema)
 
     job = DedupeStream(store)
     job.absorb(batch((1, None), (1, None), (2, NOON)), 0)

@@ -69,7 +69,8 @@ def test_support_at_the_very_end_of_long_texts_counts(spark):
     [
         (True, ["always", "NEVER,", "never-ending", "it is Without a Doubt so", "(proven)", "a\u200bnever"]),
         (True, ["\U0001f600never\U0001f600", "\u2764\ufe0fnever", "nevertheless\ncertainly"]),
-        (False, ["nevertheless", "unproven", "_always", "never2", "without  a doubt", "without\u00a0a doubt", "", None]),
+        (False, ["nevertheless", "unproven", "_always", "never2"]),
+        (False, ["without  a doubt", "without\u00a0a doubt", "", None]),
         (False, ["\u00e9never", "e\u0301never", "never\u0301", "\U0001d400never", "never\U0001d400", "\u0663never"]),
         (False, ["alway\u017f", "\u4e0dnever"]),
     ],
