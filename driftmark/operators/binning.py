@@ -55,8 +55,15 @@ class Bins:
 
     def binned_values(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Like `numeric_values`, but with each value's `bin` number. Features without bins drop out."""
-        values = numeric_values(self._with_all_edges(rows), self.names, [*keep, "_all_edges"])
-        usable = values.withColumn("edges", F.expr("element_at(_all_edges, feature + 1)")).where("edges IS NOT NULL")
+        if self.keys:
+            # Zipped, a value takes only its own feature's edges along, which matters with hundreds of features.
+            all_values = F.array(*numbers(rows, self.names).values())
+            pairs = F.posexplode(F.arrays_zip(all_values.alias("value"), F.col("_all_edges").alias("edges")))
+            values = self._with_all_edges(rows).select(*keep, pairs.alias("feature", "pair")).select("*", "pair.*")
+        else:
+            own_edges = F.element_at(self._constant_edges, F.col("feature") + 1)
+            values = numeric_values(rows, self.names, keep).withColumn("edges", own_edges)
+        usable = values.where("edges IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)")
         return usable.select(*keep, "feature", bin_number("value", "edges").alias("bin"))
 
     def with_buckets(self, rows: DataFrame) -> DataFrame:

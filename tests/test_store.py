@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from driftmark import Output
 from driftmark.sources.store import DayTable, Store, days_of, scratch_output
 from tests.support import assert_same_rows, utc
 
@@ -42,6 +43,15 @@ def test_history_outlives_the_catalog(spark, frame, table_format):
     assert_same_rows(table.read(), [(MORNING, 1, 0), (NEXT_DAY, 2, 1)])
 
 
+@pytest.mark.parametrize("catalog", ["", "spark_catalog."])
+def test_tables_that_the_catalog_forgot_are_found_without_a_configured_location(spark, store, frame, catalog):
+    unlocated = Store(spark, Output(catalog + store.output.schema))
+    for value in (1, 2):
+        unlocated.overwrite("latest", frame((MORNING, value)))
+        spark.sql(f"DROP TABLE {store.name('latest')}")
+        assert_same_rows(unlocated.read("latest"), [(MORNING, value)])
+
+
 def test_rows_with_other_columns_are_refused(store, frame):
     table = DayTable(store, "history")
     table.write(frame((MORNING, 1)))
