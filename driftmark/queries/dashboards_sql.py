@@ -46,7 +46,7 @@ FROM (SELECT model_name, metric_time, unnest(['max_feature_psi', 'hallucination_
              unnest([max_feature_psi, hallucination_rate_proxy]) AS metric_value,
              unnest([{warn}]) AS warn, unnest([{crit}]) AS crit
       FROM {metrics})
-WHERE metric_value >= warn"""
+WHERE metric_value >= warn OR metric_value >= crit"""
 
 
 def _alerts_of_run(day: str) -> str:
