@@ -33,6 +33,11 @@ _TREND_LIMIT = 8
 _SLOTS = 1 << 14
 _FITTED_SLOTS = 512
 
+# Copies of a request are no further evidence, so rows that are alike weigh at most this much per distinct request.
+# The margin is wide enough for a rough count of those, whose sketch is a few words long.
+_WEIGHT_PER_REQUEST = 3
+_ROUGH_COUNT_ERROR = 0.2
+
 
 @dataclass(frozen=True)
 class ChanceModel:
@@ -62,7 +67,10 @@ class ChanceModel:
     def fit(
         cls, rows: DataFrame, features: Features, outcome: str, pairs: bool = False, effect_size: float = 0.5
     ) -> ChanceModel:
-        """Learn the boolean column `outcome`. `effect_size` is how far one term is expected to move the log-odds."""
+        """Learn the boolean column `outcome`. `effect_size` is how far one term is expected to move the log-odds.
+
+        `request_id` serves only to notice copies and is no input.
+        """
         rows = rows.where(F.col(outcome).isNotNull())
         cuts = F.percentile_approx("value", [part / _BINS for part in range(1, _BINS)], SKETCH_ACCURACY)
         per_feature = numeric_values(rows, features.numeric).groupBy("feature").agg(cuts).collect()
@@ -123,13 +131,19 @@ class ChanceModel:
         return rows.withColumns(dict(zip(self._buckets, raw))).withColumns(derived)
 
     def _cells(self, rows: DataFrame, outcome: str) -> DataFrame:
-        """Rows that are alike, with their `total`, the `hits` among them and their mean trends.
+        """Rows that are alike, with their `total` weight, the `hits` among them and their mean trends.
 
         The wide outer bins are cut at every half unit of trend, since they are where a slope shows best.
         """
+
+        def weight(counted: Column) -> Column:
+            requests = F.approx_count_distinct(F.when(counted, F.col("request_id")), _ROUGH_COUNT_ERROR)
+            return F.least(F.count_if(counted), requests * _WEIGHT_PER_REQUEST)
+
         trends = self._trends.values()
         alike = self._with_inputs(rows).groupBy(*self._buckets, *(F.floor(F.col(trend) * 2) for trend in trends))
-        counts = F.count("*").alias("total"), F.count_if(outcome).alias("hits")
+        hits, misses = weight(F.col(outcome)), weight(~F.col(outcome))
+        counts = (hits + misses).alias("total"), hits.alias("hits")
         return alike.agg(*counts, *(F.avg(trend).alias(trend) for trend in trends))
 
     def _fitted(self, cells: DataFrame, total: int, effect_size: float) -> ChanceModel:

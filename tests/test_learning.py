@@ -28,6 +28,18 @@ def test_joint_drift_beats_the_best_single_feature(spark, large_dir):
     assert area_under_roc(rows["drift_score"], is_log) > single + 0.01
 
 
+def test_a_flood_of_copies_does_not_mislead_the_joint_drift_model(spark, large_dir):
+    def flooded(table):
+        one = table.where(~signals.is_held_out()).orderBy(*table.columns).limit(1)
+        copies = one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(table.count() // 2))))
+        return table.union(copies.drop("copy"))
+
+    scored = signals.joint_drift_scores(*map(flooded, baseline_and_log(spark, large_dir, CLASSIFICATION)), FEATURES)
+    rows = pd.DataFrame(records(scored.where("held_out")))
+    is_log = rows["origin"] == "log"
+    assert area_under_roc(rows["drift_score"], is_log) > area_under_roc(rows["feature_2"], is_log) + 0.03
+
+
 def test_joint_drift_is_seen_where_no_feature_drifts_alone(spark):
     def table(sign: int):
         return spark.range(4000).selectExpr("id AS request_id", "sin(id) AS x", f"{sign} * sin(id) AS y")
@@ -70,9 +82,9 @@ def test_estimated_accuracy_follows_the_observed_without_seeing_labels(spark, la
 
 def test_estimated_accuracy_follows_traffic_beyond_the_baseline(spark):
     def table(shift: int):
-        rows = spark.range(0, 20_000, 1, 2).selectExpr(f"randn(1) + {shift} AS risk", "rand(2) AS luck")
+        rows = spark.range(0, 20_000, 1, 2).selectExpr("id", f"randn(1) + {shift} AS risk", "rand(2) AS luck")
         label = "if(luck < 1 / (1 + exp(0.7 * risk - 2.3)), 'yes', 'no') AS label"
-        return rows.selectExpr("risk", "'a' AS agent_name", "'yes' AS prediction", label)
+        return rows.selectExpr("id AS request_id", "risk", "'a' AS agent_name", "'yes' AS prediction", label)
 
     (shifted,) = records(signals.estimated_accuracy(table(0), table(2), Features(["risk"]), ["agent_name"]))
     assert shifted["estimated_accuracy"] == pytest.approx(shifted["observed_accuracy"], abs=0.03)
