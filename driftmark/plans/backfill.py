@@ -32,10 +32,12 @@ def run_backfill(
 
     A day's baseline begins `baseline_lookback_days` before it; `baseline_rows` tells its size. Days are stored
     step by step and each replaces itself, so a repeated backfill leaves each day once. With `resume`, days that
-    are stored already are skipped.
+    are stored already are skipped. A backfill raises no alerts.
     """
     if settings.time_zone != UTC or settings.baseline_lookback_days is None:
         raise ValueError("a backfill needs UTC days and a baseline lookback")
+    if settings.prediction_drift or settings.ks_distance:
+        raise ValueError("prediction_drift and ks_distance are not available in a backfill")
     monitor = Monitor(spark, settings.but(baseline_lookback_days=None, scoring_lookback_days=None))
     log, baseline = monitor.log(), monitor.baseline()
     store = Store(spark, settings.output)
@@ -48,7 +50,9 @@ def run_backfill(
     for days in batched(sorted(pending), days_per_step):
         scores = _score_days(monitor, baseline, log, days, settings.baseline_lookback_days)
         table.write(scores, monitor=settings.model_name)
-    return MonitorTables(store).detail()
+    tables = MonitorTables(store)
+    tables.create_feature_drift_view()
+    return tables.detail()
 
 
 def _score_days(monitor: Monitor, baseline: DataFrame, log: DataFrame, days: Sequence[int], lookback: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftmark.functions.scores import NORMAL
 from driftmark.operators.lookup import Lookup
-from driftmark.operators.profile import BaselineProfile
+from driftmark.operators.profile import CATEGORICAL, BaselineProfile
 from driftmark.operators.reshape import union_all
 from driftmark.plans.monitor import Monitor
 from driftmark.settings import Features, MonitorSettings
@@ -44,8 +44,11 @@ def frozen_profile(
     schema = ", ".join([*(f"{key} string" for key in keys), _PROFILE_SCHEMA])
     store.declare(table, no_rows(store.spark, schema))
     stored = store.read(table)
-    if stored.isEmpty():
+    frozen = set(map(tuple, stored.select("feature_name", "feature_type").distinct().collect()))
+    if not frozen:
         stored = freeze_profile(store, BaselineProfile.build(baseline(), features, keys, approximate), table)
+    elif added := [name for name in features.categorical if (name, CATEGORICAL) not in frozen]:
+        raise ValueError(f"{table} was frozen without {', '.join(added)}, so all their categories would count as new")
     return BaselineProfile.from_table(stored, features, keys)
 
 

@@ -17,6 +17,7 @@ from driftmark.operators.traffic import merge_sums, traffic_means, traffic_sums
 from driftmark.plans.baselines import frozen_profile
 from driftmark.plans.concurrency import concurrently
 from driftmark.plans.monitor import Monitor
+from driftmark.plans.outbox import post_alerts_if_wanted
 from driftmark.plans.outputs import MonitorTables
 from driftmark.settings import MonitorSettings
 from driftmark.sources.store import DayTable, Store, no_rows
@@ -70,6 +71,7 @@ class RunningMonitor:
         )
         result = assemble(scores, traffic, self.settings.thresholds, ["last_run"])
         self.tables.upsert(result, self.settings.model_name, days)
+        post_alerts_if_wanted(self.store, self.settings, result.metrics)
         if not self._has_views:
             self.tables.create_views()
             self._has_views = True

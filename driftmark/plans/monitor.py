@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from driftmark.functions.periods import midnight, period_start
 from driftmark.functions.values import column
-from driftmark.operators.alerts import threshold_alerts
 from driftmark.operators.ks import ks_distance
 from driftmark.operators.metrics import PREDICTION, MonitorResult, assemble, feature_detail, for_model_types
 from driftmark.operators.profile import NUMERIC, BaselineProfile
@@ -20,7 +19,7 @@ from driftmark.operators.records import last_per_key
 from driftmark.operators.reshape import instant, union_all
 from driftmark.operators.traffic import measured_columns, row_measures, traffic_means, traffic_sums
 from driftmark.plans.concurrency import concurrently
-from driftmark.plans.outbox import AlertOutbox
+from driftmark.plans.outbox import post_alerts_if_wanted
 from driftmark.plans.outputs import MonitorTables
 from driftmark.settings import REGRESSION, Features, MonitorSettings
 from driftmark.sources.scratch import checkpoint
@@ -59,9 +58,7 @@ def _stored(result: MonitorResult, settings: MonitorSettings, store: Store) -> D
     else:
         tables.replace(MonitorResult(result.detail, for_model_types(result.metrics, settings.model_type)))
     tables.create_views()
-    if settings.post_alerts:
-        alerts = threshold_alerts(result.metrics, settings.thresholds)
-        AlertOutbox(store, settings.model_name).post(alerts, settings.run_date)
+    post_alerts_if_wanted(store, settings, result.metrics)
     return tables.metrics()
 
 

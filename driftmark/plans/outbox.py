@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmark.functions.scores import WARNING
+from driftmark.operators.alerts import threshold_alerts
 from driftmark.operators.metrics import PERIOD_KEY
+from driftmark.settings import MonitorSettings
 from driftmark.sources.store import DayTable, Store
 
 OUTBOX_TABLE = "model_monitoring_alerts"
@@ -36,3 +38,9 @@ class AlertOutbox:
     def posted(self) -> DataFrame:
         """The monitor's alerts, each with the `run_date` and `posting` that raised it."""
         return self._alerts.read().where(F.col("monitor") == self._monitor).drop("monitor")
+
+
+def post_alerts_if_wanted(store: Store, settings: MonitorSettings, metrics: DataFrame) -> None:
+    """Post the alerts among a monitor's fresh metrics, if its settings ask for that."""
+    if settings.post_alerts:
+        AlertOutbox(store, settings.model_name).post(threshold_alerts(metrics, settings.thresholds), settings.run_date)

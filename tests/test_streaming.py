@@ -7,7 +7,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from driftmark import Features, MonitorSettings
+from driftmark.plans.baselines import frozen_profile
 from driftmark.plans.incremental import run_incremental
+from driftmark.plans.outbox import AlertOutbox
 from driftmark.queries import streams, streams_sql
 from driftmark.sources.store import Store
 from driftmark.sources.tables import AGENT_LOG_SCHEMA, load
@@ -139,8 +141,17 @@ def test_a_scheduled_stream_takes_in_only_the_files_that_were_added(spark, store
     features = Features(categorical=["zone"])
     settings = MonitorSettings(
         store.name("good"), log_table, features, model_type="other", run_date=NOON.date(), output=store.output
-    )
+    ).but(post_alerts=True)
     assert_same_rows(run_stream(spark, settings).select("request_count", "overall_status"), [(2, "normal")])
     store.append("live", rows("south"))
     for _ in range(2):
         assert_same_rows(run_stream(spark, settings).select("request_count", "overall_status"), [(3, "critical")])
+    alerts = AlertOutbox(store, settings.model_name).posted()
+    assert_same_rows(alerts.select("metric_name", "severity"), [("max_feature_psi", "critical")])
+
+
+def test_a_category_that_was_added_after_the_baseline_was_frozen_is_refused(spark, store):
+    baseline = spark.range(1).selectExpr("'north' AS zone", "'basic' AS plan")
+    frozen_profile(store, lambda: baseline, Features(categorical=["zone"]))
+    with pytest.raises(ValueError, match="frozen without plan"):
+        frozen_profile(store, lambda: baseline, Features(categorical=["zone", "plan"]))
