@@ -54,18 +54,18 @@ def running_max(rows: DataFrame, key: str, instant: str, names: Sequence[str]) -
     """Replace each of the columns `names` by its greatest value among the key's rows up to the row's `instant`.
 
     This is an as-of join without any pairs: rows that ask carry nulls, rows that answer carry a value. A key's rows
-    are parted by hour, and every hour is seeded with the greatest value of the hours before it, so even a key that
-    holds much of the table is spread over many tasks.
+    are parted by minute, and every minute is seeded with the greatest value of those before it, so even a key that
+    holds much of the table in one burst is spread over many tasks.
     """
-    rows = rows.withColumn("_hour", period_start(instant, "hour"))
-    earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_minute", F.date_trunc("minute", instant))
+    earlier = Window.partitionBy(key).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
-        rows.groupBy(key, "_hour")
+        rows.groupBy(key, "_minute")
         .agg(*(F.max(name).alias(name) for name in names))
         .withColumns({name: F.max(name).over(earlier) for name in names})
         .dropna(how="all", subset=list(names))
-        .withColumns({instant: F.col("_hour"), "_seed": F.lit(True)})
+        .withColumns({instant: F.col("_minute"), "_seed": F.lit(True)})
     )
-    so_far = Window.partitionBy(key, "_hour").orderBy(instant)
+    so_far = Window.partitionBy(key, "_minute").orderBy(instant)
     filled = union_all([rows, seeds]).withColumns({name: F.max(name).over(so_far) for name in names})
-    return filled.where("_seed IS NULL").drop("_hour", "_seed")
+    return filled.where("_seed IS NULL").drop("_minute", "_seed")

@@ -79,3 +79,19 @@ def test_a_frozen_profile_scores_like_its_baseline(spark, odd_dir, store):
     built = BaselineProfile.build(baseline, FEATURES, ["agent_name"])
     thawed = BaselineProfile.from_table(store.overwrite("profile", built.to_table()), FEATURES, ["agent_name"])
     assert_same_rows(thawed.score(with_period(log)), built.score(with_period(log)))
+
+
+def test_more_features_than_fit_generated_code_score_the_same_pooled_and_per_agent(spark):
+    features = Features([f"sensor_{number}" for number in range(120)])
+
+    def table(size: int):
+        readings = (f"id % {number + 2} AS {name}" for number, name in enumerate(features.numeric))
+        rows = spark.range(size, numPartitions=2).selectExpr("'a' AS agent_name", *readings)
+        return rows.selectExpr("*", "timestamp_seconds(0) AS metric_time")
+
+    pooled, per_agent = (
+        BaselineProfile.build(table(300), features, keys).score(table(70)).select("feature_name", "psi")
+        for keys in ([], ["agent_name"])
+    )
+    assert pooled.count() == len(features.numeric) - 1
+    assert_same_rows(per_agent, pooled)

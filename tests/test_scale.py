@@ -108,10 +108,10 @@ def test_a_queue_is_cut_to_size_before_the_shuffle(spark, given_dir):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(quality.review_queue(spark, given_dir)))
 
 
-def test_running_max_carries_values_across_the_hours_of_a_key(spark):
-    rows = spark.range(600).selectExpr(
-        "id % 3 DIV 2 AS key", "timestamp_seconds(id DIV 2 * 700) AS time", "if(id % 41 = 5, hash(id), NULL) AS value"
-    )
+@pytest.mark.parametrize("seconds_apart", [7, 700])
+def test_running_max_carries_values_across_the_minutes_of_a_key(spark, seconds_apart):
+    time = f"timestamp_seconds(id DIV 2 * {seconds_apart}) AS time"
+    rows = spark.range(600).selectExpr("id % 3 DIV 2 AS key", time, "if(id % 41 = 5, hash(id), NULL) AS value")
     expected = rows.selectExpr("key", "time", "max(value) OVER (PARTITION BY key ORDER BY time)")
     assert_same_rows(running_max(rows, "key", "time", ["value"]), expected)
 
