@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftmark.functions.periods import period_start
 from driftmark.operators.lookup import Lookup
 from driftmark.operators.reshape import union_all
 
