@@ -54,6 +54,8 @@ _LAYOUTS = (
     <div class="comment-list">{comments}</div><div>{teasers}</div><footer>{legal}</footer>""",
     "<div>{motto}</div><div>{menu}</div><div>{trail}</div><div>{article}</div><div>{teasers}</div><div>{legal}</div>",
     "<table><tr><td>{menu}</td><td>{article}</td><td>{advert}</td></tr><tr><td>{legal}</td></tr></table>",
+    "<nav>{menu}</nav><div>{advert}</div><article>{article}</article>",
+    "{article}",
     # Without any structure, only its neighbours tell a short line of the article from one between menus.
     "{menu}<p>{advert}</p>{menu}{article}{menu}{teasers}<p>{legal}</p>",
     "<p>{trail}</p>{article}<p>{trail}</p><p>{advert}</p>{menu}<p>{legal}</p>",
