@@ -20,7 +20,7 @@ from driftmark.sources.scratch import checkpoint
 _KEY_BITS = 62
 _HASH_SLOTS = 512
 # Texts are encoded in lots of about this many bytes. Each also counts for the row of its hashed vector.
-_LOT_BYTES = 8 << 20
+_LOT_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)

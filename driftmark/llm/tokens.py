@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import json
-from itertools import batched, chain
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
+
+_PIECES_PER_CALL = 256
 
-_PIECES_PER_CALL = 4096
+# In UTF-8, white space beyond ASCII begins with one of the four bytes that are left out here.
+_BEGINS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class Encoder:
@@ -21,39 +23,57 @@ class Encoder:
     other kind of tokenizer gets the texts whole.
     """
 
-    def __init__(self, definition: str, remembered: int = 1_000_000) -> None:
+    def __init__(self, definition: str, remembered: int = 750_000) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_words(json.loads(definition))
-        self._remembered = remembered if self._by_word else 0
+        self._token_bytes = _token_bytes(self._tokenizer) if _splits_before_words(self._tokenizer) else None
+        self._remembered = remembered
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids end. No text may be null."""
-        pieces, piece_ends = _cut_before_words(texts) if self._by_word else (texts, np.arange(1, len(texts) + 1))
-        coded = pieces.cast(pa.large_string()).dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[piece_ends]
+        if self._token_bytes is None:
+            return self._encode_whole(texts)
+        data, bounds = bytes_of(texts)
+        is_cut = _word_starts(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = binary_array(data, cuts).dictionary_encode()
+        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:])]
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
         if len(self._pieces) > self._remembered or self._pieces.nbytes > 32 * self._remembered:
             self._forget()
-        places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
+        # Looking the many remembered pieces up among the few wanted ones keeps the hash table small.
+        wanted_as = pc.index_in(self._pieces, pieces)
+        places = np.full(len(pieces), -1)
+        places[wanted_as.drop_null()] = np.flatnonzero(wanted_as.is_valid())
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._pieces) + np.arange(len(unknown))
         new = pieces.take(unknown)
         self._pieces = pa.concat_arrays([self._pieces, new])
-        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, batched(new.to_pylist(), _PIECES_PER_CALL))])
+        self._ids = pa.concat_arrays([self._ids, self._encode_joined(new)])
         return self._ids.take(places)
 
-    def _tokenize(self, pieces: tuple[str, ...]) -> pa.Array:
-        ids = [each.ids for each in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        offsets = np.cumsum([0, *map(len, ids)])
-        return pa.LargeListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32))
+    def _encode_joined(self, pieces: pa.Array) -> pa.Array:
+        """A call costs more than a word does, so words are encoded in a row and parted again by their bytes."""
+        data, bounds = bytes_of(pieces)
+        joins = _word_starts(data)[bounds] & (np.diff(bounds, append=0) > 1)
+        joins[::_PIECES_PER_CALL] = False
+        ids, _ = self._encode_whole(binary_array(data, bounds[~joins]))
+        return pa.LargeListArray.from_arrays(np.searchsorted(self._token_bytes[ids].cumsum(), bounds, "right"), ids)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [np.zeros(0, np.uint32)]
+        for text in texts.cast(pa.large_binary()).to_pylist():
+            (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+            ids.append(np.array(encoding.ids, np.uint32))
+        return np.concatenate(ids), np.cumsum(list(map(len, ids)))[1:]
 
     def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_string())
+        self._pieces = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
 
@@ -70,26 +90,29 @@ def binary_array(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(numbers)])
 
 
-def _splits_before_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+def _splits_before_words(tokenizer: Tokenizer) -> bool:
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(each["lstrip"] or each["rstrip"] or " " in each["content"] for each in definition["added_tokens"])
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not (splitter.add_prefix_space or tokenizer.normalizer)
+        and isinstance(tokenizer.model, BPE)
+        and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
     )
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts in pieces, and where each text's pieces end."""
-    data, bounds = bytes_of(texts)
-    # In UTF-8, white space beyond ASCII begins with one of these bytes; a space before them is left uncut.
-    visible = np.arange(256) > 0x20
-    visible[[0xC2, 0xE1, 0xE2, 0xE3]] = False
-    is_cut = np.zeros(len(data) + 1, bool)
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level vocabulary spells each byte as one character."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    lengths |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each position up to the end of `data`, whether a space and a visible character follow."""
+    starts = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == 0x20)
-    is_cut[spaces[visible[data[spaces + 1]]]] = True
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return binary_array(data, cuts), np.searchsorted(cuts, bounds[1:])
+    starts[spaces] = _BEGINS_VISIBLE[data[spaces + 1]]
+    return starts
