@@ -28,12 +28,12 @@ _SPANS = "array<struct<start: int, end: int, kind: string, mask: string>>"
 class Detector:
     """One kind of protected entity: the leftmost matches of a Java `pattern` that pass `check`.
 
-    Texts without a match of `cue`, which should be cheap to look for, are not searched.
+    Every match holds a character of the class `cue`, so that most texts need not be searched.
     """
 
     kind: str
     pattern: str
-    cue: str = ""
+    cue: str = r"[\s\S]"
     check: Callable[[Column], Column] = F.isnotnull
 
 
@@ -61,10 +61,10 @@ def _is_phone(match: Column) -> Column:
 # Each pattern starts only where a run of its characters does, and never gives characters back. That finds what the
 # plain form finds, but in linear time and without deep recursion on a megabyte of letters or digits.
 DETECTORS = (
-    Detector("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
+    Detector("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "[@]"),
     Detector("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", "[0-9]", _is_address),
     Detector("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9]", _is_card),
-    Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+", _is_phone),
+    Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "[+]", _is_phone),
 )
 
 
@@ -158,20 +158,19 @@ def _revealing_terms(corpus: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _occurrences(corpus: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
-    """Per document, which of its terms go. Only the short list of proven terms meets the documents without entities."""
-    suspects = Lookup(revealing, proven=F.count("proven_disclosure"))
-    has_entity = F.size(_entities(F.col("text"), policy)) > 0
-
-    def matches(documents: DataFrame, terms: Lookup, disclosure: str) -> DataFrame:
-        all_terms = documents.select("key", F.posexplode(_terms(F.col("text"))).alias("index", "term"))
-        hit = F.struct("index", (F.col(disclosure) >= policy.remove_from).alias("remove"))
-        return terms.join(all_terms, ["term"]).select("key", hit.alias("hit"))
-
-    hits = matches(corpus.where(has_entity), suspects, "disclosure")
-    if suspects.measures["proven"]:
-        proven = Lookup(suspects.rows.where(F.col("proven_disclosure").isNotNull()))
-        hits = hits.union(matches(corpus.where(~has_entity), proven, "proven_disclosure"))
-    return hits.groupBy("key").agg(F.collect_set("hit"))
+    """Per document, which of its terms go."""
+    suspects = Lookup(revealing)
+    marked = corpus.withColumn("has_entity", F.size(_entities(F.col("text"), policy)) > 0)
+    terms = marked.select("key", "has_entity", F.posexplode(_terms(F.col("text"))).alias("index", "term"))
+    if suspects.is_small:
+        found = suspects.join(terms, ["term"])
+    else:
+        # Most documents hold no entity. They meet only the few proven terms, which spares their words the shuffle.
+        proven = Lookup(suspects.rows.dropna(subset="proven_disclosure")).join(terms.where("NOT has_entity"), ["term"])
+        found = suspects.join(terms.where("has_entity"), ["term"]).unionByName(proven)
+    disclosure = F.when(F.col("has_entity"), F.col("disclosure")).otherwise(F.col("proven_disclosure"))
+    hit = F.struct("index", (disclosure >= policy.remove_from).alias("remove"))
+    return found.where(disclosure.isNotNull()).groupBy("key").agg(F.collect_set(hit))
 
 
 def _located(text: Column, pattern: str) -> Column:
@@ -199,7 +198,8 @@ def _entities(text: Column, policy: Policy) -> Column:
         kind, mask = F.lit(detector.kind), F.lit(f"[{detector.kind.upper()}]")
         return _spans_if(text.rlike(detector.cue), F.transform(passed, lambda match: _span(match, kind, mask)))
 
-    return F.concat(*map(of_kind, policy.detectors))
+    any_cue = f"[{''.join(dict.fromkeys(detector.cue for detector in policy.detectors))}]"
+    return _spans_if(text.rlike(any_cue), F.concat(*map(of_kind, policy.detectors)))
 
 
 def _term_spans(text: Column, hits: Column) -> Column:
