@@ -28,6 +28,8 @@ JOBS = {
     "audit": (audit_fleet, FleetSettings),
 }
 
+_SESSION = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and print the first rows of its result."""
@@ -41,8 +43,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         settings = settings_type.from_mapping(values)
     except (OSError, TypeError, ValueError) as error:
         parser.error(f"cannot use {options.settings}: {error}")
-    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
-    job(spark, settings).show(truncate=40)
+    spark = SparkSession.builder.config(map=_SESSION).getOrCreate()
+    further = {"resume": options.resume} if job is run_backfill else {}
+    job(spark, settings, **further).show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -52,4 +55,6 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0])
         command.add_argument("settings", type=Path, help=f"a JSON object with the fields of {settings_type.__name__}")
         command.add_argument("--run-date", metavar="YYYY-MM-DD", help="overrides the run date of the settings")
+        if job is run_backfill:
+            command.add_argument("--no-resume", dest="resume", action="store_false", help="redo unchanged days too")
     return parser

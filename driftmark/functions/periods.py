@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -27,6 +27,29 @@ def as_instant(value: Column, data_type: DataType) -> Column:
     return value.try_cast("timestamp")
 
 
+def is_from(value: Column, data_type: DataType, start: Column) -> Column:
+    """Whether a time column, read `as_instant`, is at or after the constant instant `start`.
+
+    It is the constant that is converted, so the comparison reaches the scan and older files are skipped.
+    """
+    if isinstance(data_type, TimestampNTZType):
+        elapsed = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(start)
+        return value >= F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + elapsed
+    if isinstance(data_type, DateType):
+        return value > F.date_from_unix_date(period_number(F.timestamp_micros(F.unix_micros(start) - 1)))
+    return as_instant(value, data_type) >= start
+
+
+def to_micros(moment: datetime) -> int:
+    """The microseconds from 1970 to `moment`."""
+    return (moment.astimezone(timezone.utc) - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+
+
+def from_micros(micros: int | None) -> Column:
+    """The constant instant so many microseconds after 1970."""
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def period_start(instant: Column | str, grain: str = "day", zone: str = UTC) -> Column:
     """The start of the clock hour or calendar day in `zone` that holds `instant`.
 

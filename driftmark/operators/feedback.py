@@ -52,19 +52,21 @@ def apply_labels(log: DataFrame, winners: Lookup) -> DataFrame:
 def running_max(rows: DataFrame, key: str, instant: str, names: Sequence[str]) -> DataFrame:
     """Replace each of the columns `names` by its greatest value among the key's rows up to the row's `instant`.
 
-    This is an as-of join without any pairs: rows that ask carry nulls, rows that answer carry a value. A key's rows
-    are parted by minute, and every minute is seeded with the greatest value of those before it, so even a key that
-    holds much of the table in one burst is spread over many tasks.
+    This is an as-of join without any pairs: rows that ask carry nulls, rows that answer carry a value. Rows are first
+    reduced to one per key and instant, so a nightly load under one timestamp is a single row. Those are parted by
+    second, each seeded with the greatest value before it, so that a burst of one key is spread over many tasks too.
     """
-    rows = rows.withColumn("_minute", F.date_trunc("minute", instant))
-    earlier = Window.partitionBy(key).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    greatest = [F.max(name).alias(name) for name in names]
+    moments = rows.groupBy(key, instant).agg(*greatest).withColumn("_second", F.date_trunc("second", instant))
+    earlier = Window.partitionBy(key).orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
-        rows.groupBy(key, "_minute")
-        .agg(*(F.max(name).alias(name) for name in names))
+        moments.groupBy(key, "_second")
+        .agg(*greatest)
         .withColumns({name: F.max(name).over(earlier) for name in names})
         .dropna(how="all", subset=list(names))
-        .withColumns({instant: F.col("_minute"), "_seed": F.lit(True)})
+        .withColumns({instant: F.col("_second"), "_seed": F.lit(True)})
     )
-    so_far = Window.partitionBy(key, "_minute").orderBy(instant)
-    filled = union_all([rows, seeds]).withColumns({name: F.max(name).over(so_far) for name in names})
-    return filled.where("_seed IS NULL").drop("_minute", "_seed")
+    so_far = Window.partitionBy(key, "_second").orderBy(instant)
+    filled = union_all([moments, seeds]).withColumns({name: F.max(name).over(so_far) for name in names})
+    found = filled.where("_seed IS NULL").dropna(how="all", subset=list(names)).select(key, instant, *names)
+    return Lookup(found).join(rows.drop(*names), [key, instant], "left").select(*rows.columns)

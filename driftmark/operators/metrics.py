@@ -37,7 +37,7 @@ class MonitorResult:
 
 def feature_detail(scores: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Drift scores in the form of the feature detail table."""
-    return with_drift_status(scores, thresholds).select(*DETAIL_COLUMNS, *_if_present(scores, "ks"))
+    return with_drift_status(scores, thresholds).select(*DETAIL_COLUMNS, *_if_present(scores, "ks", "last_run"))
 
 
 def assemble(scores: DataFrame, traffic: DataFrame, thresholds: Thresholds, extra: Sequence[str] = ()) -> MonitorResult:
@@ -61,7 +61,8 @@ def assemble(scores: DataFrame, traffic: DataFrame, thresholds: Thresholds, extr
 
     def features_graded(status: str) -> Column:
         graded = F.filter("per_feature", lambda f: (f.feature_type != PREDICTION) & (drift_status(f.psi) == status))
-        return F.array_size(graded).cast("long").alias(f"{status}_feature_count")
+        count = F.when(F.col("max_feature_psi").isNotNull(), F.array_size(graded))
+        return count.cast("long").alias(f"{status}_feature_count")
 
     quality = grade(F.col("hallucination_rate_proxy"), thresholds.hallucination_warn, thresholds.hallucination_crit)
     metrics = periods.select(
@@ -85,5 +86,5 @@ def for_model_types(metrics: DataFrame, *model_types: str) -> DataFrame:
     return metrics.drop(*(metric for owner, metric in PERFORMANCE_METRICS.items() if owner not in model_types))
 
 
-def _if_present(rows: DataFrame, name: str) -> list[str]:
-    return [name] if name in rows.columns else []
+def _if_present(rows: DataFrame, *names: str) -> list[str]:
+    return [name for name in names if name in rows.columns]

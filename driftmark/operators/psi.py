@@ -110,11 +110,15 @@ def side_by_side(shares: DataFrame, on: Sequence[str]) -> DataFrame:
     return sides.toDF(*key, *measures).groupBy(*key).agg(*(F.sum(name).alias(name) for name in measures))
 
 
-def top_contributors(pairs: DataFrame, on: Sequence[str], from_psi: float, places: int = 3) -> DataFrame:
-    """For each period whose PSI reaches `from_psi`, the buckets of `side_by_side` that add most to it."""
-    group = ["metric_time", *on]
-    terms = checkpoint(pairs.withColumn("contribution", psi_term("day_share", "baseline_share")))
-    drifting = terms.groupBy(*group).agg(F.sum("contribution").alias("psi")).where(F.col("psi") >= from_psi)
+def top_contributors(shares: DataFrame, on: Sequence[str], from_psi: float, places: int = 3) -> DataFrame:
+    """For each period whose `psi` reaches `from_psi`, the buckets of `side_by_side` that add most to it.
+
+    Periods are scored first, so only the drifting ones are laid beside all buckets of their baseline.
+    """
+    group, shares = ["metric_time", *on], checkpoint(shares)
+    drifting = Lookup(stability(shares, on).where(F.col("psi") >= from_psi).select(*group, "psi"))
+    wanted = drifting.join(shares, group, "left_semi").unionByName(shares.where("metric_time IS NULL"))
+    terms = side_by_side(wanted, on).withColumn("contribution", psi_term("day_share", "baseline_share"))
     # Contributions that differ only by floating-point noise are ties.
     order = [F.round("contribution", 9).desc(), F.col("bucket")]
-    return top_rows(terms, group, order, places).join(drifting, group)
+    return drifting.join(top_rows(terms, group, order, places), group)

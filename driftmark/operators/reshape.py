@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmark.functions.periods import as_instant, period_start
+from driftmark.functions.periods import as_instant, is_from, period_start
 from driftmark.functions.values import as_category, as_number, column, literal, quoted
 from driftmark.settings import Features
 
@@ -55,6 +55,11 @@ def instant(rows: DataFrame, name: str) -> Column:
     return as_instant(column(name), rows.select(quoted(name)).schema[0].dataType)
 
 
+def since(rows: DataFrame, name: str, start: Column) -> Column:
+    """Whether the named time column is at or after a constant instant, as a filter that reaches the scan."""
+    return is_from(column(name), rows.select(quoted(name)).schema[0].dataType, start)
+
+
 def numbers(rows: DataFrame, names: Sequence[str]) -> dict[str, Column]:
     """Each of the named columns as a double, whatever its type."""
     fields = rows.select(*map(quoted, names)).schema

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftmark.functions.periods import MICROS
-from driftmark.plans.fleet import Fleet, ignored_features
+from driftmark.plans.fleet import Fleet
 from driftmark.settings import CLASSIFICATION, LLM_AGENT, REGRESSION, FleetSettings
 
 
@@ -16,6 +16,7 @@ def audit_fleet(spark: SparkSession, settings: FleetSettings) -> DataFrame:
     Each row has the `model_name`, the `finding` and the `setting` behind it, with its `value` as text:
 
     - 'unknown_feature': a listed feature that is not scored;
+    - 'unusable_column': the monitor names a column that it cannot read, so it does not run;
     - 'unknown_model_type': the monitor reports drift and volume only;
     - 'unknown_grain': the monitor reports days;
     - 'warning_unreachable': a warning threshold that is not below the critical one;
@@ -32,10 +33,11 @@ def audit_fleet(spark: SparkSession, settings: FleetSettings) -> DataFrame:
         _finding("no_baseline", "agent_filter", F.expr("baseline_rows = 0")),
     )
     found = fleet.coverage().select("model_name", F.inline(F.array_compact(findings)))
-    unknown = ignored_features(fleet.config, settings.features).selectExpr(
+    unknown = fleet.ignored_features().selectExpr(
         "model_name", "'unknown_feature'", "feature_type || '_features'", "feature_name"
     )
-    return found.union(unknown)
+    unusable = fleet.rejected().selectExpr("model_name", "'unusable_column'", "setting", "column_name")
+    return found.union(unknown).union(unusable)
 
 
 def _finding(name: str, setting: str, holds: Column) -> Column:

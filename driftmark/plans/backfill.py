@@ -1,75 +1,87 @@
-"""Rebuilding drift history: every day of a log, judged against the baseline window of that day."""
+"""Building drift history and keeping it current: every day of a log, judged against the baseline window of that day."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftmark.functions.periods import UTC, period_number
-from driftmark.operators.metrics import DETAIL_COLUMNS
+from driftmark.functions.periods import MICROS, UTC, from_micros, period_number, to_micros
+from driftmark.operators.measures import with_ks
 from driftmark.operators.profile import BaselineProfile
 from driftmark.operators.psi import with_drift_status
-from driftmark.operators.reshape import Overlap, instant
+from driftmark.operators.reshape import Overlap, instant, since
 from driftmark.plans.monitor import Monitor
 from driftmark.plans.outputs import MonitorTables
 from driftmark.settings import MonitorSettings
-from driftmark.sources.store import DayTable, Store, days_of, no_rows
+from driftmark.sources.scratch import checkpoint
+from driftmark.sources.store import Store, no_rows
+from driftmark.sources.tables import read_table
 
-_SCHEMA = (
-    "model_name string, metric_time timestamp, feature_name string, feature_type string, "
-    "psi double, drift_status string, baseline_rows bigint"
-)
-_DAY_SECONDS = 86_400
+PROGRESS_TABLE = "backfill_progress"
 
 
 def run_backfill(
-    spark: SparkSession, settings: MonitorSettings, resume: bool = True, days_per_step: int = 31
+    spark: SparkSession,
+    settings: MonitorSettings,
+    resume: bool = True,
+    days_per_step: int = 31,
+    landed_before: datetime | None = None,
 ) -> DataFrame:
-    """Score all UTC days of the log into the feature detail table, and return its rows.
+    """Score all UTC days of the log into the feature detail history, and return its rows.
 
-    A day's baseline begins `baseline_lookback_days` before it; `baseline_rows` tells its size. Days are stored
-    step by step and each replaces itself, so a repeated backfill leaves each day once. With `resume`, days that
-    are stored already are skipped. A backfill raises no alerts.
+    A day's baseline begins `baseline_lookback_days` before it; `baseline_rows` tells its size. Days are stored step
+    by step and each replaces itself, in the same table that monitors with history write to.
+
+    Each run records how many log rows of each day it has scored. With `resume` it redoes only the days that have
+    gained rows since, whenever those landed, so the same call keeps the history current on a schedule. `last_run`
+    numbers the run that last scored a day. Rows from `landed_before` on are left for a later run. No alerts are raised.
     """
     if settings.time_zone != UTC or settings.baseline_lookback_days is None:
         raise ValueError("a backfill needs UTC days and a baseline lookback")
-    if settings.prediction_drift or settings.ks_distance:
-        raise ValueError("prediction_drift and ks_distance are not available in a backfill")
+    log = read_table(spark, settings.log_table)
+    if landed_before is not None:
+        log = log.where(~since(log, settings.columns.ingest_time, from_micros(to_micros(landed_before))))
     monitor = Monitor(spark, settings.but(baseline_lookback_days=None, scoring_lookback_days=None))
-    log, baseline = monitor.log(), monitor.baseline()
+    log, baseline = monitor.log(log), monitor.baseline()
     store = Store(spark, settings.output)
-    table = DayTable(store, settings.output.detail_table)
-    table.declare(no_rows(spark, _SCHEMA), monitor=settings.model_name)
+    tables = MonitorTables(store)
+    tables.declare_history()
+
+    store.declare(PROGRESS_TABLE, no_rows(spark, "monitor string, run int, day bigint, log_rows bigint"))
+    recorded = store.read(PROGRESS_TABLE).where(F.col("monitor") == settings.model_name)
+    scored = dict(recorded.groupBy("day").agg(F.max(F.struct("run", "log_rows"))).collect())
+    run = F.lit(1 + max((last.run for last in scored.values()), default=0))
+    sizes = checkpoint(log.groupBy(period_number("metric_time").alias("day")).agg(F.count("*").alias("log_rows")))
+    pending = [day for day, rows in sizes.collect() if not (resume and day in scored and rows <= scored[day].log_rows)]
 
-    pending = days_of(log)
-    if resume:
-        pending -= days_of(table.read().where(F.col("monitor") == settings.model_name))
     for days in batched(sorted(pending), days_per_step):
         scores = _score_days(monitor, baseline, log, days, settings.baseline_lookback_days)
-        table.write(scores, monitor=settings.model_name)
-    tables = MonitorTables(store)
+        tables.upsert_detail(checkpoint(scores.withColumn("last_run", run)), settings.model_name, days)
+        done = sizes.where(F.col("day").isin(*days)).withColumns({"monitor": F.lit(settings.model_name), "run": run})
+        store.append(PROGRESS_TABLE, done.coalesce(1))
     tables.create_feature_drift_view()
     return tables.detail()
 
 
 def _score_days(monitor: Monitor, baseline: DataFrame, log: DataFrame, days: Sequence[int], lookback: int) -> DataFrame:
     """Score several days in the same scans. Their baseline windows overlap, so they share the counts per day."""
-    settings = monitor.settings
+    settings, time = monitor.settings, monitor.settings.columns.event_time
     keys = [*monitor.keys, "run_day"]
-    baseline_time, log_time = (instant(rows, settings.columns.event_time) for rows in (baseline, log))
-    first, end, oldest = (
-        F.timestamp_seconds(F.lit(day * _DAY_SECONDS)) for day in (days[0], days[-1] + 1, days[0] - lookback)
-    )
-    log = log.where((log_time >= first) & (log_time < end)).withColumn("run_day", period_number("metric_time"))
-    baseline = baseline.where(baseline_time >= oldest).withColumn("baseline_day", period_number(baseline_time))
+    first, end, oldest = (from_micros(day * MICROS["day"]) for day in (days[0], days[-1] + 1, days[0] - lookback))
+    log = log.where(since(log, time, first) & ~since(log, time, end))
+    log = log.withColumn("run_day", period_number("metric_time")).where(F.col("run_day").isin(*days))
+    baseline = baseline.where(since(baseline, time, oldest))
+    baseline = baseline.withColumn("baseline_day", period_number(instant(baseline, time)))
 
     windows = Overlap("run_day", days, [*monitor.keys, "baseline_day"], f"baseline_day >= run_day - {lookback}")
-    profile = BaselineProfile.build(baseline, settings.features, keys, settings.approximate_edges, windows)
+    scores = BaselineProfile.build(baseline, monitor.features, keys, settings.approximate_edges, windows).score(log)
+    if settings.ks_distance:
+        scores = with_ks(scores, windows.assign(baseline), log, monitor.features, keys)
     daily_sizes = windows.assign(baseline.groupBy(*windows.by).count())
     sizes = daily_sizes.groupBy(*keys).agg(F.sum("count").alias("baseline_rows"))
-    scores = profile.score(log.where(F.col("run_day").isin(*days))).join(sizes, keys, "left")
-    graded = with_drift_status(monitor.named(scores), settings.thresholds)
-    return graded.select(*DETAIL_COLUMNS, F.coalesce("baseline_rows", F.lit(0)).alias("baseline_rows"))
+    scores = scores.join(sizes, keys, "left").fillna(0, ["baseline_rows"])
+    return with_drift_status(monitor.named_scores(scores), settings.thresholds)

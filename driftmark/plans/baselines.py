@@ -3,26 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftmark.functions.scores import NORMAL
 from driftmark.operators.lookup import Lookup
+from driftmark.operators.measures import PREDICTED
 from driftmark.operators.profile import CATEGORICAL, BaselineProfile
 from driftmark.operators.reshape import union_all
 from driftmark.plans.monitor import Monitor
 from driftmark.settings import Features, MonitorSettings
-from driftmark.sources.store import Store, no_rows
+from driftmark.sources.store import Store
+from driftmark.sources.tables import read_table
 
 PROFILE_TABLE = "baseline_profile"
 REFRESHED_BASELINE_TABLE = "refreshed_baseline"
 
-_PROFILE_SCHEMA = (
-    "feature_name string, feature_type string, bucket string, "
-    "lower_edge double, upper_edge double, row_count bigint, share double"
-)
-
 
 def freeze_profile(store: Store, profile: BaselineProfile, table: str = PROFILE_TABLE) -> DataFrame:
     """Store a profile for later runs to score against, and return its rows."""
@@ -41,10 +39,8 @@ def frozen_profile(
 
     Jobs that add up bucket counts over time need this: their edges must not move between restarts.
     """
-    schema = ", ".join([*(f"{key} string" for key in keys), _PROFILE_SCHEMA])
-    store.declare(table, no_rows(store.spark, schema))
-    stored = store.read(table)
-    frozen = set(map(tuple, stored.select("feature_name", "feature_type").distinct().collect()))
+    stored = store.read(table) if store.exists(table) else None
+    frozen = stored and set(map(tuple, stored.select("feature_name", "feature_type").distinct().collect()))
     if not frozen:
         stored = freeze_profile(store, BaselineProfile.build(baseline(), features, keys, approximate), table)
     elif added := [name for name in features.categorical if (name, CATEGORICAL) not in frozen]:
@@ -52,18 +48,34 @@ def frozen_profile(
     return BaselineProfile.from_table(stored, features, keys)
 
 
-def refresh_baseline(
-    spark: SparkSession, settings: MonitorSettings, table: str = REFRESHED_BASELINE_TABLE
-) -> DataFrame:
+def refresh_baseline(spark: SparkSession, settings: MonitorSettings, table: str | None = None) -> DataFrame:
     """Store a new baseline and return it: the old rows within the lookback, and the log's periods graded normal.
 
-    `origin` tells where each row came from. The old baseline is only read.
+    `origin` tells where each row came from. A period that the last renewal took from the log replaces itself.
+    The old baseline is only read, and is refused as the target `table`. By default the new table is called
+    `refreshed_baseline_<run date>`, with a further number if it would otherwise be its own source.
     """
     if settings.dedupe_requests:
         raise ValueError("a baseline is renewed from whole rows; deduplicate the tables first")
+    store = Store(spark, settings.output)
+    old_files = set(read_table(spark, settings.baseline_table).inputFiles())
+
+    def is_input(name: str) -> bool:
+        return store.exists(name) and not old_files.isdisjoint(store.read(name).inputFiles())
+
+    if table is None:
+        dated = f"{REFRESHED_BASELINE_TABLE}_{settings.run_date:%Y%m%d}"
+        table = next(name for name in chain([dated], (f"{dated}_{n}" for n in count(2))) if not is_input(name))
+    elif is_input(table):
+        raise ValueError(f"{store.name(table)} is the old baseline, so it cannot take the new one")
+
     monitor = Monitor(spark, settings)
     normal = monitor.evaluate().metrics.where(F.col("overall_status") == NORMAL)
     periods = Lookup(normal.select("metric_time", *(F.col("model_name").alias(key) for key in monitor.keys)))
-    sources = {"baseline": monitor.baseline(), "log": periods.join(monitor.log(), monitor.period_key, "left_semi")}
-    rows = union_all(part.drop(*monitor.period_key).withColumn("origin", F.lit(name)) for name, part in sources.items())
-    return Store(spark, settings.output).overwrite(table, rows)
+    old = monitor.baseline()
+    if "origin" in old.columns:
+        old = old.withColumn("metric_time", F.when(F.col("origin") == "log", monitor.period(old)))
+        old = periods.join(old, monitor.period_key, "left_anti")
+    sources = {"baseline": old, "log": periods.join(monitor.log(), monitor.period_key, "left_semi")}
+    rows = union_all(part.withColumn("origin", F.lit(name)) for name, part in sources.items())
+    return store.overwrite(table, rows.drop(*monitor.period_key, *PREDICTED.values()))

@@ -1,43 +1,42 @@
 """Running a whole table of monitors as one job.
 
 The settings stay a DataFrame and are joined to the logs, so sixty monitors cost the same scans as one, and a text
-is checked once however many monitors watch it. Monitors that differ only in name, thresholds or feature lists share
-one watch, whose drift is computed once.
+is checked once however many monitors watch it. Monitors that name the same columns of a log share one reading of it.
+Those that also agree in agent, grain and lookbacks share one watch, whose drift is computed once.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import fields
+from collections.abc import Callable
+from dataclasses import dataclass, fields
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftmark.functions.periods import midnight, period_number, period_start
-from driftmark.functions.values import quoted
+from driftmark.functions.values import column, literal, quoted
 from driftmark.operators.alerts import threshold_alerts
 from driftmark.operators.lookup import Lookup
+from driftmark.operators.measures import PREDICTED, name_predictions, with_ks, with_predicted
 from driftmark.operators.metrics import MonitorResult, assemble
 from driftmark.operators.profile import CATEGORICAL, NUMERIC, BaselineProfile
-from driftmark.operators.reshape import categories, numbers, union_all
-from driftmark.operators.traffic import (
-    QUALITY_METRICS,
-    measured_columns,
-    merge_sums,
-    row_measures,
-    traffic_means,
-    traffic_sums,
-)
+from driftmark.operators.reshape import categories, instant, numbers, since, union_all
+from driftmark.operators.traffic import METRICS, QUALITY_METRICS, merge_sums, row_measures, traffic_means, traffic_sums
 from driftmark.plans.concurrency import concurrently
+from driftmark.plans.fleet_config import OpenSource, by_source, feature_list, ignored_features, with_columns_to_read
 from driftmark.plans.outbox import AlertOutbox
 from driftmark.plans.outputs import MonitorTables
-from driftmark.settings import CLASSIFICATION, LLM_AGENT, REGRESSION, Columns, Features, FleetSettings, Thresholds
+from driftmark.settings import LLM_AGENT, Columns, Features, FleetSettings, Thresholds
 from driftmark.sources.scratch import checkpoint
 from driftmark.sources.store import Store
-from driftmark.sources.tables import read_table, require_columns
+from driftmark.sources.tables import read_table
 
 IGNORED_FEATURES_TABLE = "model_monitoring_ignored_features"
+REJECTED_MONITORS_TABLE = "model_monitoring_rejected_monitors"
 
 # The name under which a fleet as a whole owns its history and its alerts.
 FLEET = "fleet"
@@ -45,23 +44,34 @@ FLEET = "fleet"
 _LOG = logging.getLogger(__name__)
 
 # All that decides which monitors a row counts for. Lookbacks begin at midnight, so the hour is precise enough.
-_ROUTE = ["_source", "agent_name", "_hour"]
+_ROUTE = ["_reading", "_agent", "_hour"]
 
-_BASELINE_LOOKBACK, _LOG_LOOKBACK = "baseline_lookback_days", "scoring_lookback_days"
+_LOOKBACKS = {"baseline": "baseline_lookback_days", "log": "scoring_lookback_days"}
 
 # The settings that decide which rows a monitor sees and how they fall into periods.
-_WATCH = ["_source", "_scope", "_is_hourly", _BASELINE_LOOKBACK, _LOG_LOOKBACK]
+_WATCH = ["_reading", "_scope", "_is_hourly", *_LOOKBACKS.values()]
 
 
 def run_fleet(spark: SparkSession, settings: FleetSettings) -> DataFrame:
     """Run every monitor of a table into one pair of tables, refresh the views and return the stored metrics.
 
-    Listed features that are not among `settings.features` are stored in a table of their own and reported in the log.
+    Listed features that the source does not offer are ignored, and monitors that name an unusable column are
+    rejected while the others run. Both are stored in tables of their own and reported in the log.
     """
     fleet = Fleet(spark, settings)
     store = Store(spark, settings.output)
     tables = MonitorTables(store)
-    result = fleet.evaluate()
+
+    def report(table: str, rows: DataFrame, what: str) -> None:
+        if not store.overwrite(table, rows).isEmpty():
+            _LOG.warning("Some %s; see %s", what, store.name(table))
+
+    result, *_ = concurrently(
+        spark,
+        fleet.evaluate,
+        lambda: report(IGNORED_FEATURES_TABLE, fleet.ignored_features(), "configured features were ignored"),
+        lambda: report(REJECTED_MONITORS_TABLE, fleet.rejected(), "monitors were rejected"),
+    )
     if settings.keep_history:
         tables.add_to_history(result, FLEET, settings.run_date)
     else:
@@ -69,20 +79,16 @@ def run_fleet(spark: SparkSession, settings: FleetSettings) -> DataFrame:
     tables.create_views()
     if settings.post_alerts:
         AlertOutbox(store, FLEET).post(fleet.alerts(result.metrics), settings.run_date)
-    if not store.overwrite(IGNORED_FEATURES_TABLE, ignored_features(fleet.config, settings.features)).isEmpty():
-        _LOG.warning("Some configured features were ignored; see %s", store.name(IGNORED_FEATURES_TABLE))
     return tables.metrics()
 
 
-def ignored_features(config: DataFrame, features: Features) -> DataFrame:
-    """The entries of each monitor's feature lists that name no known feature of that type."""
+@dataclass(frozen=True)
+class _Reading:
+    """One choice of columns in a source, which some monitors share."""
 
-    def unknown(kind: str, known: Column) -> DataFrame:
-        entries = F.explode(F.array_except(f"{kind}_features", known.cast("array<string>")))
-        return config.select("model_name", F.lit(kind).alias("feature_type"), entries.alias("feature_name"))
-
-    numeric, categorical = F.lit(list(features.numeric)), F.lit(list(features.categorical))
-    return unknown(NUMERIC, numeric).union(unknown(CATEGORICAL, categorical))
+    number: int
+    source: str
+    columns: Columns
 
 
 class Fleet:
@@ -92,97 +98,174 @@ class Fleet:
         self.spark = spark
         self.settings = settings
         self.config = read_table(spark, settings.config_table)
-        longest = {lookback: F.max(lookback) for lookback in (_BASELINE_LOOKBACK, _LOG_LOOKBACK)}
-        self._monitors = Lookup(_with_watches(self.config), sources=F.collect_set("_source"), **longest)
-        if unserved := set(self._monitors.measures["sources"]) - set(settings.sources):
+        self._sources = {name: OpenSource.of(spark, settings, name) for name in settings.sources}
+        self._offered = {
+            name: with_predicted(source.features, name) if settings.prediction_drift else source.features
+            for name, source in self._sources.items()
+        }
+        self._described = with_columns_to_read(self.config, self._sources, settings.prediction_drift)
+        self._monitors = Lookup(
+            _with_watches(self._with_scored_features(self._described.where("size(_unusable) = 0"))),
+            readings=F.collect_set(F.struct("_reading", "_source", "_columns")),
+            pooled=F.collect_set(F.when(F.col("agent_filter").isNull(), F.col("_reading"))),
+            features=F.array_distinct(F.flatten(F.collect_set("_watched"))),
+            **{side: F.max(lookback) for side, lookback in _LOOKBACKS.items()},
+        )
+        found = sorted(self._monitors.measures["readings"])
+        self._readings = [_Reading(number, source, Columns(**names.asDict())) for number, source, names in found]
+        if unserved := {reading.source for reading in self._readings} - set(settings.sources):
             raise ValueError(f"no tables are given for monitors of type {', '.join(sorted(unserved))}")
-        self._baselines, self._logs = {}, {}
-        for source, tables in settings.sources.items():
-            measured = measured_columns(source, Columns())
-            self._baselines[source] = self._recent(source, tables.baseline_table, _BASELINE_LOOKBACK, [])
-            self._logs[source] = self._recent(source, tables.log_table, _LOG_LOOKBACK, measured)
 
     def evaluate(self) -> MonitorResult:
-        """The rows of both tables for all monitors, each graded by its own thresholds."""
+        """The rows of both tables for all monitors that can run, each graded by its own thresholds."""
         return assemble(*concurrently(self.spark, self._scores, self._traffic), _own_thresholds())
 
     def alerts(self, metrics: DataFrame) -> DataFrame:
         """The `threshold_alerts` of the fleet's metrics, by each monitor's own thresholds."""
         return threshold_alerts(self._monitors.join(metrics, ["model_name"]), _own_thresholds())
 
+    def rejected(self) -> DataFrame:
+        """The monitors that cannot run: `model_name`, and each `setting` with the unusable `column_name` in it."""
+        return self._described.select("model_name", F.inline("_unusable"))
+
+    def ignored_features(self) -> DataFrame:
+        """The entries of each monitor's feature lists that its source does not offer."""
+        return union_all(
+            ignored_features(self._described.where(F.col("_source") == name), source.features)
+            for name, source in self._sources.items()
+        )
+
     def coverage(self) -> DataFrame:
-        """Each monitor's settings, with the numbers of `baseline_rows` and `log_rows` that they keep."""
+        """The settings of each monitor that can run, with the numbers of `baseline_rows` and `log_rows` they keep."""
         monitors = self._monitors.rows
-        sides = {"baseline_rows": (self._baselines, _BASELINE_LOOKBACK), "log_rows": (self._logs, _LOG_LOOKBACK)}
-        for name, (tables, lookback) in sides.items():
-            hourly = union_all(rows.groupBy(*_ROUTE).count() for rows in tables.values())
-            kept = self._routed(hourly, lookback).groupBy("_watch").agg(F.sum("count").alias(name))
+        for side in _LOOKBACKS:
+            hourly = union_all(self._read(name, side).groupBy(*_ROUTE).count() for name in self._sources)
+            kept = self._routed(hourly, side).groupBy("_watch").agg(F.sum("count").alias(f"{side}_rows"))
             monitors = monitors.join(kept, "_watch", "left")
-        return monitors.select(*self.config.columns, *sides).fillna(0, list(sides))
+        counts = [f"{side}_rows" for side in _LOOKBACKS]
+        return monitors.select(*self.config.columns, *counts).fillna(0, counts)
+
+    def _with_scored_features(self, monitors: DataFrame) -> DataFrame:
+        """Add the features that each monitor scores as `_numeric` and `_categorical`."""
+        predicted = F.lit(list(PREDICTED.values()))
+        for kind in (NUMERIC, CATEGORICAL):
+            offered = by_source({name: feature_list(features, kind) for name, features in self._offered.items()})
+            wanted = F.concat(f"{kind}_features", predicted)
+            monitors = monitors.withColumn(f"_{kind}", F.array_intersect(offered, wanted))
+        return monitors
+
+    def _used(self, *offers: Features) -> Features:
+        """Those of the offered features that any monitor scores."""
+        used = self._monitors.measures["features"]
+        lists = ([x for offer in offers for x in getattr(offer, kind) if x in used] for kind in (NUMERIC, CATEGORICAL))
+        return Features(*lists, self.settings.features.null_label)
 
     def _scores(self) -> DataFrame:
-        baseline = self._routed(self._feature_rows(self._baselines), _BASELINE_LOOKBACK)
-        profile = BaselineProfile.build(baseline, self.settings.features, ["_watch"])
-        scores = self._monitors.join(profile.score(self._in_periods(self._feature_rows(self._logs))), ["_watch"])
-        listed = f"if(feature_type = '{NUMERIC}', numeric_features, categorical_features)"
-        return scores.where(f"array_contains({listed}, feature_name)")
+        features = self._used(*self._offered.values())
+        baseline, log = self._feature_rows("baseline", features), _in_periods(self._feature_rows("log", features))
+        scores = BaselineProfile.build(baseline, features, ["_watch"]).score(log)
+        if self.settings.ks_distance:
+            scores = with_ks(scores, baseline, log, features, ["_watch"])
+        listed = f"array_contains(if(feature_type = '{NUMERIC}', _numeric, _categorical), feature_name)"
+        return name_predictions(self._monitors.join(scores, ["_watch"]).where(listed), F.col("_columns.prediction"))
+
+    def _feature_rows(self, side: str, features: Features) -> DataFrame:
+        """The features of all sources in one frame, in common types, for each watch that keeps the row.
+
+        A feature that none of the watch's monitors scores is null, so that it costs next to nothing.
+        """
+        parts = []
+        for name, offered in self._offered.items():
+            rows, own = self._read(name, side), self._used(offered)
+            if PREDICTED.get(name) in own.names:
+                rows = rows.withColumn(PREDICTED[name], self._by_reading(name, lambda names: column(names.prediction)))
+            rows = rows.withColumns({**numbers(rows, own.numeric), **categories(own)})
+            parts.append(rows.selectExpr(*_ROUTE, *map(quoted, own.names)))
+        watched = {name: F.expr(f"if(_uses[{at}], {quoted(name)}, NULL)") for at, name in enumerate(features.names)}
+        uses = ", ".join(f"array_contains(_watched, {literal(name)})" for name in features.names)
+        return self._routed(union_all(parts), side, F.expr(f"array({uses}) AS _uses")).withColumns(watched)
 
     def _traffic(self) -> DataFrame:
-        hourly = union_all(traffic_sums(log, _ROUTE, row_measures(source)) for source, log in self._logs.items())
-        periods = checkpoint(merge_sums(self._in_periods(hourly), ["_watch", "metric_time"]))
+        hourly = union_all(map(self._hourly_sums, self._sources))
+        periods = checkpoint(merge_sums(_in_periods(self._routed(hourly, "log")), ["_watch", "metric_time"]))
         applies = dict.fromkeys(QUALITY_METRICS, F.col("model_type") == LLM_AGENT)
         applies["hallucination_rate_proxy"] &= F.col("use_context")
         traffic = self._monitors.join(traffic_means(periods), ["_watch"])
         return traffic.withColumns({metric: F.when(wanted, F.col(metric)) for metric, wanted in applies.items()})
 
-    def _recent(self, source: str, table: str, lookback: str, also_read: list[str]) -> DataFrame:
-        """The rows within the longest lookback, a filter that reaches the scan, with the columns that route them."""
-        run_date, rows = self.settings.run_date, read_table(self.spark, table)
-        require_columns(rows, ["event_ts", "agent_name", *self.settings.features.names, *also_read], table)
-        longest = self._monitors.measures[lookback] or 0
-        if longest < (run_date - date.min).days:
-            rows = rows.where(F.col("event_ts") >= midnight(run_date, days_back=max(longest, 0)))
-        return rows.withColumns({"_source": F.lit(source), "_hour": period_start("event_ts", "hour")})
-
-    def _feature_rows(self, tables: dict[str, DataFrame]) -> DataFrame:
-        """The features of all sources in one frame, in common types."""
-        features = self.settings.features
-        kept = list(map(quoted, dict.fromkeys([*_ROUTE, *features.names])))
-        return union_all(
-            rows.withColumns({**numbers(rows, features.numeric), **categories(features)}).selectExpr(*kept)
-            for rows in tables.values()
+    def _hourly_sums(self, name: str) -> DataFrame:
+        rows, pooled = self._read(name, "log"), self._monitors.measures["pooled"]
+        if self._monitors.is_small and any(reading.number not in pooled for reading in self._readings_of(name)):
+            # Texts are checked before rows are routed, so the agents that a reading does not watch are dropped first.
+            rows = rows.withColumn("_scope", _scope(F.when(~F.col("_reading").isin(pooled), F.col("_agent"))))
+            rows = self._monitors.join(rows, ["_reading", "_scope"], "left_semi")
+        each = {reading.columns: row_measures(name, reading.columns) for reading in self._readings_of(name)}
+        measures = {metric: self._by_reading(name, lambda names: each[names][metric]) for metric in METRICS}
+        return traffic_sums(rows, _ROUTE, measures)
+
+    def _readings_of(self, name: str) -> list[_Reading]:
+        """A source's readings. One that no monitor uses still gives its columns, under a number that routes nowhere."""
+        own = [reading for reading in self._readings if reading.source == name]
+        return own or [_Reading(0, name, self._sources[name].columns)]
+
+    def _by_reading(self, name: str, value: Callable[[Columns], Column]) -> Column:
+        """`value` of the columns that a row's `_reading` names."""
+        first, *others = self._readings_of(name)
+        return reduce(
+            lambda rest, each: F.when(F.col("_reading") == each.number, value(each.columns)).otherwise(rest),
+            others,
+            value(first.columns),
         )
 
-    def _routed(self, rows: DataFrame, lookback: str) -> DataFrame:
-        """Each row once for every watch that keeps it."""
-        scopes = F.array_distinct(F.array(_scope(F.lit(None)), _scope(F.col("agent_name"))))
-        first_day = (period_number(midnight(self.settings.run_date)) - F.col(lookback)).alias("_first_day")
-        on = ["_source", "_scope"]
-        routes = self._monitors.rows.where("_leads_watch").select(*on, "_watch", "_is_hourly", first_day)
+    def _read(self, name: str, side: str) -> DataFrame:
+        """A table's rows within the longest lookback, a filter that reaches the scan, once for each reading."""
+        rows, readings, run_date = getattr(self._sources[name], side), self._readings_of(name), self.settings.run_date
+        longest = self._monitors.measures[side] or 0
+        if longest < (run_date - date.min).days:
+            start = midnight(run_date, days_back=max(longest, 0))
+            times = sorted({reading.columns.event_time for reading in readings})
+            rows = rows.where(reduce(or_, (since(rows, time, start) for time in times)))
+        agent = self._by_reading(name, lambda names: column(names.agent).cast("string"))
+        hour = period_start(self._by_reading(name, lambda names: instant(rows, names.event_time)), "hour")
+        each = F.lit([reading.number for reading in readings]).cast("array<bigint>")
+        rows = rows.withColumn("_reading", F.explode(each) if len(readings) > 1 else each[0])
+        return rows.withColumns({"_agent": agent, "_hour": hour})
+
+    def _routed(self, rows: DataFrame, side: str, *further: Column) -> DataFrame:
+        """Each row once for every watch that keeps it, with any `further` columns of the watch."""
+        scopes = F.array_distinct(F.array(_scope(F.lit(None)), _scope(F.col("_agent"))))
+        first_day = (period_number(midnight(self.settings.run_date)) - F.col(_LOOKBACKS[side])).alias("_first_day")
+        on = ["_reading", "_scope"]
+        routes = self._monitors.rows.where("_leads_watch").select(*on, "_watch", "_is_hourly", first_day, *further)
         watched = self._monitors.join(rows.withColumn("_scope", F.explode(scopes)), on, part=routes)
         return watched.where(period_number("_hour") >= F.col("_first_day"))
 
-    def _in_periods(self, log: DataFrame) -> DataFrame:
-        period = F.when(F.col("_is_hourly"), F.col("_hour")).otherwise(period_start("_hour"))
-        return self._routed(log, _LOG_LOOKBACK).withColumn("metric_time", period)
+
+def _in_periods(routed: DataFrame) -> DataFrame:
+    period = F.when(F.col("_is_hourly"), F.col("_hour")).otherwise(period_start("_hour"))
+    return routed.withColumn("metric_time", period)
 
 
 def _own_thresholds() -> Thresholds:
     return Thresholds(**{level.name: F.col(level.name) for level in fields(Thresholds)})
 
 
-def _with_watches(config: DataFrame) -> DataFrame:
-    """Add each monitor's source, scope and watch, and mark one monitor of each watch as its leader."""
-    model_type = F.col("model_type")
-    described = config.withColumns(
+def _with_watches(monitors: DataFrame) -> DataFrame:
+    """Add each monitor's reading, scope and watch and the features `_watched` there, and mark one leader per watch."""
+    described = monitors.withColumns(
         {
-            "_source": F.when(model_type.isin(CLASSIFICATION, REGRESSION), model_type).otherwise(LLM_AGENT),
+            "_reading": F.xxhash64("_source", "_columns"),
             "_scope": _scope(F.col("agent_filter")),
             "_is_hourly": F.col("time_grain") == "hour",
         }
     )
-    position = F.row_number().over(Window.partitionBy("_watch").orderBy("model_name"))
-    return described.withColumn("_watch", F.xxhash64(*_WATCH)).withColumn("_leads_watch", position == 1)
+    watch = Window.partitionBy("_watch")
+    return described.withColumn("_watch", F.xxhash64(*_WATCH)).withColumns(
+        {
+            "_watched": F.array_distinct(F.flatten(F.collect_set(F.concat("_numeric", "_categorical")).over(watch))),
+            "_leads_watch": F.row_number().over(watch.orderBy("model_name")) == 1,
+        }
+    )
 
 
 def _scope(agent: Column) -> Column:

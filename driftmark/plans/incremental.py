@@ -3,56 +3,59 @@
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime, timedelta, timezone
-from functools import cached_property
+from collections.abc import Collection
+from datetime import datetime
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftmark.functions.periods import from_micros, period_number, to_micros
 from driftmark.functions.values import quoted
+from driftmark.operators.measures import with_ks
 from driftmark.operators.metrics import assemble
 from driftmark.operators.profile import BaselineProfile
-from driftmark.operators.reshape import instant
+from driftmark.operators.reshape import instant, since
 from driftmark.operators.traffic import merge_sums, traffic_means, traffic_sums
 from driftmark.plans.baselines import frozen_profile
 from driftmark.plans.concurrency import concurrently
+from driftmark.plans.ledger import Ledger
 from driftmark.plans.monitor import Monitor
 from driftmark.plans.outbox import post_alerts_if_wanted
 from driftmark.plans.outputs import MonitorTables
 from driftmark.settings import MonitorSettings
-from driftmark.sources.store import DayTable, Store, no_rows
+from driftmark.sources.store import Store, no_rows
 from driftmark.sources.tables import read_table, require_columns
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-
 
 class RunningMonitor:
-    """A monitor that takes in its log batch by batch, against a frozen baseline profile.
+    """A monitor that takes in its log batch by batch, against a frozen baseline.
 
-    Each batch leaves its bucket counts and metric sums in two ledgers, under its own number. They add up exactly,
-    so a late row reopens only its own period and no log row is read twice. Taking in a batch again replaces its
-    entries, which makes a retry after any failure safe. The metrics table gains `last_run`, the number of the last
-    batch that held rows of the period. `feed` names whatever numbers the batches.
+    Each batch adds its bucket counts and metric sums to two ledgers. They add up exactly, so a late row reopens only
+    its own period and no log row is read twice, and a retry after any failure is safe. The Kolmogorov-Smirnov distance
+    does not add up, so with `ks_distance` a third ledger keeps the numeric values of each day. `last_run` in both
+    tables is the number of the last batch that held rows of the period. `feed` names whatever numbers the batches.
     """
 
     def __init__(self, spark: SparkSession, settings: MonitorSettings, feed: str) -> None:
-        if settings.dedupe_requests or settings.prediction_drift or settings.ks_distance:
-            raise ValueError("dedupe_requests, prediction_drift and ks_distance are not available batch by batch")
+        if settings.dedupe_requests:
+            raise ValueError("dedupe_requests is not available batch by batch; deduplicate the log as it is stored")
         self.settings = settings
         self.feed = feed
         self.monitor = Monitor(spark, settings)
         self.store = Store(spark, settings.output)
         self.tables = MonitorTables(self.store)
-        self._counts = DayTable(self.store, self.own_name("bucket_ledger"))
-        self._sums = DayTable(self.store, self.own_name("traffic_ledger"))
+        self._counts = Ledger(self.store, self.own_name("bucket_ledger"), lambda counts: self.profile.add_up(counts))
+        self._sums = Ledger(self.store, self.own_name("traffic_ledger"), self._merged_sums)
+        self._values = Ledger(self.store, self.own_name("value_ledger"), lambda values: values)
         self._has_views = False
 
     @cached_property
     def profile(self) -> BaselineProfile:
         """The baseline as it was when the first batch came."""
-        settings, monitor, table = self.settings, self.monitor, self.own_name("baseline_profile")
-        approximate = settings.approximate_edges
-        return frozen_profile(self.store, monitor.baseline, settings.features, monitor.keys, approximate, table)
+        monitor, table = self.monitor, self.own_name("baseline_profile")
+        approximate = self.settings.approximate_edges
+        return frozen_profile(self.store, monitor.baseline, monitor.features, monitor.keys, approximate, table)
 
     def own_name(self, purpose: str) -> str:
         """The name of a working table or folder that no other monitor or feed in the same schema shares."""
@@ -61,56 +64,84 @@ class RunningMonitor:
     def condense(self, log: DataFrame) -> DataFrame:
         """Reduce log rows, which may be a stream, to their period, features and measures; no text remains."""
         measures = F.struct(*(value.alias(metric) for metric, value in self.monitor.measures().items()))
-        features = map(quoted, self.settings.features.names)
+        features = map(quoted, self.monitor.features.names)
         return self.monitor.log(log).select(*self.monitor.period_key, *features, measures.alias("_measures"))
 
-    def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        """Add `condense`d rows to the ledgers and upsert the periods that they touch. Batch numbers must rise."""
-        scores, (traffic, days) = concurrently(
-            self.store.spark, lambda: self._restate_drift(rows, batch_id), lambda: self._restate_traffic(rows, batch_id)
-        )
-        result = assemble(scores, traffic, self.settings.thresholds, ["last_run"])
+    def absorb(self, rows: DataFrame, batch_id: int, whole_days: Collection[int] = ()) -> None:
+        """Add `condense`d rows to the ledgers and upsert the periods that they touch. Batch numbers must rise.
+
+        For the `whole_days`, the batch holds all rows, also those that earlier batches had.
+        """
+        monitor = self.monitor
+        measures = {metric: F.col(f"_measures.{metric}") for metric in rows.schema["_measures"].dataType.names}
+        sums = traffic_sums(rows, monitor.period_key, measures).withColumn("last_run", F.lit(batch_id))
+        steps = [
+            partial(self._sums.add, sums, batch_id, whole_days),
+            lambda: self._counts.add(self.profile.count(rows), batch_id, whole_days),
+        ]
+        if self.settings.ks_distance:
+            steps.append(partial(self._values.add, self._numbers(rows, monitor.period_key), batch_id, whole_days))
+        days, *_ = concurrently(self.store.spark, *steps)
+
+        scores = self.profile.score_counts(self._counts.totals(days, batch_id))
+        if self.settings.ks_distance:
+            values = self._values.totals(days, batch_id)
+            scores = with_ks(scores, self._frozen_values, values, monitor.features, monitor.keys)
+        traffic = traffic_means(self._sums.totals(days, batch_id).where(F.col("last_run") == batch_id))
+        result = assemble(monitor.named_scores(scores), monitor.named(traffic), self.settings.thresholds, ["last_run"])
         self.tables.upsert(result, self.settings.model_name, days)
         post_alerts_if_wanted(self.store, self.settings, result.metrics)
         if not self._has_views:
             self.tables.create_views()
             self._has_views = True
 
-    def _restate_drift(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        days = self._counts.write(self.profile.count(rows), batch_id=batch_id)
-        return self.monitor.named(self.profile.score_counts(self.profile.add_up(self._counts.read(days))))
+    def rows_taken_in(self, days: Collection[int], batch_id: int) -> dict[int, int]:
+        """How many log rows of each of these days the batches up to `batch_id` have held."""
+        daily = self._sums.totals(days, batch_id).groupBy(period_number("metric_time"))
+        return dict(daily.sum("request_count").collect())
 
-    def _restate_traffic(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, set[int]]:
-        """The traffic of the periods that the batch touches, and the days that they lie on."""
-        period = self.monitor.period_key
-        measures = {metric: F.col(f"_measures.{metric}") for metric in rows.schema["_measures"].dataType.names}
-        days = self._sums.write(traffic_sums(rows, period, measures), batch_id=batch_id)
-        sums = merge_sums(self._sums.read(days), period, F.max("batch_id").alias("last_run"))
-        return self.monitor.named(traffic_means(sums.where(F.col("last_run") >= batch_id))), days
+    @cached_property
+    def _frozen_values(self) -> DataFrame:
+        table = self.own_name("baseline_values")
+        if self.store.exists(table):
+            return self.store.read(table)
+        return self.store.overwrite(table, self._numbers(self.monitor.baseline(), self.monitor.keys))
+
+    def _numbers(self, rows: DataFrame, keep: list[str]) -> DataFrame:
+        return rows.select(*keep, *map(quoted, self.monitor.features.numeric))
+
+    def _merged_sums(self, sums: DataFrame) -> DataFrame:
+        return merge_sums(sums, self.monitor.period_key, F.max("last_run").alias("last_run"))
 
 
 def run_incremental(spark: SparkSession, settings: MonitorSettings, landed_before: datetime | None = None) -> DataFrame:
     """Take in the log rows that have landed since the last run, and return the stored metrics.
 
-    A run reads up to `landed_before`, which should be a time by which all earlier rows are visible, or else to the
-    last row that it sees. Progress is recorded last, so a run that fails is simply done again by the next.
+    A run reads up to `landed_before`, or else to the last row that it sees. Rows may become visible after later ones
+    did. So each run also counts the older rows within the lookback, from their times alone, and reads a day again if
+    it has more of them than were taken in. Progress is recorded last, so a run that fails is done again by the next.
     """
-    log = read_table(spark, settings.log_table)
-    require_columns(log, [settings.columns.ingest_time], settings.log_table)
-    landed = instant(log, settings.columns.ingest_time)
+    log, landing = read_table(spark, settings.log_table), settings.columns.ingest_time
+    require_columns(log, [landing], settings.log_table)
     running = RunningMonitor(spark, settings, "incremental")
     progress = _Progress(running.store, running.own_name("progress"))
-
-    if progress.read_before is not None:
-        log = log.where(landed >= _instant(progress.read_before))
-    if landed_before is None:
-        (end,) = log.agg(F.unix_micros(F.max(landed)) + 1).first()
-    else:
-        end = (landed_before.astimezone(timezone.utc) - _EPOCH) // timedelta(microseconds=1)
-
-    if progress.is_behind(end):
-        running.absorb(running.condense(log.where(landed < _instant(end))), progress.runs + 1)
-        progress.record(end)
+    ends = [] if progress.read_before is None else [progress.read_before]
+    is_new = since(log, landing, from_micros(progress.read_before)) if ends else instant(log, landing).isNotNull()
+    if landed_before is not None:
+        ends.append(to_micros(landed_before))
+        log = log.where(~since(log, landing, from_micros(max(ends))))
+
+    counts = F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new")
+    end = (F.unix_micros(F.max(instant(log, landing))) + 1).alias("end")
+    days = running.monitor.log(log).groupBy(period_number("metric_time").alias("day")).agg(*counts, end).collect()
+    taken_in = running.rows_taken_in([each.day for each in days], progress.runs) if progress.runs else {}
+    missed = [each.day for each in days if each.old > taken_in.get(each.day, 0)]
+
+    # The first run always goes on, since it creates the tables.
+    if missed or any(each.new for each in days) or not progress.runs:
+        wanted = is_new | period_number(running.monitor.period(log)).isin(missed) if missed else is_new
+        running.absorb(running.condense(log.where(wanted)), progress.runs + 1, missed)
+        progress.record(max([*ends, *(each.end for each in days if each.new)], default=None))
     return running.tables.metrics()
 
 
@@ -126,18 +157,8 @@ class _Progress:
         latest = store.read(table).selectExpr("coalesce(max(run), 0)", "unix_micros(max(read_before))")
         self.runs, self.read_before = latest.first()
 
-    def is_behind(self, end: int | None) -> bool:
-        """Whether a run up to `end` has work to do. The first always has, since it creates the tables."""
-        if not self.runs:
-            return True
-        return end is not None and (self.read_before is None or end > self.read_before)
-
     def record(self, end: int | None) -> None:
         """Note that one more run has read up to `end`."""
         self.runs, self.read_before = self.runs + 1, end
-        entry = F.lit(self.runs).alias("run"), _instant(end).alias("read_before")
+        entry = F.lit(self.runs).alias("run"), from_micros(end).alias("read_before")
         self._store.append(self._table, self._store.spark.range(1, numPartitions=1).select(*entry))
-
-
-def _instant(micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(micros).cast("long"))

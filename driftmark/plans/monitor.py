@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from driftmark.functions.periods import midnight, period_start
 from driftmark.functions.values import column
-from driftmark.operators.ks import ks_distance
-from driftmark.operators.metrics import PREDICTION, MonitorResult, assemble, feature_detail, for_model_types
-from driftmark.operators.profile import NUMERIC, BaselineProfile
+from driftmark.operators.measures import PREDICTED, name_predictions, with_ks, with_predicted
+from driftmark.operators.metrics import MonitorResult, assemble, feature_detail, for_model_types
+from driftmark.operators.profile import BaselineProfile
 from driftmark.operators.records import last_per_key
-from driftmark.operators.reshape import instant, union_all
+from driftmark.operators.reshape import instant, since
 from driftmark.operators.traffic import measured_columns, row_measures, traffic_means, traffic_sums
 from driftmark.plans.concurrency import concurrently
 from driftmark.plans.outbox import post_alerts_if_wanted
 from driftmark.plans.outputs import MonitorTables
-from driftmark.settings import REGRESSION, Features, MonitorSettings
+from driftmark.settings import MonitorSettings
 from driftmark.sources.scratch import checkpoint
 from driftmark.sources.store import Store
 from driftmark.sources.tables import read_table, require_columns
@@ -70,6 +70,9 @@ class Monitor:
         self.settings = settings
         self.keys = [_AGENT_KEY] if settings.per_agent else []
         self.period_key = [*self.keys, "metric_time"]
+        self.features = settings.features
+        if settings.prediction_drift:
+            self.features = with_predicted(settings.features, settings.model_type)
 
     def evaluate(self) -> MonitorResult:
         """The rows of both tables."""
@@ -88,10 +91,11 @@ class Monitor:
         rows = read_table(self.spark, settings.baseline_table)
         rows = self._kept(rows, settings.baseline_table, settings.baseline_lookback_days, [])
         if settings.baseline_before:
-            rows = rows.where(self._event_time(rows) < midnight(settings.baseline_before, settings.time_zone))
+            end = midnight(settings.baseline_before, settings.time_zone)
+            rows = rows.where(~since(rows, settings.columns.event_time, end))
         if settings.require_baseline and rows.isEmpty():
             raise EmptyBaselineError(f"no row of {settings.baseline_table} is kept on {settings.run_date}")
-        return self._deduplicated(rows, [])
+        return self._with_prediction(self._deduplicated(rows, []))
 
     def log(self, rows: DataFrame | None = None) -> DataFrame:
         """The log rows that the run keeps, with their period. `rows`, even a stream, stands in for the table."""
@@ -102,10 +106,14 @@ class Monitor:
         rows = self._kept(rows, settings.log_table, settings.scoring_lookback_days, measured + landing)
         if settings.landed_by_run_date:
             end_of_run_date = midnight(settings.run_date, settings.time_zone, days_back=-1)
-            rows = rows.where(instant(rows, columns.ingest_time) < end_of_run_date)
-        event_time = self._event_time(rows)
-        dated = self._deduplicated(rows.where(event_time.isNotNull()), measured)
-        return dated.withColumn("metric_time", period_start(event_time, settings.grain, settings.time_zone))
+            rows = rows.where(~since(rows, columns.ingest_time, end_of_run_date))
+        dated = self._deduplicated(rows.where(instant(rows, columns.event_time).isNotNull()), measured)
+        return self._with_prediction(dated).withColumn("metric_time", self.period(rows))
+
+    def period(self, rows: DataFrame) -> Column:
+        """The start of the period that a row of the log or baseline falls in."""
+        settings = self.settings
+        return period_start(instant(rows, settings.columns.event_time), settings.grain, settings.time_zone)
 
     def measures(self) -> dict[str, Column]:
         """What a log row adds to each metric of this model type."""
@@ -120,22 +128,23 @@ class Monitor:
             return rows.withColumnRenamed(_AGENT_KEY, "model_name")
         return rows.withColumn("model_name", F.lit(self.settings.model_name))
 
-    def _scores(self, baseline: DataFrame, log: DataFrame) -> DataFrame:
-        settings = self.settings
+    def named_scores(self, scores: DataFrame) -> DataFrame:
+        """Give drift scores their `model_name`, and those of the prediction their name and type."""
+        if self.settings.prediction_drift:
+            scores = name_predictions(scores, F.lit(self.settings.columns.prediction))
+        return self.named(scores)
 
-        def scored(features: Features) -> DataFrame:
-            return BaselineProfile.build(baseline, features, self.keys, settings.approximate_edges).score(log)
+    def _scores(self, baseline: DataFrame, log: DataFrame) -> DataFrame:
+        scores = BaselineProfile.build(baseline, self.features, self.keys, self.settings.approximate_edges).score(log)
+        if self.settings.ks_distance:
+            scores = with_ks(scores, baseline, log, self.features, self.keys)
+        return self.named_scores(scores)
 
-        scores = scored(settings.features)
-        if settings.ks_distance:
-            distances = ks_distance(baseline, log, settings.features.numeric, keys=self.keys)
-            key = [*self.period_key, "feature_name", "feature_type"]
-            scores = scores.join(distances.withColumn("feature_type", F.lit(NUMERIC)).select(*key, "ks"), key, "left")
-        if settings.prediction_drift:
-            kind = "numeric" if settings.model_type == REGRESSION else "categorical"
-            output = Features(**{kind: [settings.columns.prediction]}, null_label=settings.features.null_label)
-            scores = union_all([scores, scored(output).withColumn("feature_type", F.lit(PREDICTION))])
-        return self.named(scores)
+    def _with_prediction(self, rows: DataFrame) -> DataFrame:
+        settings = self.settings
+        if not settings.prediction_drift:
+            return rows
+        return rows.withColumn(PREDICTED[settings.model_type], column(settings.columns.prediction))
 
     def _traffic(self, log: DataFrame) -> DataFrame:
         return self.named(traffic_means(checkpoint(traffic_sums(log, self.period_key, self.measures()))))
@@ -162,7 +171,8 @@ class Monitor:
             rows = rows.where(agent.isNotNull()).withColumn(_AGENT_KEY, agent.cast("string"))
         if lookback_days is None:
             return rows
-        return rows.where(self._event_time(rows) >= midnight(settings.run_date, settings.time_zone, lookback_days))
+        start = midnight(settings.run_date, settings.time_zone, lookback_days)
+        return rows.where(since(rows, settings.columns.event_time, start))
 
     def _deduplicated(self, rows: DataFrame, also_read: list[str]) -> DataFrame:
         """The last-arrived row of each request, if asked for; checkpointed so that every later scan sees the same."""
@@ -171,6 +181,3 @@ class Monitor:
         columns = self.settings.columns
         narrow = rows.select(*map(column, dict.fromkeys(self._shared_columns() + also_read + self.keys)))
         return checkpoint(last_per_key(narrow, [columns.request_id], [columns.ingest_time, columns.event_time]))
-
-    def _event_time(self, rows: DataFrame) -> Column:
-        return instant(rows, self.settings.columns.event_time)

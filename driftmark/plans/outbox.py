@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,10 @@ from driftmark.functions.scores import WARNING
 from driftmark.operators.alerts import threshold_alerts
 from driftmark.operators.metrics import PERIOD_KEY
 from driftmark.settings import MonitorSettings
-from driftmark.sources.store import DayTable, Store
+from driftmark.sources.store import DayTable, Store, days_of, no_rows
 
 OUTBOX_TABLE = "model_monitoring_alerts"
+POSTINGS_TABLE = "model_monitoring_last_posting"
 
 _ALERT_KEY = [*PERIOD_KEY, "metric_name"]
 
@@ -22,6 +24,7 @@ class AlertOutbox:
     """One monitor's part of the alerts table. A notifier only has to remember the last `posting` that it has sent."""
 
     def __init__(self, store: Store, monitor: str) -> None:
+        self._store = store
         self._alerts = DayTable(store, OUTBOX_TABLE)
         self._monitor = monitor
 
@@ -29,15 +32,29 @@ class AlertOutbox:
         """Store those `threshold_alerts` that are new, or more severe than before, under the next posting number."""
         alerts = alerts.withColumn("run_date", F.lit(run_date))
         self._alerts.declare(alerts, monitor=self._monitor, posting=0)
-        (last_posting,) = self.posted().selectExpr("coalesce(max(posting), 0)").first()
+        self._alerts.write(self.unposted(alerts), monitor=self._monitor, posting=self._next_posting())
+
+    def unposted(self, alerts: DataFrame) -> DataFrame:
+        """Those of `alerts` that no posting covers. Only the stored alerts of their own days are read."""
         # An alert of either severity makes a later warning old news.
         covered = F.explode(F.array("severity", F.lit(WARNING))).alias("severity")
-        fresh = alerts.join(self.posted().select(*_ALERT_KEY, covered), [*_ALERT_KEY, "severity"], "left_anti")
-        self._alerts.write(fresh, monitor=self._monitor, posting=last_posting + 1)
-
-    def posted(self) -> DataFrame:
-        """The monitor's alerts, each with the `run_date` and `posting` that raised it."""
-        return self._alerts.read().where(F.col("monitor") == self._monitor).drop("monitor")
+        known = self.posted(days_of(alerts)).select(*_ALERT_KEY, covered)
+        return alerts.join(known, [*_ALERT_KEY, "severity"], "left_anti")
+
+    def posted(self, days: Collection[int] | None = None) -> DataFrame:
+        """The monitor's alerts of some days or of all, each with the `run_date` and `posting` that raised it."""
+        return self._alerts.read(days).where(F.col("monitor") == self._monitor).drop("monitor")
+
+    def _next_posting(self) -> int:
+        """Take the next number. It is stored before its alerts, so a failure can skip a number but never reuse one."""
+        store = self._store
+        store.declare(POSTINGS_TABLE, no_rows(store.spark, "posting int, monitor string"), ["monitor"])
+        own = store.read(POSTINGS_TABLE).where(F.col("monitor") == self._monitor)
+        # Without a stored number, as after a stop in the middle of replacing it, the alerts themselves tell the last.
+        (last,) = own.select("posting").first() or self.posted().selectExpr("coalesce(max(posting), 0)").first()
+        entry = F.lit(last + 1).alias("posting"), F.lit(self._monitor).alias("monitor")
+        store.replace_partitions(POSTINGS_TABLE, store.spark.range(1, numPartitions=1).select(*entry), ["monitor"])
+        return last + 1
 
 
 def post_alerts_if_wanted(store: Store, settings: MonitorSettings, metrics: DataFrame) -> None:

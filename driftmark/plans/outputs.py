@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmark.operators.metrics import PERIOD_KEY, MonitorResult
+from driftmark.operators.traffic import ANSWER_METRIC, METRICS
 from driftmark.plans.concurrency import concurrently
-from driftmark.sources.store import DAY, DayTable, Store, days_of
+from driftmark.sources.store import DAY, DayTable, Store, TableKindError, days_of, no_rows
 
 SUMMARY_VIEW = "vw_model_monitoring_summary"
 FEATURE_DRIFT_VIEW = "vw_model_monitoring_feature_drift"
@@ -19,9 +20,20 @@ LATEST_VIEW = "vw_model_monitoring_latest"
 # Tables that keep history are partitioned by day and by the monitor that wrote the rows. Readers see neither.
 _STORAGE_COLUMNS = (DAY, "monitor")
 
+# History has the same columns whichever job writes it. Those that a job does not fill are null in its rows.
+_DETAIL_HISTORY = (
+    "model_name string, metric_time timestamp, feature_name string, feature_type string, psi double, ks double, "
+    "drift_status string, baseline_rows bigint, last_run int"
+)
+_METRICS_HISTORY = (
+    "model_name string, metric_time timestamp, overall_status string, avg_feature_psi double, max_feature_psi double, "
+    "critical_feature_count bigint, warning_feature_count bigint, request_count bigint, prediction_count bigint, "
+    f"{', '.join(f'{metric} double' for metric in (*METRICS, ANSWER_METRIC))}, run_date date, last_run int"
+)
+
 
 class IncompleteRunError(RuntimeError):
-    """A run stopped between its two writes. Running it again is all that is needed."""
+    """A run could not replace both tables. Running it again is all that is needed."""
 
 
 class MonitorTables:
@@ -41,12 +53,19 @@ class MonitorTables:
         return self.store.read(self.metrics_table).drop(*_STORAGE_COLUMNS)
 
     def replace(self, result: MonitorResult) -> None:
-        """Make a run's result the whole content of both tables."""
-        self.store.overwrite(self.detail_table, result.detail)
-        try:
-            self.store.overwrite(self.metrics_table, result.metrics)
-        except Exception as cause:
-            raise IncompleteRunError(f"{self.detail_table} was replaced but {self.metrics_table} was not") from cause
+        """Make a run's result the whole content of both tables. One whose write fails stays as it was."""
+        for table, rows in ((self.detail_table, result.detail), (self.metrics_table, result.metrics)):
+            try:
+                self.store.overwrite(table, rows)
+            except TableKindError:
+                raise
+            except Exception as cause:
+                raise IncompleteRunError(f"the run stopped while writing {table}, which was not replaced") from cause
+
+    def declare_history(self) -> None:
+        """Create both tables in the form that keeps history, unless they exist."""
+        for table, schema in ((self.detail_table, _DETAIL_HISTORY), (self.metrics_table, _METRICS_HISTORY)):
+            DayTable(self.store, table).declare(no_rows(self.store.spark, schema), monitor="")
 
     def add_to_history(self, result: MonitorResult, monitor: str, run_date: date) -> None:
         """`upsert` a whole run. The metrics table gains the `run_date` that each row stems from."""
@@ -56,14 +75,19 @@ class MonitorTables:
     def upsert(self, result: MonitorResult, monitor: str, days: Collection[int]) -> None:
         """Replace the models and periods of a result, which lie on `days`, and keep all other rows.
 
-        Each monitor has partitions of its own, so monitors that share the tables never rewrite each other's files.
+        Each monitor has partitions of its own. It touches those of another only to take over models and periods
+        that the other had stored, so none of them is ever there twice.
         """
         periods = result.metrics.select(*PERIOD_KEY)
+        concurrently(
+            self.store.spark,
+            lambda: self._upsert(self.detail_table, _DETAIL_HISTORY, result.detail, periods, monitor, days),
+            lambda: self._upsert(self.metrics_table, _METRICS_HISTORY, result.metrics, periods, monitor, days),
+        )
 
-        def step(table: str, rows: DataFrame) -> Callable[[], None]:
-            return lambda: DayTable(self.store, table).upsert(days, rows, periods, monitor=monitor)
-
-        concurrently(self.store.spark, step(self.detail_table, result.detail), step(self.metrics_table, result.metrics))
+    def upsert_detail(self, detail: DataFrame, monitor: str, days: Collection[int]) -> None:
+        """Like `upsert`, for a job that scores drift only."""
+        self._upsert(self.detail_table, _DETAIL_HISTORY, detail, detail.select(*PERIOD_KEY), monitor, days)
 
     def create_views(self) -> None:
         """Create or replace the summary, feature drift and latest views."""
@@ -77,3 +101,13 @@ class MonitorTables:
         """Create or replace the one view that needs only the detail table."""
         columns, table = ", ".join(self.detail().columns), self.store.name(self.detail_table)
         self.store.create_view(FEATURE_DRIFT_VIEW, f"SELECT {columns} FROM {table} ORDER BY metric_time DESC, psi DESC")
+
+    def _upsert(
+        self, name: str, schema: str, rows: DataFrame, periods: DataFrame, monitor: str, days: Collection[int]
+    ) -> None:
+        table, nothing = DayTable(self.store, name), no_rows(self.store.spark, schema)
+        rows = rows.unionByName(nothing, allowMissingColumns=True).select(*nothing.columns)
+        table.upsert(days, rows, periods, monitor=monitor)
+        taken_over = table.read(days).where(F.col("monitor") != monitor).join(periods, PERIOD_KEY, "left_semi")
+        for (owner,) in taken_over.select("monitor").distinct().collect():
+            table.upsert(days, nothing, periods, monitor=owner)

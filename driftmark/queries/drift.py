@@ -88,7 +88,7 @@ def categorical_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def psi_top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feature and day with a drift warning, the three buckets that add most to its PSI."""
-    top = psi.top_contributors(_beside_baseline(spark, data_dir, FEATURES), ["feature_name"], Thresholds.psi_warn)
+    top = psi.top_contributors(_daily_shares(spark, data_dir, FEATURES), ["feature_name"], Thresholds.psi_warn)
     return top.select(*_FEATURE_PERIOD, "place", "bucket", "day_share", "baseline_share", "contribution", "psi")
 
 
@@ -145,6 +145,10 @@ def _own_scores(spark: SparkSession, data_dir: str, features: Features, model_ty
 
 
 def _beside_baseline(spark: SparkSession, data_dir: str, features: Features) -> DataFrame:
+    return psi.side_by_side(_daily_shares(spark, data_dir, features), ["feature_name"])
+
+
+def _daily_shares(spark: SparkSession, data_dir: str, features: Features) -> DataFrame:
     baseline, log = baseline_and_log(spark, data_dir)
     profile = BaselineProfile.build(baseline, features)
-    return psi.side_by_side(profile.shares(profile.count(with_period(log)), profile.buckets), ["feature_name"])
+    return profile.shares(profile.count(with_period(log)), profile.buckets)

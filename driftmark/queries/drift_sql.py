@@ -1,6 +1,18 @@
 """The drift reports, as DuckDB SQL."""
 
-from driftmark.queries.rules_sql import DRIFT_STATUS, HOUR, NUMERIC, baseline, bucket, drift, ks, log, psi_term, rows
+from driftmark.queries.rules_sql import (
+    DRIFT_STATUS,
+    HOUR,
+    NUMERIC,
+    WEIGHT_READER,
+    baseline,
+    bucket,
+    drift,
+    ks,
+    log,
+    psi_term,
+    rows,
+)
 
 _AGENTS = baseline("agent_baseline"), log("agent_log")
 _SCORES = "SELECT metric_time, feature_name, value_count, psi FROM scores"
@@ -20,13 +32,12 @@ SELECT metric_time, sum(day_count)::BIGINT AS request_count, count(*) FILTER (da
        sum({psi_term("day_share", "baseline_share")}) AS psi
 FROM pairs GROUP BY ALL"""
 
-_IS_NUMBER = r"regexp_full_match(feature_23, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')"
 _WIDE_DRIFT = drift(
     baseline("regressor_baseline"),
     log("regressor_log"),
     [f"feature_{number}" for number in range(1, 25)],
     [f"feature_cat_{number}" for number in range(1, 5)],
-    {"feature_23": f"if({_IS_NUMBER}, try_cast(feature_23 AS DOUBLE), NULL)"},
+    WEIGHT_READER,
 )
 WIDE_FEATURE_PSI = f"""{_WIDE_DRIFT}
 SELECT metric_time, feature_name, feature_type, psi, {DRIFT_STATUS} AS drift_status FROM scores"""

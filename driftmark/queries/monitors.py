@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import logging
+import re
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from driftmark.operators.metrics import PERIOD_KEY, for_model_types
+from driftmark.operators.metrics import DETAIL_COLUMNS, PERIOD_KEY, for_model_types
+from driftmark.operators.reshape import union_all
+from driftmark.operators.traffic import ANSWER_METRIC
 from driftmark.plans.audit import audit_fleet
 from driftmark.plans.backfill import run_backfill
 from driftmark.plans.fleet import run_fleet
 from driftmark.plans.incremental import run_incremental
 from driftmark.plans.monitor import Monitor, run_monitor, run_monitors
-from driftmark.plans.outputs import IncompleteRunError, MonitorTables
+from driftmark.plans.outputs import FEATURE_DRIFT_VIEW, SUMMARY_VIEW, IncompleteRunError, MonitorTables
 from driftmark.queries.standard import (
+    ALL_MEASURES,
     EARLIER_RUN_DATE,
     RUN_DATE,
     fleet_settings,
@@ -22,9 +28,10 @@ from driftmark.queries.standard import (
     standard_settings,
     without_lookbacks,
 )
-from driftmark.settings import CLASSIFICATION, LLM_AGENT, REGRESSION, Columns, Features, MonitorSettings
+from driftmark.settings import CLASSIFICATION, LLM_AGENT, REGRESSION, Columns, Features, MonitorSettings, Output, Source
+from driftmark.sources.scratch import checkpoint
 from driftmark.sources.store import Store, scratch_output
-from driftmark.sources.tables import table_path
+from driftmark.sources.tables import read_table, table_path
 
 _LOG = logging.getLogger(__name__)
 
@@ -117,6 +124,30 @@ def monitor_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_fleet(spark, fleet_settings(spark, data_dir))
 
 
+def fleet_own_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the monitors of `monitor_drafts`, which name their own columns and any numbered feature of their log.
+
+    A monitor that names a column it cannot read is reported and left out, while the others run.
+    """
+
+    def with_all_features(source: Source) -> Source:
+        names = read_table(spark, source.log_table).columns
+        numeric = [name for name in names if re.fullmatch("feature_[0-9]+", name)]
+        categorical = [name for name in names if re.fullmatch("feature_cat_[0-9]+", name)]
+        return replace(source, features=Features(numeric, categorical))
+
+    settings = fleet_settings(spark, data_dir)
+    sources = {model_type: with_all_features(source) for model_type, source in settings.sources.items()}
+    return run_fleet(spark, replace(settings, config_table=table_path(data_dir, "monitor_drafts"), sources=sources))
+
+
+def fleet_drift_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all of `monitor_config` with PSI, Kolmogorov-Smirnov distance and prediction drift; returns the detail."""
+    settings = replace(fleet_settings(spark, data_dir), prediction_drift=True, ks_distance=True)
+    run_fleet(spark, settings)
+    return MonitorTables(Store(spark, settings.output)).detail().select(*ALL_MEASURES)
+
+
 def monitor_config_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settings in `monitor_config` that are misspelt, contradict each other or match no rows."""
     return audit_fleet(spark, fleet_settings(spark, data_dir))
@@ -124,7 +155,19 @@ def monitor_config_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regressors' drift on every day of their log, each day against the baseline window of that day."""
-    return run_backfill(spark, standard_settings(spark, data_dir, REGRESSION))
+    return run_backfill(spark, standard_settings(spark, data_dir, REGRESSION)).select(*DETAIL_COLUMNS, "baseline_rows")
+
+
+def incremental_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A history of all drift measures: backfilled in the middle of a day, then kept current by scheduled runs.
+
+    Each run redoes only the days that have gained rows, and the last one finds nothing to do.
+    """
+    settings = standard_settings(spark, data_dir, REGRESSION).but(prediction_drift=True, ks_distance=True)
+    backfilled, scheduled = datetime(2025, 3, 28, 12, tzinfo=timezone.utc), datetime(2025, 3, 31, tzinfo=timezone.utc)
+    for landed_before in (backfilled, scheduled, None):
+        run_backfill(spark, settings, landed_before=landed_before)
+    return run_backfill(spark, settings).select(*ALL_MEASURES, "last_run")
 
 
 def monitor_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +180,7 @@ def monitor_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     schedule = [monitor.but(run_date=day) for day in (EARLIER_RUN_DATE, RUN_DATE) for monitor in monitors]
     run_monitors(spark, [*schedule, schedule[-1]])
-    return for_model_types(MonitorTables(store).metrics(), LLM_AGENT, CLASSIFICATION)
+    return for_model_types(MonitorTables(store).metrics(), LLM_AGENT, CLASSIFICATION).drop(ANSWER_METRIC, "last_run")
 
 
 class _StoreWithoutMetrics(Store):
@@ -164,6 +207,41 @@ def monitor_rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return MonitorTables(Store(spark, settings.output)).detail().join(metrics, PERIOD_KEY, "left")
 
 
+class _StoreThatFails(Store):
+    """A store in which the write of one table breaks off after it has begun, to rehearse recovery."""
+
+    def __init__(self, spark: SparkSession, output: Output, failing_table: str | None) -> None:
+        super().__init__(spark, output)
+        self._failing_table = failing_table
+
+    def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
+        if table == self._failing_table:
+            failure = F.raise_error(F.lit(f"the write of {table} is cut off for a recovery drill")).cast("string")
+            rows = union_all([rows, self.spark.range(1, numPartitions=1).select(failure.alias("model_name"))])
+        return super().overwrite(table, rows)
+
+
+def monitor_failed_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: after a full run, one fails while writing the detail, one the metrics, and one completes.
+
+    Returns what dashboards read from the views after each of the last three runs, numbered 2 to 4 in `after_run`.
+    """
+    settings = standard_settings(spark, data_dir, REGRESSION)
+    run_monitor(spark, settings.but(run_date=EARLIER_RUN_DATE))
+    readings = []
+    for number, failing_table in enumerate([settings.output.detail_table, settings.output.metrics_table, None], 2):
+        store = _StoreThatFails(spark, settings.output, failing_table)
+        try:
+            run_monitor(spark, settings, store)
+        except IncompleteRunError as stop:
+            _LOG.warning("Run %d failed: %s", number, stop)
+        worst = store.read(FEATURE_DRIFT_VIEW).groupBy(*PERIOD_KEY).agg(F.max("psi").alias("detail_max_psi"))
+        shown = [*PERIOD_KEY, "overall_status", "max_feature_psi", "request_count", "mae", "detail_max_psi"]
+        reading = store.read(SUMMARY_VIEW).join(worst, PERIOD_KEY, "left")
+        readings.append(checkpoint(reading.select(F.lit(number).alias("after_run"), *shown)))
+    return union_all(readings)
+
+
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly regressor metrics kept by three runs: one up to a cut-off, one for the rest, one that finds nothing."""
     settings = without_lookbacks(standard_settings(spark, data_dir, REGRESSION)).but(grain="hour")

@@ -8,6 +8,8 @@ from driftmark.queries.rules_sql import (
     METRICS_COLUMNS,
     NUMERIC,
     POOLED,
+    WEIGHT_READER,
+    all_measures,
     baseline,
     drift,
     flagged,
@@ -33,8 +35,7 @@ ONE_AGENT_METRICS = f"{PER_AGENT_METRICS} WHERE model_name = 'helpdesk_agent_v3'
 
 AGENT_FEATURE_DETAIL = f"{run('agent')} SELECT {DETAIL_COLUMNS} FROM scores"
 
-DETAIL_WITH_KS = f"""{run("agent", "agent_name")}
-SELECT {DETAIL_COLUMNS}, ks FROM scores LEFT JOIN {ks("base", "log")} USING (model_name, metric_time, feature_name)"""
+DETAIL_WITH_KS = f"{run('agent', 'agent_name')}{all_measures()} SELECT {DETAIL_COLUMNS}, ks FROM measures"
 
 METRICS_WITH_ANSWER_OVERLAP = f"""{run("agent")},
 answers AS (
@@ -101,6 +102,28 @@ SELECT * REPLACE ({POOLED} AS model_name)
 FROM (SELECT {DETAIL_COLUMNS}, coalesce(size, 0) AS baseline_rows
       FROM scores LEFT JOIN (SELECT model_name, count(*) AS size FROM base GROUP BY ALL) USING (model_name))"""
 
+_WITH_PREDICTION = [*NUMERIC, "prediction"]
+DRIFT_HISTORY = f"""{drift(_BASELINE_OF_EACH_DAY, _LOG_BY_DAY, _WITH_PREDICTION)}{all_measures(_WITH_PREDICTION)},
+runs AS (
+    SELECT metric_time,
+           max(CASE WHEN ingest_ts < '2025-03-28 12:00:00' THEN 1 WHEN ingest_ts < '2025-03-31' THEN 2 ELSE 3 END)
+               AS last_run
+    FROM log GROUP BY ALL)
+SELECT * REPLACE ({POOLED} AS model_name) FROM measures JOIN runs USING (metric_time)"""
+
+
+def _reading(after_run: int, metrics_day: str, detail_day: str) -> str:
+    return f"""
+SELECT {after_run} AS after_run, model_name, metric_time, overall_status, max_feature_psi, request_count, mae,
+       detail_max_psi
+FROM ({run("regressor", day=metrics_day)} SELECT * FROM metrics)
+LEFT JOIN ({run("regressor", day=detail_day)} SELECT metric_time, max(psi) AS detail_max_psi FROM scores GROUP BY ALL)
+    USING (metric_time)"""
+
+
+_OLD, _NEW = "2025-03-28", "2025-03-31"
+READINGS_AFTER_FAILED_WRITES = " UNION ALL ".join(map(_reading, (2, 3, 4), (_OLD, _OLD, _NEW), (_OLD, _NEW, _NEW)))
+
 _HOURLY_REGRESSOR_DRIFT = drift(baseline("regressor_baseline"), log("regressor_log", period=HOUR))
 INCREMENTAL_METRICS = f"""{_HOURLY_REGRESSOR_DRIFT}{metrics("regressor")}
 SELECT metric_time, request_count, max_feature_psi, mae, last_run
@@ -115,21 +138,23 @@ def _watched_rows(side: str, lookback: str) -> str:
     FROM (SELECT 'other' AS source, {shared}, length(response) AS length, ungrounded, overconfident
           FROM {flagged(rows(f"agent_{side}"))}
           UNION ALL BY NAME
-          SELECT 'classification' AS source, {shared}, coalesce(prediction = label, false) AS correct
+          SELECT 'classification' AS source, {shared}, coalesce(prediction = label, false) AS correct,
+                 prediction AS predicted_class
           FROM {rows(f"classifier_{side}")}
           UNION ALL BY NAME
-          SELECT 'regression' AS source, {shared}, abs(prediction - label) AS miss FROM {rows(f"regressor_{side}")})
+          SELECT 'regression' AS source, {shared}, abs(prediction - label) AS miss, prediction AS predicted_value
+          FROM {rows(f"regressor_{side}")})
     JOIN monitor_config ON source = if(model_type IN ('classification', 'regression'), model_type, 'other')
     WHERE (agent_filter IS NULL OR agent_filter = agent_name) AND event_ts >= DATE '2025-03-31' - {lookback})"""
 
 
-_FLEET_DRIFT = drift(_watched_rows("baseline", "baseline_lookback_days"), _watched_rows("log", "scoring_lookback_days"))
-FLEET_METRICS = f"""{_FLEET_DRIFT},
+def _fleet_metrics(drift_clause: str, config: str) -> str:
+    return f"""{drift_clause},
 summary AS (
     SELECT model_name, metric_time, avg(psi) AS avg_feature_psi, max(psi) AS max_feature_psi,
            count(*) FILTER (psi >= psi_crit) AS critical_feature_count,
            count(*) FILTER (psi >= psi_warn AND NOT psi >= psi_crit) AS warning_feature_count
-    FROM scores JOIN monitor_config USING (model_name)
+    FROM scores JOIN {config} USING (model_name)
     WHERE list_contains(if(feature_type = 'numeric', numeric_features, categorical_features), feature_name)
     GROUP BY ALL),
 traffic AS (
@@ -143,10 +168,83 @@ metrics AS (
     SELECT *, CASE WHEN max_feature_psi >= psi_crit OR hallucination_rate_proxy >= hallucination_crit THEN 'critical'
                    WHEN max_feature_psi >= psi_warn OR hallucination_rate_proxy >= hallucination_warn THEN 'warning'
                    ELSE 'normal' END AS overall_status
-    FROM traffic LEFT JOIN summary USING (model_name, metric_time) JOIN monitor_config USING (model_name))
+    FROM traffic LEFT JOIN summary USING (model_name, metric_time) JOIN {config} USING (model_name))
 SELECT {METRICS_COLUMNS}, accuracy, mae FROM metrics"""
 
 
+_WATCHED = _watched_rows("baseline", "baseline_lookback_days"), _watched_rows("log", "scoring_lookback_days")
+FLEET_METRICS = _fleet_metrics(drift(*_WATCHED), "monitor_config")
+
+_FLEET_NUMERIC = [*NUMERIC, "predicted_value"]
+_FLEET_DRIFT = drift(
+    f"(SELECT * EXCLUDE metric_time FROM {_WATCHED[0]})", _WATCHED[1], _FLEET_NUMERIC, [*CATEGORICAL, "predicted_class"]
+)
+FLEET_DETAIL = f"""{_FLEET_DRIFT}{all_measures(_FLEET_NUMERIC)}
+SELECT model_name, metric_time, if(is_output, 'prediction', feature_name) AS feature_name,
+       if(is_output, 'prediction', feature_type) AS feature_type, psi, ks,
+       CASE WHEN psi >= psi_crit THEN 'critical' WHEN psi >= psi_warn THEN 'warning' ELSE 'normal' END AS drift_status
+FROM (SELECT *, (model_type = 'regression' AND feature_name = 'predicted_value')
+                OR (model_type = 'classification' AND feature_name = 'predicted_class') AS is_output
+      FROM measures JOIN monitor_config USING (model_name)) AS scored
+WHERE is_output
+   OR list_contains(if(scored.feature_type = 'numeric', numeric_features, categorical_features), scored.feature_name)"""
+
+_WIDE_NUMERIC = [f"feature_{number}" for number in range(1, 25)]
+_WIDE_CATEGORICAL = [f"feature_cat_{number}" for number in range(1, 5)]
+_NAMES = ["agent_name", *CATEGORICAL]
+_TEXT_COLUMNS = {
+    "agent": [*_NAMES, "feature_cat_3", "prompt", "response", "retrieved_context", "expected_answer"],
+    "classifier": [*_NAMES, "prediction", "label"],
+    "regressor": [*_NAMES, "feature_23"],
+}
+
+
+def _drafted_rows(kind: str, side: str, lookback: str) -> str:
+    """The rows that each usable draft keeps of one table, with the columns that it names in the usual ones' place."""
+    texts = _TEXT_COLUMNS[kind]
+    outcomes = texts if kind == "classifier" else [*_WIDE_NUMERIC[:18], "prediction", "label"]
+    roles = [
+        ("timestamp_col", "event_ts", ["event_ts", "ingest_ts"], "true"),
+        ("agent_name_col", "agent_name", texts, "agent_filter IS NOT NULL"),
+    ]
+    if kind == "agent":
+        roles.append(("response_col", "response", texts, "model_type = 'llm_agent'"))
+        roles.append(("context_col", "retrieved_context", texts, "model_type = 'llm_agent' AND use_context"))
+    else:
+        roles += [("prediction_col", "prediction", outcomes, "true"), ("label_col", "label", outcomes, "true")]
+    chosen, usable = [], []
+    for setting, usual, fitting, needed in roles:
+        name = f"coalesce(if({needed}, {setting}, NULL), '{usual}')"
+        chosen.append(f"CASE {name} {' '.join(f"WHEN '{each}' THEN {each}" for each in fitting)} END AS {usual}")
+        usable.append(f"{name} IN {tuple(fitting)}")
+    source = "if(model_type = 'classification', 'classifier', if(model_type = 'regression', 'regressor', 'agent'))"
+    return f"""(
+    SELECT * FROM (SELECT * REPLACE ({", ".join(chosen)})
+                   FROM {rows(f"{kind}_{side}")}, monitor_drafts WHERE {source} = '{kind}' AND {" AND ".join(usable)})
+    WHERE (agent_filter IS NULL OR agent_filter = agent_name) AND event_ts >= DATE '2025-03-31' - {lookback})"""
+
+
+def _all_drafted_rows(side: str, lookback: str) -> str:
+    agents, classifiers, regressors = (_drafted_rows(kind, side, lookback) for kind in _TEXT_COLUMNS)
+    shared = "model_name, model_type, use_context, time_grain, event_ts, COLUMNS('^feature_')"
+    return f"""(
+    SELECT *, if(time_grain = 'hour', {HOUR}, {DAY}) AS metric_time
+    FROM (SELECT {shared}, length(response) AS length, ungrounded, overconfident FROM {flagged(agents)}
+          UNION ALL BY NAME SELECT {shared}, coalesce(prediction = label, false) AS correct FROM {classifiers}
+          UNION ALL BY NAME SELECT {shared}, abs(prediction - label) AS miss FROM {regressors}))"""
+
+
+_DRAFTED = _all_drafted_rows("baseline", "baseline_lookback_days"), _all_drafted_rows("log", "scoring_lookback_days")
+_DRAFTS_WITHOUT_ABSENT_CATEGORIES = """(
+    SELECT * REPLACE ([name FOR name IN categorical_features IF name <= CASE model_type
+        WHEN 'classification' THEN 'feature_cat_2' WHEN 'regression' THEN 'feature_cat_4' ELSE 'feature_cat_3' END]
+        AS categorical_features)
+    FROM monitor_drafts)"""
+DRAFT_FLEET_METRICS = _fleet_metrics(
+    drift(*_DRAFTED, _WIDE_NUMERIC, _WIDE_CATEGORICAL, WEIGHT_READER), _DRAFTS_WITHOUT_ABSENT_CATEGORIES
+)
+
+
 def _keeps_no_row(side: str, lookback: str) -> str:
     return f"model_name NOT IN (SELECT model_name FROM {_watched_rows(side, lookback)})"
 

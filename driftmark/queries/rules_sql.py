@@ -26,6 +26,10 @@ OVERCONFIDENT = (
 _CASED, _PASSED_OVER = r"\p{Lu}\p{Ll}\p{Lt}", r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}''.:"
 _FINAL_SIGMA = rf"([{_CASED}][{_PASSED_OVER}]*)Σ([{_PASSED_OVER}]*(?:[^{_CASED}{_PASSED_OVER}]|$))"
 
+# The regressors log one number as text.
+_IS_NUMBER = r"regexp_full_match(feature_23, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')"
+WEIGHT_READER = {"feature_23": f"if({_IS_NUMBER}, try_cast(feature_23 AS DOUBLE), NULL)"}
+
 METRICS_COLUMNS = """model_name, metric_time, overall_status, avg_feature_psi, max_feature_psi, critical_feature_count,
     warning_feature_count, request_count, prediction_count, avg_response_length, hallucination_rate_proxy,
     overconfidence_rate"""
@@ -163,6 +167,16 @@ SELECT {sample}, value_count, baseline_count, max(abs(period_upto / value_count
 FROM running WHERE baseline_count > 0 GROUP BY ALL)"""
 
 
+def all_measures(numeric: Sequence[str] = NUMERIC) -> str:
+    """A further WITH item after `drift`: `measures`, with `psi` and `ks` wherever there is either."""
+    return f""",
+measures AS (
+    SELECT model_name, metric_time, feature_name,
+           if(feature_name = 'prediction', 'prediction', coalesce(feature_type, 'numeric')) AS feature_type,
+           psi, ks, {DRIFT_STATUS} AS drift_status
+    FROM scores FULL JOIN {ks("base", "log", numeric)} USING (model_name, metric_time, feature_name))"""
+
+
 def metrics(kind: str) -> str:
     """A further WITH item after `drift`: the `metrics` of 'agent', 'classifier', 'regressor' or other tables."""
     none = "NULL::DOUBLE"

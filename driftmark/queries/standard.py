@@ -22,6 +22,7 @@ ACCOUNT = "feature_cat_3"
 REGRESSOR_FEATURES = tuple(f"feature_{number}" for number in range(1, 19))
 
 AGENT_PERIOD = ["agent_name", "metric_time"]
+ALL_MEASURES = ["model_name", "metric_time", "feature_name", "feature_type", "psi", "ks", "drift_status"]
 
 _TABLE_PREFIXES = {LLM_AGENT: "agent", CLASSIFICATION: "classifier", REGRESSION: "regressor"}
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftmark.operators.metrics import for_model_types
 from driftmark.operators.reshape import named_agents
+from driftmark.operators.traffic import ANSWER_METRIC
 from driftmark.plans.baselines import frozen_profile
-from driftmark.queries.standard import FEATURES, standard_settings, without_lookbacks
+from driftmark.queries.standard import ALL_MEASURES, FEATURES, standard_settings, without_lookbacks
+from driftmark.settings import CLASSIFICATION
 from driftmark.sources.store import Store
 from driftmark.sources.tables import AGENT_LOG_SCHEMA, CLASSIFIER_LOG_SCHEMA, LATE_LABELS_SCHEMA, load
 from driftmark.streaming.accuracy import LabelAccuracyStream
@@ -22,7 +24,15 @@ def stream_monitor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = without_lookbacks(standard_settings(spark, data_dir))
     job = MonitorStream(spark, settings)
     replay(job.writer, _agent_feed(spark, data_dir))
-    return for_model_types(job.result(), settings.model_type).drop("last_run")
+    return for_model_types(job.result(), settings.model_type).drop(ANSWER_METRIC, "run_date", "last_run")
+
+
+def stream_drift_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classifier's prediction drift and both measures of its feature drift, kept exact as its log arrives."""
+    settings = without_lookbacks(standard_settings(spark, data_dir, CLASSIFICATION))
+    job = MonitorStream(spark, settings.but(per_agent=True, prediction_drift=True, ks_distance=True))
+    replay(job.writer, _classifier_feed(spark, data_dir))
+    return job.detail().select(*ALL_MEASURES)
 
 
 def stream_feature_psi(spark: SparkSession, data_dir: str) -> DataFrame:

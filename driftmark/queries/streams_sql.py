@@ -1,7 +1,19 @@
 """What the streaming jobs have stored once all rows are in, as DuckDB SQL."""
 
 from driftmark.queries.quality_sql import QUALITY_RATES
-from driftmark.queries.rules_sql import DRIFT_STATUS, HOUR, METRICS_COLUMNS, baseline, drift, flagged, log, metrics, utc
+from driftmark.queries.rules_sql import (
+    CATEGORICAL,
+    DRIFT_STATUS,
+    HOUR,
+    METRICS_COLUMNS,
+    all_measures,
+    baseline,
+    drift,
+    flagged,
+    log,
+    metrics,
+    utc,
+)
 
 METRICS_OF_WHOLE_LOG = f"""{drift(baseline("agent_baseline"), log("agent_log"))}{metrics("agent")}
 SELECT {METRICS_COLUMNS} FROM metrics"""
@@ -11,6 +23,9 @@ CLASSIFIER_FEATURE_DRIFT = f"""{drift(*_CLASSIFIERS)}
 SELECT model_name AS agent_name, metric_time, feature_name, value_count, psi, {DRIFT_STATUS} AS drift_status
 FROM scores"""
 
+CLASSIFIER_DRIFT_DETAIL = f"""{drift(*_CLASSIFIERS, categorical=[*CATEGORICAL, "prediction"])}{all_measures()}
+SELECT * FROM measures"""
+
 TIMELY_HOURLY_QUALITY = f"""
 SELECT agent_name, metric_time, {QUALITY_RATES}
 FROM {flagged(log("agent_log", keep="ingest_ts <= event_ts + INTERVAL 6 HOUR", period=HOUR))} GROUP BY ALL"""

@@ -149,6 +149,9 @@ class MonitorSettings:
             raise ValueError("model_name must not be empty")
         if self.prediction_drift and self.model_type not in (CLASSIFICATION, REGRESSION):
             raise ValueError("prediction_drift needs a classification or regression model")
+        predicts_numbers = self.prediction_drift and self.model_type == REGRESSION
+        if self.ks_distance and not (self.features.numeric or predicts_numbers):
+            raise ValueError("ks_distance needs something numeric to score")
         today = datetime.now(ZoneInfo(self.time_zone)).date()
         object.__setattr__(self, "run_date", self.run_date or today)
 
@@ -164,10 +167,15 @@ class MonitorSettings:
 
 @dataclass(frozen=True)
 class Source:
-    """The baseline and log, with the standard column names, that a fleet's monitors of one model type read."""
+    """The baseline and log that a fleet's monitors of one model type read.
+
+    `columns` are the names that a monitor reads unless it has its own. `features` replace those of the fleet.
+    """
 
     baseline_table: str
     log_table: str
+    columns: Columns = Columns()
+    features: Features | None = None
 
 
 @dataclass(frozen=True)
@@ -177,12 +185,16 @@ class FleetSettings:
     Attributes:
         config_table: One row per monitor: a unique `model_name`, `model_type`, `agent_filter` (null for all agents),
             `use_context`, `numeric_features`, `categorical_features`, `time_grain` ('hour', else days),
-            `baseline_lookback_days`, `scoring_lookback_days` and the four `Thresholds`.
+            `baseline_lookback_days`, `scoring_lookback_days` and the four `Thresholds`. It may also have
+            `timestamp_col`, `agent_name_col`, `prediction_col`, `label_col`, `response_col` and `context_col`, which
+            name other columns of the same type for a monitor to read; null keeps that of its source.
         sources: The tables of each model type. Unknown types read those of 'llm_agent' and get drift and volume only.
-        features: The features that a monitor may list. All sources must have them.
+        features: The features that a monitor may list. Sources without their own must have them all.
         run_date: The day that lookbacks count back from; today if not given.
         keep_history: Replace only this run's periods in the output tables, instead of the whole tables.
         post_alerts: Add the alerts that no earlier run has raised to the alerts table.
+        prediction_drift: Add the drift of the predictions of classifiers and regressors to the detail table.
+        ks_distance: Add the exact Kolmogorov-Smirnov distance `ks` of numeric features to the detail table.
     """
 
     config_table: str
@@ -192,8 +204,12 @@ class FleetSettings:
     output: Output = Output()
     keep_history: bool = False
     post_alerts: bool = False
+    prediction_drift: bool = False
+    ks_distance: bool = False
 
     def __post_init__(self) -> None:
+        if not self.sources:
+            raise ValueError("a fleet needs the tables of at least one model type")
         object.__setattr__(self, "run_date", self.run_date or datetime.now(ZoneInfo(UTC)).date())
 
     @classmethod
@@ -204,8 +220,8 @@ class FleetSettings:
 
 def _parsed(values: Mapping[str, Any]) -> dict[str, Any]:
     groups = {"features": Features, "columns": Columns, "thresholds": Thresholds, "output": Output}
-    parsed = {name: group(**values[name]) for name, group in groups.items() if name in values}
+    parsed = {name: group(**values[name]) for name, group in groups.items() if values.get(name) is not None}
     if "sources" in values:
-        parsed["sources"] = {model_type: Source(**tables) for model_type, tables in values["sources"].items()}
+        parsed["sources"] = {kind: Source(**_parsed(tables)) for kind, tables in values["sources"].items()}
     days = {name: date.fromisoformat(values[name]) for name in ("run_date", "baseline_before") if values.get(name)}
     return {**values, **parsed, **days}

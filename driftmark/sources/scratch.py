@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def results_folder(spark: SparkSession) -> str:
+    """Where results go that are given no place: the warehouse, or a new folder if the session has no shared ones.
+
+    They never lie in the `shared_folder`, so that one can be expired without losing any.
+    """
+    if spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.master.partition("[")[0] != "local":
+        return unquote(spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    return tempfile.mkdtemp(prefix="driftmark-results-")
+
+
 def unique_name(purpose: str) -> str:
     """A name for a schema or folder that no other run uses."""
     return f"driftmark_{purpose}_{uuid.uuid4().hex[:12]}"

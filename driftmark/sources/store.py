@@ -12,15 +12,22 @@ from pyspark.sql import functions as F
 from driftmark.functions.periods import period_number
 from driftmark.functions.values import literal, quoted
 from driftmark.settings import Output
-from driftmark.sources.scratch import shared_folder, unique_name
+from driftmark.sources.scratch import results_folder, unique_name
 
 DAY = "utc_day"
 
+# Formats that are plain files, without transactions of their own.
+_PLAIN_FORMATS = ("parquet", "orc")
+
+
+class TableKindError(ValueError):
+    """A table that keeps history was to be replaced whole, or the other way round."""
+
 
 def scratch_output(spark: SparkSession, purpose: str) -> Output:
-    """A new schema in the shared folder, for a run that is not told where to store its tables."""
+    """A new schema, for a run that is not told where to store its tables."""
     name = unique_name(purpose)
-    return Output(schema=name, location=f"{shared_folder(spark)}/{name}")
+    return Output(schema=name, location=f"{results_folder(spark)}/{name}")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -41,11 +48,11 @@ class Store:
         self._schema = ".".join(map(quoted, output.schema.split(".")))
         location = f"LOCATION {literal(output.location)}" if output.location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} {location}")
-        self._location = output.location or self._location_to_remember()
+        self._location = output.location or self._schema_folder()
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Store:
-        """A store of its own in the shared folder."""
+        """A store in a new schema of its own."""
         return cls(spark, scratch_output(spark, purpose))
 
     def name(self, table: str) -> str:
@@ -58,28 +65,57 @@ class Store:
             raise ValueError(f"set output.location, so that {name} can lie beside the tables")
         return f"{self._location.rstrip('/')}/{name}"
 
+    def exists(self, table: str) -> bool:
+        """Whether a table or view is in the catalog, or a complete version of it was left by an earlier session."""
+        return self._in_catalog(table) or bool(self._versions(table, complete=True))
+
+    def current_path(self, table: str) -> str:
+        """The folder that holds a table's rows now."""
+        return max(self._versions(table, complete=True), default=self.path(table))
+
     def read(self, table: str) -> DataFrame:
         """A table or view as it is now, also after another session has written to it."""
-        if self._location and not self.spark.catalog.tableExists(self.name(table)):
-            return self.spark.read.load(self.path(table), self.output.table_format)
+        if self._location and not self._in_catalog(table):
+            return self.spark.read.load(self.current_path(table), self.output.table_format)
         self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table's columns and rows, and return the stored rows."""
-        writer = rows.write.format(self.output.table_format).mode("overwrite")
-        if self._location:
-            writer = writer.option("path", self.path(table))
-        writer.saveAsTable(self.name(table))
-        return self.spark.table(self.name(table))
+        """Replace a table's columns and rows, and return the stored rows. A table that keeps history is refused.
+
+        Plain files are written to a new version folder, and only then is the table pointed at it. Readers see the old
+        rows whole until that moment, and a write that fails changes nothing for them. Older versions are not deleted.
+        """
+        known, name = self._in_catalog(table), self.name(table)
+        if self._matches(f"{table}/{DAY}=*") or (known and DAY in self.spark.table(name).columns):
+            raise TableKindError(f"{name} keeps history; set keep_history, or give this run another schema")
+        if not (self._location and self.output.table_format in _PLAIN_FORMATS):
+            options = {"path": self.path(table)} if self._location else {}
+            rows.write.saveAsTable(name, self.output.table_format, "overwrite", **options)
+            return self.spark.table(name)
+
+        number = 1 + max((int(folder.rpartition("/v")[2]) for folder in self._versions(table)), default=0)
+        folder, schema = f"{self.path(table)}/v{number:08}", rows.schema.toNullable()
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(folder, self.output.table_format)
+        if known and self.spark.table(name).dtypes == rows.dtypes:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
+        else:
+            if known:
+                self.spark.sql(f"DROP TABLE {name}")
+            clauses = f"USING {self.output.table_format} LOCATION {literal(folder)}"
+            self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) {clauses}")
+        return self.spark.table(name)
 
     def declare(self, table: str, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create a table with the columns of `like` unless it exists.
 
         Files left by an earlier session are taken up again, so history outlives a catalog that is held in memory.
         """
-        if self.spark.catalog.tableExists(self.name(table)):
+        if self._in_catalog(table) and set(partition_by) <= set(self.spark.table(self.name(table)).columns):
             return
+        if self.exists(table):
+            raise TableKindError(f"{self.name(table)} is replaced whole by another job; give this one another schema")
         columns, table_format = like.schema.toNullable().toDDL(), self.output.table_format
         clauses = [f"USING {table_format}"]
         if partition_by:
@@ -89,7 +125,7 @@ class Store:
             no_rows(self.spark, columns).write.save(self.path(table), table_format, "append", list(partition_by))
             clauses.append(f"LOCATION {literal(self.path(table))}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) {' '.join(clauses)}")
-        if partition_by and self._location and table_format in ("parquet", "orc"):
+        if partition_by and self._location and table_format in _PLAIN_FORMATS:
             self.spark.catalog.recoverPartitions(self.name(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -109,14 +145,28 @@ class Store:
         self.spark.sql(f"INSERT OVERWRITE {self.name(table)} PARTITION ({values}) {_no_rows_sql(columns)}")
 
     def create_view(self, view: str, query: str) -> None:
-        """Create or replace a view."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
+        """Create a view, or change its query. Replacing it instead would drop it for a moment."""
+        self.spark.sql(f"{'ALTER' if self._in_catalog(view) else 'CREATE'} VIEW {self.name(view)} AS {query}")
+
+    def _in_catalog(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.name(table))
 
-    def _location_to_remember(self) -> str | None:
-        """A catalog in memory forgets its tables, so a later session has to find them by the schema's folder."""
+    def _schema_folder(self) -> str | None:
+        """The schema's own folder, unless a catalog plug-in decides where its tables lie."""
         schema = self.spark.catalog.getDatabase(self._schema)
-        in_memory = self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        return unquote(schema.locationUri) if in_memory and schema.catalog == "spark_catalog" else None
+        return unquote(schema.locationUri) if schema.catalog == "spark_catalog" else None
+
+    def _versions(self, table: str, complete: bool = False) -> list[str]:
+        found = self._matches(f"{table}/v{'[0-9]' * 8}{'/_SUCCESS' if complete else ''}")
+        return [path.removesuffix("/_SUCCESS") for path in found]
+
+    def _matches(self, pattern: str) -> list[str]:
+        """The paths in the store's folder that match a glob, on whatever file system that lies."""
+        if not self._location:
+            return []
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(pattern))
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return [status.getPath().toString() for status in found or []]
 
     def _in_column_order(self, table: str, rows: DataFrame) -> DataFrame:
         stored = self.spark.table(self.name(table)).columns
@@ -154,7 +204,7 @@ class DayTable:
         rows = self.store.read(self.name)
         return (rows if days is None else rows.where(on_days(days))).drop(DAY)
 
-    def write(self, rows: DataFrame, **part: int | str) -> set[int]:
+    def write(self, rows: DataFrame, **part: int | str | Column) -> set[int]:
         """Replace the days that `rows` fall on, and return those days. Writing the same rows again changes nothing."""
         written = Observation()
         days = F.collect_set(F.unix_date(DAY)).alias("days")
@@ -178,7 +228,7 @@ class DayTable:
         kept = self._owned(self.read(days), part).join(replaced, replaced.columns, "left_anti")
         self.replace_days(days, rows.unionByName(kept), **part)
 
-    def _partitioned(self, rows: DataFrame, part: dict[str, int | str]) -> DataFrame:
+    def _partitioned(self, rows: DataFrame, part: dict[str, int | str | Column]) -> DataFrame:
         day = F.date_from_unix_date(period_number(self.time_column))
         return rows.withColumns({DAY: day, **{name: F.lit(value) for name, value in part.items()}})
 

@@ -16,6 +16,9 @@ AGENT_LOG_SCHEMA = (
 CLASSIFIER_LOG_SCHEMA = f"{_REQUEST}, {_FEATURES}, prediction string, label string"
 LATE_LABELS_SCHEMA = "label_id bigint, request_id bigint, labeled_ts timestamp, label string"
 
+BATCH_SETTING = "spark.driftmark.batchBytes"
+DEFAULT_BATCH_BYTES = 16 << 30
+
 
 class MissingColumnError(ValueError):
     """A table lacks a column that the job needs."""
@@ -31,11 +34,15 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table) if "/" in table else spark.table(table)
 
 
-def stream_table(spark: SparkSession, table: str) -> DataFrame:
-    """Like `read_table`, but as a stream of the table's files as they are added. A path must be a folder."""
+def stream_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """Like `read_table`, but as a stream of the table's files as they are added. A path must be a folder.
+
+    A batch takes files up to `spark.driftmark.batchBytes`, and at least one, so a backlog is worked off in steps.
+    """
+    reader = spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_SETTING, str(DEFAULT_BATCH_BYTES)))
     if "/" in table:
-        return spark.readStream.schema(read_table(spark, table).schema).parquet(table)
-    return spark.readStream.table(table)
+        return reader.schema(schema or read_table(spark, table).schema).parquet(table)
+    return reader.table(table)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Continuous jobs.
 
 Inference logs hold rows that land days late and rows dated in the future, and a watermark would drop the first
-and be derailed by the second. So these jobs keep their state in tables partitioned by day and batch: a batch
-reads only the days that it touches, and a batch that is run again replaces its own partitions.
+and be derailed by the second. So these jobs keep their state in tables partitioned by day: a batch reads only the
+days that it touches, and a batch that is run again replaces what it wrote.
 
 Each job has a `writer` that takes its input streams. The caller adds the checkpoint location and the trigger.
 """

@@ -12,6 +12,7 @@ from driftmark.functions.periods import period_start, plus_hours
 from driftmark.operators.feedback import running_max
 from driftmark.operators.lookup import Lookup
 from driftmark.operators.reshape import union_all
+from driftmark.plans.ledger import Ledger, summed
 from driftmark.sources.store import DayTable, Store, days_around
 
 _COUNTS = ("prediction_count", "matched_count", "correct_count")
@@ -27,8 +28,8 @@ class LabelAccuracyStream:
 
     def __init__(self, store: Store, label_hours: int = 72) -> None:
         self._label_hours = label_hours
-        self._events = DayTable(store, "label_accuracy_events", "dated")
-        self._ledger = DayTable(store, "label_accuracy_ledger")
+        self._events = DayTable(store, "label_accuracy_events", "dated", compact=False)
+        self._ledger = Ledger(store, "label_accuracy_ledger", summed(["agent_name", "metric_time"]))
         self._accuracy = DayTable(store, "label_accuracy")
 
     def writer(self, log: DataFrame, labels: DataFrame) -> DataStreamWriter:
@@ -49,10 +50,7 @@ class LabelAccuracyStream:
         nearby = self._events.read(days_around(self._events.write(copies, batch_id=batch_id), reach, reach))
         named = Lookup(nearby.where(F.col("batch_id") == batch_id).select("request_id").distinct())
         affected = named.join(nearby.where(F.col("batch_id") <= batch_id), ["request_id"], "left_semi")
-        days = self._ledger.write(self._changes(affected, batch_id), batch_id=batch_id)
-
-        daily = self._ledger.read(days).groupBy("agent_name", "metric_time")
-        totals = daily.agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        totals = self._ledger.totals(self._ledger.add(self._changes(affected, batch_id), batch_id), batch_id)
         self._accuracy.write(totals.withColumn("accuracy", F.try_divide("correct_count", "matched_count")))
 
     def result(self) -> DataFrame:

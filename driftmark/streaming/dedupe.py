@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from driftmark.functions.periods import period_number
+from driftmark.operators.lookup import Lookup
 from driftmark.operators.ranking import top_rows
-from driftmark.sources.store import DayTable, Store, days_of
+from driftmark.sources.store import DayTable, Store
 
 _KEY = ["request_id", "_served"]
 _UNDATED = -(1 << 63)
@@ -17,7 +19,8 @@ class DedupeStream:
     """Feeds a scoring table with the first delivery of every record, that is of every `request_id` and `event_ts`.
 
     The table is its own memory. All deliveries of a record share their day, so a batch is checked against the keys
-    of the days that it touches, and a repeat is caught however late it comes.
+    of the days that it touches, and a repeat is caught however late it comes. Stored keys are first cut down to
+    those that the batch names, and where request ids rise with time, their range lets the scan skip the older files.
     """
 
     def __init__(self, store: Store, table: str = "scoring_log") -> None:
@@ -30,10 +33,19 @@ class DedupeStream:
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         """Store the records of one batch that no earlier batch stored."""
         self._records.declare(rows, batch_id=batch_id)
-        earlier = self._records.read(days_of(rows, "event_ts")).where(F.col("batch_id") < batch_id)
-        # The window and the join use the same never-null key, so whole rows are shuffled only once.
-        first = top_rows(_keyed(rows), _KEY, [F.col("ingest_ts")], 1)
-        fresh = first.join(_keyed(earlier).select(*_KEY), _KEY, "left_anti")
+        named = Lookup(
+            _keyed(rows).select(*_KEY, "event_ts").distinct(),
+            days=F.collect_set(period_number("event_ts")),
+            undated=F.count_if(F.col("event_ts").isNull()),
+            lowest=F.min("request_id"),
+            highest=F.max("request_id"),
+        )
+        batch = named.measures
+        in_range = F.col("request_id").between(F.lit(batch["lowest"]), F.lit(batch["highest"]))
+        earlier = self._records.read([*batch["days"], *([None] if batch["undated"] else [])])
+        earlier = _keyed(earlier.where((F.col("batch_id") < batch_id) & in_range)).select(*_KEY)
+        repeats = Lookup(named.join(earlier, _KEY, "left_semi"))
+        fresh = top_rows(repeats.join(_keyed(rows), _KEY, "left_anti"), _KEY, [F.col("ingest_ts")], 1)
         self._records.write(fresh.drop("place", "_served"), batch_id=batch_id)
 
     def result(self) -> DataFrame:

@@ -10,6 +10,7 @@ from driftmark.operators.profile import BaselineProfile
 from driftmark.operators.psi import with_drift_status
 from driftmark.operators.reshape import with_period
 from driftmark.plans.incremental import RunningMonitor
+from driftmark.plans.ledger import Ledger
 from driftmark.settings import MonitorSettings, Thresholds
 from driftmark.sources.store import DayTable, Store
 from driftmark.sources.tables import stream_table
@@ -54,6 +55,10 @@ class MonitorStream:
         """The stored metrics."""
         return self._running.tables.metrics()
 
+    def detail(self) -> DataFrame:
+        """The stored feature detail."""
+        return self._running.tables.detail()
+
 
 class DriftStream:
     """Keeps the daily drift of every feature current, against a profile that does not change."""
@@ -61,7 +66,7 @@ class DriftStream:
     def __init__(self, store: Store, profile: BaselineProfile, thresholds: Thresholds = Thresholds()) -> None:
         self._profile = profile
         self._thresholds = thresholds
-        self._ledger = DayTable(store, "feature_drift_ledger")
+        self._ledger = Ledger(store, "feature_drift_ledger", profile.add_up)
         self._scores = DayTable(store, "feature_drift")
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
@@ -74,8 +79,8 @@ class DriftStream:
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch's bucket counts to the ledger and score the days that it touches again."""
         profile = self._profile
-        days = self._ledger.write(profile.count(rows), batch_id=batch_id)
-        scores = profile.score_counts(profile.add_up(self._ledger.read(days)))
+        days = self._ledger.add(profile.count(rows), batch_id)
+        scores = profile.score_counts(self._ledger.totals(days, batch_id))
         scores = scores.select(*profile.keys, "metric_time", "feature_name", "value_count", "psi")
         self._scores.write(with_drift_status(scores, self._thresholds))
 

@@ -12,8 +12,8 @@ from driftmark.functions.periods import period_number, plus_hours
 from driftmark.operators.alerts import sliding_alerts
 from driftmark.operators.quality import hourly_grounding, quality_rates, quality_sums
 from driftmark.operators.reshape import with_period
-from driftmark.operators.traffic import merge_sums
 from driftmark.plans.concurrency import concurrently
+from driftmark.plans.ledger import Ledger, summed
 from driftmark.settings import Thresholds
 from driftmark.sources.store import DayTable, Store, days_around
 
@@ -29,9 +29,9 @@ class HourlyQualityStream:
 
     def __init__(self, store: Store, max_delay_hours: int = 6) -> None:
         self._max_delay_hours = max_delay_hours
-        self._ledger = DayTable(store, "hourly_quality_ledger")
+        self._ledger = Ledger(store, "hourly_quality_ledger", summed(_AGENT_HOUR))
         self._quality = DayTable(store, "hourly_quality")
-        self._set_aside = DayTable(store, "hourly_quality_set_aside", "ingest_ts")
+        self._set_aside = DayTable(store, "hourly_quality_set_aside", "ingest_ts", compact=False)
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         """The job over a stream of agent log rows."""
@@ -56,8 +56,8 @@ class HourlyQualityStream:
         return self._set_aside.read()
 
     def _restate(self, timely: DataFrame, batch_id: int) -> None:
-        days = self._ledger.write(quality_sums(timely, _AGENT_HOUR), batch_id=batch_id)
-        self._quality.write(quality_rates(merge_sums(self._ledger.read(days), _AGENT_HOUR), _AGENT_HOUR))
+        days = self._ledger.add(quality_sums(timely, _AGENT_HOUR), batch_id)
+        self._quality.write(quality_rates(self._ledger.totals(days, batch_id), _AGENT_HOUR))
 
 
 class SlidingAlertStream:
@@ -69,7 +69,7 @@ class SlidingAlertStream:
     def __init__(self, store: Store, window_hours: int = 24, thresholds: Thresholds = Thresholds()) -> None:
         self._window_hours = window_hours
         self._thresholds = thresholds
-        self._ledger = DayTable(store, "sliding_alerts_ledger")
+        self._ledger = Ledger(store, "sliding_alerts_ledger", summed(_AGENT_HOUR))
         self._alerts = DayTable(store, "sliding_alerts", "window_start")
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
@@ -80,8 +80,8 @@ class SlidingAlertStream:
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch's hourly counts to the ledger and judge again every window that can hold them."""
         reach = math.ceil(self._window_hours / 24)
-        start_days = days_around(self._ledger.write(hourly_grounding(rows), batch_id=batch_id), before=reach)
-        hours = self._ledger.read(days_around(start_days, after=reach))
+        start_days = days_around(self._ledger.add(hourly_grounding(rows), batch_id), before=reach)
+        hours = self._ledger.totals(days_around(start_days, after=reach), batch_id)
         alerts = sliding_alerts(hours, self._window_hours, self._thresholds)
         self._alerts.replace_days(start_days, alerts.where(period_number("window_start").isin(list(start_days))))
 

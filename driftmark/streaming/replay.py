@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from driftmark.sources.scratch import shared_folder, unique_name
+from driftmark.sources.tables import stream_table
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ def replay(writer: Callable[..., DataStreamWriter], *feeds: Feed, deliveries: in
     for parts in zip(*(feed.deliveries(deliveries) for feed in feeds)):
         for part, landing in zip(parts, landings):
             part.write.mode("append").parquet(landing)
-        streams = [spark.readStream.schema(feed.schema).parquet(landing) for feed, landing in zip(feeds, landings)]
+        streams = [stream_table(spark, landing, feed.schema) for feed, landing in zip(feeds, landings)]
         catch_up(writer(*streams), f"{folder}/checkpoint")
 
 

@@ -43,6 +43,7 @@ def write_tables(folder: Path, size: int, seed: int = 11) -> str:
     }
     samples = {
         "monitor_config": maker.monitor(0),
+        "monitor_drafts": _Maker(random.Random(seed)).draft(0),
         "late_labels": maker.label(0),
         "response_reviews": maker.review(0),
         "serving_payloads": maker.payload(0),
@@ -52,6 +53,7 @@ def write_tables(folder: Path, size: int, seed: int = 11) -> str:
         for side in ("baseline", "log"):
             tables[f"{kind}_{side}"] = maker.with_repeats([make(side == "log") for _ in range(size)])
             samples[f"{kind}_{side}"] = make(True)
+    tables["monitor_drafts"] = [maker.draft(number) for number in range(min(size, 30))]
     for name, rows in tables.items():
         schema = pa.schema([(column, data_type) for column, (data_type, _) in samples[name].items()])
         values = [{column: value for column, (_, value) in row.items()} for row in rows]
@@ -165,6 +167,22 @@ class _Maker:
             "hallucination_crit": (DOUBLE, self.pick([0.1, 1.0])),
         }
 
+    def draft(self, number: int) -> dict:
+        own_columns = {
+            "timestamp_col": ["ingest_ts", "ingest_ts", "EVENT_TS"],
+            "agent_name_col": ["feature_cat_1", "request_id"],
+            "prediction_col": ["label", "feature_4", "feature_cat_2"],
+            "label_col": ["label", ""],
+            "response_col": ["prompt", "expected_answer"],
+            "context_col": ["response", "documents"],
+        }
+        wide = {
+            "numeric_features": (pa.list_(TEXT), ["feature_1", "feature_22", "feature_23", "feature_25", None]),
+            "categorical_features": (pa.list_(TEXT), ["feature_cat_3", "feature_cat_4"]),
+        }
+        settings = {name: (TEXT, self.pick([None] * 4 + names)) for name, names in own_columns.items()}
+        return self.monitor(number) | (wide if number % 2 else {}) | settings
+
     def label(self, number: int) -> dict:
         return {
             "label_id": (LONG, number),

@@ -1,20 +1,21 @@
 """Running and auditing a table of monitors, and raising each alert once."""
 
 import json
+import re
 from dataclasses import asdict, replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from driftmark import Features, Fleet, FleetSettings, MonitorSettings, Source
+from driftmark import Columns, Features, Fleet, FleetSettings, Monitor, MonitorSettings, Source
 from driftmark.cli import main
 from driftmark.operators.alerts import threshold_alerts
 from driftmark.plans.audit import audit_fleet
-from driftmark.plans.fleet import FLEET, IGNORED_FEATURES_TABLE, run_fleet
+from driftmark.plans.fleet import FLEET, IGNORED_FEATURES_TABLE, REJECTED_MONITORS_TABLE, run_fleet
 from driftmark.plans.outbox import AlertOutbox
 from driftmark.plans.outputs import LATEST_VIEW
-from tests.support import assert_same_rows, utc
+from tests.support import assert_same_rows, plan_of, utc
 
 MONDAY, TUESDAY = utc("2025-03-24"), utc("2025-03-25")
 
@@ -86,6 +87,28 @@ def test_the_audit_names_each_doubtful_setting(spark, settings):
     assert_same_rows(audit_fleet(spark, settings), expected)
 
 
+def test_a_fleet_reads_the_column_names_of_its_source_and_of_each_monitor(spark, store, settings):
+    for table in ("good", "live"):
+        store.overwrite(table, store.read(table).toDF("served", "model", "amount", "zone", "said", "truth"))
+    columns = Columns(event_time="served", agent="model", prediction="said", label="truth")
+    source = replace(settings.sources["classification"], columns=columns)
+    labels = {"usual": None, "by_zone": "zone", "wrong_type": "amount", "wrong_case": "Truth"}
+    config = [{"model_name": name, **SOUND, "label_col": label, "response_col": "?"} for name, label in labels.items()]
+    store.overwrite("monitors", spark.createDataFrame(config).repartition(1))
+    metrics = run_fleet(spark, replace(settings, sources={"classification": source}))
+    assert_same_rows(metrics.select("model_name", "accuracy"), [("usual", 1.0), ("by_zone", 0.0)])
+    expected = [("wrong_type", "label_col", "amount"), ("wrong_case", "label_col", "Truth")]
+    assert_same_rows(store.read(REJECTED_MONITORS_TABLE), expected)
+
+
+def test_all_drift_measures_of_a_fleet_equal_those_of_a_single_run(spark, store, settings):
+    measures = {"prediction_drift": True, "ks_distance": True}
+    single = MonitorSettings(store.name("good"), store.name("live"), settings.features, "sound", "classification")
+    expected = Monitor(spark, single.but(run_date=settings.run_date, **measures)).feature_detail()
+    detail = Fleet(spark, replace(settings, **measures)).evaluate().detail
+    assert_same_rows(detail.where("model_name = 'sound'"), expected)
+
+
 def test_monitors_without_tables_are_refused(spark, settings):
     with pytest.raises(ValueError, match="classification"):
         Fleet(spark, replace(settings, sources={"regression": settings.sources["classification"]}))
@@ -118,6 +141,9 @@ def test_only_new_and_worsened_alerts_are_posted(spark, store):
     ]
     posted = AlertOutbox(store, "own").posted()
     assert_same_rows(posted.select("posting", "metric_time", "metric_name", "severity"), expected)
+    again = spark.createDataFrame(posted.where(posted["metric_time"] == TUESDAY).collect())
+    plan = plan_of(AlertOutbox(store, "own").unposted(again))
+    assert re.search(r"PartitionFilters: .*unix_date\(utc_day#\d+\) = 20172", plan)
 
 
 def test_the_example_settings_can_be_read():

@@ -3,6 +3,8 @@
 import json
 from dataclasses import asdict
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,9 +12,10 @@ from driftmark import Columns, Features, Monitor, MonitorSettings, Thresholds, r
 from driftmark.cli import main
 from driftmark.plans.backfill import run_backfill
 from driftmark.plans.baselines import refresh_baseline
-from driftmark.plans.fleet import ignored_features
+from driftmark.plans.fleet_config import ignored_features
 from driftmark.plans.monitor import EmptyBaselineError
 from driftmark.plans.outputs import FEATURE_DRIFT_VIEW, LATEST_VIEW, SUMMARY_VIEW, IncompleteRunError, MonitorTables
+from driftmark.sources.store import TableKindError
 from driftmark.sources.tables import MissingColumnError
 from tests.support import assert_same_rows, records, rows_of, utc
 
@@ -74,6 +77,14 @@ def test_only_numeric_features_get_a_ks_distance(spark, store, settings):
     assert_same_rows(distances, [(MONDAY, "amount", 0.0), (TUESDAY, "amount", 1.0)])
 
 
+def test_a_constant_feature_that_shifts_has_a_ks_distance_and_no_psi(spark, store, settings):
+    store.overwrite("good", store.read("good").where("amount = 1"))
+    result = Monitor(spark, settings.but(features=Features(["amount"]), ks_distance=True)).evaluate()
+    expected = [(MONDAY, None, 0.5, "normal"), (TUESDAY, None, 1.0, "normal")]
+    assert_same_rows(result.detail.select("metric_time", "psi", "ks", "drift_status"), expected)
+    assert_same_rows(result.metrics.select("max_feature_psi", "critical_feature_count"), [(None, None)] * 2)
+
+
 def test_a_run_without_features_reports_volume_and_no_drift(spark, settings):
     result = Monitor(spark, settings.but(features=Features())).evaluate()
     metrics = result.metrics.select("overall_status", "max_feature_psi", "critical_feature_count", "request_count")
@@ -140,7 +151,51 @@ def test_a_backfill_can_be_resumed_and_repeated(spark, store, settings):
     monday_files = set(store.read(settings.output.detail_table).inputFiles())
     resumed = rows_of(run_backfill(spark, settings))
     assert len(resumed) == 4 and monday_files < set(store.read(settings.output.detail_table).inputFiles())
-    assert_same_rows(run_backfill(spark, settings, resume=False, days_per_step=1), resumed)
+    redone = run_backfill(spark, settings, resume=False, days_per_step=1)
+    assert_same_rows(redone, [(*row[:-1], 3) for row in resumed])
+
+
+def test_a_backfill_redoes_a_day_that_had_only_half_landed(spark, store, settings):
+    def numeric(detail):
+        return detail.where("feature_name = 'amount'").select("metric_time", "drift_status", "last_run")
+
+    late = store.read("live").where("id IN (2, 3)").collect()
+    store.overwrite("live", store.read("live").where("id NOT IN (2, 3)"))
+    assert_same_rows(numeric(run_backfill(spark, settings)), [(MONDAY, "critical", 1), (TUESDAY, "critical", 1)])
+    store.append("live", spark.createDataFrame(late, SCHEMA))
+    detail = run_backfill(spark, settings)
+    assert_same_rows(numeric(detail), [(MONDAY, "normal", 2), (TUESDAY, "critical", 1)])
+    files = sorted(detail.inputFiles())
+    assert sorted(run_backfill(spark, settings).inputFiles()) == files
+
+
+def test_a_backfill_and_scheduled_runs_share_one_history(spark, store, settings):
+    scheduled = settings.but(keep_history=True, run_date=date(2025, 4, 1), ks_distance=True)
+    run_monitor(spark, scheduled)
+    run_backfill(spark, settings)
+    run_monitor(spark, scheduled)
+    history = store.read(FEATURE_DRIFT_VIEW).where("feature_name = 'amount'")
+    assert_same_rows(history.select("metric_time", "baseline_rows", "ks"), [(MONDAY, 8, None), (TUESDAY, None, 1.0)])
+
+
+def test_a_model_and_period_is_stored_once_whichever_monitors_write_it(spark, store, settings):
+    run_monitor(spark, settings.but(keep_history=True, per_agent=True))
+    later = date(2025, 4, 1)
+    metrics = run_monitor(spark, settings.but(keep_history=True, agent="a", model_name="a", run_date=later))
+    expected = [("a", MONDAY, settings.run_date), ("a", TUESDAY, later)]
+    assert_same_rows(metrics.select("model_name", "metric_time", "run_date"), expected)
+    assert MonitorTables(store).detail().count() == 4
+
+
+@pytest.mark.parametrize("keep_history", [True, False])
+def test_plain_runs_and_history_cannot_replace_each_other(spark, store, settings, keep_history):
+    stored = rows_of(run_monitor(spark, settings.but(keep_history=keep_history)))
+    for _ in ("known to the catalog", "forgotten by it"):
+        with pytest.raises(TableKindError):
+            run_monitor(spark, settings.but(keep_history=not keep_history, features=Features()))
+        assert_same_rows(MonitorTables(store).metrics(), stored)
+        for table in (settings.output.detail_table, settings.output.metrics_table):
+            spark.sql(f"DROP TABLE IF EXISTS {store.name(table)}")
 
 
 def test_a_renewed_baseline_takes_in_only_the_normal_days(spark, store, settings):
@@ -152,6 +207,17 @@ def test_a_renewed_baseline_takes_in_only_the_normal_days(spark, store, settings
     assert_same_rows(store.read("good"), BASELINE)
 
 
+@pytest.mark.parametrize("by_path", [False, True])
+def test_a_renewed_baseline_can_be_renewed_again(spark, store, settings, by_path):
+    first, table = refresh_baseline(spark, settings), "refreshed_baseline_20250331"
+    files = {path: Path(urlparse(path).path).read_bytes() for path in first.inputFiles()}
+    again = settings.but(baseline_table=store.current_path(table) if by_path else store.name(table))
+    assert_same_rows(refresh_baseline(spark, again), first)
+    with pytest.raises(ValueError, match="old baseline"):
+        refresh_baseline(spark, again, table)
+    assert {path: Path(urlparse(path).path).read_bytes() for path in store.read(table).inputFiles()} == files
+
+
 def test_the_fleet_reports_each_ignored_feature_once(spark):
     config = spark.createDataFrame(
         [("a", ["size", "sise", "sise", "zone"], ["zone"]), ("b", [], ["Zone"])],

@@ -42,10 +42,14 @@ SQL = {
     monitors.feature_detail_with_ks: monitors_sql.DETAIL_WITH_KS,
     monitors.monitor_expected_answers: monitors_sql.METRICS_WITH_ANSWER_OVERLAP,
     monitors.monitor_fleet: monitors_sql.FLEET_METRICS,
+    monitors.fleet_own_columns: monitors_sql.DRAFT_FLEET_METRICS,
+    monitors.fleet_drift_detail: monitors_sql.FLEET_DETAIL,
     monitors.monitor_config_audit: monitors_sql.CONFIG_FINDINGS,
     monitors.monitor_backfill: monitors_sql.BACKFILLED_DETAIL,
+    monitors.incremental_drift_history: monitors_sql.DRIFT_HISTORY,
     monitors.monitor_history_upsert: monitors_sql.METRICS_HISTORY,
     monitors.monitor_rerun_after_stop: monitors_sql.DETAIL_BESIDE_METRICS,
+    monitors.monitor_failed_write: monitors_sql.READINGS_AFTER_FAILED_WRITES,
     monitors.incremental_refresh: monitors_sql.INCREMENTAL_METRICS,
     dashboards.view_summary: dashboards_sql.SUMMARY_OF_ALL_MODELS,
     dashboards.view_feature_drift: dashboards_sql.PER_AGENT_FEATURE_DRIFT,
@@ -96,6 +100,7 @@ SQL = {
     performance.error_by_feature_bin: performance_sql.ERROR_BY_BIN,
     performance.drift_error_correlation: performance_sql.DRIFT_ERROR_CORRELATION,
     streams.stream_monitor_metrics: streams_sql.METRICS_OF_WHOLE_LOG,
+    streams.stream_drift_detail: streams_sql.CLASSIFIER_DRIFT_DETAIL,
     streams.stream_feature_psi: streams_sql.CLASSIFIER_FEATURE_DRIFT,
     streams.stream_quality_hourly: streams_sql.TIMELY_HOURLY_QUALITY,
     streams.stream_sliding_alerts: streams_sql.SLIDING_ALERTS,
@@ -107,6 +112,8 @@ WITHOUT_ROWS = [
     monitors.monitor_llm_agent_daily,
     monitors.feature_detail_table,
     monitors.monitor_fleet,
+    monitors.fleet_own_columns,
+    monitors.fleet_drift_detail,
     monitors.monitor_backfill,
     monitors.incremental_refresh,
     intake.merge_late_labels,
@@ -115,6 +122,7 @@ WITHOUT_ROWS = [
     quality.quality_by_segment,
     quality.grounding_threshold_sweep,
     streams.stream_sliding_alerts,
+    streams.stream_drift_detail,
 ]
 
 CASES = [(query, tables) for tables in ("odd_dir", "given_dir") for query in SQL]

@@ -1,9 +1,14 @@
 """Properties of the plans that matter on large data, and the paths that only large data takes."""
 
+import gc
 import re
+import time
 import uuid
 from collections.abc import Callable
+from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +18,8 @@ from driftmark.operators.lookup import Lookup, salted_join
 from driftmark.plans.monitor import Monitor
 from driftmark.queries import drift, drift_sql, intake, intake_sql, monitors, monitors_sql, quality
 from driftmark.queries.standard import REGRESSOR_FEATURES, standard_settings
-from driftmark.settings import REGRESSION, Features
-from driftmark.sources.scratch import shared_folder
+from driftmark.settings import REGRESSION, Features, MonitorSettings
+from driftmark.sources.scratch import checkpoint, shared_folder
 from driftmark.sources.tables import spread
 from tests.support import assert_matches_sql, assert_same_rows, plan_of
 
@@ -84,6 +89,17 @@ def test_lookback_and_agent_filters_reach_the_scan(spark, given_dir):
     assert "EqualTo(agent_name,beta)" in pushed and "GreaterThanOrEqual(event_ts," in pushed
 
 
+@pytest.mark.parametrize("time_type", ["timestamp_ntz", "date"])
+def test_both_bounds_reach_the_scan_of_times_without_a_zone(spark, store, time_type):
+    times = spark.range(20).selectExpr(f"cast(DATE '2025-03-01' + int(id) AS {time_type}) AS event_ts", "id")
+    store.overwrite("events", times)
+    bounds = {"run_date": date(2025, 4, 2), "baseline_before": date(2025, 3, 5)}
+    baseline = Monitor(spark, MonitorSettings(store.name("events"), store.name("events"), **bounds)).baseline()
+    (pushed,) = re.findall(r"PushedFilters: .*", plan_of(baseline))
+    assert re.search(r"GreaterThan\w*\(event_ts,2025-03-0.*LessThan\w*\(event_ts,2025-03-0", pushed)
+    assert_same_rows(baseline.select("id"), [(2,), (3,)])
+
+
 def test_drift_reads_the_log_once_and_none_of_its_texts(spark, given_dir):
     (columns,) = re.findall(r"ReadSchema: .*", plan_of(drift.numeric_psi(spark, given_dir)))
     assert re.findall(r"(\w+):\w", columns) == ["event_ts", "feature_1", "feature_2", "feature_3"]
@@ -108,14 +124,35 @@ def test_a_queue_is_cut_to_size_before_the_shuffle(spark, given_dir):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(quality.review_queue(spark, given_dir)))
 
 
-@pytest.mark.parametrize("seconds_apart", [7, 700])
-def test_running_max_carries_values_across_the_minutes_of_a_key(spark, seconds_apart):
-    time = f"timestamp_seconds(id DIV 2 * {seconds_apart}) AS time"
-    rows = spark.range(600).selectExpr("id % 3 DIV 2 AS key", time, "if(id % 41 = 5, hash(id), NULL) AS value")
+@pytest.mark.parametrize("seconds_apart", [0, 0.07, 700])
+def test_running_max_carries_values_across_the_seconds_of_a_key(spark, seconds_apart):
+    moment = f"timestamp_seconds(id DIV 2 * {seconds_apart}) AS time"
+    rows = spark.range(600).selectExpr("id % 3 DIV 2 AS key", moment, "if(id % 41 = 5, hash(id), NULL) AS value")
     expected = rows.selectExpr("key", "time", "max(value) OVER (PARTITION BY key ORDER BY time)")
     assert_same_rows(running_max(rows, "key", "time", ["value"]), expected)
 
 
+def test_running_max_spreads_a_key_whose_rows_share_one_instant(spark):
+    rows = spark.range(0, 4000, 1, 8).selectExpr("7 AS key", "timestamp_seconds(0) AS time", "id AS value")
+    tasks = running_max(rows, "key", "time", ["value"]).groupBy(F.spark_partition_id(), "value").count()
+    assert_same_rows(tasks.select("value", "count"), [(3999, 500)] * 8)
+
+
+def test_a_checkpoint_is_released_once_nothing_refers_to_it(spark):
+    shared_folder(spark)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    earlier = set(folder.iterdir())
+    rows = checkpoint(spark.range(10))
+    (written,) = set(folder.iterdir()) - earlier
+    del rows
+    deadline = time.monotonic() + 30
+    while written.exists() and time.monotonic() < deadline:
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(0.5)
+    assert not written.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -3,8 +3,11 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from driftmark import Output
+from driftmark.plans.ledger import Ledger, summed
+from driftmark.sources.scratch import shared_folder
 from driftmark.sources.store import DayTable, Store, days_of, scratch_output
 from tests.support import assert_same_rows, utc
 
@@ -57,3 +60,27 @@ def test_rows_with_other_columns_are_refused(store, frame):
     table.write(frame((MORNING, 1)))
     with pytest.raises(ValueError, match="columns"):
         table.write(frame((MORNING, 1)).withColumnRenamed("value", "worth"))
+
+
+def test_a_failed_write_leaves_the_old_table_readable(spark, store, frame):
+    store.overwrite("latest", frame((MORNING, 1)))
+    with pytest.raises(PySparkException):
+        store.overwrite("latest", frame((EVENING, 2), (EVENING, 0)).selectExpr("metric_time", "4 % value AS value"))
+    assert_same_rows(store.read("latest"), [(MORNING, 1)])
+    spark.sql(f"DROP TABLE {store.name('latest')}")
+    assert_same_rows(store.read("latest"), [(MORNING, 1)])
+    assert_same_rows(store.overwrite("latest", store.read("latest").select("value")), [(1,)])
+
+
+def test_a_ledger_keeps_two_partitions_a_day_and_counts_a_repeated_batch_once(spark, store, frame):
+    for batch_id in (0, 0, 1, 2, 2, 3, 4):
+        entries = frame((MORNING, 10**batch_id), *([(NEXT_DAY, 7)] if batch_id == 1 else []))
+        entries = entries.selectExpr("metric_time", "bigint(value)")
+        Ledger(store, "ledger", summed(["metric_time"])).add(entries, batch_id)
+    totals = Ledger(store, "ledger", summed(["metric_time"])).totals({20171, 20172}, 4)
+    assert_same_rows(totals, [(MORNING, 11111), (NEXT_DAY, 7)])
+    assert spark.sql(f"SHOW PARTITIONS {store.name('ledger')}").count() == 3
+
+
+def test_results_lie_apart_from_checkpoints(spark, store):
+    assert shared_folder(spark).removeprefix("file:") not in store.output.location

@@ -6,13 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from driftmark import Features, MonitorSettings
+from driftmark import Features, Monitor, MonitorSettings
 from driftmark.plans.baselines import frozen_profile
 from driftmark.plans.incremental import run_incremental
 from driftmark.plans.outbox import AlertOutbox
+from driftmark.plans.outputs import MonitorTables
 from driftmark.queries import streams, streams_sql
+from driftmark.queries.standard import ALL_MEASURES, standard_settings
 from driftmark.sources.store import Store
-from driftmark.sources.tables import AGENT_LOG_SCHEMA, load
+from driftmark.sources.tables import AGENT_LOG_SCHEMA, BATCH_SETTING, load, stream_table
 from driftmark.streaming.accuracy import LabelAccuracyStream
 from driftmark.streaming.dedupe import DedupeStream
 from driftmark.streaming.drift import run_stream
@@ -137,7 +139,7 @@ def test_a_scheduled_stream_takes_in_only_the_files_that_were_added(spark, store
 
     store.overwrite("good", rows("north"))
     store.overwrite("live", rows("north", "north"))
-    log_table = f"{store.output.location}/live" if by_path else store.name("live")
+    log_table = store.current_path("live") if by_path else store.name("live")
     features = Features(categorical=["zone"])
     settings = MonitorSettings(
         store.name("good"), log_table, features, model_type="other", run_date=NOON.date(), output=store.output
@@ -155,3 +157,33 @@ def test_a_category_that_was_added_after_the_baseline_was_frozen_is_refused(spar
     frozen_profile(store, lambda: baseline, Features(categorical=["zone"]))
     with pytest.raises(ValueError, match="frozen without plan"):
         frozen_profile(store, lambda: baseline, Features(categorical=["zone", "plan"]))
+
+
+def test_rows_that_appear_late_with_a_landing_time_already_seen_count_once(spark, odd_dir, store):
+    settings = standard_settings(spark, odd_dir, "regression").but(prediction_drift=True, ks_distance=True)
+    batch = Monitor(spark, settings).evaluate()
+    log = load(spark, odd_dir, "regressor_log")
+    running = settings.but(log_table=store.name("live"), output=store.output)
+    is_straggler = F.expr("request_id % 4 = 1 AND hash(event_ts) % 3 = 0")
+    store.overwrite("live", log.where(~is_straggler))
+    run_incremental(spark, running, landed_before=utc("2025-03-28"))
+    run_incremental(spark, running)
+    store.append("live", log.where(is_straggler))
+    metrics = run_incremental(spark, running)
+    assert_same_rows(metrics.select(*batch.metrics.columns), batch.metrics)
+    assert_same_rows(MonitorTables(store).detail().select(*ALL_MEASURES), batch.detail.select(*ALL_MEASURES))
+    assert {2, 3} <= {row.last_run for row in metrics.collect()}
+    files = sorted(metrics.inputFiles())
+    assert sorted(run_incremental(spark, running).inputFiles()) == files
+
+
+def test_a_backlog_is_taken_in_several_batches(spark, odd_dir, store, tmp_path):
+    landing, checkpoint = str(tmp_path / "landing"), tmp_path / "checkpoint"
+    load(spark, odd_dir, "agent_log").repartition(3).write.parquet(landing)
+    spark.conf.set(BATCH_SETTING, "1000")
+    stream = stream_table(spark, landing)
+    spark.conf.unset(BATCH_SETTING)
+    job = HourlyQualityStream(store)
+    catch_up(job.writer(stream), str(checkpoint))
+    assert len(list(checkpoint.glob("commits/[0-9]"))) == 3
+    assert_matches_sql(job.result(), odd_dir, streams_sql.TIMELY_HOURLY_QUALITY)
