@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +17,6 @@ from driftmark.operators.deciles import SKETCH_ACCURACY
 from driftmark.operators.lookup import Lookup
 from driftmark.operators.reshape import categories, numbers, numeric_values
 from driftmark.settings import Features
-from driftmark.sources.scratch import checkpoint
 
 # A number enters as its sixteenth, eighth, quarter and half of the training values, so neighbours share strength.
 _BINS = 16
@@ -29,14 +28,9 @@ _PAIRED_WIDTH = 4
 _TREND_SPAN = 4
 _TREND_LIMIT = 8
 
-# Terms are hashed into this many slots. The commonest get an effect; rarer values are scored like unseen ones.
-_SLOTS = 1 << 14
-_FITTED_SLOTS = 512
-
-# Copies of a request are no further evidence, so rows that are alike weigh at most this much per distinct request.
-# The margin is wide enough for a rough count of those, whose sketch is a few words long.
-_WEIGHT_PER_REQUEST = 3
-_ROUGH_COUNT_ERROR = 0.2
+# Every term is hashed into one of this many slots, and every slot gets an effect.
+_SLOTS = 1 << 15
+_MAX_ITERATIONS = 200
 
 
 @dataclass(frozen=True)
@@ -44,14 +38,13 @@ class ChanceModel:
     """Logistic regression on hashed buckets and a trend per number.
 
     Rows with the same buckets are merged before training, so the log is scanned twice and the iterations run on a
-    table that stops growing long before the log does. The terms overlap on purpose, so the fit uses Newton's method,
-    which needs under ten passes where L-BFGS needs over a hundred.
+    table that stops growing long before the log does. Every row weighs the same, and only `features` are read.
 
     Attributes:
         cuts: The ascending bin boundaries of each numeric feature that has training values.
         pairs: Whether pairs of buckets are terms too, which lets the model see joint effects.
         base_rate: The share of true outcomes; None without training rows.
-        effects: The log-odds that each slot adds to the `intercept`; none if the outcome or the inputs never vary.
+        effects: The log-odds that each slot adds to the `intercept`; none if the outcome never varies.
         slopes: The log-odds that a unit of each trend adds.
     """
 
@@ -67,10 +60,7 @@ class ChanceModel:
     def fit(
         cls, rows: DataFrame, features: Features, outcome: str, pairs: bool = False, effect_size: float = 0.5
     ) -> ChanceModel:
-        """Learn the boolean column `outcome`. `effect_size` is how far one term is expected to move the log-odds.
-
-        `request_id` serves only to notice copies and is no input.
-        """
+        """Learn the boolean column `outcome`. `effect_size` is how far a term is expected to move the log-odds."""
         rows = rows.where(F.col(outcome).isNotNull())
         cuts = F.percentile_approx("value", [part / _BINS for part in range(1, _BINS)], SKETCH_ACCURACY)
         per_feature = numeric_values(rows, features.numeric).groupBy("feature").agg(cuts).collect()
@@ -89,10 +79,11 @@ class ChanceModel:
             return rows.withColumn(name, F.lit(default if self.base_rate is None else self.base_rate).cast("double"))
         effects, trends = doubles(self.effects), self._trends.values()
         start = sum((F.col(trend) * slope for trend, slope in zip(trends, self.slopes)), F.lit(self.intercept))
-        log_odds = F.aggregate("_slots", start, lambda total, slot: total + effects[slot])
+        # This is the slot that `HashingTF` gave the term in training.
+        log_odds = F.aggregate("_terms", start, lambda total, term: total + effects[F.pmod(F.hash(term), _SLOTS)])
         # Exploding a list of one keeps the hashing in generated code, which the lambda would otherwise prevent.
-        hashed = self._with_inputs(rows).withColumn("_slots", F.explode(F.array(self._slots)))
-        return hashed.withColumn(name, 1 / (1 + F.exp(-log_odds))).drop("_slots", *self._buckets, *trends)
+        hashed = self._with_inputs(rows).withColumn("_terms", F.explode(F.array(self._terms)))
+        return hashed.withColumn(name, 1 / (1 + F.exp(-log_odds))).drop("_terms", *self._buckets, *trends)
 
     @property
     def _buckets(self) -> list[str]:
@@ -106,16 +97,16 @@ class ChanceModel:
         return {name: f"_trend_{number}" for number, name in enumerate(spread)}
 
     @property
-    def _slots(self) -> Column:
-        """The slot of each of a row's terms."""
+    def _terms(self) -> Column:
+        """A hash of each of a row's terms."""
         count = len(self.features.numeric)
         bins, texts = self._buckets[:count], self._buckets[count:]
         terms = [f"{bucket} DIV {width}" for bucket in bins for width in _BIN_WIDTHS] + texts
         if self.pairs:
             coarse = [f"{bucket} DIV {_PAIRED_WIDTH}" for bucket in bins] + texts
             terms += map(", ".join, combinations(coarse, 2))
-        slots = ", ".join(f"int(pmod(xxhash64({number}, {term}), {_SLOTS}))" for number, term in enumerate(terms))
-        return F.expr(f"array({slots})")
+        hashes = ", ".join(f"xxhash64({number}, {term})" for number, term in enumerate(terms))
+        return F.expr(f"array({hashes})")
 
     def _with_inputs(self, rows: DataFrame) -> DataFrame:
         raw = [*numbers(rows, self.features.numeric).values(), *categories(self.features).values()]
@@ -135,32 +126,19 @@ class ChanceModel:
 
         The wide outer bins are cut at every half unit of trend, since they are where a slope shows best.
         """
-
-        def weight(counted: Column) -> Column:
-            requests = F.approx_count_distinct(F.when(counted, F.col("request_id")), _ROUGH_COUNT_ERROR)
-            return F.least(F.count_if(counted), requests * _WEIGHT_PER_REQUEST)
-
         trends = self._trends.values()
         alike = self._with_inputs(rows).groupBy(*self._buckets, *(F.floor(F.col(trend) * 2) for trend in trends))
-        hits, misses = weight(F.col(outcome)), weight(~F.col(outcome))
-        counts = (hits + misses).alias("total"), hits.alias("hits")
+        counts = F.count("*").alias("total"), F.count_if(outcome).alias("hits")
         return alike.agg(*counts, *(F.avg(trend).alias(trend) for trend in trends))
 
     def _fitted(self, cells: DataFrame, total: int, effect_size: float) -> ChanceModel:
-        cells = cells.withColumn("slots", self._slots.cast("array<string>"))
-        uses = cells.select(F.explode(F.array_distinct("slots")).alias("slot"), "total").groupBy("slot")
-        varying = uses.agg(F.sum("total").alias("total")).where(F.col("total") < total)
-        slots = [row.slot for row in varying.orderBy(F.desc("total"), "slot").limit(_FITTED_SLOTS).collect()]
-        if not slots:
-            return self
-        counted = CountVectorizerModel.from_vocabulary(slots, inputCol="slots", outputCol="terms").transform(cells)
-        vectors = VectorAssembler(inputCols=["terms", *self._trends.values()], outputCol="features").transform(counted)
-        examples = checkpoint(vectors.selectExpr("features", "hits / total AS label", "total"))
-        # This solver weighs the penalty against the variance of all outcomes, not against their number.
-        penalty = 1 / (effect_size**2 * total * self.base_rate * (1 - self.base_rate))
-        solver = GeneralizedLinearRegression(family="binomial", weightCol="total", regParam=penalty, tol=1e-3)
-        fitted = solver.fit(examples)
+        hashing = HashingTF(inputCol="terms", outputCol="slots", numFeatures=_SLOTS)
+        assembly = VectorAssembler(inputCols=["slots", *self._trends.values()], outputCol="features")
+        vectors = assembly.transform(hashing.transform(cells.withColumn("terms", self._terms)))
+        examples = vectors.selectExpr("features", "stack(2, 1D, hits, 0D, total - hits) AS (label, weight)")
+        solver = LogisticRegression(
+            weightCol="weight", regParam=1 / (effect_size**2 * total), standardization=False, maxIter=_MAX_ITERATIONS
+        )
+        fitted = solver.fit(examples.where("weight > 0"))
         weights = fitted.coefficients.toArray().tolist()
-        found = dict(zip(map(int, slots), weights))
-        effects = [found.get(slot, 0.0) for slot in range(_SLOTS)]
-        return replace(self, intercept=fitted.intercept, effects=effects, slopes=weights[len(slots) :])
+        return replace(self, intercept=fitted.intercept, effects=weights[:_SLOTS], slopes=weights[_SLOTS:])

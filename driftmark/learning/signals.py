@@ -66,8 +66,7 @@ def hallucination_risk(log: DataFrame, reviews: DataFrame, features: Features =
 
     verdicts = final_verdicts(reviews)
     cases = described(verdicts.join(log.where(~is_held_out()), ["request_id"]))
-    # Copies of a row share one verdict and are no further evidence.
-    cases = checkpoint(cases.select("request_id", *inputs.names, "verdict").distinct())
+    cases = checkpoint(cases.select(*inputs.names, "verdict"))
     model = ChanceModel.fit(cases, inputs, "verdict")
     return verdicts.join(model.with_chance(described(log), "risk", _UNDECIDED), ["request_id"], "left")
 

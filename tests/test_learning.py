@@ -1,5 +1,7 @@
 """The learned signals, judged on rows that they were not trained on."""
 
+import random
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -28,16 +30,28 @@ def test_joint_drift_beats_the_best_single_feature(spark, large_dir):
     assert area_under_roc(rows["drift_score"], is_log) > single + 0.01
 
 
-def test_a_flood_of_copies_does_not_mislead_the_joint_drift_model(spark, large_dir):
-    def flooded(table):
-        one = table.where(~signals.is_held_out()).orderBy(*table.columns).limit(1)
-        copies = one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(table.count() // 2))))
-        return table.union(copies.drop("copy"))
+def test_request_ids_change_no_score(spark):
+    def scores(request_id: str):
+        def table(shift: int):
+            columns = f"{request_id} AS request_id", f"id % 7 + {shift} AS x", "'a' AS agent_name"
+            outcome = "'yes' AS prediction", "if(id % 10 > 0, 'yes', 'no') AS label"
+            return spark.range(0, 3000, 1, 1).selectExpr(*columns, *outcome)
+
+        drift = signals.joint_drift_scores(table(0), table(2), Features(["x"])).select("x", "drift_score").distinct()
+        (accuracy,) = records(signals.estimated_accuracy(table(0), table(0), Features(["x"]), ["agent_name"]))
+        assert accuracy["estimated_accuracy"] == pytest.approx(0.9, abs=0.001)
+        return drift
+
+    assert_same_rows(scores("id"), scores("id % 5"))
 
-    scored = signals.joint_drift_scores(*map(flooded, baseline_and_log(spark, large_dir, CLASSIFICATION)), FEATURES)
+
+def test_every_category_gets_an_effect(spark):
+    def table(prefix: str):
+        return spark.range(30_000).selectExpr("id AS request_id", f"concat('{prefix}', id DIV 50) AS account")
+
+    scored = signals.joint_drift_scores(table("old"), table("new"), Features(categorical=["account"]))
     rows = pd.DataFrame(records(scored.where("held_out")))
-    is_log = rows["origin"] == "log"
-    assert area_under_roc(rows["drift_score"], is_log) > area_under_roc(rows["feature_2"], is_log) + 0.03
+    assert rows["account"].nunique() == 1200 and area_under_roc(rows["drift_score"], rows["origin"] == "log") > 0.95
 
 
 def test_joint_drift_is_seen_where_no_feature_drifts_alone(spark):
@@ -90,6 +104,18 @@ def test_estimated_accuracy_follows_traffic_beyond_the_baseline(spark):
     assert shifted["estimated_accuracy"] == pytest.approx(shifted["observed_accuracy"], abs=0.03)
 
 
+def test_estimated_accuracy_follows_a_new_mix_of_segments(spark):
+    def table(seed: int, hard_share: float):
+        columns = f"if(rand({seed}) < {hard_share}, 'hard', 'easy') AS plan", f"rand({seed + 10}) AS size"
+        rows = spark.range(0, 20_000, 1, 2).selectExpr("1 AS request_id", *columns, f"rand({seed + 20}) AS luck")
+        label = "if(luck < if(plan = 'hard', 0.6, 0.95) - if(size > 0.8, 0.2, 0), 'yes', 'no') AS label"
+        return rows.selectExpr("*", "'a' AS agent_name", "'yes' AS prediction", label)
+
+    features = Features(["size"], ["plan"])
+    (day,) = records(signals.estimated_accuracy(table(1, 0.1), table(101, 0.8), features, ["agent_name"]))
+    assert day["estimated_accuracy"] == pytest.approx(day["observed_accuracy"], abs=0.02)
+
+
 @pytest.mark.parametrize(
     ("query", "score", "tables"),
     [
@@ -126,6 +152,17 @@ def test_topics_match_the_logged_ones_and_a_new_subject_fits_none(spark, large_d
     assert table.max(axis=1).sum() / table.to_numpy().sum() > 0.9
 
 
+def test_a_small_subject_with_rare_words_gets_a_topic_of_its_own(spark):
+    # The prompts are made up for the test: each subject draws on 300 words that no other uses.
+    draw, sizes = random.Random(1), {"billing": 4000, "parcels": 4000, "plants": 1000}
+    subjects = [subject for subject, size in sizes.items() for _ in range(size)]
+    prompts = [(name, " ".join(f"{name}{word}" for word in draw.sample(range(300), 8))) for name in subjects]
+    baseline = spark.createDataFrame(prompts, "subject string, prompt string")
+    rows = pd.DataFrame(records(TopicModel.fit(baseline).assign(baseline).where(F.col("topic") != NO_TOPIC)))
+    table = pd.crosstab(rows["topic"], rows["subject"])
+    assert table["plants"][table["plants"] > 0.95 * table.sum(axis=1)].sum() > 850
+
+
 @pytest.mark.parametrize("prompts", [["lone prompt"], ["same"] * 3, ["left right", "left", None]])
 def test_a_tiny_baseline_still_gives_topics(spark, prompts):
     # The prompts are made up for the test.
@@ -138,5 +175,9 @@ def test_the_topic_report_and_the_list_of_misfits_agree(spark, odd_dir):
     report = pd.DataFrame(records(learned.prompt_topic_drift(spark, odd_dir)))
     shares = report.groupby("metric_time")[["day_share", "baseline_share"]].sum()
     assert shares.to_numpy() == pytest.approx(1)
-    misfits = learned.prompts_without_topic(spark, odd_dir)
+    misfits = learned.prompts_without_topic(spark, odd_dir).where("event_ts IS NOT NULL")
+    assert not misfits.where("prompt = '' AND fit IS NULL").isEmpty()
     assert report["prompt_count"][report["topic"] == NO_TOPIC].sum() == misfits.count()
+    log = with_period(load(spark, odd_dir, "agent_log")).where("prompt IS NOT NULL")
+    daily = report.groupby("metric_time")["prompt_count"].sum()
+    assert_same_rows(log.groupBy("metric_time").count(), [(day.to_pydatetime(), size) for day, size in daily.items()])
