@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from driftmark.llm.columns import array_literal, let, spare_name
+from driftmark.llm.columns import array_literal, let, running, spare_name
 from driftmark.sources.scratch import checkpoint
 
 _RANGES_PER_PARTITION = 4
 _SAMPLES_PER_RANGE = 16
+# One pass cuts a range into no more parts than this, which bounds the sample that a task sorts.
+_MOST_PARTS = 4096
 # A range is overfull once it holds this many fair shares besides its largest row.
 _OVERFULL = 2
 
@@ -41,7 +43,7 @@ class RangeOrder:
 
     Splitters are quantiles of a sample that takes each key with a chance in proportion to its size. The ranges are
     then measured over all rows, and overfull ones are sampled and cut again. Only keys and sizes are read for this,
-    and only 16 samples per range are collected. A large group spans many ranges, so it is never one task's work.
+    and only the splitters are collected. A large group spans many ranges, so it is never one task's work.
 
     Keys are integers or strings, nulls first, and should end in an id: rows with wholly equal keys share a range.
     """
@@ -70,22 +72,23 @@ class RangeOrder:
 
         It holds the row's `range`, and the number (`rank`) and total size (`before`) of its group's earlier rows.
         """
-        key, size, number, task = (spare_name(self._rows, name) for name in ("key", "size", "range", "task"))
+        working = [spare_name(self._rows, name) for name in ("task", "range", "group", "key", "size")]
+        task, number, group, key, size = working
         tasks = array_literal(equal_runs([each.load for each in self.ranges], self._partitions), "int")
         rows = (
             self._rows.withColumns({key: self._key, size: self._size})
-            .withColumn(number, self._range_of(F.col(key)))
+            .withColumns({number: self._range_of(F.col(key)), group: F.col(key)["group"]})
             .withColumn(task, tasks[F.col(number)])
             .repartitionById(self._partitions, task)
+            .sortWithinPartitions(task, number, group, key)
         )
-        group = F.col(key)["group"]
         in_range = Window.partitionBy(task, number, group).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
-        continued = group.eqNullSafe(F.get(self._bounds(), F.col(number) - 1)["group"])
+        continued = F.col(group).eqNullSafe(F.get(self._bounds(), F.col(number) - 1)["group"])
         carried = F.when(continued, array_literal(self._carried(), "array<bigint>")[F.col(number)])
         rank = F.coalesce(carried[0], F.lit(0)) + F.row_number().over(in_range) - 1
         before = F.coalesce(carried[1], F.lit(0)) + F.sum(size).over(in_range) - F.col(size)
         found = F.struct(F.col(number).alias("range"), rank.alias("rank"), before.alias("before"))
-        return rows.withColumn(place, found).drop(key, size, number, task)
+        return rows.withColumn(place, found).drop(*working)
 
     def _bounds(self) -> Column:
         return F.from_json(F.lit(f"[{','.join(self._splitters)}]"), ArrayType(self._keys.schema["key"].dataType))
@@ -115,22 +118,21 @@ class RangeOrder:
 
     def _subdivide(self, fair_share: float) -> bool:
         """Add splitters inside the overfull ranges, and say whether there were any to add."""
-        overfull = [each.load - each.largest > _OVERFULL * fair_share for each in self.ranges]
-        if not any(overfull):
+        steps = [
+            max(fair_share, each.load / _MOST_PARTS) if each.load - each.largest > _OVERFULL * fair_share else None
+            for each in self.ranges
+        ]
+        if not any(steps):
             return False
-        spacing, load = fair_share / _SAMPLES_PER_RANGE, F.col("size") + 1
+        step, load = array_literal(steps, "double")[F.col("range")], F.col("size") + 1
+        spacing = step / _SAMPLES_PER_RANGE
         draw = F.xxhash64("key", F.lit(len(self._splitters))) / 2.0**64 + 0.5
-        sample = F.sort_array(F.collect_set(F.struct("key", F.greatest(load, F.lit(spacing)).alias("stands_for"))))
-        samples = dict(
-            self._numbered_keys()
-            .where((draw * spacing < load) & array_literal(overfull, "boolean")[F.col("range")])
-            .groupBy("range")
-            .agg(F.transform(sample, lambda drawn: F.struct(F.to_json(drawn["key"]), drawn["stands_for"])))
-            .collect()
-        )
+        sample = F.sort_array(F.collect_set(F.struct("key", F.greatest(load, spacing).alias("weight"))))
+        drawn = self._numbered_keys().where(draw * spacing < load).groupBy("range").agg(sample.alias("sample"))
+        cuts = dict(drawn.select("range", _quantiles(F.col("sample"), step)).collect())
         splitters = []
         for number in range(len(self.ranges)):
-            splitters += _quantiles(samples.get(number, []), fair_share) + self._splitters[number : number + 1]
+            splitters += cuts.get(number, []) + self._splitters[number : number + 1]
         grown = len(splitters) > len(self._splitters)
         self._splitters = splitters
         return grown
@@ -151,12 +153,11 @@ def equal_runs(sizes: Sequence[int], runs: int) -> list[int]:
     return [min((2 * end - size) * runs // (2 * total), runs - 1) for size, end in zip(sizes, accumulate(sizes))]
 
 
-def _quantiles(sample: Sequence[tuple[str, float]], step: float) -> list[str]:
-    """The keys of a sorted, weighted sample at which another `step` of weight begins."""
-    cuts, filled = [], 0.0
-    for key, weight in sample:
-        if filled and filled + weight / 2 > step:
-            cuts.append(key)
-            filled = 0.0
-        filled += weight
-    return cuts
+def _quantiles(sample: Column, step: Column) -> Column:
+    """The keys of a sorted, weighted sample at which another `step` of weight begins, as JSON."""
+
+    def first_keys(parts: Column) -> Column:
+        return F.filter(sample["key"], lambda _, at: parts[at] > F.get(parts, at - 1))
+
+    parts = F.zip_with(sample["weight"], running(sample["weight"]), lambda own, end: F.floor((end - own / 2) / step))
+    return F.transform(let(parts, first_keys), lambda key: F.to_json(key))

@@ -50,7 +50,7 @@ def test_a_hot_key_is_spread_and_no_range_stays_overfull(spark):
     result = order.sorted("place")
     per_task = [count for _, count in rows_of(result.groupBy(F.spark_partition_id()).count())]
     assert max(per_task) < 1.05 * min(per_task)
-    assert plan_of(result).count(") Exchange") == 1
+    assert plan_of(result).count(") Exchange") == plan_of(result).count(") Sort") == 1
 
 
 def test_wholly_equal_keys_end_the_subdivision(spark):
