@@ -19,8 +19,8 @@ _BATCHES_AT_ONCE = 100
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `root`, the smallest node reachable, for every linked node that is not itself a root.
 
-    `links` has two columns of integers without nulls. In each round a node hands its parents to the smallest of
-    them, all nodes jump to their grandparents, and each task contracts the links that it holds. Rounds grow with the
+    `links` has two columns of integers without nulls. In each pass a node hands its parents to the smallest of
+    them, all nodes jump to their grandparents, and each task contracts the links that it holds. Passes grow with the
     logarithm of the longest chain and each is checkpointed. Rows are grouped by child and never by root, and the one
     join on a root is of the kind that adaptive execution splits, so a giant component is no single task's work.
     """
@@ -61,7 +61,13 @@ def _gather(links: DataFrame) -> tuple[DataFrame, dict]:
     state = Observation()
     forks = F.count_if(F.size("parents") > 1).alias("forks")
     total = F.sum(F.col("parents")[0].cast("decimal(38, 0)")).alias("total")
-    return checkpoint(parents.observe(state, forks, total)), state.get
+    return _without_estimates(checkpoint(parents.observe(state, forks, total))), state.get
+
+
+def _without_estimates(rows: DataFrame) -> DataFrame:
+    """A checkpoint keeps the size estimate of its plan. Each self-join would square it, until planning stalls."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
 
 
 def _shortened(parents: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ class Cells:
     """How vectors are brought together for comparison.
 
     There are `count` cells, by default the square root of the number of distinct vectors, which balances the cost of
-    assigning against that of comparing. Their centres are fitted in `iterations` rounds on 40 vectors per cell, but on
+    assigning against that of comparing. Their centres are fitted in `iterations` passes on 40 vectors per cell, but on
     no more than `max_sample`; that bounds what is collected and broadcast. Every vector joins its `probes` nearest
     cells, so that a pair on a border still meets. A task compares two blocks of about `block_size` vectors.
     """

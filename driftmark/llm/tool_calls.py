@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from driftmark.llm.json_schema import violations
 from driftmark.llm.ordering import RangeOrder
 from driftmark.operators.lookup import Lookup
+from driftmark.operators.reshape import union_all
 from driftmark.sources.scratch import checkpoint
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
@@ -33,7 +34,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     - `unknown_dependency`, and `dependency_cycle` at a call whose dependencies were given up to break a cycle.
 
     Calls and results are matched by hash joins on (conversation, id) and no conversation is gathered, so one may be
-    of any length. Ordering takes as many rounds as the longest chain of calls that were logged too early.
+    of any length. Ordering takes as many passes as the longest chain of calls that were logged too early.
 
     Null conversation ids are one conversation, null turns come first, null texts are empty and null roles are written
     as null. A null call id matches nothing. Ties and repeated rows are all kept, in the order of a hash of their
@@ -130,44 +131,36 @@ def _links(steps: DataFrame) -> DataFrame:
 
 
 def _postponed(edges: DataFrame) -> DataFrame:
-    """The new `slot` of each call that was logged before something it needs.
+    """The new `slot` of each call that was logged before something it needs, and whether it is `cyclic`.
 
-    In each round, the calls that have just moved push those that need them. A call remembers the `path` of calls that
+    In each pass, the calls that have just moved push those that need them. A call remembers the `path` of calls that
     pushed it; one that would be pushed by itself closes a cycle, and stays where it is.
     """
-    no_path = F.array().cast("array<string>").alias("path")
-    pushes = edges.select("call", "first_call", "needs", _slot(F.col("needed_at"), F.lit(0)).alias("slot"), no_path)
-    pushes = pushes.where(F.col("slot.index").isNotNull())
-    settled = None
+    pushes = edges.dropna(subset="needed_at").withColumn("pusher", _standing(F.col("needed_at")))
+    known = []
     while True:
-        path = F.array_append("path", F.col("needs.id"))
-        offers = pushes.where(F.col("slot") >= _slot(F.col("first_call"), F.lit(0))).select(
-            "call",
-            _slot(F.col("first_call"), F.lit(0)).alias("logged"),
-            F.struct(_slot(F.col("slot"), F.size(path)).alias("slot"), path.alias("path")).alias("offer"),
-        )
-        best = offers.groupBy("call", "logged").agg(F.max("offer").alias("offer"))
-        if settled is None:
-            rows = best.select("*", F.col("logged").alias("slot"), no_path, F.lit(False).alias("cyclic"))
-        else:
-            rows = best.join(settled.hint("merge"), "call", "full")
-        slot, stuck = F.coalesce("slot", "logged"), F.coalesce("cyclic", F.lit(False))
-        pushed = ~stuck & F.coalesce(F.col("offer.slot") > slot, F.lit(False))
+        offer = _standing(F.col("pusher.slot"), F.array_append("pusher.path", F.col("needs.id"))).alias("offer")
+        offers = pushes.select("call", _standing(F.col("first_call")).alias("now"), F.lit(False).alias("cyclic"), offer)
+        calls = union_all([offers.where(F.col("offer.slot") > F.col("now.slot")), *known]).groupBy("call")
+        calls = calls.agg(*(F.max(name).alias(name) for name in ("now", "cyclic", "offer")))
+
+        pushed = ~F.col("cyclic") & F.coalesce(F.col("offer.slot") > F.col("now.slot"), F.lit(False))
         closes_cycle = pushed & F.array_contains("offer.path", F.col("call.id"))
         moves = pushed & ~closes_cycle
-        rows = rows.select(
-            "call",
-            F.when(moves, F.col("offer.slot")).otherwise(slot).alias("slot"),
-            F.when(moves, F.col("offer.path")).otherwise(F.col("path")).alias("path"),
-            (stuck | closes_cycle).alias("cyclic"),
-            moves.alias("moved"),
-        )
+        now = F.when(moves, F.col("offer")).otherwise(F.col("now")).alias("now")
+        calls = calls.select("call", now, (F.col("cyclic") | closes_cycle).alias("cyclic"), moves.alias("moved"))
         progress = Observation()
-        settled = checkpoint(rows.observe(progress, F.count_if("moved").alias("moved")))
+        calls = checkpoint(calls.observe(progress, F.count_if("moved").alias("moved")))
         if not progress.get["moved"]:
-            return settled
-        moved = settled.where("moved").select(F.col("call").alias("needs"), "slot", "path")
-        pushes = edges.join(moved.hint("shuffle_hash"), "needs")
+            return calls.select("call", "now.slot", "cyclic")
+        moved = calls.where("moved").select(F.col("call").alias("needs"), F.col("now").alias("pusher"))
+        pushes, known = edges.join(moved.hint("shuffle_hash"), "needs"), [calls.drop("moved")]
+
+
+def _standing(at: Column, path: Column | None = None) -> Column:
+    """The `slot` of a call that a `path` of others has pushed behind the step `at`, together with that path."""
+    path = F.array().cast("array<string>") if path is None else path
+    return F.struct(_slot(at, F.size(path)).alias("slot"), path.alias("path"))
 
 
 def _canonical(tool: Column) -> Column:

@@ -105,6 +105,11 @@ def test_random_graphs_are_ordered_topologically(spark, nothing_is_small):
             assert all(steps[chat, each, "result"]["position"] < made["position"] for each in needed)
 
 
+def test_a_long_chain_that_was_logged_backwards(spark):
+    rows = [calls(0, *(call(f"c{n}", *[f"c{n - 1}"][:n]) for n in reversed(range(30))))]
+    assert rows_of(linked(spark, rows).where("kind = 'call'").select("call_id")) == [(f"c{n}",) for n in range(30)]
+
+
 def test_one_long_conversation_is_shared_among_tasks(spark):
     rows = [calls(2 * n, call(f"c{n}", *[f"c{n - 1}"][:n])) for n in range(1500)]
     result = linked(spark, rows + [answers(2 * n + 1, f"c{n}") for n in range(1500)])
