@@ -42,6 +42,7 @@ def pack(
     tokenizer_file: str,
     packing: Packing = Packing(),
     *,
+    lap: Column | int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -52,7 +53,10 @@ def pack(
     every `length` ids. So only the very last sequence is not full, and the result does not depend on partitioning.
     Texts are tokenized once and their ids are shuffled once.
 
-    A piece has its document's id and `doc_tokens`, its `start` in the document, its `length`, its `ids` as
+    The curve is walked once for each integer value of `lap`, in order. Give the repeats of a document different laps,
+    and they do not end up side by side.
+
+    A piece has its document's id, `lap` and `doc_tokens`, its `start` in the document, its `length`, its `ids` as
     little-endian unsigned 32-bit numbers, its `sequence_id`, gapless from 0, and its `offset` in that sequence.
 
     A null or empty text is the separator alone, and a long one spans many sequences. Ties on the curve go by id, null
@@ -63,18 +67,18 @@ def pack(
     largest_id = max(packing.separator, *Tokenizer.from_str(definition).get_vocab().values())
     stored_as = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
     shared = documents.sparkSession.sparkContext.broadcast(definition)
-    texts = documents.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
-    id_field = f"id {texts.schema['id'].dataType.simpleString()}"
+    texts = documents.select(id_column, F.lit(lap).cast("int"), text_or_empty(text_column)).toDF("id", "lap", "text")
+    owner = f"id {texts.schema['id'].dataType.simpleString()}, lap int"
 
     encoded = texts.mapInArrow(
         lambda batches: _encoded(batches, Encoder(shared.value), packing, stored_as),
-        f"{id_field}, curve long, doc_tokens long, ids binary",
+        f"{owner}, curve long, doc_tokens long, ids binary",
     )
-    order = RangeOrder(checkpoint(encoded), [F.col("curve"), F.col("id")], F.col("doc_tokens"))
-    stream = order.sorted("place").select("id", "ids", "place.before")
+    order = RangeOrder(checkpoint(encoded), [F.col("lap"), F.col("curve"), F.col("id")], F.col("doc_tokens"))
+    stream = order.sorted("place").select("id", "lap", "ids", "place.before")
     pieces = stream.mapInArrow(
         lambda batches: (_cut(lot, packing.length, stored_as) for lot in _lots(batches, "ids")),
-        f"{id_field}, doc_tokens long, start long, length long, ids binary, sequence_id long, offset long",
+        f"{owner}, doc_tokens long, start long, length long, ids binary, sequence_id long, offset long",
     )
     return pieces.withColumnRenamed("id", id_column)
 
@@ -119,8 +123,10 @@ def _encoded(
         counts = np.diff(ends, prepend=0)
         separated = np.insert(ids.astype(stored_as), ends, packing.separator)
         stored = binary_array(separated, np.cumsum([0, *counts + 1])).cast(pa.binary())
-        curve = _curve_keys(ids, counts, packing)
-        yield pa.record_batch({"id": lot["id"], "curve": curve, "doc_tokens": counts + 1, "ids": stored})
+        found = {"curve": _curve_keys(ids, counts, packing), "doc_tokens": counts + 1, "ids": stored}
+        yield pa.record_batch({"id": lot["id"], "lap": lot["lap"], **found})
+    # The worker outlives the task, and Arrow's allocator would hold on to the working arrays.
+    pa.default_memory_pool().release_unused()
 
 
 def _curve_keys(ids: np.ndarray, counts: np.ndarray, packing: Packing) -> np.ndarray:
@@ -146,6 +152,7 @@ def _cut(documents: pa.RecordBatch, length: int, stored_as: np.dtype) -> pa.Reco
     return pa.record_batch(
         {
             "id": documents["id"].take(owner),
+            "lap": documents["lap"].take(owner),
             "doc_tokens": tokens[owner],
             "start": begin - before[owner],
             "length": sizes,

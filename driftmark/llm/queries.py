@@ -45,7 +45,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 1,024 tokens, with a checksum of its ids."""
-    return piece_report(pack(load(spark, data_dir, "documents"), standard_tokenizer())).drop("ids")
+    return piece_report(pack(load(spark, data_dir, "documents"), standard_tokenizer())).drop("lap", "ids")
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def standard_tokenizer(folder: str | None = None) -> str:
 def piece_report(pieces: DataFrame) -> DataFrame:
     """The pieces of `pack` with a checksum beside their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "lap", "ids")
 
 
 def _held_out() -> Column:

@@ -79,6 +79,12 @@ def test_documents_on_one_subject_are_neighbours(spark):
     assert rows_of(packed) == rows_of(pack(rows.repartition(3), standard_tokenizer()))
 
 
+def test_each_lap_walks_the_whole_curve(spark):
+    rows = numbered(spark, [prose(number, 9) for number in range(20)]).selectExpr("*", "explode(array(1, 0)) AS epoch")
+    order = rows_of(pack(rows, standard_tokenizer(), lap=rows["epoch"]).where("start = 0").select("lap", "doc_id"))
+    assert order == [(lap, number) for lap in (0, 1) for _, number in order[:20]]
+
+
 def test_sequences_are_joined_and_the_last_is_padded(spark, plain_ids):
     packing, text = Packing(length=16, separator=70_000), prose(1, 10)
     joined = records(sequences(pack(numbered(spark, [text] * 2), standard_tokenizer(), packing), packing, padding=9))
