@@ -6,7 +6,7 @@ the last return the columns that they were given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftmark.llm.curriculum import mix
@@ -39,8 +39,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' token ids into the pieces that fill sequences of 1,024, related documents together."""
-    return piece_report(pack(docs, standard_tokenizer()))
+    """Cut the documents' token ids into the pieces that fill sequences of 1,024, related documents together.
+
+    The readings of a repeated document go to different laps of the curve, so no text is followed by its own copy.
+    """
+    reading = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))) - 1
+    return piece_report(pack(docs, standard_tokenizer(), lap=reading))
 
 
 STAGES = [
