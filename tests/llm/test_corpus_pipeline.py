@@ -40,6 +40,8 @@ def test_stages_on_the_given_documents(spark, given_dir, tmp_path):
     readings = Counter(row["doc_id"] for row in mixed)
     assert all(row in clean for row in mixed) and len(readings) < len(clean) and 1 < max(readings.values()) <= 3
     assert Counter(piece["doc_id"] for piece in pieces if piece["start"] == 0) == readings
+    assert all(piece["lap"] < readings[piece["doc_id"]] for piece in pieces)
+    assert len({(piece["doc_id"], piece["lap"], piece["start"]) for piece in pieces}) == len(pieces)
 
 
 def test_stages_on_odd_rows(spark, tmp_path):
