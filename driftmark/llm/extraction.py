@@ -15,7 +15,7 @@ from driftmark.llm.labelled_pages import labelled_pages
 from driftmark.llm.text_blocks import block_features, text_blocks
 
 _MAX_DEPTH = 8
-_MIN_LEAF = 6
+_MIN_LEAF_SHARE = 0.002
 
 
 def train_extractor(labelled: DataFrame, max_pages: int = 1000) -> DecisionTree:
@@ -57,4 +57,5 @@ def _fit(labelled: Iterable[tuple[str, str]]) -> DecisionTree:
         blocks, wanted = text_blocks(page), {block.text for block in text_blocks(article)}
         features.append(block_features(blocks))
         labels += [block.text in wanted for block in blocks]
-    return DecisionTree.fit(np.concatenate(features), np.array(labels, bool), _MAX_DEPTH, _MIN_LEAF)
+    min_leaf = max(round(_MIN_LEAF_SHARE * len(labels)), 2)
+    return DecisionTree.fit(np.concatenate(features), np.array(labels, bool), _MAX_DEPTH, min_leaf)

@@ -14,7 +14,7 @@ _VARIANTS = 4
 _INSET = "<!-- advert -->"
 
 _ARTICLES = (
-    # A report, a recipe, a brief, an essay in sections, a dialogue, and a letter with an advert set into it.
+    # A report, a recipe, a brief, an essay in sections, a dialogue, a post made of divs, and a letter with an advert.
     """<h1>[3-12]</h1><p>[20-80]</p><p>[1-6]</p><p>[1-20] <a href="/">[1-4]</a> [5-60]</p><h2>[1-5]</h2>
     <p>[8-120]</p><p>[1-15]</p>""",
     "<h1>[1-4]</h1><p>[1-9]</p><ul><li>[1-5]</li><li>[1-5]</li><li>[1-5]</li></ul><p>[40-150]</p><p>[1-5]</p>",
@@ -22,6 +22,7 @@ _ARTICLES = (
     """<h2>[2-8]</h2><section><p>[60-200]</p><blockquote>[4-30]</blockquote><p>[30-90]</p></section>
     <section><h3>[1-4]</h3><pre>[2-12]</pre><p>[1-3] <a href="/">[1-3]</a> [1-3]</p><p>[20-90]</p></section>""",
     "<h1>[2-9]</h1><p>[1-3]</p><p>[1-40]</p><p>[1-3]</p><p>[20-70]</p><p>[1-2]</p>",
+    "<h1>[2-9]</h1><div>[30-120]</div><div>[2-12]</div><div>[10-90]</div><div>[5-60]</div>",
     f"<p>[60-300]</p>{_INSET}<p>[60-300]</p><p>[1-9]</p>",
 )
 
@@ -33,7 +34,7 @@ _FURNITURE = {
     "advert": "[2-20]",
     "teasers": '<h3>[1-3]</h3><p><a href="/">[4-10]</a></p><p><a href="/">[4-10]</a> [1-1]</p>',
     "about": "<p>[8-35]</p>",
-    "comments": "<h3>[1-3]</h3><p>[5-90]</p><p>[1-30]</p>",
+    "comments": "<h3>[1-3]</h3><p>[5-90]</p><p>[1-30]</p><p>[5-60]</p>",
     "form": '<form><label>[2-12]</label><input name="mail"><button>[1-2]</button></form>',
     "legal": '&copy; [2-12] <a href="/">[1-2]</a>',
 }
@@ -53,6 +54,9 @@ _LAYOUTS = (
     """<nav>{menu}</nav><div class="banner">{notice}</div><div>{article}<p class="sponsor">{advert}</p></div>
     <div class="comment-list">{comments}</div><div>{teasers}</div><footer>{legal}</footer>""",
     "<div>{motto}</div><div>{menu}</div><div>{trail}</div><div>{article}</div><div>{teasers}</div><div>{legal}</div>",
+    "<div>{notice}</div><div>{menu}</div><div>{article}</div><div>{comments}</div><div>{about}</div><div>{legal}</div>",
+    """<div><div>{menu}</div><div>{notice}</div><div>{article}</div><div>{about}{teasers}</div></div>
+    <div><div>{about}</div><div>{comments}</div></div><div>{legal}</div>""",
     "<table><tr><td>{menu}</td><td>{article}</td><td>{advert}</td></tr><tr><td>{legal}</td></tr></table>",
     "<nav>{menu}</nav><div>{advert}</div><article>{article}</article>",
     "{article}",

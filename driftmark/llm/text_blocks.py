@@ -26,6 +26,7 @@ FEATURES = (
     "in_article",
     "page_has_article",
     "container_share",
+    "container_has_title",
 )
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -70,13 +71,17 @@ class Block(NamedTuple):
 
 
 class _Place(NamedTuple):
-    """An open element, with what it inherits. `article` is 2 in an `<article>` and 1 in a likely holder of one."""
+    """An open element, with what it inherits. `article` is 2 in an `<article>` and 1 in a likely holder of one.
+
+    `kin` is the same for divs of one class inside one part of the page.
+    """
 
     tag: str = ""
     container: int = 0
+    kin: tuple[int, str] | None = None
     article: int = 0
     furniture: bool = False
-    heading: bool = False
+    heading: str = ""
     link: bool = False
     unseen: bool = False
 
@@ -100,30 +105,42 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     """A row of `FEATURES` for each block of one page.
 
     `container_share` compares the plain words of the block and its siblings with those of the page's wordiest
-    article, or without any of its wordiest part.
+    article, or without any of its wordiest part. It is zero for a block that the markup sets apart from those.
     """
-    plain_words: Counter[int] = Counter()
-    for block in blocks:
-        plain_words[block.place.container] += 0 if block.place.furniture else block.words - block.link_words
-    places = [block.place for block in blocks if not block.place.furniture]
-    article, main_words = max([(0, 1), *((place.article, plain_words[place.container] or 1) for place in places)])
+    containers, plain_words, titled = _containers(blocks), Counter(), set()
+    for (_, words, link_words, place), container in zip(blocks, containers):
+        plain_words[container] += 0 if place.furniture else words - link_words
+        if place.heading == "h1":
+            titled.add(container)
+    parts = {(block.place.article, part) for block, part in zip(blocks, containers) if not block.place.furniture}
+    article, main_words = max([(0, 1), *((level, plain_words[part] or 1) for level, part in parts)])
     shallow = [(0, 0.0), *((block.words, block.link_words / block.words) for block in blocks), (0, 0.0)]
     rows = [
         (
             *own,
             *previous,
             *following,
-            place.heading,
+            bool(place.heading),
             place.furniture,
             0 < article == place.article,
             article > 0,
-            min(plain_words[place.container] / main_words, 1),
+            0 if place.furniture or place.article < article else min(plain_words[part] / main_words, 1),
+            part in titled,
         )
-        for (*_, place), previous, own, following in zip(blocks, shallow, shallow[1:], shallow[2:])
+        for (*_, place), part, previous, own, following in zip(blocks, containers, shallow, shallow[1:], shallow[2:])
     ]
     return np.array(rows, float).reshape(-1, len(FEATURES))
 
 
+def _containers(blocks: list[Block]) -> list[int]:
+    """The part of the page that each block is in. Like divs that each hold one bare text are paragraphs, not parts."""
+    places = [block.place for block in blocks]
+    sizes = Counter(place.container for place in places)
+    kin = [place.kin if sizes[place.container] == 1 else None for place in places]
+    alike = Counter(kin)
+    return [own[0] if own and alike[own] > 1 else place.container for own, place in zip(kin, places)]
+
+
 def _runs(page: str) -> Iterator[tuple[str | None, _Place]]:
     """The visible runs of text with the element that each is in. None stands for the end of a block."""
     stack, depth, position = [_Place()], Counter(), 0
@@ -165,15 +182,17 @@ def _entered(outer: _Place, tag: str, attribute_text: str, position: int) -> _Pl
     # Inside an article, a header holds the title.
     furniture = bool(marks - {"header"} if outer.article == 2 else marks)
     holds_article = tag == "main" or (tag in _CONTAINERS and not words.isdisjoint(_ARTICLE_WORDS))
+    is_nested = outer.tag not in ("", "body")
     # An article is one part of its page however it is divided, and so is a part that is made of sections.
-    continues = outer.article == 2 or (tag == "section" and outer.tag not in ("", "body"))
+    continues = outer.article == 2 or (tag == "section" and is_nested)
     hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
     return _Place(
         tag,
         container=position if tag in _CONTAINERS and not continues else outer.container,
+        kin=(outer.container, names) if tag == "div" and is_nested else None,
         article=max(outer.article, 2 if tag == "article" else int(holds_article)),
         furniture=furniture or (outer.furniture and tag != "main"),
-        heading=tag in _HEADINGS or (outer.heading and tag not in _BREAKS),
+        heading=tag if tag in _HEADINGS else "" if tag in _BREAKS else outer.heading,
         link=outer.link or (tag == "a" and "href" in attributes),
         unseen=outer.unseen or hidden or tag in _UNSEEN,
     )

@@ -55,6 +55,7 @@ def test_features_describe_a_block_and_its_neighbours():
         "in_article": 1,
         "page_has_article": 1,
         "container_share": 1,
+        "container_has_title": 0,
     }
 
 
@@ -75,13 +76,16 @@ def test_unseen_layouts_give_their_articles(spark):
         "<div class='x1'>{links}</div><div class='x2'><h1>{title}</h1>{body}</div><div class='x3'>{links}</div>"
         "<div class='x4'>{short}</div>",
         "<form><nav>{links}</nav><main><h1>{title}</h1>{body}<form>{long}</form></main><p>{long}</p></form>",
+        "<div class='y1'>{long}</div><div class='y2'>{links}</div><div class='y3'><h1>{title}</h1>{divs}</div>"
+        "<div class='y4'><p>{long}</p><p>{short}</p></div>",
     ]
     pages, expected = [], []
     for seed in range(40):
         title, paragraphs = prose(seed, 2 + seed % 9), [prose(seed + n, n) for n in (45, 2 + seed % 5, 90, 12)]
         body = "".join(f"<p>{paragraph}" for paragraph in paragraphs)
+        divs = "".join(f"<div class='y'>{paragraph}</div>" for paragraph in paragraphs)
         parts = {"title": title, "body": body, "links": LINKS, "short": prose(-1, 5), "long": prose(-2, 10 + seed)}
-        pages.append(layouts[seed % len(layouts)].format(**parts))
+        pages.append(layouts[seed % len(layouts)].format(divs=divs, **parts))
         expected.append(" ".join([title, *paragraphs]))
     assert extracted(spark, pages) == expected
 
