@@ -97,7 +97,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
     A pair is compared once, at the anchor that covers `low`. Adaptive execution splits a crowded anchor.
     """
-    points = fingerprints.select("fingerprint", _folded(F.col("fingerprint")).alias("point"))
+    # Adaptive execution would merge these small rows into few tasks, not knowing how often they are about to be copied.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = fingerprints.withColumn("point", _folded(F.col("fingerprint"))).repartition(tasks, "point")
     points = points.withColumn("syndrome", _syndrome(F.col("point")))
 
     def at_anchors(radius: int, name: str) -> DataFrame:
