@@ -56,7 +56,8 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _gather(links: DataFrame) -> tuple[DataFrame, dict]:
     """Each node's sorted parents, at most one from each contracted lot of links, and figures to tell change by."""
-    contracted = links.mapInArrow(_contract, "node long, parent long")
+    # Sorted, the lots are the same when a lost task is run again, so its new output fits what was read of the old.
+    contracted = links.sortWithinPartitions("parent", "node").mapInArrow(_contract, "node long, parent long")
     parents = contracted.groupBy("node").agg(F.sort_array(F.collect_set("parent")).alias("parents"))
     state = Observation()
     forks = F.count_if(F.size("parents") > 1).alias("forks")
