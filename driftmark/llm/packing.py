@@ -61,13 +61,14 @@ def pack(
 
     A null or empty text is the separator alone, and a long one spans many sequences. Ties on the curve go by id, null
     first, so a large group of copies is shared among tasks. Repeated rows are each packed, one after the other.
-    No documents give no rows.
+    Bytes that are no UTF-8 are read as replacement characters. No documents give no rows.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     largest_id = max(packing.separator, *Tokenizer.from_str(definition).get_vocab().values())
     stored_as = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
     shared = documents.sparkSession.sparkContext.broadcast(definition)
-    texts = documents.select(id_column, F.lit(lap).cast("int"), text_or_empty(text_column)).toDF("id", "lap", "text")
+    text = F.make_valid_utf8(text_or_empty(text_column))
+    texts = documents.select(id_column, F.lit(lap).cast("int"), text).toDF("id", "lap", "text")
     owner = f"id {texts.schema['id'].dataType.simpleString()}, lap int"
 
     encoded = texts.mapInArrow(

@@ -68,7 +68,7 @@ class Encoder:
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [np.zeros(0, np.uint32)]
         for text in texts.cast(pa.large_binary()).to_pylist():
-            (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+            (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.uint32))
         return np.concatenate(ids), np.cumsum(list(map(len, ids)))[1:]
 

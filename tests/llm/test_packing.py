@@ -94,6 +94,15 @@ def test_sequences_are_joined_and_the_last_is_padded(spark, plain_ids):
     assert sum(sum(row["piece_lengths"]) for row in joined) == len(expected)
 
 
+def test_broken_bytes_do_not_disturb_other_documents(spark, plain_ids):
+    # The first text is deliberately corrupted for the test.
+    texts = [b"one \xff\xff two three", b"two three four"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary").coalesce(1)
+    pieces = records(pack(rows.selectExpr("doc_id", "string(text)"), standard_tokenizer()))
+    found = {piece["doc_id"]: np.frombuffer(piece["ids"], "<u4").tolist() for piece in pieces}
+    assert found == {number: plain_ids(text.decode(errors="replace")) for number, text in enumerate(texts)}
+
+
 def test_no_documents_give_no_pieces(spark):
     assert records(pack(numbered(spark, []), standard_tokenizer())) == []
 
