@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from driftmark.llm.components import connected_components, star_links
+from driftmark.llm.ordering import first_by_hash
 from driftmark.operators.lookup import Lookup
 from driftmark.sources.scratch import checkpoint
 
@@ -137,9 +138,7 @@ def _centres(distinct: DataFrame, vectors: int, cells: Cells) -> np.ndarray:
         return np.ones((1, 1))
     count = cells.count or math.isqrt(vectors)
     wanted = min(_SAMPLES_PER_CELL * count, cells.max_sample)
-    # The filter leaves about twice the sample, so that tasks do not each send a whole sample of their own.
-    likely = distinct.where(F.col("key.low") / 2.0**64 + 0.5 <= (2 * wanted + 100) / vectors)
-    sample = likely.orderBy("key").limit(wanted).select("vector").toArrow()["vector"].combine_chunks()
+    sample = first_by_hash(distinct, F.col("key.low"), wanted, vectors).select("vector").toArrow()[0].combine_chunks()
     usual_width = int(np.median(sample.value_lengths()))
     return spherical_kmeans(_directions(sample, usual_width), count, cells.iterations)
 

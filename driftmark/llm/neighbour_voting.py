@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmark.llm.columns import text_or_empty
+from driftmark.llm.ordering import first_by_hash
+from driftmark.operators.lookup import Lookup
 
 # The classes of characters that make up a text's shape. Letters beyond ASCII fall in with the lower-case ones.
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t\r\v\f", "\n", ".,;:'\"()-", "!?")
@@ -59,7 +61,8 @@ class NeighbourVoting:
         texts = documents.select(F.col(id_column).alias("id"), text_or_empty(text_column).cast("binary").alias("text"))
         marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
         marks = marks.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.avg("label").alias("label"))
-        picked = marks.join(texts.hint("merge"), "id", "left_semi").orderBy(F.xxhash64("id")).limit(max_labelled)
+        labelled = Lookup(marks.join(texts.hint("merge"), "id", "left_semi"), rows=F.count("*"))
+        picked = first_by_hash(labelled.rows, F.xxhash64("id"), max_labelled, labelled.measures["rows"])
 
         @F.arrow_udf("binary")
         def weights(texts: pa.Array) -> pa.Array:

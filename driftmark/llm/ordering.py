@@ -147,6 +147,13 @@ class RangeOrder:
         return carried
 
 
+def first_by_hash(rows: DataFrame, hashed: Column, wanted: int, total: int) -> DataFrame:
+    """A repeatable sample: of `total` rows, the `wanted` ones whose distinct 64-bit `hashed` values are smallest."""
+    # The filter leaves about twice the sample, so that tasks do not each send a whole sample of their own.
+    likely = rows.where(hashed / 2.0**64 + 0.5 <= (2 * wanted + 100) / max(total, 1))
+    return likely.orderBy(hashed).limit(wanted)
+
+
 def equal_runs(sizes: Sequence[int], runs: int) -> list[int]:
     """Deal consecutive items to `runs` runs of near equal size: each goes where its middle lies."""
     total = max(sum(sizes), 1)
