@@ -58,8 +58,8 @@ def mix(
     Each source is a stream of its documents in a seeded order, epoch after epoch. Integrating its schedule gives the
     words that training has demanded of it by any moment; inverting that gives the moment at which the middle of each
     document is due. This `position`, from 0 to 1, is what the result is range-sorted by. The other new columns are
-    `epoch`, `size` and `taken` (the words that the document has and that this reading takes), and the `source_size`
-    and `target` of its source.
+    `epoch`, `source_rank` (its place in each epoch), `size` and `taken` (the words that it has and that this reading
+    takes), and the `source_size` and `target` of its source.
 
     Documents are whole, so a source misses its target by up to half a document. With `cut_at_target` its last
     document is cut at the very word instead. With `keep_unused`, documents that are never read come last, with
@@ -67,7 +67,7 @@ def mix(
 
     A null source is a source, and a null text has no words. Texts without words are read where they stand in their
     stream, so never in a source without any words. Repeated rows are separate documents. Ties in position go by
-    source, id and epoch. Reruns agree, however the input is partitioned. No documents give no rows.
+    source and stream. Reruns agree, however the input is partitioned. No documents give no rows.
     """
     size, place, source, plan, reading = (
         spare_name(documents, name) for name in ("words", "place", "source", "plan", "reading")
@@ -94,13 +94,14 @@ def mix(
         "size": F.col(size),
         "source_size": F.col(plan)["size"],
         "target": F.col(plan)["target"],
+        "source_rank": F.col(place)["rank"],
         "epoch": F.col(reading)["epoch"],
         "taken": F.coalesce(taken, F.lit(0)),
         "position": F.col(reading)["position"],
     }
     if cut_at_target:
         results[text_column] = F.when(taken < F.col(size), _first_words(text, taken)).otherwise(F.col(text_column))
-    order = [F.col("position").asc_nulls_last(), source_column, id_column, "epoch"]
+    order = [F.col("position").asc_nulls_last(), source_column, "epoch", "source_rank"]
     rows = rows.withColumns(results).drop(size, place, source, plan, reading)
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 

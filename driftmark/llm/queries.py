@@ -51,9 +51,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard curriculum takes of each document, how often it reads it, and when first."""
     mixed = mix(load(spark, data_dir, "documents"), STANDARD_CURRICULUM, cut_at_target=True, keep_unused=True)
-    return mixed.groupBy("doc_id", "size", "source_size", "target").agg(
+    per_document = mixed.groupBy("doc_id", "size", "source_size", "target", "source", "source_rank").agg(
         F.sum("taken").alias("taken"), F.count("epoch").alias("readings"), F.min("position").alias("first_position")
     )
+    return per_document.drop("source", "source_rank")
 
 
 def line_frequency_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
