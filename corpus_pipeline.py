@@ -1,14 +1,18 @@
 """From raw documents to packed training sequences: filter, deduplicate, sanitise, mix and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but
-the last return the columns that they were given.
+the last return the columns that they were given; further ones pass through unchanged, whatever their names. Ids and
+sources may be null, texts may be of any length, and no documents give no rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from driftmark.functions.values import quoted
 from driftmark.llm.curriculum import mix
 from driftmark.llm.packing import pack
 from driftmark.llm.queries import STANDARD_CURRICULUM, piece_report, standard_classifier, standard_tokenizer
@@ -17,31 +21,47 @@ from driftmark.llm.simhash import drop_near_duplicates
 from driftmark.sources.scratch import shared_folder, unique_name
 from driftmark.sources.tables import load
 
+_READ = ("doc_id", "text", "source")
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their labelled neighbours vote down."""
-    return standard_classifier(docs, sf_dir).score(docs).where(F.col("predicted") == 1).select(*docs.columns)
+    """Drop the documents that their labelled neighbours vote down, and those with a null or wordless text.
+
+    A tied vote keeps a document, and repeated rows share their fate. Without any usable label, all documents stay.
+    """
+    classifier = standard_classifier(docs, sf_dir)
+    return _in_own_columns(docs, lambda rows: classifier.score(rows).where(F.col("predicted") == 1))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of SimHash near-duplicates."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    """Keep one row of each group of SimHash near-duplicates: that with the first id, once even if it is repeated.
+
+    Null and wordless texts are one group.
+    """
+    return drop_near_duplicates(docs, shingle_words=3, max_distance=2).select(*map(quoted, docs.columns))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that reveal it."""
-    return sanitise(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Mask personal data and the terms that reveal it, and count `n_chars` anew.
+
+    Every row stays. Null and empty texts are unchanged, and repeated rows are changed alike.
+    """
+    return _in_own_columns(docs, sanitise).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents so that each source has its weight, in the order of the curriculum."""
-    return mix(docs, STANDARD_CURRICULUM).select(*docs.columns)
+    """Repeat or leave out whole documents so that each source has its weight, in the order of the curriculum.
+
+    The null source is a source, null texts weigh nothing, and each of some repeated rows is drawn on its own.
+    """
+    return _in_own_columns(docs, lambda rows: mix(rows, STANDARD_CURRICULUM))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' token ids into the pieces that fill sequences of 1,024, related documents together.
 
     The readings of a repeated document go to different laps of the curve, so no text is followed by its own copy.
+    A null or empty text is the separator alone, and ties on the curve go by id.
     """
     reading = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))) - 1
     return piece_report(pack(docs, standard_tokenizer(), lap=reading))
@@ -68,3 +88,9 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
         stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{name}")
         docs = spark.read.parquet(f"{work_dir}/{name}")
     return docs
+
+
+def _in_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """An operator's rows in the columns of `docs`. Those that it does not read are packed away from its results."""
+    others = F.struct(*(quoted(name) for name in docs.columns if name not in _READ)).alias("others")
+    return operator(docs.select(*_READ, others)).select(*_READ, "others.*").select(*map(quoted, docs.columns))
