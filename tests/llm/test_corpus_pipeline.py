@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.made_up import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.made_up import assert_passed_through, documents, odd_rows, prose, with_clashing_columns
 from tests.llm.test_near_duplicates import plain_simhash_groups
 from tests.llm.test_sanitising import plain_spans
 from tests.support import records, table_records
@@ -49,6 +49,7 @@ def test_stages_on_odd_rows(spark, tmp_path):
     good, distinct, clean, mixed, pieces = run_stages(spark, tmp_path, tmp_path / "work")
     assert [len(stage) for stage in (good, distinct, clean)] == [8, 6, 6]
     assert {piece["doc_id"] for piece in pieces} == {row["doc_id"] for row in mixed} >= {4, 6}
+    assert_passed_through(spark.read.parquet(f"{tmp_path}/work/mixing"))
 
 
 def test_stages_on_empty_tables(spark, tmp_path):

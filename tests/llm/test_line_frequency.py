@@ -8,6 +8,7 @@ from collections import Counter
 
 from driftmark.llm.line_frequency import SIGNALS, Limits, apply_quality_rules, text_signals
 from driftmark.llm.queries import line_frequency_verdicts
+from driftmark.llm.queries_sql import LINE_FREQUENCY_VERDICTS
 from tests.llm.made_up import (
     assert_passed_through,
     documents,
@@ -17,7 +18,7 @@ from tests.llm.made_up import (
     runs_python,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, evaluate, records, rows_of, table_records
+from tests.support import assert_matches_sql, assert_same_rows, evaluate, records, rows_of, table_records
 
 
 def plain_signals(text: str) -> dict[str, int]:
@@ -97,3 +98,7 @@ def test_verdicts_on_the_given_documents(spark, given_dir):
         assert {name: row[name] for name in SIGNALS} == plain
         assert row["base_failed"] == (plain["n_words"] < 10 or 100 * plain["n_repeat_words"] > 20 * plain["n_words"])
         assert not (row["kept"] and row["base_failed"])
+
+
+def test_verdicts_match_their_sql(spark, given_dir):
+    assert_matches_sql(line_frequency_verdicts(spark, given_dir), given_dir, LINE_FREQUENCY_VERDICTS)
