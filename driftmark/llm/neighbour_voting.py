@@ -88,29 +88,12 @@ class NeighbourVoting:
 
         @F.arrow_udf("double")
         def scores(texts: pa.Array) -> pa.Array:
-            return pa.array(NeighbourVoting(*shared.value, neighbours).vote(texts))
+            return pa.array(_vote(texts, *shared.value, neighbours))
 
         # Marked so that a filter on the score is not pushed below it, which would compute it twice.
         score = scores.asNondeterministic()(text_or_empty(text_column).cast("binary"))
         return documents.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
-    def vote(self, texts: pa.Array) -> np.ndarray:
-        """The scores of some UTF-8 texts."""
-        scores = np.full(len(texts), 0.5)
-        if not len(self.voters):
-            return scores
-        rank = -min(self.neighbours, len(self.voters))
-        step = max(_PRODUCTS_PER_BLOCK // max(len(self.voters), _TERMS), 1)
-        for start in range(0, len(texts), step):
-            terms = _matrix(term_weights(text.as_py()) for text in texts[start : start + step])
-            cosines = _unit(terms.astype(np.float64) @ self.projection) @ self.voters.T
-            last = np.partition(cosines, rank, axis=1)[:, [rank]]
-            text, voter = np.nonzero(cosines > np.maximum(last - 1e-12, 0))
-            total = np.bincount(text, cosines[text, voter], len(terms))
-            in_favour = np.bincount(text, cosines[text, voter] * self.labels[voter], len(terms))
-            scores[start : start + step] = in_favour / np.where(total > 0, total, 1)
-        return scores.round(9)
-
 
 def term_weights(text: bytes) -> np.ndarray:
     """The square roots of a UTF-8 text's term frequencies, in three families of terms that weigh the same.
@@ -133,6 +116,26 @@ def term_weights(text: bytes) -> np.ndarray:
     return np.sqrt(np.concatenate(shares), dtype=np.float32)
 
 
+def _vote(
+    texts: pa.Array, projection: np.ndarray, voters: np.ndarray, labels: np.ndarray, neighbours: int
+) -> np.ndarray:
+    """The scores of some UTF-8 texts."""
+    scores = np.full(len(texts), 0.5)
+    if not len(voters):
+        return scores
+    rank = -min(neighbours, len(voters))
+    step = max(_PRODUCTS_PER_BLOCK // max(len(voters), _TERMS), 1)
+    for start in range(0, len(texts), step):
+        terms = _matrix(term_weights(text.as_py()) for text in texts[start : start + step])
+        cosines = _unit(terms.astype(np.float64) @ projection) @ voters.T
+        last = np.partition(cosines, rank, axis=1)[:, [rank]]
+        text, voter = np.nonzero(cosines > np.maximum(last - 1e-12, 0))
+        total = np.bincount(text, cosines[text, voter], len(terms))
+        in_favour = np.bincount(text, cosines[text, voter] * labels[voter], len(terms))
+        scores[start : start + step] = in_favour / np.where(total > 0, total, 1)
+    return scores.round(9)
+
+
 def _matrix(rows: Iterable[np.ndarray]) -> np.ndarray:
     return np.fromiter(rows, np.dtype((np.float32, _TERMS)))
 
