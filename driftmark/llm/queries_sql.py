@@ -18,8 +18,10 @@ removed AS (
     SELECT doc_id, count(*) AS lost_lines, sum(size) AS lost_words FROM lines NATURAL JOIN frequent GROUP BY ALL),
 doubled AS (SELECT doc_id, count(*) - count(DISTINCT line) AS doubles FROM lines GROUP BY ALL),
 windows AS (
-    SELECT doc_id, start FROM (SELECT doc_id, words, unnest(range(1, len(words) - 3)) AS start FROM texts)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[start:start + 4]) > 1),
+    SELECT doc_id, start
+    FROM (SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS run
+          FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts))
+    WHERE len(run) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
 repeats AS (
     SELECT doc_id, count(DISTINCT place) AS repeated
     FROM (SELECT doc_id, start + unnest(range(5)) AS place FROM windows) GROUP BY ALL),
