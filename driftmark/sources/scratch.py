@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="driftmark-")
     if context.getCheckpointDir() is None:
@@ -25,11 +25,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def results_folder(spark: SparkSession) -> str:
-    """Where results go that are given no place: the warehouse, or a new folder if the session has no shared ones.
+    """Where results go that are given no place: the warehouse on a cluster, or a new temporary folder locally.
 
     They never lie in the `shared_folder`, so that one can be expired without losing any.
     """
-    if spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         return unquote(spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
     return tempfile.mkdtemp(prefix="driftmark-results-")
 
@@ -43,3 +43,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
