@@ -1,15 +1,18 @@
 """Near-duplicate documents by SimHash, with candidates from a covering code.
 
 The anchor-points method (Afrati et al., "Anchor-Points Algorithms for Hamming and Edit Distances Using MapReduce",
-2014) needs a set of anchors such that every point is within a radius of one. Here they are the 2^26 words of the
-perfect Hamming code of length 31, whose radius is 1, and a point is a fingerprint folded to 31 bits. Folding never
-widens a distance, so two fingerprints within `max_distance` are both within 1 + `max_distance` of the anchor that
-covers either of them, and no link is missed. A distance of 2 takes 156 copies of each distinct fingerprint; the
-Hamming code on unfolded fingerprints would take 652.
+2014) needs a set of anchors such that every point is within a radius of one. Here they are the words of a perfect
+Hamming code, whose radius is 1, and a point is a fingerprint folded to the code's length. Folding never widens a
+distance, so two fingerprints within `max_distance` are both within 1 + `max_distance` of the anchor that covers
+either of them, and no link is missed.
+
+At a distance of 2, the code of length 31 takes 156 copies of each distinct fingerprint, but its 2^26 anchors get
+crowded by billions of documents. That of length 63 takes 652 copies and has 2^57 anchors. Both find the same pairs.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, repeat
 from operator import xor
@@ -17,7 +20,7 @@ from operator import xor
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from driftmark.llm.columns import array_literal, document_key, spare_name, text_or_empty
@@ -27,9 +30,48 @@ from driftmark.sources.scratch import checkpoint
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
-_CHECK_BITS = 5
-_CODE_LENGTH = 2**_CHECK_BITS - 1
 _COVERING_RADIUS = 1
+# With this many documents, each copy at an anchor of the short code is compared with 64 unrelated fingerprints.
+_CROWDED_FROM = 1 << 32
+
+
+@dataclass(frozen=True)
+class HammingCode:
+    """The anchors: all words of 2^`check_bits` - 1 bits whose syndrome is zero."""
+
+    check_bits: int
+
+    @property
+    def length(self) -> int:
+        """The number of bits in a point or anchor."""
+        return 2**self.check_bits - 1
+
+    @property
+    def point_type(self) -> str:
+        """The narrowest SQL type for a point."""
+        return "int" if self.length < 32 else "bigint"
+
+    def folded(self, bits: Column) -> Column:
+        """The point of a 64-bit fingerprint."""
+        layers = (F.shiftrightunsigned(bits, shift) for shift in range(0, 64, self.length))
+        return reduce(lambda a, b: a.bitwiseXOR(b), layers).bitwiseAND((1 << self.length) - 1).cast(self.point_type)
+
+    def syndrome(self, point: Column) -> Column:
+        """The XOR of the positions, counted from 1, of a point's set bits."""
+        checks = range(self.check_bits)
+        masks = [sum(1 << bit for bit in range(self.length) if (bit + 1) >> check & 1) for check in checks]
+        return sum(F.bit_count(point.bitwiseAND(mask)) % 2 * (1 << check) for check, mask in zip(checks, masks))
+
+    def flips(self, radius: int) -> Column:
+        """For each syndrome, all masks of up to `radius` bits that turn a point with that syndrome into an anchor."""
+        masks: list[list[int]] = [[] for _ in range(self.length + 1)]
+        for count in range(radius + 1):
+            for positions in combinations(range(1, self.length + 1), count):
+                masks[reduce(xor, positions, 0)].append(sum(1 << (position - 1) for position in positions))
+        return array_literal(masks, f"array<{self.point_type}>")
+
+
+SHORT_CODE, LONG_CODE = HammingCode(5), HammingCode(6)
 
 
 def simhash_groups(
@@ -92,18 +134,18 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
 
-def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def close_pairs(fingerprints: DataFrame, max_distance: int, code: HammingCode = SHORT_CODE) -> DataFrame:
     """Each pair `low` < `high` of the distinct values in the column `fingerprint` that are within `max_distance`.
 
     A pair is compared once, at the anchor that covers `low`. Adaptive execution splits a crowded anchor.
     """
     # Adaptive execution would merge these small rows into few tasks, not knowing how often they are about to be copied.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    points = fingerprints.withColumn("point", _folded(F.col("fingerprint"))).repartition(tasks, "point")
-    points = points.withColumn("syndrome", _syndrome(F.col("point")))
+    points = fingerprints.withColumn("point", code.folded(F.col("fingerprint"))).repartition(tasks, "point")
+    points = points.withColumn("syndrome", code.syndrome(F.col("point")))
 
     def at_anchors(radius: int, name: str) -> DataFrame:
-        flips = F.explode(array_literal(_flips_by_syndrome(radius), "array<int>")[F.col("syndrome")])
+        flips = F.explode(code.flips(radius)[F.col("syndrome")])
         anchor = F.col("point").bitwiseXOR(F.col("flip"))
         return points.withColumn("flip", flips).select(anchor.alias("anchor"), F.col("fingerprint").alias(name))
 
@@ -125,27 +167,9 @@ def _members(
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
     hashed = fingerprints(text_or_empty(text_column).cast("binary")).alias("fingerprint")
-    rows = checkpoint(documents.select(document_key(id_column, text_column).alias("key"), hashed))
-    roots = connected_components(close_pairs(rows.select("fingerprint").distinct(), max_distance))
+    rows, seen = documents.select(document_key(id_column, text_column).alias("key"), hashed), Observation()
+    rows = checkpoint(rows.observe(seen, F.count("*").alias("documents")))
+    code = SHORT_CODE if seen.get["documents"] < _CROWDED_FROM else LONG_CODE
+    roots = connected_components(close_pairs(rows.select("fingerprint").distinct(), max_distance, code))
     rows = Lookup(roots.toDF("fingerprint", "root")).join(rows, ["fingerprint"], "left")
     return rows.withColumn("root", F.coalesce("root", "fingerprint"))
-
-
-def _folded(bits: Column) -> Column:
-    layers = (F.shiftrightunsigned(bits, shift) for shift in range(0, 64, _CODE_LENGTH))
-    return reduce(lambda a, b: a.bitwiseXOR(b), layers).bitwiseAND((1 << _CODE_LENGTH) - 1).cast("int")
-
-
-def _syndrome(point: Column) -> Column:
-    """The XOR of the positions, counted from 1, of a point's set bits. It is zero exactly for anchors."""
-    masks = [sum(1 << bit for bit in range(_CODE_LENGTH) if (bit + 1) >> check & 1) for check in range(_CHECK_BITS)]
-    return sum(F.bit_count(point.bitwiseAND(mask)) % 2 * (1 << check) for check, mask in enumerate(masks))
-
-
-def _flips_by_syndrome(radius: int) -> list[list[int]]:
-    """For each syndrome, all masks of up to `radius` bits that turn a point with that syndrome into an anchor."""
-    flips: list[list[int]] = [[] for _ in range(_CODE_LENGTH + 1)]
-    for count in range(radius + 1):
-        for positions in combinations(range(1, _CODE_LENGTH + 1), count):
-            flips[reduce(xor, positions, 0)].append(sum(1 << (position - 1) for position in positions))
-    return flips

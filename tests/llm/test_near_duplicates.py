@@ -14,7 +14,7 @@ import xxhash
 from driftmark.llm.components import connected_components
 from driftmark.llm.embedding_cells import Cells, embedding_groups
 from driftmark.llm.queries import embedding_components, simhash_components
-from driftmark.llm.simhash import close_pairs, drop_near_duplicates, simhash_groups
+from driftmark.llm.simhash import LONG_CODE, SHORT_CODE, close_pairs, drop_near_duplicates, simhash_groups
 from tests.llm.made_up import assert_passed_through, documents, numbered, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, records, rows_of, table_records
 
@@ -70,14 +70,15 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark, many_tasks):
     assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
-@pytest.mark.parametrize("distance", [0, 1, 2, 3])
-def test_anchors_find_each_close_pair_once(spark, distance):
+@pytest.mark.parametrize("code, distance", [*((SHORT_CODE, n) for n in range(4)), *((LONG_CODE, n) for n in range(3))])
+def test_anchors_find_each_close_pair_once(spark, code, distance):
     draw = random.Random(distance)
     centres = [0, 2**64 - 1, draw.getrandbits(64)]
     prints = {x ^ sum(1 << bit for bit in draw.sample(range(64), n % 4)) for x in centres for n in range(500)}
     signed = sorted(each - (each >> 63 << 64) for each in prints)
     expected = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
-    assert_same_rows(close_pairs(spark.createDataFrame([(x,) for x in signed], "fingerprint long"), distance), expected)
+    fingerprints = spark.createDataFrame([(x,) for x in signed], "fingerprint long")
+    assert_same_rows(close_pairs(fingerprints, distance, code), expected)
 
 
 def test_simhash_groups_of_edited_copies(spark, nothing_is_small):
