@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Callable, Iterator
+from itertools import batched, cycle
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from driftmark.sources.scratch import checkpoint
+from driftmark.sources.scratch import checkpoint, shared_folder, unique_name
 
 # Arrow batches hold 10,000 rows by default, so a task contracts about a million links at a time.
 _BATCHES_AT_ONCE = 100
+# A checkpoint keeps the size estimate of its plan, which each self-join squares until planning stalls. A written table
+# starts afresh from the size of its files.
+_CHECKPOINTS_PER_TABLE = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,13 +24,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     `links` has two columns of integers without nulls. In each pass a node hands its parents to the smallest of
     them, all nodes jump to their grandparents, and each task contracts the links that it holds. Passes grow with the
-    logarithm of the longest chain and each is checkpointed. Rows are grouped by child and never by root, and the one
+    logarithm of the longest chain and each is stored. Rows are grouped by child and never by root, and the one
     join on a root is of the kind that adaptive execution splits, so a giant component is no single task's work.
     """
-    parents, state = _gather(links.toDF("node", "parent"))
+    stores = cycle([checkpoint] * _CHECKPOINTS_PER_TABLE + [_written])
+    parents, state = _gather(links.toDF("node", "parent"), next(stores))
     while state["total"] is not None:
         earlier = state
-        parents, state = _gather(_shortened(parents))
+        parents, state = _gather(_shortened(parents), next(stores))
         # Parents only ever get smaller, so an equal total without any fork means that nothing has moved.
         if state == earlier and not state["forks"]:
             break
@@ -54,7 +58,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(star_links(*ends)), names=["node", "parent"])
 
 
-def _gather(links: DataFrame) -> tuple[DataFrame, dict]:
+def _gather(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, dict]:
     """Each node's sorted parents, at most one from each contracted lot of links, and figures to tell change by."""
     # Sorted, the lots are the same when a lost task is run again, so its new output fits what was read of the old.
     contracted = links.sortWithinPartitions("parent", "node").mapInArrow(_contract, "node long, parent long")
@@ -62,13 +66,13 @@ def _gather(links: DataFrame) -> tuple[DataFrame, dict]:
     state = Observation()
     forks = F.count_if(F.size("parents") > 1).alias("forks")
     total = F.sum(F.col("parents")[0].cast("decimal(38, 0)")).alias("total")
-    return _without_estimates(checkpoint(parents.observe(state, forks, total))), state.get
+    return store(parents.observe(state, forks, total)), state.get
 
 
-def _without_estimates(rows: DataFrame) -> DataFrame:
-    """A checkpoint keeps the size estimate of its plan. Each self-join would square it, until planning stalls."""
-    spark = rows.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+def _written(rows: DataFrame) -> DataFrame:
+    path = f"{shared_folder(rows.sparkSession)}/{unique_name('parents')}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shortened(parents: DataFrame) -> DataFrame:
