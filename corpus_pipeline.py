@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftmark.functions.values import quoted
+from driftmark.llm.columns import document_key
 from driftmark.llm.curriculum import mix
 from driftmark.llm.packing import pack
 from driftmark.llm.queries import STANDARD_CURRICULUM, piece_report, standard_classifier, standard_tokenizer
@@ -61,9 +62,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Cut the documents' token ids into the pieces that fill sequences of 1,024, related documents together.
 
     The readings of a repeated document go to different laps of the curve, so no text is followed by its own copy.
-    A null or empty text is the separator alone, and ties on the curve go by id.
+    Different texts under one id, such as null, are no repeats and do not meet in one task. A null or empty text is the
+    separator alone, and ties on the curve go by id.
     """
-    reading = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))) - 1
+    reading = F.row_number().over(Window.partitionBy(document_key("doc_id", "text")).orderBy("doc_id")) - 1
     return piece_report(pack(docs, standard_tokenizer(), lap=reading))
 
 

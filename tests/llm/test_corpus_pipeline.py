@@ -52,6 +52,12 @@ def test_stages_on_odd_rows(spark, tmp_path):
     assert_passed_through(spark.read.parquet(f"{tmp_path}/work/mixing"))
 
 
+def test_only_equal_texts_under_one_id_are_repeats(spark, tmp_path):
+    rows = documents(spark, [(None, prose(number % 30, 9), "a") for number in range(40)])
+    pieces = records(corpus_pipeline.pack_sequences(spark, rows, str(tmp_path)))
+    assert Counter(piece["lap"] for piece in pieces if piece["start"] == 0) == {0: 30, 1: 10}
+
+
 def test_stages_on_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert run_stages(spark, tmp_path, tmp_path / "work") == [[]] * 5
