@@ -8,7 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -66,13 +66,13 @@ def pack(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     largest_id = max(packing.separator, *Tokenizer.from_str(definition).get_vocab().values())
     stored_as = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
     text = F.make_valid_utf8(text_or_empty(text_column))
     texts = documents.select(id_column, F.lit(lap).cast("int"), text).toDF("id", "lap", "text")
     owner = f"id {texts.schema['id'].dataType.simpleString()}, lap int"
 
     encoded = texts.mapInArrow(
-        lambda batches: _encoded(batches, Encoder(shared.value), packing, stored_as),
+        lambda batches: _encoded(batches, _worker_encoder(shared.value), packing, stored_as),
         f"{owner}, curve long, doc_tokens long, ids binary",
     )
     order = RangeOrder(checkpoint(encoded), [F.col("lap"), F.col("curve"), F.col("id")], F.col("doc_tokens"))
@@ -109,6 +109,13 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
+def _worker_encoder(shared: dict) -> Encoder:
+    """A worker keeps a broadcast value between tasks, so it loads the vocabulary once and remembers its words."""
+    if "encoder" not in shared:
+        shared["encoder"] = Encoder(shared["definition"])
+    return shared["encoder"]
+
+
 def _lots(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cost = bytes_of(batch[column])[1][:-1] + 2 * _HASH_SLOTS * np.arange(len(batch))

@@ -19,8 +19,8 @@ class Encoder:
     """Gives the ids that a `tokenizers` definition gives without special tokens, but encodes each word only once.
 
     A byte-level tokenizer never lets a token reach across the start of a space that has a visible character after it.
-    Texts are therefore cut there, and the ids of up to `remembered` distinct pieces are kept for later calls. Any
-    other kind of tokenizer gets the texts whole.
+    Texts are therefore cut there, and the ids of up to `remembered` distinct pieces are kept for later calls; the
+    least used ones make room. Any other kind of tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str, remembered: int = 750_000) -> None:
@@ -29,7 +29,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer) if _splits_before_words(self._tokenizer) else None
         self._remembered = remembered
-        self._forget()
+        self._pieces = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._uses = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids end. No text may be null."""
@@ -44,8 +46,8 @@ class Encoder:
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:])]
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
-        if len(self._pieces) > self._remembered or self._pieces.nbytes > 32 * self._remembered:
-            self._forget()
+        while len(self._pieces) > self._remembered or self._pieces.nbytes > 32 * self._remembered:
+            self._forget_half()
         # Looking the many remembered pieces up among the few wanted ones keeps the hash table small.
         wanted_as = pc.index_in(self._pieces, pieces)
         places = np.full(len(pieces), -1)
@@ -55,6 +57,8 @@ class Encoder:
         new = pieces.take(unknown)
         self._pieces = pa.concat_arrays([self._pieces, new])
         self._ids = pa.concat_arrays([self._ids, self._encode_joined(new)])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
         return self._ids.take(places)
 
     def _encode_joined(self, pieces: pa.Array) -> pa.Array:
@@ -72,9 +76,10 @@ class Encoder:
             ids.append(np.array(encoding.ids, np.uint32))
         return np.concatenate(ids), np.cumsum(list(map(len, ids)))[1:]
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+    def _forget_half(self) -> None:
+        """Keep the more used half of the pieces. Their counts fade, so that they yield when the texts change."""
+        kept = np.sort(np.argsort(-self._uses)[: len(self._uses) // 2])
+        self._pieces, self._ids, self._uses = self._pieces.take(kept), self._ids.take(kept), self._uses[kept] // 2
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
