@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmark.llm.columns import WORD, document_key, let, spare_name, text_or_empty, word_count, words
+from driftmark.llm.columns import WORD, document_key, let, spare_name, text_or_empty, words
 from driftmark.operators.lookup import Lookup
 from driftmark.sources.scratch import checkpoint
 
@@ -50,6 +50,7 @@ def apply_quality_rules(
     Lines are compared in lower case, with all numbers alike and white space collapsed. Documents are told apart by
     their text, so copies and repeated rows count once: a much copied article is work for deduplication, and is not
     boilerplate. Only hashes are shuffled for counting, and each task first reduces those of a hot host or line.
+    A caller that takes only the verdicts shuffles no text, however large the corpus is.
 
     Null hosts are one host. Blank lines are never removed. Null and empty texts stay as they are, have no words and
     are not kept. Work grows as n log n with a text's length. Ids may be null or repeated. A count equal to a limit is
@@ -60,11 +61,11 @@ def apply_quality_rules(
     keyed = documents.withColumn(key, document_key(id_column, text_column))
     host = F.xxhash64(F.col(host_column).isNull(), host_column)
     hashed = checkpoint(keyed.select(F.col(key).alias("key"), host.alias("host"), _line_hashes(text).alias("lines")))
-    rows = Lookup(_boilerplate(hashed, limits).toDF(key, removed)).join(keyed, [key], "left")
+    measured = keyed.withColumn(signals, text_signals(text))
+    rows = Lookup(_boilerplate(hashed, limits).toDF(key, removed)).join(measured, [key], "left")
 
-    n_words, numbers = F.col(signals)["n_words"], F.col(removed)
-    words_removed = F.when(numbers.isNotNull(), word_count(_lines_at(text, numbers))).otherwise(0)
-    rows = rows.withColumn(signals, text_signals(text)).withColumn(left, n_words - words_removed)
+    n_words, numbers = F.col(signals)["n_words"], F.col(removed)["numbers"]
+    rows = rows.withColumn(left, n_words - F.coalesce(F.col(removed)["words"], F.lit(0)))
     repetitive = 100 * F.col(signals)["n_repeat_words"] > limits.max_repeat_percent * n_words
     failed = (n_words < limits.min_words) | repetitive
     enough = F.greatest(F.lit(limits.min_words), limits.min_share_left * n_words)
@@ -123,21 +124,28 @@ def _words_in_repeats(windows: Column) -> Column:
 
 
 def _line_hashes(text: Column) -> Column:
-    """A hash of each normalised line, or null for a blank one."""
+    """The `number`, hash (`line`) and `words` of each normalised line that is not blank."""
+
+    def described(line: Column, number: Column) -> Column:
+        size = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("line"), size.alias("words")))
+
     spaced = F.regexp_replace(F.lower(text), r"[\x20\t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
     lines = F.transform(F.split(F.regexp_replace(spaced, "[0-9]+", "0"), "\n"), lambda line: F.trim(line))
-    return F.transform(lines, lambda line: F.when(line != "", F.xxhash64(line)))
+    return F.array_compact(F.transform(lines, described))
 
 
 def _boilerplate(hashed: DataFrame, limits: Limits) -> DataFrame:
-    """The documents that have boilerplate, each with the numbers of those lines."""
+    """The documents that have boilerplate, each with the `numbers` of those lines and the `words` in them."""
     texts = F.count_distinct("key.text_hash")
-    lines = hashed.select("key", "host", F.posexplode("lines").alias("number", "line")).dropna(subset="line")
+    lines = hashed.select("key", "host", F.inline("lines"))
     common = lines.groupBy("host", "line").agg(texts.alias("texts")).where(F.col("texts") > limits.max_documents)
     hosts = Lookup(hashed.groupBy("host").agg(texts.alias("all")).where(F.col("all") > limits.max_documents))
     frequent = hosts.join(common, ["host"]).where(F.col("texts") > limits.max_host_share * F.col("all"))
     found = Lookup(frequent.select("host", "line")).join(lines, ["host", "line"], "left_semi")
-    return found.groupBy("key").agg(F.collect_set("number"))
+    own = F.collect_set(F.struct("number", "words"))
+    total = F.aggregate(own["words"], F.lit(0), lambda earlier, more: earlier + more)
+    return found.groupBy("key").agg(F.struct(own["number"].alias("numbers"), total.alias("words")))
 
 
 def _lines_at(text: Column, numbers: Column) -> Column:

@@ -18,7 +18,7 @@ from tests.llm.made_up import (
     runs_python,
     with_clashing_columns,
 )
-from tests.support import assert_matches_sql, assert_same_rows, evaluate, records, rows_of, table_records
+from tests.support import assert_matches_sql, assert_same_rows, evaluate, plan_of, records, rows_of, table_records
 
 
 def plain_signals(text: str) -> dict[str, int]:
@@ -102,3 +102,11 @@ def test_verdicts_on_the_given_documents(spark, given_dir):
 
 def test_verdicts_match_their_sql(spark, given_dir):
     assert_matches_sql(line_frequency_verdicts(spark, given_dir), given_dir, LINE_FREQUENCY_VERDICTS)
+
+
+def test_verdicts_alone_shuffle_no_text(spark, nothing_is_small):
+    rows = documents(spark, [(number, f"{prose(number, 20)}\n Page \t{number} of 9 ", "a") for number in range(9)])
+    verdicts = apply_quality_rules(rows).selectExpr("n_words - n_words_left", "kept")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(verdicts))
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+    assert rows_of(verdicts) == [(4, True)] * 9
