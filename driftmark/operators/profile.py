@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +47,7 @@ class BaselineProfile:
             bins, counts = (_sketched_bins if approximate else _exact_bins)(baseline, features.numeric, keys, overlap)
             parts.append(counts)
         if features.categorical or not parts:
-            parts.append(_category_counts(baseline, features, keys, overlap))
+            parts.append(category_counts(baseline, features, keys, overlap))
         return cls(features, tuple(keys), bins, union_all(parts))
 
     @classmethod
@@ -64,6 +64,11 @@ class BaselineProfile:
         """The columns that identify one feature of one baseline."""
         return [*self.keys, "feature_name", "feature_type"]
 
+    def with_categories(self, names: Sequence[str], counts: DataFrame) -> BaselineProfile:
+        """The profile with further categorical features, whose `category_counts` by `keys` were taken elsewhere."""
+        features = replace(self.features, categorical=[*self.features.categorical, *names])
+        return replace(self, features=features, buckets=union_all([self.buckets, counts]))
+
     def to_table(self) -> DataFrame:
         """The profile as one table with a row per bucket; numeric buckets show their two edges."""
         rows = self.shares(self.buckets.withColumn("metric_time", F.lit(None).cast("timestamp")))
@@ -82,7 +87,7 @@ class BaselineProfile:
         if self.bins is not None:
             parts.append(_bin_counts(log, self.bins, group))
         if self.features.categorical or not parts:
-            parts.append(_category_counts(log, self.features, group))
+            parts.append(category_counts(log, self.features, group))
         return union_all(parts)
 
     def add_up(self, counts: DataFrame) -> DataFrame:
@@ -125,9 +130,10 @@ def _bin_counts(rows: DataFrame, bins: Bins, group: Sequence[str]) -> DataFrame:
     return _as_buckets(with_feature_names(counts, bins.names).withColumn("bucket", bin_name("bin")), group, NUMERIC)
 
 
-def _category_counts(
+def category_counts(
     rows: DataFrame, features: Features, group: Sequence[str], overlap: Overlap | None = None
 ) -> DataFrame:
+    """The `row_count` of each group, categorical feature and `bucket`."""
     by = overlap.by if overlap else group
     counts = categorical_values(rows, features, by).groupBy(*by, "feature", "bucket").count()
     if overlap:

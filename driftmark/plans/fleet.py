@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -23,7 +23,7 @@ from driftmark.operators.alerts import threshold_alerts
 from driftmark.operators.lookup import Lookup
 from driftmark.operators.measures import PREDICTED, name_predictions, with_ks, with_predicted
 from driftmark.operators.metrics import MonitorResult, assemble
-from driftmark.operators.profile import CATEGORICAL, NUMERIC, BaselineProfile
+from driftmark.operators.profile import CATEGORICAL, NUMERIC, BaselineProfile, category_counts
 from driftmark.operators.reshape import categories, instant, numbers, since, union_all
 from driftmark.operators.traffic import METRICS, QUALITY_METRICS, merge_sums, row_measures, traffic_means, traffic_sums
 from driftmark.plans.concurrency import concurrently
@@ -162,18 +162,34 @@ class Fleet:
 
     def _scores(self) -> DataFrame:
         features = self._used(*self._offered.values())
-        baseline, log = self._feature_rows("baseline", features), _in_periods(self._feature_rows("log", features))
-        scores = BaselineProfile.build(baseline, features, ["_watch"]).score(log)
+        baseline, log = self._watched_numbers("baseline", features), _in_periods(self._watched_numbers("log", features))
+        numeric = BaselineProfile.build(baseline, replace(features, categorical=[]), ["_watch"])
+        profile = numeric.with_categories(features.categorical, self._watched_categories("baseline", features))
+        scores = profile.score_counts(union_all([numeric.count(log), self._watched_categories("log", features)]))
         if self.settings.ks_distance:
             scores = with_ks(scores, baseline, log, features, ["_watch"])
         listed = f"array_contains(if(feature_type = '{NUMERIC}', _numeric, _categorical), feature_name)"
         return name_predictions(self._monitors.join(scores, ["_watch"]).where(listed), F.col("_columns.prediction"))
 
-    def _feature_rows(self, side: str, features: Features) -> DataFrame:
-        """The features of all sources in one frame, in common types, for each watch that keeps the row.
+    def _watched_numbers(self, side: str, features: Features) -> DataFrame:
+        """The numeric features of each row for every watch that keeps it, since each watch has its own bins.
 
         A feature that none of the watch's monitors scores is null, so that it costs next to nothing.
         """
+        watched = {name: F.expr(f"if(_uses[{at}], {quoted(name)}, NULL)") for at, name in enumerate(features.numeric)}
+        uses = ", ".join(f"array_contains(_watched, {literal(name)})" for name in features.numeric)
+        return self._routed(self._feature_rows(side), side, F.expr(f"array({uses}) AS _uses")).withColumns(watched)
+
+    def _watched_categories(self, side: str, features: Features) -> DataFrame:
+        """The category counts of each watch. Rows are counted once, and only their counts are routed."""
+        hourly = category_counts(self._feature_rows(side), features, _ROUTE)
+        routed = _in_periods(self._routed(hourly, side, F.col("_watched")))
+        group = ["_watch", "feature_name", "feature_type", "bucket", *(["metric_time"] if side == "log" else [])]
+        wanted = routed.where("array_contains(_watched, feature_name)")
+        return wanted.groupBy(*group).agg(F.sum("row_count").alias("row_count"))
+
+    def _feature_rows(self, side: str) -> DataFrame:
+        """The scored features of all sources in one frame, in common types."""
         parts = []
         for name, offered in self._offered.items():
             rows, own = self._read(name, side), self._used(offered)
@@ -181,9 +197,7 @@ class Fleet:
                 rows = rows.withColumn(PREDICTED[name], self._by_reading(name, lambda names: column(names.prediction)))
             rows = rows.withColumns({**numbers(rows, own.numeric), **categories(own)})
             parts.append(rows.selectExpr(*_ROUTE, *map(quoted, own.names)))
-        watched = {name: F.expr(f"if(_uses[{at}], {quoted(name)}, NULL)") for at, name in enumerate(features.names)}
-        uses = ", ".join(f"array_contains(_watched, {literal(name)})" for name in features.names)
-        return self._routed(union_all(parts), side, F.expr(f"array({uses}) AS _uses")).withColumns(watched)
+        return union_all(parts)
 
     def _traffic(self) -> DataFrame:
         hourly = union_all(map(self._hourly_sums, self._sources))

@@ -153,3 +153,11 @@ def test_the_example_settings_can_be_read():
     fleet = FleetSettings.from_mapping(example("fleet.json"))
     monitor = MonitorSettings.from_mapping(example("agent_monitor.json"))
     assert fleet.sources[monitor.model_type] == Source(monitor.baseline_table, monitor.log_table)
+
+
+@pytest.mark.parametrize("features", [Features(["amount"], []), Features([], ["zone"])])
+def test_each_kind_of_feature_is_scored_the_same_without_the_other(spark, settings, features):
+    both = Fleet(spark, settings).evaluate().detail
+    alone = Fleet(spark, replace(settings, features=features)).evaluate().detail
+    assert not alone.isEmpty()
+    assert_same_rows(alone, both.where(both["feature_name"].isin(*features.names)))
