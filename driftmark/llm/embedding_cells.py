@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,9 @@ from driftmark.sources.scratch import checkpoint
 
 _SAMPLES_PER_CELL = 40
 _PRODUCTS_PER_BLOCK = 1 << 21
+# A task multiplies tiles of this many vectors, and holds two blocks of at most this many components.
+_TILE = 1024
+_COMPONENTS_PER_BLOCK = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -26,19 +31,30 @@ class Cells:
     There are `count` cells, by default the square root of the number of distinct vectors, which balances the cost of
     assigning against that of comparing. Their centres are fitted in `iterations` passes on 40 vectors per cell, but on
     no more than `max_sample`; that bounds what is collected and broadcast. Every vector joins its `probes` nearest
-    cells, so that a pair on a border still meets. A task compares two blocks of about `block_size` vectors.
+    cells, so that a pair on a border still meets. A task compares two blocks of about `block_size` vectors; see
+    `block_for` for its default.
     """
 
     count: int | None = None
     probes: int = 4
     max_sample: int = 200_000
     iterations: int = 8
-    block_size: int = 1024
+    block_size: int | None = None
 
     def __post_init__(self) -> None:
-        if min(self.probes, self.max_sample, self.block_size, 1 if self.count is None else self.count) < 1:
+        if any(each is not None and each < 1 for each in (self.count, self.probes, self.max_sample, self.block_size)):
             raise ValueError("count, probes, max_sample and block_size must be positive")
 
+    def block_for(self, vectors: int, centres: int, width: int, tasks: int) -> int:
+        """How many of `vectors`, each of `width` components, make a block.
+
+        A vector is shuffled once for each block of its cell. Blocks therefore grow with the cells, and a cell is cut
+        only if it has twice the mean size, more than the share of one of `tasks`, or more than a task should hold.
+        """
+        placed = vectors * min(self.probes, centres)
+        whole = min(2 * placed // centres, placed // tasks, _COMPONENTS_PER_BLOCK // width)
+        return self.block_size or max(whole, _TILE)
+
 
 def embedding_groups(
     embeddings: DataFrame,
@@ -80,7 +96,9 @@ def embedding_groups(
     distinct = checkpoint(distinct.observe(seen, F.count("*").alias("vectors")))
 
     centres = _centres(distinct, seen.get["vectors"], cells)
-    found = checkpoint(_compared(_placed(distinct, centres, cells.probes), threshold, cells.block_size))
+    tasks = int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_size = cells.block_for(seen.get["vectors"], *centres.shape, tasks)
+    found = checkpoint(_compared(_placed(distinct, centres, cells.probes), threshold, block_size))
     roots = connected_components(found.where(F.col("node") != F.col("parent")).select("node", "parent"))
     linked = found.groupBy("key").agg(F.sum("links").alias("links"))
     verdicts = (
@@ -173,20 +191,29 @@ def _compare_blocks(rows: pa.Table, threshold: float) -> pa.Table:
     cell, first, second = (rows[name][0].as_py() for name in ("cell", "first", "second"))
     own, nodes, copies = (rows[name].to_numpy() for name in ("own", "node", "copies"))
     points = _directions(rows["vector"].combine_chunks(), len(rows["vector"][0]))
-    left, right = np.flatnonzero(own == first), np.flatnonzero(own == second)
-    close = points[left] @ points[right].T >= threshold
-    row, column = np.nonzero(np.triu(close, 1) if first == second else close)
-    left, right = left[row], right[column]
-
-    # A pair that shares several cells counts only in the lowest of them.
     probes = rows["cells"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    for probe in probes.T:
-        met_before = (probe[left] < cell) & (probe[left, None] == probes[right]).any(axis=1)
-        left, right = left[~met_before], right[~met_before]
-
-    links = np.bincount(left, copies[right], len(rows)) + np.bincount(right, copies[left], len(rows))
-    parents = nodes.copy()
-    child, root = star_links(left, right)
-    parents[child] = nodes[root]
+    links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    for left, right in _close_pairs(points, [np.flatnonzero(own == block) for block in {first, second}], threshold):
+        # A pair that shares several cells counts only in the lowest of them.
+        for probe in probes.T:
+            met_before = (probe[left] < cell) & (probe[left, None] == probes[right]).any(axis=1)
+            left, right = left[~met_before], right[~met_before]
+        if len(left):
+            np.add.at(links, left, copies[right])
+            np.add.at(links, right, copies[left])
+            joined, root = star_links(roots[left], roots[right])
+            roots[joined] = root
+            roots = roots[roots]
     keys = rows["key"].cast(pa.struct({"low": pa.int64(), "high": pa.int64()}))
-    return pa.table({"key": keys, "node": nodes, "links": links.astype(np.int64), "parent": parents}).filter(links > 0)
+    return pa.table({"key": keys, "node": nodes, "links": links, "parent": nodes[roots]}).filter(links > 0)
+
+
+def _close_pairs(
+    points: np.ndarray, blocks: list[np.ndarray], threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The close pairs within one block of row numbers or between two, a tile at a time."""
+    tiles = [[block[start : start + _TILE] for start in range(0, len(block), _TILE)] for block in blocks]
+    for left, right in product(*tiles) if len(tiles) == 2 else combinations_with_replacement(tiles[0], 2):
+        close = points[left] @ points[right].T >= threshold
+        row, column = np.nonzero(np.triu(close, 1) if left is right else close)
+        yield left[row], right[column]

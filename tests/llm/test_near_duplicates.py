@@ -126,6 +126,22 @@ def test_one_cell_is_exact_and_follows_chains(spark):
     assert_same_rows(found, plain_embedding_groups(rows))
 
 
+def test_blocks_of_several_tiles_lose_no_link(spark):
+    vectors = np.random.default_rng(4).normal(size=(3200, 8))
+    rows = [(number, vector.tolist(), 0) for number, vector in enumerate([*vectors, *vectors[:50]])]
+    found = embedding_groups(spark.createDataFrame(rows, EMBEDDINGS), cells=Cells(count=1, block_size=1600))
+    assert_same_rows(found, plain_embedding_groups(rows))
+
+
+def test_blocks_grow_with_the_cells_as_far_as_memory_allows():
+    for vectors in (10**4, 10**6, 10**8):
+        centres = math.isqrt(vectors)
+        assert Cells().block_for(vectors, centres, 64, tasks=200) >= Cells().probes * vectors / centres
+    assert Cells().block_for(10**12, 10**6, 1024, tasks=200) == 4096
+    assert Cells(count=1).block_for(400_000, 1, 64, tasks=200) == 2000
+    assert Cells(block_size=7).block_for(10**6, 1000, 64, tasks=200) == 7
+
+
 def test_recall_of_pairs_just_above_the_threshold(spark):
     draw, rows = np.random.default_rng(3), []
     for pair in range(4000):
