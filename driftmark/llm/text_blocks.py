@@ -7,9 +7,11 @@ link densities of a block and its neighbours. A few more say what the markup aro
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -48,7 +50,10 @@ _FURNITURE_WORDS = frozenset(
     "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
     "widget".split()
 )
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_POST_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = _POST_WORDS | {"content", "main"}
+# A title with this many plain words beside it heads an article, and is not the name and motto of a site.
+_PROSE_WORDS = 40
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -58,6 +63,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -73,14 +80,15 @@ class Block(NamedTuple):
 class _Place(NamedTuple):
     """An open element, with what it inherits. `article` is 2 in an `<article>` and 1 in a likely holder of one.
 
-    `kin` is the same for divs of one class inside one part of the page.
+    `kin` is the same for divs of one class inside one part of the page. `furniture` numbers the innermost element
+    that is marked as such, and is 0 outside any.
     """
 
     tag: str = ""
     container: int = 0
     kin: tuple[int, str] | None = None
     article: int = 0
-    furniture: bool = False
+    furniture: int = 0
     heading: str = ""
     link: bool = False
     unseen: bool = False
@@ -98,7 +106,7 @@ def text_blocks(page: str) -> list[Block]:
         if words := "".join(parts).split():
             blocks.append(Block(" ".join(words), len(words), min(link_words, len(words)), first))
         parts, link_words, first = [], 0, None
-    return blocks
+    return _unwrapped(blocks)
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
@@ -107,13 +115,16 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     `container_share` compares the plain words of the block and its siblings with those of the page's wordiest
     article, or without any of its wordiest part. It is zero for a block that the markup sets apart from those.
     """
-    containers, plain_words, titled = _containers(blocks), Counter(), set()
-    for (_, words, link_words, place), container in zip(blocks, containers):
-        plain_words[container] += 0 if place.furniture else words - link_words
-        if place.heading == "h1":
-            titled.add(container)
-    parts = {(block.place.article, part) for block, part in zip(blocks, containers) if not block.place.furniture}
-    article, main_words = max([(0, 1), *((level, plain_words[part] or 1) for level, part in parts)])
+    containers, plain_words, levels, titled = _containers(blocks), Counter(), Counter(), set()
+    for (_, words, link_words, place), part in zip(blocks, containers):
+        if not place.furniture:
+            plain_words[part] += words - link_words
+            levels[part] = max(levels[part], place.article)
+            if place.heading == "h1":
+                titled.add(part)
+    for part in _leading_parts(levels, plain_words, titled):
+        levels[part] = 3
+    article, main_words = max([(0, 1), *((level, plain_words[part] or 1) for part, level in levels.items())])
     shallow = [(0, 0.0), *((block.words, block.link_words / block.words) for block in blocks), (0, 0.0)]
     rows = [
         (
@@ -121,10 +132,10 @@ def block_features(blocks: list[Block]) -> np.ndarray:
             *previous,
             *following,
             bool(place.heading),
-            place.furniture,
-            0 < article == place.article,
+            bool(place.furniture),
+            0 < article == levels[part],
             article > 0,
-            0 if place.furniture or place.article < article else min(plain_words[part] / main_words, 1),
+            0 if place.furniture or levels[part] < article else min(plain_words[part] / main_words, 1),
             part in titled,
         )
         for (*_, place), part, previous, own, following in zip(blocks, containers, shallow, shallow[1:], shallow[2:])
@@ -132,13 +143,48 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     return np.array(rows, float).reshape(-1, len(FEATURES))
 
 
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """Some sites put a whole page in a form, or in a div called "content-sidebar". That element is no furniture."""
+    plain_words = Counter()
+    for _, words, link_words, place in blocks:
+        if not place.furniture and (place.article or place.heading == "h1"):
+            return blocks
+        plain_words[place.furniture] += words - link_words
+    titles = [block.place for block in blocks if block.place.heading == "h1"]
+    likely = [title.furniture for title in titles if title.article or plain_words[title.furniture] >= _PROSE_WORDS]
+    wrapper = max([0, *likely], key=plain_words.__getitem__)
+    return [
+        block._replace(place=block.place._replace(furniture=0)) if block.place.furniture == wrapper else block
+        for block in blocks
+    ]
+
+
 def _containers(blocks: list[Block]) -> list[int]:
-    """The part of the page that each block is in. Like divs that each hold one bare text are paragraphs, not parts."""
+    """The part of the page that each block is in.
+
+    Like divs that each hold one bare text are paragraphs, not parts. A title that stands alone joins the text below.
+    """
     places = [block.place for block in blocks]
     sizes = Counter(place.container for place in places)
     kin = [place.kin if sizes[place.container] == 1 else None for place in places]
     alike = Counter(kin)
-    return [own[0] if own and alike[own] > 1 else place.container for own, place in zip(kin, places)]
+    parts = [own[0] if own and alike[own] > 1 else place.container for own, place in zip(kin, places)]
+
+    unmarked = [at for at, place in enumerate(places) if not place.furniture]
+    members = Counter(parts[at] for at in unmarked)
+    for at, below in pairwise(unmarked):
+        is_lone_title = places[at].heading == "h1" and members[parts[at]] == 1
+        is_text = not places[below].heading and 2 * blocks[below].link_words < blocks[below].words
+        if is_lone_title and is_text and (places[at].article or below == at + 1):
+            parts[at] = parts[below]
+    return parts
+
+
+def _leading_parts(levels: Counter, plain_words: Counter, titled: set[int]) -> set[int]:
+    """Teasers and comments may be articles too. One with the title outranks them, as does a far longer titled part."""
+    articles = {part for part, level in levels.items() if level == 2}
+    longest = max((plain_words[part] for part in articles), default=math.inf)
+    return titled & articles or {part for part in titled if plain_words[part] > 2 * longest}
 
 
 def _runs(page: str) -> Iterator[tuple[str | None, _Place]]:
@@ -174,24 +220,26 @@ def _runs(page: str) -> Iterator[tuple[str | None, _Place]]:
 
 
 def _entered(outer: _Place, tag: str, attribute_text: str, position: int) -> _Place:
-    attributes = dict(_ATTRIBUTE.findall(attribute_text.lower()))
+    attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(attribute_text)}
     # The classes of a whole page or post, and those like "has-sidebar", say what it has and not what it is.
     names = "" if tag in ("html", "body", "main") else " ".join(attributes.get(x, "") for x in ("class", "id", "role"))
+    names = _CAMEL_HUMP.sub("-", names).lower() if attributes else ""
     words = set(re.findall("[a-z]+", re.sub(r"\b(?:has|with|no|tag|category)-\S*", "", names))) if names else set()
     marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS) if tag in _BREAKS else set()
-    # Inside an article, a header holds the title.
-    furniture = bool(marks - {"header"} if outer.article == 2 else marks)
-    holds_article = tag == "main" or (tag in _CONTAINERS and not words.isdisjoint(_ARTICLE_WORDS))
+    # The header of an article holds its title.
+    if outer.article == 2 or outer.tag == "main" or words & _POST_WORDS:
+        marks -= {"header"}
+    holds_article = tag == "main" or (tag in _CONTAINERS and not marks and not words.isdisjoint(_ARTICLE_WORDS))
     is_nested = outer.tag not in ("", "body")
-    # An article is one part of its page however it is divided, and so is a part that is made of sections.
-    continues = outer.article == 2 or (tag == "section" and is_nested)
-    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    # An article is one part of its page but for the articles within it, and so is a part that is made of sections.
+    continues = (outer.article == 2 and tag != "article") or (tag == "section" and is_nested)
+    hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     return _Place(
         tag,
         container=position if tag in _CONTAINERS and not continues else outer.container,
-        kin=(outer.container, names) if tag == "div" and is_nested else None,
+        kin=(outer.container, names.strip()) if tag == "div" and is_nested else None,
         article=max(outer.article, 2 if tag == "article" else int(holds_article)),
-        furniture=furniture or (outer.furniture and tag != "main"),
+        furniture=position if marks else 0 if tag == "main" else outer.furniture,
         heading=tag if tag in _HEADINGS else "" if tag in _BREAKS else outer.heading,
         link=outer.link or (tag == "a" and "href" in attributes),
         unseen=outer.unseen or hidden or tag in _UNSEEN,

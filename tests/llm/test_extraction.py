@@ -90,6 +90,39 @@ def test_unseen_layouts_give_their_articles(spark):
     assert extracted(spark, pages) == expected
 
 
+MISLEADING_LAYOUTS = {
+    "page in a form": "<form><div id=header>{links}</div><div id=content>{title}{body}</div><div id=footer>{short}",
+    "wrapper named for a sidebar": "<div class=content-sidebar-wrap><article>{title}{body}</article><aside>{medium}",
+    "article named for its comments": "<nav>{links}</nav><article class='post comments-open'>{title}{body}</article>",
+    "menu never closed": "<nav>{links}<article>{title}{body}</article><footer>{short}</footer>",
+    "camel case": "<div class=postBody>{title}{body}<p class=adSlot>{medium}</div><div class=commentList><p>{long}",
+    "teasers as articles": "<main>{title}{body}</main><article><h3><a href=/>{short}</a></h3><p>{medium}</article>",
+    "comments as articles": "<article>{title}{body}</article><section><h2>{short}</h2><article><p>{long}</article>",
+    "comments within the article": "<article>{title}{body}<section><article><p>{long}</article></section></article>",
+    "title in its own div": "<div class=post><div class=post-title>{title}</div><div class=post-body>{body}</div>",
+    "title in a header": "<header>{short}</header><main><header>{title}</header><div>{body}</div></main>",
+    "title above a share bar": "<div class=entry-header>{title}</div><p class=share>{links}<div class=entry>{body}",
+    "invisible text": "<article>{title}{body}<div style='Visibility: hidden'>{medium}</div></article>",
+}
+
+
+def test_misleading_markup_gives_the_article(spark):
+    for seed in range(3):
+        title, paragraphs = prose(seed, 2 + 4 * seed), [prose(seed + n, n) for n in (45, 2 + seed, 90, 12)]
+        parts = {"title": f"<h1>{title}</h1>", "body": "".join(f"<p>{each}</p>" for each in paragraphs), "links": LINKS}
+        parts |= {"short": prose(100, 4), "medium": prose(200, 12 + 9 * seed), "long": prose(300, 60 + 120 * seed)}
+        found = extracted(spark, [layout.format(**parts) for layout in MISLEADING_LAYOUTS.values()])
+        assert dict(zip(MISLEADING_LAYOUTS, found)) == dict.fromkeys(MISLEADING_LAYOUTS, " ".join([title, *paragraphs]))
+
+
+def test_furniture_does_not_stand_in_for_a_short_or_missing_article(spark):
+    top = f"<div class=main-header><h1>{prose(1, 3)}</h1><p>{prose(2, 12)}</p></div><nav>{LINKS}</nav>"
+    rest = f"<div class=comments><article><p>{prose(3, 200)}</article></div><footer>{prose(4, 60)}</footer>"
+    about = f"<aside><h1>About</h1><p>{prose(5, 90)}</p></aside>"
+    pages = [top + rest, f"{top}<article><p>Back soon.</p></article>{about}{rest}"]
+    assert extracted(spark, pages) == ["", "Back soon."]
+
+
 def test_a_tree_follows_its_own_labels(spark):
     labelled = [(f"<p>{prose(n, 30)}</p><h1>{prose(n, 3)}</h1>", f"<h1>{prose(n, 3)}</h1>") for n in range(9)]
     table = spark.createDataFrame([*labelled, (None, None)], "html string, article_html string")
