@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
@@ -30,6 +30,15 @@ def column(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def spare_name(rows: DataFrame, purpose: str) -> str:
+    """A name for a working column that `rows` do not use."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{purpose}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def doubles(values: Iterable[float] | None) -> Column:
     """A constant array of one or more doubles, or null. It travels to the JVM as one text, however long it is."""
     text = "string(NULL)" if values is None else literal(",".join(repr(float(value)) for value in values))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
-from driftmark.functions.values import quoted
+from driftmark.functions.values import quoted, spare_name
 from driftmark.sources.scratch import checkpoint
 
 BROADCAST_SETTING = "spark.driftmark.broadcastBytes"
@@ -53,19 +53,20 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = [F.col(field.name).try_cast(field.dataType) for field in rows.select(*on).schema]
-    slot = F.pmod(F.xxhash64(*key), F.lit(_SLOTS_PER_PARTITION * partitions)).alias("_slot")
-    slots = Lookup(rows.groupBy(slot).count(), total=F.coalesce(F.sum("count"), F.lit(0)))
+    slot, parts, salt = (spare_name(rows.join(table, list(on)), name) for name in ("slot", "parts", "salt"))
+    hashed = F.pmod(F.xxhash64(*key), F.lit(_SLOTS_PER_PARTITION * partitions)).alias(slot)
+    slots = Lookup(rows.groupBy(hashed).count(), total=F.coalesce(F.sum("count"), F.lit(0)))
     fair_share = max(slots.measures["total"] / partitions, 1)
     hot = slots.rows.where(F.col("count") > fair_share)
-    hot = F.broadcast(hot.select("_slot", F.ceil(_PARTS_PER_PARTITION * F.col("count") / fair_share).alias("_ways")))
-    ways = F.coalesce("_ways", F.lit(1))
+    hot = F.broadcast(hot.select(slot, F.ceil(_PARTS_PER_PARTITION * F.col("count") / fair_share).alias(parts)))
+    ways = F.coalesce(parts, F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.select("*", slot).join(hot, "_slot", "left").withColumn("_salt", salt).drop("_slot", "_ways")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        return side.select("*", hashed).join(hot, slot, "left").withColumn(salt, value).drop(slot, parts)
 
     spread = salted(rows, F.pmod(F.spark_partition_id(), ways))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return spread.join(repeated.hint("merge"), [*on, salt], how).drop(salt)
 
 
 def _row_bytes(table: DataFrame) -> Column:

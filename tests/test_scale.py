@@ -44,6 +44,12 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert_same_rows(salted_join(skewed, table, ["key"], how), skewed.join(table, "key", how))
 
 
+def test_a_salted_join_keeps_columns_named_like_its_own(spark, skewed):
+    rows = skewed.selectExpr("*", "'mine' AS _salt", "'mine' AS _SLOT")
+    table = spark.range(0, 600).selectExpr("id AS key", "id AS _parts", "id AS _salt_")
+    assert_same_rows(salted_join(rows, table, ["key"]), rows.join(table, "key"))
+
+
 def test_a_salted_join_spreads_identical_rows_over_tasks(spark, skewed):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
