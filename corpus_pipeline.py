@@ -78,20 +78,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None, resume_after: str | None = None) -> DataFrame:
     """Apply all stages to the `documents` in `sf_dir`, and return the result of the last.
 
     Each stage's result is written as Parquet to a new folder of its name in `work_dir`, by default in the shared
     checkpoint folder, and is read from there by the next. So a lost executor never repeats an earlier stage.
+
+    To go on with a run that has stopped, give the folder of its last finished stage as `resume_after`, and a new
+    `work_dir`. Only the later stages are then run, and the old run's files stay as they are.
     """
     work_dir = work_dir or f"{shared_folder(spark)}/{unique_name('corpus')}"
-    docs = load(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    docs = spark.read.parquet(resume_after) if resume_after else load(spark, sf_dir, "documents")
+    for name, stage in _stages_after(resume_after) if resume_after else STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{name}")
         docs = spark.read.parquet(f"{work_dir}/{name}")
     return docs
 
 
+def _stages_after(folder: str) -> list[tuple[str, Callable]]:
+    names, finished = [name for name, _ in STAGES], folder.rstrip("/").rpartition("/")[2]
+    if finished not in names:
+        raise ValueError(f"{folder} is not named for one of the stages {names}")
+    return STAGES[names.index(finished) + 1 :]
+
+
 def _in_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """An operator's rows in the columns of `docs`. Those that it does not read are packed away from its results."""
     others = F.struct(*(quoted(name) for name in docs.columns if name not in _READ)).alias("others")
