@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.made_up import assert_passed_through, documents, odd_rows, prose, with_clashing_columns
 from tests.llm.test_near_duplicates import plain_simhash_groups
 from tests.llm.test_sanitising import plain_spans
-from tests.support import records, table_records
+from tests.support import assert_same_rows, records, table_records
 
 
 def run_stages(spark, data_dir, work_dir) -> list[list[dict]]:
@@ -58,6 +60,18 @@ def test_only_equal_texts_under_one_id_are_repeats(spark, tmp_path):
     assert Counter(piece["lap"] for piece in pieces if piece["start"] == 0) == {0: 30, 1: 10}
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path):
+    mixed, finished = documents(spark, [(number, prose(number, 9), "a") for number in range(5)]), f"{tmp_path}/mixing"
+    mixed.write.parquet(finished)
+    pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/new", resume_after=finished)
+    assert_same_rows(pieces.drop("ids"), corpus_pipeline.pack_sequences(spark, mixed, str(tmp_path)).drop("ids"))
+    assert [folder.name for folder in (tmp_path / "new").iterdir()] == ["packing"]
+
+    mixed.write.parquet(f"{tmp_path}/other")
+    with pytest.raises(ValueError, match="not named for one of the stages"):
+        corpus_pipeline.run(spark, str(tmp_path), resume_after=f"{tmp_path}/other")
+
+
 def test_stages_on_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert run_stages(spark, tmp_path, tmp_path / "work") == [[]] * 5
