@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmark.llm.columns import document_key, let, running, spare_name, text_or_empty
+from driftmark.functions.values import spare_name
+from driftmark.llm.columns import document_key, let, running, text_or_empty
 from driftmark.operators.lookup import Lookup
 from driftmark.sources.scratch import checkpoint
 
@@ -100,7 +101,8 @@ def sanitise(
 
     Statistics cover all documents, and are summed per task before any shuffle. Null and empty texts stay as they are
     and have no spans. Work grows as n log n with a text's length. Ids may be null or repeated, and repeated rows are
-    treated alike. A disclosure equal to a threshold reaches it. No documents give no rows.
+    treated alike. A disclosure equal to a threshold reaches it. In a text that is changed, bytes that are no UTF-8
+    become replacement characters. No documents give no rows.
     """
     key, hits, spans = (spare_name(documents, name) for name in ("key", "hits", "spans"))
     text = text_or_empty(text_column)
@@ -271,7 +273,7 @@ def _masked(text: Column, spans: Column) -> Column:
             mask = F.when(span["end"] > upto[index], span["mask"]).otherwise("")
             return F.concat(_piece(wide, upto[index], span["start"]), mask)
 
-        rest = _piece(wide, F.element_at(upto, -1), F.length(text))
+        rest = _piece(wide, F.element_at(upto, -1), (F.length(wide) / 4).cast("int"))
         return F.concat(F.array_join(F.transform(spans, through), ""), rest)
 
     return let(_wide(text), lambda wide: let(_covered(spans), lambda upto: rewrite(wide, upto)))

@@ -16,7 +16,8 @@ DOCUMENTS = "doc_id long, text string, source string"
 # Names that the operators use for their results and their working columns.
 CLASHING = (
     "key _key size _size _words place _place range _range _task group _source _plan _reading position epoch target "
-    "spans _spans _hits _removed _signals _left kept root fingerprint id ids score predicted shard slot count node"
+    "spans _spans _hits _removed _signals _left kept root fingerprint id ids score predicted shard slot count node "
+    "_slot _parts _salt"
 ).split()
 
 

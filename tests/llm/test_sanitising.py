@@ -128,6 +128,17 @@ def test_odd_rows_pass_unchanged(spark):
     assert_passed_through(result, "spans")
 
 
+def test_clashing_columns_pass_the_joins_of_large_tables(spark, letters, nothing_is_small):
+    assert_passed_through(sanitise(with_clashing_columns(numbered(spark, letters))), "spans")
+
+
+def test_a_text_with_broken_bytes_keeps_its_end(spark):
+    # The text is deliberately corrupted for the test.
+    rows = spark.createDataFrame([(1, b"\xf0 one \xe2\x82 a@example.com and the end")], "doc_id long, text binary")
+    result = sanitise(rows.selectExpr("doc_id", "string(text)"), PATTERNS_ONLY)
+    assert texts_of(result) == ["\ufffd one \ufffd [EMAIL] and the end"]
+
+
 def test_no_documents_give_no_rows(spark):
     assert records(sanitise(numbered(spark, []))) == []
 
