@@ -10,7 +10,8 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmark.llm.columns import array_literal, let, spare_name, text_or_empty, word_count
+from driftmark.functions.values import spare_name
+from driftmark.llm.columns import array_literal, let, text_or_empty, word_count
 from driftmark.llm.ordering import RangeOrder
 from driftmark.operators.lookup import Lookup
 

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmark.llm.columns import WORD, document_key, let, spare_name, text_or_empty, words
+from driftmark.functions.values import spare_name
+from driftmark.llm.columns import WORD, document_key, let, text_or_empty, words
 from driftmark.operators.lookup import Lookup
 from driftmark.sources.scratch import checkpoint
 

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from driftmark.llm.columns import array_literal, let, running, spare_name
+from driftmark.functions.values import spare_name
+from driftmark.llm.columns import array_literal, let, running
 from driftmark.sources.scratch import checkpoint
 
 _RANGES_PER_PARTITION = 4

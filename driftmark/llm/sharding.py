@@ -8,7 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmark.llm.columns import array_literal, spare_name, text_or_empty
+from driftmark.functions.values import spare_name
+from driftmark.llm.columns import array_literal, text_or_empty
 from driftmark.llm.ordering import RangeOrder, equal_runs
 
 

@@ -23,7 +23,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from driftmark.llm.columns import array_literal, document_key, spare_name, text_or_empty
+from driftmark.functions.values import spare_name
+from driftmark.llm.columns import array_literal, document_key, text_or_empty
 from driftmark.llm.components import connected_components
 from driftmark.operators.lookup import Lookup
 from driftmark.sources.scratch import checkpoint
