@@ -111,12 +111,25 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row, with all its columns, of each group that `simhash_groups` finds: the first by id, a null id first."""
+    """One row, with all its columns, of each group that `simhash_groups` finds: the first by id, a null id first.
+
+    Texts are shuffled only if the keys of those that go are too many to broadcast. Rows that are equal in id and text
+    are kept once, and each task first thins out its own, so they never all meet in one.
+    """
     key = spare_name(documents, "key")
-    members = _members(documents, shingle_words, max_distance, id_column, text_column)
-    firsts = members.groupBy("root").agg(F.min("key").alias(key)).select(key)
+    counted = _members(documents, shingle_words, max_distance, id_column, text_column).groupBy("root", "key").count()
+    groups = counted.groupBy("root").agg(F.min("key").alias("first"), F.sum("count").alias("rows"))
+    grouped = Lookup(groups.where(F.col("rows") > 1)).join(counted, ["root"])
+    is_first = F.col("key") == F.col("first")
+    surplus = grouped.where(~is_first | (F.col("count") > 1)).select(F.col("key").alias(key), is_first.alias("once"))
+    surplus = Lookup(surplus, repeated=F.count_if("once"))
+
     keyed = documents.withColumn(key, document_key(id_column, text_column))
-    return keyed.join(firsts.hint("merge"), key, "left_semi").dropDuplicates([key]).drop(key)
+    kept = surplus.join(keyed, [key], "left_anti", surplus.rows.select(key))
+    if surplus.measures["repeated"]:
+        repeated = Lookup(surplus.rows.where("once").select(key)).join(keyed, [key], "left_semi")
+        kept = kept.union(repeated.dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:

@@ -16,7 +16,7 @@ from driftmark.llm.embedding_cells import Cells, embedding_groups
 from driftmark.llm.queries import embedding_components, simhash_components
 from driftmark.llm.simhash import LONG_CODE, SHORT_CODE, close_pairs, drop_near_duplicates, simhash_groups
 from tests.llm.made_up import assert_passed_through, documents, numbered, odd_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows, records, rows_of, table_records
+from tests.support import assert_same_rows, plan_of, records, rows_of, table_records
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 
@@ -104,6 +104,20 @@ def test_simhash_of_odd_rows(spark):
     assert_passed_through(kept)
 
 
+def test_a_much_repeated_row_is_kept_once(spark, nothing_is_small):
+    rows = [(None, prose(0, 30), "a"), *((number, prose(number, 30), "a") for number in range(1, 20))]
+    repeats = [rows[0], rows[5], (50, prose(7, 30), "a")] * 300
+    kept = drop_near_duplicates(documents(spark, rows + repeats).selectExpr("*", "map(1, 2) AS `a.b`"))
+    assert_same_rows(kept.select("doc_id", "text", "source"), rows)
+
+
+def test_dropping_few_documents_shuffles_no_text(spark):
+    kept = drop_near_duplicates(numbered(spark, [prose(number % 15, 30) for number in range(20)]))
+    assert "hashpartitioning" not in plan_of(kept)
+    assert_same_rows(kept.select("doc_id"), [(number,) for number in range(15)])
+    assert drop_near_duplicates(kept).count() == 15
+
+
 def test_no_rows_give_no_groups(spark):
     assert records(simhash_groups(numbered(spark, []))) == []
     assert records(drop_near_duplicates(numbered(spark, []))) == []
