@@ -22,13 +22,12 @@ _WINDOW = 5
 class Limits:
     """When a line is boilerplate, and when a document is not worth keeping.
 
-    A line goes if it is in more than `max_documents` of a host's documents, and in more than `max_host_share` of them.
+    A line goes if it is in more than `max_documents` of a host's documents, however many the host has.
     A document fails by itself with fewer than `min_words` words, or with more than `max_repeat_percent` of them in
     repeated passages. It is depleted if removal leaves fewer than `min_words`, or less than `min_share_left`.
     """
 
     max_documents: int = 5
-    max_host_share: float = 0.001
     min_words: int = 10
     max_repeat_percent: int = 20
     min_share_left: float = 0.25
@@ -140,9 +139,7 @@ def _boilerplate(hashed: DataFrame, limits: Limits) -> DataFrame:
     """The documents that have boilerplate, each with the `numbers` of those lines and the `words` in them."""
     texts = F.count_distinct("key.text_hash")
     lines = hashed.select("key", "host", F.inline("lines"))
-    common = lines.groupBy("host", "line").agg(texts.alias("texts")).where(F.col("texts") > limits.max_documents)
-    hosts = Lookup(hashed.groupBy("host").agg(texts.alias("all")).where(F.col("all") > limits.max_documents))
-    frequent = hosts.join(common, ["host"]).where(F.col("texts") > limits.max_host_share * F.col("all"))
+    frequent = lines.groupBy("host", "line").agg(texts.alias("texts")).where(F.col("texts") > limits.max_documents)
     found = Lookup(frequent.select("host", "line")).join(lines, ["host", "line"], "left_semi")
     own = F.collect_set(F.struct("number", "words"))
     total = F.aggregate(own["words"], F.lit(0), lambda earlier, more: earlier + more)

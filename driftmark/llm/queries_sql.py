@@ -10,10 +10,7 @@ lines AS (
                AS plain
     FROM (SELECT doc_id, host, md5(body) AS version, unnest(string_split(body, chr(10))) AS line FROM texts)
     WHERE size > 0),
-frequent AS (
-    SELECT host, plain
-    FROM lines JOIN (SELECT host, count(DISTINCT body) AS versions FROM texts GROUP BY ALL) USING (host)
-    GROUP BY host, plain, versions HAVING count(DISTINCT version) > greatest(5, 0.001 * versions)),
+frequent AS (SELECT host, plain FROM lines GROUP BY host, plain HAVING count(DISTINCT version) > 5),
 removed AS (
     SELECT doc_id, count(*) AS lost_lines, sum(size) AS lost_words FROM lines NATURAL JOIN frequent GROUP BY ALL),
 doubled AS (SELECT doc_id, count(*) - count(DISTINCT line) AS doubles FROM lines GROUP BY ALL),

@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from driftmark.llm.line_frequency import SIGNALS, Limits, apply_quality_rules, text_signals
 from driftmark.llm.queries import line_frequency_verdicts
 from driftmark.llm.queries_sql import LINE_FREQUENCY_VERDICTS
@@ -17,6 +20,7 @@ from tests.llm.made_up import (
     prose,
     runs_python,
     with_clashing_columns,
+    word,
 )
 from tests.support import assert_matches_sql, assert_same_rows, evaluate, plan_of, records, rows_of, table_records
 
@@ -55,9 +59,20 @@ def test_frequent_lines_go_only_on_their_own_host(spark):
     assert not runs_python(result)
 
 
-def test_a_count_at_either_limit_is_within_it(spark):
-    for limits in (Limits(max_documents=7), Limits(max_host_share=1.0)):
-        assert apply_quality_rules(documents(spark, shop_and_blog()), limits).where("n_lines_removed > 0").isEmpty()
+def test_a_count_at_the_limit_is_within_it(spark):
+    for limit, changed in ((7, 0), (6, 7)):
+        result = apply_quality_rules(documents(spark, shop_and_blog()), Limits(max_documents=limit))
+        assert result.where("n_lines_removed > 0").count() == changed
+
+
+def test_a_shared_passage_goes_however_large_its_host_is(spark, tmp_path):
+    shared = [f"{prose(99, 60)}\n{prose(number, 3)}" for number in range(36)]
+    texts = [*shared, *map(word, range(100_000 - len(shared)))]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts, "source": ["web"] * len(texts)})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    verdicts = line_frequency_verdicts(spark, str(tmp_path)).where("n_lines_removed > 0")
+    assert_same_rows(verdicts.select("doc_id", "n_words_left", "kept"), [(number, 3, False) for number in range(36)])
+    assert_matches_sql(verdicts, str(tmp_path), f"FROM ({LINE_FREQUENCY_VERDICTS}) WHERE n_lines_removed > 0")
 
 
 def test_a_page_that_is_mostly_boilerplate_is_depleted(spark):
