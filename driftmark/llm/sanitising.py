@@ -73,8 +73,9 @@ DETECTORS = (
 class Policy:
     """What is protected, and how much of it a term may disclose.
 
-    A term occurs with an entity if it lies within `reach` characters of it. From a disclosure of `generalise_from`
-    it is replaced by its class (`[NAME]`, `[NUMBER]` or `[WORD]`), and from `remove_from` it is removed. This holds
+    A term occurs with an entity if it lies within `reach` characters of it, or anywhere in the document if the two
+    share several different texts: one text alone would tie all its rare words. From a disclosure of `generalise_from`
+    a term is replaced by its class (`[NAME]`, `[NUMBER]` or `[WORD]`), and from `remove_from` it is removed. This holds
     in all documents with an entity. Other documents lose a term only if `min_contexts` different passages tie it to
     one entity, so a chance meeting never changes a clean text.
     """
@@ -100,9 +101,9 @@ def sanitise(
     kinds may overlap, and are then masked together. A match that fails its check is dropped without a second try.
 
     Statistics cover all documents, and are summed per task before any shuffle. Null and empty texts stay as they are
-    and have no spans. Work grows as n log n with a text's length. Ids may be null or repeated, and repeated rows are
-    treated alike. A disclosure equal to a threshold reaches it. In a text that is changed, bytes that are no UTF-8
-    become replacement characters. No documents give no rows.
+    and have no spans. Work grows as n log n with a text's length, and with its terms times its recurring entities.
+    Ids may be null or repeated, and repeated rows are treated alike. A disclosure equal to a threshold reaches it. In
+    a text that is changed, bytes that are no UTF-8 become replacement characters. No documents give no rows.
     """
     key, hits, spans = (spare_name(documents, name) for name in ("key", "hits", "spans"))
     text = text_or_empty(text_column)
@@ -136,22 +137,24 @@ def _terms(text: Column) -> Column:
 
 
 def _revealing_terms(corpus: DataFrame, policy: Policy) -> DataFrame:
-    text = F.col("text")
+    text, total = F.col("text"), corpus.count()
     mentions = checkpoint(corpus.select("key", F.inline(_mentions(text, policy))))
-    mentions = mentions.select(F.xxhash64("key").alias("key"), "entity", "terms", F.xxhash64("terms").alias("context"))
-    # Copies of a passage, and mentions in one document, are one piece of evidence.
-    evidence = F.least(F.count_distinct("context"), F.count_distinct("key"))
-    pairs = mentions.withColumn("term", F.explode("terms"))
-    together = pairs.groupBy("entity", "term").agg(evidence.alias("together"), F.count_distinct("key").alias("near"))
-    entities = mentions.groupBy("entity").agg((evidence / (corpus.count() + 1)).alias("prior"))
+    mentions = mentions.select(
+        "key.text_hash", F.xxhash64("key").alias("key"), "entity", "terms", F.xxhash64("terms").alias("context")
+    )
+    near = _ties_in_passages(mentions).withColumn("whole", F.lit(False))
+    ties = checkpoint(near.unionByName(_ties_in_documents(corpus, mentions).withColumn("whole", F.lit(True))))
     frequencies = corpus.select(F.explode(F.array_distinct(_terms(text))).alias("term")).groupBy("term").count()
-    frequencies = frequencies.join(pairs.select("term").distinct().hint("merge"), "term")
+    frequencies = frequencies.join(ties.select("term").distinct().hint("merge"), "term")
 
-    joined = Lookup(entities).join(Lookup(frequencies).join(together, ["term"]), ["entity"])
-    apart = F.greatest(F.col("count") - F.col("near"), F.lit(0))
+    # The prior reckons with one more document, which lacks the entity. Giving it the usual words keeps an address
+    # that stands in every document from being disclosed by all of their words.
+    prior = F.col("seen") / (total + 1)
+    usual = F.when(F.col("whole"), F.col("count") / max(total, 1)).otherwise(0)
+    apart = F.greatest(F.col("count") - F.col("shared"), F.lit(0)) + usual
     posterior = F.col("together") / (F.col("together") + apart)
-    scored = joined.withColumn("disclosure", 1 - F.log(posterior) / F.log("prior"))
-    proven = F.when(F.col("together") >= policy.min_contexts, F.col("disclosure"))
+    scored = Lookup(frequencies).join(ties, ["term"]).withColumn("disclosure", 1 - F.log(posterior) / F.log(prior))
+    proven = F.when(F.least("together", "passages") >= policy.min_contexts, F.col("disclosure"))
     return (
         scored.where(F.col("disclosure") >= policy.generalise_from)
         .groupBy("term")
@@ -159,6 +162,39 @@ def _revealing_terms(corpus: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
+def _ties_in_passages(mentions: DataFrame) -> DataFrame:
+    """Each `entity` with each `term` within its reach.
+
+    The entity is `seen` so many times, in so many different `passages`, and so many times `together` with the term.
+    Copies count only in `shared`, the number of documents in which the two meet.
+    """
+    # Copies of a passage, and mentions in one document, are one piece of evidence.
+    evidence = F.least(F.count_distinct("context"), F.count_distinct("key"))
+    pairs = mentions.withColumn("term", F.explode("terms"))
+    ties = pairs.groupBy("entity", "term").agg(evidence.alias("together"), F.count_distinct("key").alias("shared"))
+    entities = mentions.groupBy("entity").agg(evidence.alias("seen"))
+    return Lookup(entities).join(ties, ["entity"]).withColumn("passages", F.col("seen"))
+
+
+def _ties_in_documents(corpus: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The same for an entity and a term that share several different texts, at any distance. Each text counts once."""
+    held = mentions.groupBy("entity", "text_hash").agg(F.min("context").alias("context"))
+    entities = held.groupBy("entity").agg(
+        F.count("*").alias("seen"), F.bit_xor("text_hash").alias("texts"), F.count_distinct("context").alias("passages")
+    )
+    # Entities of just the same texts meet the same terms. One stands for all, so that two versions of a long address
+    # list do not pair every address with every word.
+    alike = entities.where(F.col("seen") > 1).groupBy("texts", "seen")
+    recurring = Lookup(alike.agg(F.min("entity").alias("entity"), F.max("passages").alias("passages")).drop("texts"))
+    own = F.collect_list(F.struct("entity", "seen", "passages")).alias("entities")
+    by_text = Lookup(recurring.join(held, ["entity"]).groupBy("text_hash").agg(own))
+    texts = by_text.join(corpus.select("key.text_hash", "text"), ["text_hash"])
+    terms = texts.select("text_hash", "entities", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    pairs = terms.select("text_hash", "term", F.inline("entities")).groupBy("entity", "seen", "passages", "term")
+    ties = pairs.agg(F.count_distinct("text_hash").alias("together"), F.count("*").alias("shared"))
+    return ties.where(F.col("together") > 1)
+
+
 def _occurrences(corpus: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """Per document, which of its terms go."""
     suspects = Lookup(revealing)

@@ -100,6 +100,29 @@ def test_copies_of_a_passage_prove_nothing_about_clean_texts(spark):
     assert texts_of(sanitise(numbered(spark, texts)))[60:] == texts[60:]
 
 
+def test_a_name_that_keeps_coming_with_an_address_goes_at_any_distance(spark, request):
+    title = "head of the department for the upkeep of roads and bridges"
+    signed = [f"only{number} {prose(number, 20, 10)}\nQuillfeather\n{title}\nq@example.com" for number in range(9)]
+    others = [f"{prose(number, 30, 10)} {title} example com" for number in range(90)]
+    expected = [text.replace("Quillfeather", "").replace("q@example.com", "[EMAIL]") for text in signed] + others
+    assert texts_of(sanitise(numbered(spark, signed + others))) == expected
+    request.getfixturevalue("nothing_is_small")
+    assert texts_of(sanitise(numbered(spark, signed + others))) == expected
+
+
+def test_a_far_occurrence_with_the_entity_is_no_evidence_against(spark):
+    texts = ["Quillfeather q@example.com", f"Quillfeather {prose(0, 30, 10)} q@example.com"]
+    texts += [f"{prose(number, 30, 10)} example com" for number in range(97)]
+    assert texts_of(sanitise(numbered(spark, texts)))[:2] == [" [EMAIL]", f" {prose(0, 30, 10)} [EMAIL]"]
+
+
+def test_addresses_that_all_documents_share_tie_no_far_words(spark):
+    many = " ".join(f"u{number}@example.com" for number in range(15_000))
+    openings = [prose(number, 30, 10) + " " * 50 for number in range(2)]
+    result = texts_of(sanitise(numbered(spark, [opening + many for opening in openings])))
+    assert result == [opening + " ".join(["[EMAIL]"] * 15_000) for opening in openings]
+
+
 def test_large_tables_give_the_same_result(spark, letters, request):
     expected = rows_of(sanitise(numbered(spark, letters)))
     request.getfixturevalue("nothing_is_small")
