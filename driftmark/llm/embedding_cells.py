@@ -18,6 +18,7 @@ from driftmark.operators.lookup import Lookup
 from driftmark.sources.scratch import checkpoint
 
 _SAMPLES_PER_CELL = 40
+_FEW_CELLS = 128
 _PRODUCTS_PER_BLOCK = 1 << 21
 # A task multiplies tiles of this many vectors, and holds two blocks of at most this many components.
 _TILE = 1024
@@ -31,8 +32,8 @@ class Cells:
     There are `count` cells, by default the square root of the number of distinct vectors, which balances the cost of
     assigning against that of comparing. Their centres are fitted in `iterations` passes on 40 vectors per cell, but on
     no more than `max_sample`; that bounds what is collected and broadcast. Every vector joins its `probes` nearest
-    cells, so that a pair on a border still meets. A task compares two blocks of about `block_size` vectors; see
-    `block_for` for its default.
+    cells, so that a pair on a border still meets, and further ones if there are many; see `probes_for`. A task compares
+    two blocks of about `block_size` vectors; see `block_for` for its default.
     """
 
     count: int | None = None
@@ -45,13 +46,20 @@ class Cells:
         if any(each is not None and each < 1 for each in (self.count, self.probes, self.max_sample, self.block_size)):
             raise ValueError("count, probes, max_sample and block_size must be positive")
 
+    def probes_for(self, centres: int) -> int:
+        """How many of `centres` cells a vector joins.
+
+        Smaller cells part more close pairs, so each doubling of the cells beyond 128 adds one to `probes`.
+        """
+        return min(self.probes + max(math.ceil(math.log2(centres / _FEW_CELLS)), 0), centres)
+
     def block_for(self, vectors: int, centres: int, width: int, tasks: int) -> int:
         """How many of `vectors`, each of `width` components, make a block.
 
         A vector is shuffled once for each block of its cell. Blocks therefore grow with the cells, and a cell is cut
         only if it has twice the mean size, more than the share of one of `tasks`, or more than a task should hold.
         """
-        placed = vectors * min(self.probes, centres)
+        placed = vectors * self.probes_for(centres)
         whole = min(2 * placed // centres, placed // tasks, _COMPONENTS_PER_BLOCK // width)
         return self.block_size or max(whole, _TILE)
 
@@ -98,7 +106,7 @@ def embedding_groups(
     centres = _centres(distinct, seen.get["vectors"], cells)
     tasks = int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_size = cells.block_for(seen.get["vectors"], *centres.shape, tasks)
-    found = checkpoint(_compared(_placed(distinct, centres, cells.probes), threshold, block_size))
+    found = checkpoint(_compared(_placed(distinct, centres, cells.probes_for(len(centres))), threshold, block_size))
     roots = connected_components(found.where(F.col("node") != F.col("parent")).select("node", "parent"))
     linked = found.groupBy("key").agg(F.sum("links").alias("links"))
     verdicts = (

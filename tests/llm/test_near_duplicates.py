@@ -168,6 +168,15 @@ def test_recall_of_pairs_just_above_the_threshold(spark):
     assert not any(links[number] for number in range(6000, 8000))
 
 
+def test_recall_holds_with_many_cells(spark):
+    pairs = np.linalg.qr(np.random.default_rng(5).normal(size=(10_000, 64, 2)))[0]
+    vectors = np.concatenate([pairs[:, :, 0], pairs @ [0.9301, math.sqrt(1 - 0.9301**2)]])
+    rows = spark.createDataFrame([(number, vector.tolist(), 0) for number, vector in enumerate(vectors)], EMBEDDINGS)
+    # As on a large table, few of the vectors have a part in fitting the centres.
+    found = embedding_groups(rows, cells=Cells(count=1000, max_sample=1000))
+    assert found.where("n_links = 1").count() / len(vectors) >= 0.99
+
+
 def test_odd_embeddings(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(number, alone[number // 2], 1) for number in range(12)]
