@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from driftmark.functions.periods import period_number
-from driftmark.operators.lookup import Lookup
+from driftmark.operators.lookup import Lookup, salted_join
 from driftmark.operators.ranking import top_rows
 from driftmark.sources.store import DayTable, Store
 
@@ -33,8 +33,19 @@ class DedupeStream:
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         """Store the records of one batch that no earlier batch stored."""
         self._records.declare(rows, batch_id=batch_id)
+        # The first batch has no earlier one to be checked against, which spares it the pass for its keys.
+        unseen = _keyed(rows) if batch_id == 0 else self._unseen(_keyed(rows), batch_id)
+        fresh = top_rows(unseen, _KEY, [F.col("ingest_ts")], 1)
+        self._records.write(fresh.drop("place", "_served"), batch_id=batch_id)
+
+    def result(self) -> DataFrame:
+        """The stored records."""
+        return self._records.read().drop("batch_id")
+
+    def _unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The `_keyed` rows whose record no earlier batch stored. The stored keys are read once."""
         named = Lookup(
-            _keyed(rows).select(*_KEY, "event_ts").distinct(),
+            rows.select(*_KEY, "event_ts").distinct(),
             days=F.collect_set(period_number("event_ts")),
             undated=F.count_if(F.col("event_ts").isNull()),
             lowest=F.min("request_id"),
@@ -44,13 +55,12 @@ class DedupeStream:
         in_range = F.col("request_id").between(F.lit(batch["lowest"]), F.lit(batch["highest"]))
         earlier = self._records.read([*batch["days"], *([None] if batch["undated"] else [])])
         earlier = _keyed(earlier.where((F.col("batch_id") < batch_id) & in_range)).select(*_KEY)
-        repeats = Lookup(named.join(earlier, _KEY, "left_semi"))
-        fresh = top_rows(repeats.join(_keyed(rows), _KEY, "left_anti"), _KEY, [F.col("ingest_ts")], 1)
-        self._records.write(fresh.drop("place", "_served"), batch_id=batch_id)
-
-    def result(self) -> DataFrame:
-        """The stored records."""
-        return self._records.read().drop("batch_id")
+        if named.is_small:
+            # No key is stored twice, so the repeats are a part of the batch's keys and need not be measured again.
+            return named.join(rows, _KEY, "left_anti", part=named.join(earlier, _KEY, "left_semi"))
+        # A salted join reads its left side twice, so the batch's keys go there and the stored days on the right.
+        repeats = Lookup(salted_join(named.rows.select(*_KEY), earlier, _KEY, "left_semi"))
+        return repeats.join(rows, _KEY, "left_anti")
 
 
 def _keyed(rows: DataFrame) -> DataFrame:

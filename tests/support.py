@@ -11,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 
 
@@ -45,6 +46,17 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def counted(frame: DataFrame, rows_read: Accumulator) -> DataFrame:
+    """The same rows, which add to `rows_read` whenever they are computed."""
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema)
+
+
 def table_records(data_dir: str, name: str) -> list[dict]:
     """An input table's rows, read without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

@@ -13,14 +13,14 @@ from driftmark.plans.outbox import AlertOutbox
 from driftmark.plans.outputs import MonitorTables
 from driftmark.queries import streams, streams_sql
 from driftmark.queries.standard import ALL_MEASURES, standard_settings
-from driftmark.sources.store import Store
+from driftmark.sources.store import DayTable, Store
 from driftmark.sources.tables import AGENT_LOG_SCHEMA, BATCH_SETTING, load, stream_table
 from driftmark.streaming.accuracy import LabelAccuracyStream
 from driftmark.streaming.dedupe import DedupeStream
 from driftmark.streaming.drift import run_stream
 from driftmark.streaming.quality import HourlyQualityStream, SlidingAlertStream
 from driftmark.streaming.replay import Feed, catch_up
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, table_records, utc
+from tests.support import assert_matches_sql, assert_same_rows, counted, rows_of, table_records, utc
 
 NOON = utc("2025-03-24T12:00")
 
@@ -90,6 +90,42 @@ def test_a_repeated_batch_keeps_the_records_that_it_stored(spark, store):
     assert_same_rows(job.result().drop("ingest_ts"), [(1, None), (1, NOON), (2, NOON)])
 
 
+def deliveries_of(spark, *rows):
+    return spark.createDataFrame(list(rows), "request_id long, event_ts timestamp, ingest_ts timestamp")
+
+
+def test_the_first_batch_of_records_is_read_once(spark, store):
+    rows_read = spark.sparkContext.accumulator(0)
+    job = DedupeStream(store)
+    job.absorb(counted(deliveries_of(spark, (1, NOON, NOON), (1, NOON, NOON), (2, None, NOON)), rows_read), 0)
+    assert rows_read.value == 3
+    assert_same_rows(job.result(), [(1, NOON, NOON), (2, None, NOON)])
+
+
+def test_stored_keys_are_read_once_for_a_batch_too_large_to_broadcast(spark, store, nothing_is_small, monkeypatch):
+    job = DedupeStream(store)
+    job.absorb(deliveries_of(spark, (1, NOON, NOON), (2, NOON, NOON)), 0)
+    rows_read, read = spark.sparkContext.accumulator(0), DayTable.read
+    monkeypatch.setattr(DayTable, "read", lambda *arguments: counted(read(*arguments), rows_read))
+    job.absorb(deliveries_of(spark, (1, NOON, NOON), (3, NOON, NOON)), 1)
+    assert rows_read.value == 2
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_first_deliveries_stay_among_nulls_copies_and_empty_batches(spark, store, request, large):
+    if large:
+        request.getfixturevalue("nothing_is_small")
+    later = utc("2025-03-26T12:00")
+    first = [(1, NOON, NOON), (2, None, NOON), (3, NOON, None), (None, NOON, NOON)]
+    # A row without an id matches no stored record.
+    second = [(1, later, later), (4, None, later), (None, NOON, later)]
+    again = [(1, NOON, later), (2, None, later), (3, NOON, later), (None, NOON, later)]
+    job = DedupeStream(store)
+    for batch_id, rows in [(0, first * 2 + again), (0, first * 2 + again), (1, []), (2, second * 2 + again)]:
+        job.absorb(deliveries_of(spark, *rows), batch_id)
+    assert_same_rows(job.result(), first + second)
+
+
 def test_labels_and_predictions_may_come_in_any_order_and_a_batch_twice(spark, odd_dir, store):
     job = LabelAccuracyStream(store)
     events = job.events(load(spark, odd_dir, "classifier_log"), load(spark, odd_dir, "late_labels"))
