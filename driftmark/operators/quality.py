stream_quality_hourly: read each batch once

Symptom: Every batch was read in full twice, once for the hourly sums and once to pick out the late and undated rows.
Evidence: On 600,000 log rows the job read 2,572,705 rows, of which 1,200,000 came from six scans of its three batches.
Fix: One pass cuts timely rows down to their measures and keeps only set-aside rows whole; the sums and the side table both read that narrow checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 474 -> 451 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 3.41 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2038 -> 1725 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 33.85 -> 20.80 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 519 -> 475 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.41 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -54,9 +54,15 @@ def hourly_grounding(log: DataFrame) -> DataFrame:
     return grounding_counts(with_period(named_agents(log), "hour"), ["agent_name", "metric_time"])
 
 
-def quality_sums(log: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The mergeable `traffic_sums` of an agent log."""
-    return traffic_sums(log, group, row_measures(LLM_AGENT))
+def quality_measures() -> dict[str, Column]:
+    """What one row of an agent log adds to each of the `QUALITY_METRICS`."""
+    return {metric: value for metric, value in row_measures(LLM_AGENT).items() if metric in QUALITY_METRICS}
+
+
+def quality_sums(log: DataFrame, group: Sequence[str], measured: bool = False) -> DataFrame:
+    """The mergeable `traffic_sums` of an agent log. A `measured` one has its `quality_measures` as columns already."""
+    taken = {metric: F.col(metric) for metric in QUALITY_METRICS} if measured else {}
+    return traffic_sums(log, group, row_measures(LLM_AGENT) | taken)
 
 
 def quality_rates(sums: DataFrame, group: Sequence[str]) -> DataFrame:

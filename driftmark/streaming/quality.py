@@ -10,11 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from driftmark.functions.periods import period_number, plus_hours
 from driftmark.operators.alerts import sliding_alerts
-from driftmark.operators.quality import hourly_grounding, quality_rates, quality_sums
+from driftmark.operators.quality import hourly_grounding, quality_measures, quality_rates, quality_sums
 from driftmark.operators.reshape import with_period
 from driftmark.plans.concurrency import concurrently
 from driftmark.plans.ledger import Ledger, summed
 from driftmark.settings import Thresholds
+from driftmark.sources.scratch import checkpoint
 from driftmark.sources.store import DayTable, Store, days_around
 
 _AGENT_HOUR = ["agent_name", "metric_time"]
@@ -39,12 +40,12 @@ class HourlyQualityStream:
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch's sums to the ledger and restate the days that it touches."""
-        too_late = F.col("ingest_ts") > plus_hours("event_ts", self._max_delay_hours)
-        rows = rows.withColumn("reason", F.when(F.col("event_ts").isNull(), "undated").when(too_late, "too_late"))
+        # No filter or choice of columns reaches the scan of a stream's batch, so both steps share one pass over it.
+        rows = checkpoint(self._condensed(rows))
         concurrently(
             rows.sparkSession,
-            lambda: self._set_aside.write(rows.where("reason IS NOT NULL"), batch_id=batch_id),
-            lambda: self._restate(with_period(rows.where("reason IS NULL"), "hour"), batch_id),
+            lambda: self._set_aside.write(rows.where("set_aside IS NOT NULL").select("set_aside.*"), batch_id=batch_id),
+            lambda: self._restate(with_period(rows.where("set_aside IS NULL"), "hour"), batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -55,8 +56,16 @@ class HourlyQualityStream:
         """The rows that were not counted, each with its `reason`."""
         return self._set_aside.read()
 
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        """Timely rows cut down to their agent, time and `quality_measures`. The others stay whole, in `set_aside`."""
+        too_late = F.col("ingest_ts") > plus_hours("event_ts", self._max_delay_hours)
+        rows = rows.withColumn("reason", F.when(F.col("event_ts").isNull(), "undated").when(too_late, "too_late"))
+        is_timely = F.col("reason").isNull()
+        measures = [F.when(is_timely, value).alias(metric) for metric, value in quality_measures().items()]
+        return rows.select("agent_name", "event_ts", *measures, F.when(~is_timely, F.struct("*")).alias("set_aside"))
+
     def _restate(self, timely: DataFrame, batch_id: int) -> None:
-        days = self._ledger.add(quality_sums(timely, _AGENT_HOUR), batch_id)
+        days = self._ledger.add(quality_sums(timely, _AGENT_HOUR, measured=True), batch_id)
         self._quality.write(quality_rates(self._ledger.totals(days, batch_id), _AGENT_HOUR))
 
 

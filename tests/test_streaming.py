@@ -52,6 +52,30 @@ def test_a_batch_that_fails_after_its_writes_is_not_counted_twice(spark, odd_dir
     assert job.set_aside().count() + job.result().agg(F.sum("request_count")).first()[0] == log.count()
 
 
+def test_hourly_quality_reads_a_batch_once(spark, odd_dir, store):
+    log, rows_read = load(spark, odd_dir, "agent_log"), spark.sparkContext.accumulator(0)
+    job = HourlyQualityStream(store)
+    job.absorb(counted(log, rows_read), 0)
+    assert rows_read.value == log.count()
+    assert_matches_sql(job.result(), odd_dir, streams_sql.TIMELY_HOURLY_QUALITY)
+
+
+def test_rows_are_counted_or_set_aside_whole_among_nulls_copies_and_empty_batches(spark, store):
+    schema = (
+        "event_ts timestamp, ingest_ts timestamp, agent_name string, response string, retrieved_context string, "
+        "`user.score` double, set_aside string"
+    )
+    limit, beyond = utc("2025-03-24T18:00"), utc("2025-03-24T18:00:01")
+    # The responses and contexts are made up for the test.
+    timely = [(NOON, limit, None, "always open", "open", 1.0, "x"), (NOON, None, None, None, None, None, None)]
+    late, undated = (NOON, beyond, "a", "never open", None, float("nan"), "y"), (None,) * 7
+    job = HourlyQualityStream(store)
+    for batch_id, rows in enumerate([[], [late, late, undated], [*timely, *timely, undated]]):
+        job.absorb(spark.createDataFrame(rows, schema), batch_id)
+    assert_same_rows(job.result(), [(None, NOON, 4, 11.0, 0.5, 0.5)])
+    assert_same_rows(job.set_aside(), [*[(*late, "too_late", 1)] * 2, *((*undated, "undated", n) for n in (1, 2))])
+
+
 def test_alerts_are_withdrawn_when_the_rate_falls(spark, store):
     def responses(count: int, context: str):
         # The response and its context are made up for the test.
