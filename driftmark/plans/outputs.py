@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftmark.operators.lookup import Lookup
 from driftmark.operators.metrics import PERIOD_KEY, MonitorResult
 from driftmark.operators.traffic import ANSWER_METRIC, METRICS
 from driftmark.plans.concurrency import concurrently
@@ -78,7 +79,9 @@ class MonitorTables:
         Each monitor has partitions of its own. It touches those of another only to take over models and periods
         that the other had stored, so none of them is ever there twice.
         """
-        periods = result.metrics.select(*PERIOD_KEY)
+        # Measured once here, since each join would otherwise shuffle both its sides to learn that they are few.
+        measured = Lookup(result.metrics.select(*PERIOD_KEY))
+        periods = F.broadcast(measured.rows) if measured.is_small else measured.rows
         concurrently(
             self.store.spark,
             lambda: self._upsert(self.detail_table, _DETAIL_HISTORY, result.detail, periods, monitor, days),
@@ -108,6 +111,10 @@ class MonitorTables:
         table, nothing = DayTable(self.store, name), no_rows(self.store.spark, schema)
         rows = rows.unionByName(nothing, allowMissingColumns=True).select(*nothing.columns)
         table.upsert(days, rows, periods, monitor=monitor)
-        taken_over = table.read(days).where(F.col("monitor") != monitor).join(periods, PERIOD_KEY, "left_semi")
+        of_others = table.read(days).where(F.col("monitor") != monitor)
+        # Unless another monitor has partitions on these days, this is answered without a job.
+        if of_others.select("monitor").first() is None:
+            return
+        taken_over = of_others.join(periods, PERIOD_KEY, "left_semi")
         for (owner,) in taken_over.select("monitor").distinct().collect():
             table.upsert(days, nothing, periods, monitor=owner)

@@ -46,7 +46,8 @@ class MonitorStream:
         """Take in one batch. It is cached, since every scan would otherwise check its texts again."""
         rows.persist()
         try:
-            rows.count()
+            # This fills the cache before concurrent steps ask for it; a count would also read it back and shuffle.
+            rows.select().write.format("noop").mode("append").save()
             self._running.absorb(rows, batch_id)
         finally:
             rows.unpersist()

@@ -3,8 +3,6 @@
 import gc
 import re
 import time
-import uuid
-from collections.abc import Callable
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -21,7 +19,7 @@ from driftmark.queries.standard import REGRESSOR_FEATURES, standard_settings
 from driftmark.settings import REGRESSION, Features, MonitorSettings
 from driftmark.sources.scratch import checkpoint, shared_folder
 from driftmark.sources.tables import spread
-from tests.support import assert_matches_sql, assert_same_rows, plan_of
+from tests.support import assert_matches_sql, assert_same_rows, jobs_run_by, plan_of
 
 
 @pytest.fixture
@@ -30,14 +28,6 @@ def skewed(spark):
     return spark.range(0, 4000, 1, 16).selectExpr("CASE WHEN id % 2 = 0 THEN 0 WHEN id % 7 > 0 THEN id END AS key")
 
 
-def jobs_run_by(spark, action: Callable[[], object]) -> int:
-    group = uuid.uuid4().hex
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
-    action()
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     table = spark.range(0, 600).selectExpr("id DIV 2 AS key", "id AS payload")

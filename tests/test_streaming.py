@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 
 from driftmark import Features, Monitor, MonitorSettings
 from driftmark.plans.baselines import frozen_profile
-from driftmark.plans.incremental import run_incremental
+from driftmark.plans.incremental import RunningMonitor, run_incremental
 from driftmark.plans.outbox import AlertOutbox
 from driftmark.plans.outputs import MonitorTables
 from driftmark.queries import streams, streams_sql
-from driftmark.queries.standard import ALL_MEASURES, standard_settings
+from driftmark.queries.standard import ALL_MEASURES, standard_settings, without_lookbacks
 from driftmark.sources.store import DayTable, Store
 from driftmark.sources.tables import AGENT_LOG_SCHEMA, BATCH_SETTING, load, stream_table
 from driftmark.streaming.accuracy import LabelAccuracyStream
 from driftmark.streaming.dedupe import DedupeStream
-from driftmark.streaming.drift import run_stream
+from driftmark.streaming.drift import MonitorStream, run_stream
 from driftmark.streaming.quality import HourlyQualityStream, SlidingAlertStream
 from driftmark.streaming.replay import Feed, catch_up
-from tests.support import assert_matches_sql, assert_same_rows, counted, rows_of, table_records, utc
+from tests.support import assert_matches_sql, assert_same_rows, counted, jobs_run_by, rows_of, table_records, utc
 
 NOON = utc("2025-03-24T12:00")
 
@@ -212,6 +212,37 @@ def test_a_scheduled_stream_takes_in_only_the_files_that_were_added(spark, store
     assert_same_rows(alerts.select("metric_name", "severity"), [("max_feature_psi", "critical")])
 
 
+def test_a_monitor_reads_a_batch_once_and_stores_it_in_few_jobs(spark, odd_dir):
+    settings = without_lookbacks(standard_settings(spark, odd_dir))
+    log = RunningMonitor(spark, settings, "stream").condense(load(spark, odd_dir, "agent_log"))
+    job, rows_read = MonitorStream(spark, settings), spark.sparkContext.accumulator(0)
+    job.absorb(log, 0)
+    jobs = jobs_run_by(spark, lambda: job.absorb(counted(log, rows_read), 1))
+    assert rows_read.value == log.count()
+    assert jobs <= 26
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_a_monitor_takes_over_only_its_periods_among_nulls_copies_and_empty_batches(spark, store, request, large):
+    if large:
+        request.getfixturevalue("nothing_is_small")
+    schema, evening = "event_ts timestamp, agent_name string, zone string", utc("2025-03-24T20:00")
+    store.overwrite("good", spark.createDataFrame([(NOON, "a", None)], schema))
+    settings = MonitorSettings(store.name("good"), "unused", Features(categorical=["zone"]), output=store.output)
+    settings = without_lookbacks(settings).but(model_type="other", grain="hour", per_agent=True)
+    batches = {
+        "first": [[(NOON, "a", "north"), (evening, "a", "north")]],
+        "second": [[], [(NOON, "a", None), (NOON, "a", None), (None, "a", None), (NOON, None, None)]],
+    }
+    for name, own in batches.items():
+        running = RunningMonitor(spark, settings.but(model_name=name), "stream")
+        job = MonitorStream(spark, running.settings)
+        for batch_id, rows in enumerate(own):
+            job.absorb(running.condense(spark.createDataFrame(rows, schema)), batch_id)
+    assert_same_rows(job.result().select("metric_time", "request_count"), [(NOON, 2), (evening, 1)])
+    assert_same_rows(job.detail().select("metric_time", "drift_status"), [(NOON, "normal"), (evening, "critical")])
+
+
 def test_a_category_that_was_added_after_the_baseline_was_frozen_is_refused(spark, store):
     baseline = spark.range(1).selectExpr("'north' AS zone", "'basic' AS plan")
     frozen_profile(store, lambda: baseline, Features(categorical=["zone"]))
