@@ -39,14 +39,15 @@ class Ledger:
 
     def totals(self, days: Collection[int], batch_id: int) -> DataFrame:
         """The totals of `days` up to the batch `batch_id`, which is the last that was added or the one before it."""
-        sides = {day: self._just_written[batch_id, day] for day in days if (batch_id, day) in self._just_written}
-        return self._read(sides | self._newer_sides(set(days) - set(sides), batch_id))
+        return self._read(self._newer_sides(days, batch_id))
 
     def _newer_sides(self, days: Collection[int], batch_id: int) -> dict[int, int]:
-        if not days:
-            return {}
-        entries = self._table.read(days).where(F.col("batch_id") <= batch_id)
-        return dict(entries.groupBy(period_number("metric_time")).agg(F.max_by("side", "batch_id")).collect())
+        """The side of each day's total up to `batch_id`. Days just written for that batch are not looked up."""
+        sides = {day: self._just_written[batch_id, day] for day in days if (batch_id, day) in self._just_written}
+        if others := set(days) - set(sides):
+            entries = self._table.read(others).where(F.col("batch_id") <= batch_id)
+            sides.update(entries.groupBy(period_number("metric_time")).agg(F.max_by("side", "batch_id")).collect())
+        return sides
 
     def _read(self, sides: dict[int, int]) -> DataFrame:
         return union_all(

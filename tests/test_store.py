@@ -9,7 +9,7 @@ from driftmark import Output
 from driftmark.plans.ledger import Ledger, summed
 from driftmark.sources.scratch import shared_folder
 from driftmark.sources.store import DayTable, Store, days_of, scratch_output
-from tests.support import assert_same_rows, utc
+from tests.support import assert_same_rows, jobs_run_by, utc
 
 MORNING, EVENING, NEXT_DAY = utc("2025-03-24T08:00"), utc("2025-03-24T20:00"), utc("2025-03-25T08:00")
 
@@ -82,5 +82,28 @@ def test_a_ledger_keeps_two_partitions_a_day_and_counts_a_repeated_batch_once(sp
     assert spark.sql(f"SHOW PARTITIONS {store.name('ledger')}").count() == 3
 
 
+def test_a_ledger_does_not_look_up_the_days_that_it_has_just_written(spark, store, frame):
+    ledger = Ledger(store, "ledger", summed(["metric_time"]))
+    entries = frame((MORNING, 1)).selectExpr("metric_time", "bigint(value)")
+    Ledger(store, "ledger", summed(["metric_time"])).add(entries, 0)
+    after_restart = jobs_run_by(spark, lambda: ledger.add(entries, 1))
+    assert jobs_run_by(spark, lambda: ledger.add(entries, 2)) < after_restart
+    assert_same_rows(ledger.totals({20171}, 2), [(MORNING, 3)])
+
+
+def test_a_running_ledger_adds_up_among_nulls_retries_and_empty_batches(store, frame):
+    ledger = Ledger(store, "ledger", summed(["metric_time"]))
+    batches = [
+        [(MORNING, 1), (MORNING, 1), (NEXT_DAY, None)],
+        [(MORNING, 10), (None, 5)],
+        [(MORNING, 100), (NEXT_DAY, 7)],
+        [],
+        [(MORNING, 1000), (EVENING, None)],
+    ]
+    for batch_id in (0, 1, 2, 2, 3, 4):
+        ledger.add(frame(*batches[batch_id]).selectExpr("metric_time", "bigint(value)"), batch_id)
+    assert_same_rows(ledger.totals({20171, 20172}, 4), [(MORNING, 1112), (EVENING, None), (NEXT_DAY, 7)])
+
+
 def test_results_lie_apart_from_checkpoints(spark, store):
     assert shared_folder(spark).removeprefix("file:") not in store.output.location
