stream_quality_hourly: do not shuffle the totals by day a second time

Symptom: Every batch shuffled its totals by day to store them in the ledger, then shuffled the same rows by day again to store their rates.
Evidence: Three batches of 60,000 log rows in all took 37 stages and 16 exchanges, and shuffled 0.98 MB.
Fix: Write the rates straight from the ledger's files, which are already grouped by day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 474 -> 451 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 3.41 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2038 -> 1725 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 33.85 -> 20.80 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 519 -> 475 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.41 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -31,7 +31,8 @@ class HourlyQualityStream:
     def __init__(self, store: Store, max_delay_hours: int = 6) -> None:
         self._max_delay_hours = max_delay_hours
         self._ledger = Ledger(store, "hourly_quality_ledger", summed(_AGENT_HOUR))
-        self._quality = DayTable(store, "hourly_quality")
+        # The rates come row by row from the ledger's files, which are compacted by day already.
+        self._quality = DayTable(store, "hourly_quality", compact=False)
         self._set_aside = DayTable(store, "hourly_quality_set_aside", "ingest_ts", compact=False)
 
     def writer(self, log: DataFrame) -> DataStreamWriter:

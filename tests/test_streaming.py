@@ -13,14 +13,23 @@ from driftmark.plans.outbox import AlertOutbox
 from driftmark.plans.outputs import MonitorTables
 from driftmark.queries import streams, streams_sql
 from driftmark.queries.standard import ALL_MEASURES, standard_settings, without_lookbacks
-from driftmark.sources.store import DayTable, Store
+from driftmark.sources.store import DayTable, Store, days_of
 from driftmark.sources.tables import AGENT_LOG_SCHEMA, BATCH_SETTING, load, stream_table
 from driftmark.streaming.accuracy import LabelAccuracyStream
 from driftmark.streaming.dedupe import DedupeStream
 from driftmark.streaming.drift import MonitorStream, run_stream
 from driftmark.streaming.quality import HourlyQualityStream, SlidingAlertStream
 from driftmark.streaming.replay import Feed, catch_up
-from tests.support import assert_matches_sql, assert_same_rows, counted, jobs_run_by, rows_of, table_records, utc
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    counted,
+    jobs_run_by,
+    plan_of,
+    rows_of,
+    table_records,
+    utc,
+)
 
 NOON = utc("2025-03-24T12:00")
 
@@ -60,6 +69,20 @@ def test_hourly_quality_reads_a_batch_once(spark, odd_dir, store):
     assert_matches_sql(job.result(), odd_dir, streams_sql.TIMELY_HOURLY_QUALITY)
 
 
+def test_hourly_rates_are_stored_without_a_shuffle_in_one_file_a_day(spark, odd_dir, store, monkeypatch):
+    plans, write = {}, store.replace_partitions
+
+    def noting_the_plan(table, rows, partition_by):
+        plans[table] = plan_of(rows)
+        write(table, rows, partition_by)
+
+    monkeypatch.setattr(store, "replace_partitions", noting_the_plan)
+    job = HourlyQualityStream(store)
+    job.absorb(load(spark, odd_dir, "agent_log").repartition(3), 0)
+    assert "Exchange" not in plans["hourly_quality"]
+    assert job.result().select(F.input_file_name()).distinct().count() == len(days_of(job.result()))
+
+
 def test_rows_are_counted_or_set_aside_whole_among_nulls_copies_and_empty_batches(spark, store):
     schema = (
         "event_ts timestamp, ingest_ts timestamp, agent_name string, response string, retrieved_context string, "
